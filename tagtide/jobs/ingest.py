@@ -1,0 +1,81 @@
+"""Converting raw JSON lines once into a typed table, so that later analyses need not parse them.
+
+The output folder holds ``posts/day=<date>/load=<name>`` and ``quarantine/load=<name>``. Posts without
+a time go to the folder of the null day.
+"""
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagtide.functions.posts import post_day, present
+from tagtide.sources.filesystem import Location
+from tagtide.sources.json_lines import MALFORMED_LINE, read_posts_and_rejects
+from tagtide.sources.store import Store
+from tagtide.sources.tables import POST_FIELDS, POST_SCHEMA
+
+POSTS = "posts"
+QUARANTINE = "quarantine"
+
+
+def create_table(spark: SparkSession, output_dir: str) -> None:
+    """Make the table readable, as an empty one, before its first load."""
+    (Location(spark, output_dir) / POSTS).make_folder()
+
+
+def write_load(rows: DataFrame, output_dir: str, load: str) -> None:
+    """Store one load of posts and malformed lines. Repeating an interrupted load replaces its files."""
+    rows.persist()
+    try:
+        posts = rows.where(~present(MALFORMED_LINE)).select(*POST_FIELDS, post_day(), F.lit(load).alias("load"))
+        (
+            posts.hint("rebalance", "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "load")
+            .parquet(posixpath.join(output_dir, POSTS))
+        )
+        malformed = rows.where(present(MALFORMED_LINE)).select(MALFORMED_LINE).hint("rebalance")
+        malformed.write.mode("overwrite").text(posixpath.join(output_dir, QUARANTINE, f"load={load}"))
+    finally:
+        rows.unpersist()
+
+
+def ingest_new_files(spark: SparkSession, input_dir: str, output_dir: str) -> list[str]:
+    """Load those files of a folder that the table does not hold yet, and return their paths."""
+    create_table(spark, output_dir)
+    ledger = Store(spark, posixpath.join(output_dir, "ledger"))
+    folder = Location(spark, input_dir).qualified()
+    paths = {posixpath.join(str(folder), name) for name in folder.names()}
+    new_paths = sorted(paths - ledger.snapshot().applied)
+    if new_paths:
+        load = f"batch-{ledger.version() + 1:06d}"
+        with ledger.update(*new_paths):
+            write_load(read_posts_and_rejects(spark, new_paths), output_dir, load)
+    return new_paths
+
+
+def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored posts with their ``day``. A filter on it reads only the folders of those days."""
+    reader = spark.read.schema(f"{POST_SCHEMA}, day date, load string")
+    return reader.parquet(posixpath.join(output_dir, POSTS)).select("day", *POST_FIELDS)
+
+
+def describe_days(ingested: DataFrame) -> DataFrame:
+    """What each day of the stored table holds, for checking a load."""
+    per_account = ingested.groupBy("day", "screen_name").agg(
+        F.count("*").alias("posts"),
+        F.count_if("verified").alias("verified_posts"),
+        F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("text_chars"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    return per_account.groupBy("day").agg(
+        F.sum("posts").alias("post_count"),
+        F.count("screen_name").alias("account_count"),
+        F.sum("verified_posts").alias("verified_posts"),
+        F.sum("text_chars").alias("text_chars"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
