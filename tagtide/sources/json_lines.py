@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide import defaults
 from tagtide.functions.fields import parse_count, parse_flag, parse_instant
@@ -17,30 +18,32 @@ from tagtide.sources.tables import POST_FIELDS
 MALFORMED_LINE = "malformed_line"
 SHARD_DIGITS = 5
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KEEP_MALFORMED = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_LINE}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_READ_OPTIONS = {**_STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED_LINE}
 
 
-def _text_schema(*extra_keys: str, verified_key: str = "verified") -> str:
+def _text_schema(*extra_keys: str, verified_key: str = "verified") -> StructType:
     keys = [verified_key if name == "verified" else name for name in POST_FIELDS]
-    return ", ".join(f"`{key}` string" for key in (*keys, *extra_keys))
+    return StructType([StructField(key, StringType()) for key in (*keys, *extra_keys)])
 
 
-def _typed(raw: DataFrame, *extra: Column | str, verified_key: str = "verified") -> DataFrame:
+def _typed_fields(verified_key: str = "verified") -> list[Column]:
     converted = {
         "created_at": parse_instant(F.col("created_at")),
         "verified": parse_flag(F.col(verified_key)),
         "followers_count": parse_count(F.col("followers_count")),
     }
-    return raw.select(*extra, *(converted.get(name, F.col(name)).alias(name) for name in POST_FIELDS))
+    return [converted.get(name, F.col(name)).alias(name) for name in POST_FIELDS]
+
+
+def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, keep_malformed: bool) -> DataFrame:
+    mode = "PERMISSIVE" if keep_malformed else "DROPMALFORMED"
+    reader = spark.read.schema(schema).options(mode=mode, **_READ_OPTIONS)
+    return reader.json(paths if isinstance(paths, str) else list(paths))
 
 
 def read_posts(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    *,
-    keep_malformed: bool = False,
-    verified_key: str = "verified",
+    spark: SparkSession, paths: str | Sequence[str], *, keep_malformed: bool = False, verified_key: str = "verified"
 ) -> DataFrame:
     """Typed posts from JSON-lines files or folders. No line or value fails the read.
 
@@ -48,16 +51,14 @@ def read_posts(
     becomes a row of nulls with ``keep_malformed``. Keys match by exact case, so a corpus that spells
     the flag ``Verified`` needs ``verified_key``.
     """
-    raw = _read_text_fields(spark, paths, _text_schema(verified_key=verified_key), keep_malformed)
-    return _typed(raw, verified_key=verified_key)
+    raw = _read(spark, paths, _text_schema(verified_key=verified_key), keep_malformed)
+    return raw.select(*_typed_fields(verified_key))
 
 
-def _read_text_fields(
-    spark: SparkSession, paths: str | Sequence[str], schema: str, keep_malformed: bool
-) -> DataFrame:
-    mode = "PERMISSIVE" if keep_malformed else "DROPMALFORMED"
-    reader = spark.read.schema(schema).options(mode=mode, **STRICT_JSON)
-    return reader.json(paths if isinstance(paths, str) else list(paths))
+def read_posts_with_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_posts``, for files whose objects also carry a ``post_id``."""
+    raw = _read(spark, path, _text_schema("post_id"), keep_malformed=False)
+    return raw.select(parse_count(F.col("post_id")).alias("post_id"), *_typed_fields())
 
 
 def shard_path(prefix: str, number: int, suffix: str = defaults.SHARD_SUFFIX) -> str:
@@ -65,9 +66,7 @@ def shard_path(prefix: str, number: int, suffix: str = defaults.SHARD_SUFFIX) ->
     return f"{prefix}{number:0{SHARD_DIGITS}d}{suffix}"
 
 
-def shard_paths(
-    prefix: str, suffix: str = defaults.SHARD_SUFFIX, count: int = defaults.SHARD_COUNT
-) -> list[str]:
+def shard_paths(prefix: str, suffix: str = defaults.SHARD_SUFFIX, count: int = defaults.SHARD_COUNT) -> list[str]:
     """The paths of the first ``count`` shards. The suffix may be a glob, such as ``-*.json``."""
     return [shard_path(prefix, number, suffix) for number in range(count)]
 
@@ -79,27 +78,33 @@ def read_shards(
     count: int = defaults.SHARD_COUNT,
     *,
     verified_key: str = "verified",
+    infer_other_keys: bool = False,
 ) -> DataFrame:
-    """The first ``count`` shards as one table with a ``shard`` column. Malformed lines are rows of nulls."""
-    schema = _text_schema(verified_key=verified_key)
-    raw = _read_text_fields(spark, shard_paths(prefix, suffix, count), schema, keep_malformed=True)
+    """The first ``count`` shards as one table with a ``shard`` column. Malformed lines are rows of nulls.
+
+    With ``infer_other_keys``, one more scan finds the remaining keys and their types, and adds them.
+    """
+    paths = shard_paths(prefix, suffix, count)
+    inferred = spark.read.options(**_READ_OPTIONS).json(paths).schema if infer_other_keys else []
+    others = [field for field in inferred if field.name.lower() not in (*POST_FIELDS, MALFORMED_LINE)]
+    raw = _read(spark, paths, StructType([*_text_schema(verified_key=verified_key), *others]), keep_malformed=True)
     # Spark reports file names percent-encoded, but leaves plus signs as they are.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     shard = F.substring(file_name, len(posixpath.basename(prefix)) + 1, SHARD_DIGITS).cast("int")
-    return _typed(raw, shard.alias("shard"), verified_key=verified_key)
+    return raw.select(shard.alias("shard"), *_typed_fields(verified_key), *(f"`{field.name}`" for field in others))
 
 
 def read_posts_and_rejects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Typed posts, plus one row per malformed line that holds its text in ``malformed_line``."""
-    raw = spark.read.schema(_text_schema(MALFORMED_LINE)).options(**_KEEP_MALFORMED).json(list(paths))
-    return _typed(raw, MALFORMED_LINE)
+    raw = _read(spark, paths, _text_schema(MALFORMED_LINE), keep_malformed=True)
+    return raw.select(*_typed_fields(), MALFORMED_LINE)
 
 
 def stream_posts_and_rejects(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The rows of ``read_posts_and_rejects`` as a stream over the files that land in a folder."""
     reader = spark.readStream.schema(_text_schema(MALFORMED_LINE))
-    raw = reader.options(maxFilesPerTrigger=files_per_batch, **_KEEP_MALFORMED).json(folder)
-    return _typed(raw, MALFORMED_LINE)
+    raw = reader.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS).json(folder)
+    return raw.select(*_typed_fields(), MALFORMED_LINE)
 
 
 def _unless_any_null(objects: Column) -> Column:
@@ -109,13 +114,13 @@ def _unless_any_null(objects: Column) -> Column:
 
 def parse_line(line: Column | str) -> Column:
     """The posts of a line by the file reader's rules, fields still as text; null if blank or malformed."""
-    return _unless_any_null(F.from_json(line, f"array<struct<{_text_schema()}>>", STRICT_JSON))
+    return _unless_any_null(F.from_json(line, ArrayType(_text_schema()), _STRICT_JSON))
 
 
 def parse_objects(line: Column) -> Column:
     """Like ``parse_line``, but each object is a map of all its keys."""
-    several = F.from_json(line, "array<map<string, string>>", STRICT_JSON)
-    one = F.array(F.from_json(line, "map<string, string>", STRICT_JSON))
+    several = F.from_json(line, "array<map<string, string>>", _STRICT_JSON)
+    one = F.array(F.from_json(line, "map<string, string>", _STRICT_JSON))
     return _unless_any_null(F.when(line.rlike(r"^\s*\["), several).otherwise(one))
 
 
@@ -123,9 +128,3 @@ def write_posts(posts: DataFrame, path: str, mode: str = "errorifexists") -> Non
     """Write posts as JSON lines that ``read_posts`` reads back unchanged."""
     times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     posts.write.mode(mode).options(**times).json(path)
-
-
-def read_posts_with_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_posts``, for files whose objects also carry a ``post_id``."""
-    raw = _read_text_fields(spark, path, _text_schema("post_id"), keep_malformed=False)
-    return _typed(raw, parse_count(F.col("post_id")).alias("post_id"))
