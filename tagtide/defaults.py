@@ -19,7 +19,8 @@ PRECEDING_ROWS = 7
 # Posts that two hashtags must share to be linked in the hashtag graph.
 MIN_SHARED_POSTS = 3
 
-# A raw corpus is the files part-00000.json to part-00030.json.
+# A raw corpus is the files part-00000.json to part-00030.json. Anything may follow the number, such
+# as the job id that Spark's own writer puts there.
 SHARD_PREFIX = "part-"
-SHARD_SUFFIX = ".json"
+SHARD_SUFFIX = "*.json"
 SHARD_COUNT = 31

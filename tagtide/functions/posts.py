@@ -34,6 +34,11 @@ def from_country(code: Column | str) -> Column:
     return (F.col("country_code") == code) | (F.col("place_type") == code)
 
 
+def has_country_code() -> Column:
+    """True where ``country_code`` is well-formed: exactly two letters from A to Z."""
+    return F.col("country_code").rlike(r"^[A-Z]{2}\z")
+
+
 def observation() -> Column:
     """The post's time and follower count as one value that orders by time, then count, nulls first."""
     return F.struct("created_at", "followers_count")

@@ -12,7 +12,7 @@ PUNCTUATION = r"[\p{Punct}\p{IsPunctuation}&&[^_]&&[\x{0}-\x{FFFF}]]"
 _TOKEN_CHAR = f"[^{SEPARATORS}]"
 # The literal comes before the look-behind so that the search only stops at hash signs.
 _OPENING_HASH = f"#(?<!{_TOKEN_CHAR}#)"
-_UP_TO_TRAILING_PUNCTUATION = f"{_TOKEN_CHAR}*(?!{PUNCTUATION}){_TOKEN_CHAR}"
+_UP_TO_TRAILING_PUNCTUATION = f"{_TOKEN_CHAR}+(?<!{PUNCTUATION})"
 
 
 def _find_all(text: Column | str, pattern: str) -> Column:
@@ -70,6 +70,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(fold_case(F.array_join(found, " ")), " "), "")
 
 
+def without_hash_tokens(text: Column | str) -> Column:
+    """A text without the tokens that hold a ``#`` anywhere."""
+    return F.regexp_replace(text, f"(^|[{SEPARATORS}])[^{SEPARATORS}#]*+#{_TOKEN_CHAR}*", "$1")
+
+
 def join_tags(tags: Column | str) -> Column:
     """A list of tags as one string. Tags hold no spaces, so ``split_tags`` undoes it."""
     return F.array_join(tags, " ")

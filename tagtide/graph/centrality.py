@@ -10,6 +10,8 @@ from tagtide.sources.scratch import materialize
 
 MAX_STEPS = 2000
 
+# The remaining error of the authority scores is an extrapolation, so it is pushed this much further down.
+_SAFETY_FACTOR = 10
 _NOISE = 1e-12
 
 
@@ -21,6 +23,34 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
+def _transitions(graph: Graph, restart: Column, damping: float) -> Graph:
+    """The graph whose edges hold the ``share`` of a score that they pass on.
+
+    Each vertex also gets an edge to itself, which brings in its ``base`` score from restarts.
+    """
+    moves = graph.vertices.attach(graph.edges, "strength", on="src").select(
+        "src", "dst", damping * F.col("weight") / F.col("strength"), F.lit(0.0)
+    )
+    loops = graph.vertices.table.select("id", "id", F.lit(0.0), (1 - damping) * restart)
+    return graph.with_edges(materialize(moves.union(loops).toDF("src", "dst", "share", "base")))
+
+
+def _step(transitions: Graph, state: DataFrame, weight: float) -> DataFrame:
+    """Take one plain step to ``stepped``, and extrapolate from the score two steps back through it."""
+    is_loop = F.col("src") == F.col("dst")
+    return (
+        transitions.send(state, "score", "previous")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.sum(F.col("base") + F.col("share") * F.col("score")).alias("stepped"),
+            F.max(F.when(is_loop, F.col("score"))).alias("previous"),
+            F.max(F.when(is_loop, F.col("previous"))).alias("older"),
+        )
+        .withColumn("score", weight * F.col("stepped") + (1 - weight) * F.col("older"))
+        .withColumn("residual", F.abs(F.col("stepped") - F.col("previous")))
+    )
+
+
 def _settle_walk(
     graph: Graph, restart: Column, start: Column, damping: float, error_bound: Column, tolerance: float
 ) -> DataFrame:
@@ -29,30 +59,14 @@ def _settle_walk(
     ``error_bound`` aggregates each vertex's ``residual`` in that equation. A walk on an undirected graph
     has real eigenvalues, so Chebyshev extrapolation applies and saves about two thirds of the steps.
     """
-    vertex = F.col("id")
-    # A vertex's edge to itself carries its own last two scores through the aggregation.
-    loops = graph.vertices.table.select(
-        vertex.alias("src"), vertex.alias("dst"), F.lit(0.0).alias("share"), ((1 - damping) * restart).alias("base")
-    )
-    moves = graph.vertices.attach(graph.edges, "strength", on="src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("strength")).alias("share"), F.lit(0.0).alias("base")
-    )
-    transitions = materialize(moves.union(loops))
-    is_loop = F.col("src") == F.col("dst")
-    gathered = [
-        F.sum(F.col("base") + F.col("share") * F.col("score")).alias("stepped"),
-        F.max(F.when(is_loop, F.col("score"))).alias("previous"),
-        F.max(F.when(is_loop, F.col("previous"))).alias("older"),
-    ]
-
     state = graph.vertices.table.select("id", start.alias("score"), start.alias("previous"))
-    for step, weight in zip(range(1, MAX_STEPS + 1), _chebyshev_weights(damping)):
-        inflows = graph.send(state, "score", "previous", along=transitions).groupBy(F.col("dst").alias("id"))
-        state = inflows.agg(*gathered).withColumn("score", weight * F.col("stepped") + (1 - weight) * F.col("older"))
-        if step % STEPS_PER_TABLE == 0:
-            state = materialize(state.withColumn("residual", F.abs(F.col("stepped") - F.col("previous"))))
-            if (state.agg(error_bound).first()[0] or 0.0) <= tolerance:
-                return graph.with_names(state).select("name", F.greatest("stepped", F.lit(0.0)).alias("score"))
+    with _transitions(graph, restart, damping).iterating() as transitions:
+        for step, weight in zip(range(1, MAX_STEPS + 1), _chebyshev_weights(damping)):
+            state = _step(transitions, state, weight)
+            if step % STEPS_PER_TABLE == 0:
+                state = materialize(state)
+                if (state.agg(error_bound).first()[0] or 0.0) <= tolerance:
+                    return graph.with_names(state).select("name", F.greatest("stepped", F.lit(0.0)).alias("score"))
     raise NotConverged(f"the walk's scores did not settle in {MAX_STEPS} steps")
 
 
@@ -76,9 +90,9 @@ def seed_affinity(graph: Graph, seed: str, restart: float = 0.3, total_error: fl
     return _settle_walk(graph, at_seed, at_seed, 1 - restart, F.sum("residual") / restart, total_error)
 
 
-def _pass_on(graph: Graph, scores: DataFrame, edges: DataFrame) -> DataFrame:
-    inflows = graph.send(scores, "score", along=edges)
-    return inflows.groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
+def _pass_on(graph: Graph, scores: DataFrame, *, to_tags: bool) -> DataFrame:
+    one_way = graph.with_edges(graph.edges.where((F.col("src") < F.col("dst")) == to_tags))
+    return one_way.send(scores, "score").groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
 
 
 def _scaled(scores: DataFrame) -> DataFrame:
@@ -86,24 +100,29 @@ def _scaled(scores: DataFrame) -> DataFrame:
     return stored.withColumn("score", F.col("score") / (stored.agg(F.sum("score")).first()[0] or 1.0))
 
 
-def mutual_authority(graph: Graph, total_error: float = 0.0001) -> DataFrame:
-    """HITS (Kleinberg, 1999) on a ``usage_graph``: each side's scores are sums of the other's, scaled to 1.
+def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
+    """Pass scores back and forth until those of the tags stop moving.
 
     Progress is the greatest relative growth of any score, which also notices a small but dense group
     that is about to take over. The rate at which it shrinks tells how much change is still to come.
     """
-    to_tags = graph.edges.where(F.col("src") < F.col("dst"))
-    to_accounts = graph.edges.where(F.col("src") > F.col("dst"))
-    tags = _scaled(_pass_on(graph, graph.vertices.table.withColumn("score", F.lit(1.0)), to_tags))
+    tags = _scaled(_pass_on(graph, graph.vertices.table.withColumn("score", F.lit(1.0)), to_tags=True))
     last_growth = 0.0
     for _ in range(MAX_STEPS // STEPS_PER_TABLE):
         before = tags.withColumnRenamed("score", "before")
         for _ in range(STEPS_PER_TABLE // 2):
-            tags = _pass_on(graph, _pass_on(graph, tags, to_accounts), to_tags)
+            tags = _pass_on(graph, _pass_on(graph, tags, to_tags=False), to_tags=True)
         tags = _scaled(tags)
         growth = (tags.join(before, "id").agg(F.max(F.try_divide("score", "before"))).first()[0] or 1.0) - 1
-        if growth < _NOISE or (growth < last_growth and growth / (1 - growth / last_growth) < total_error / 10):
-            accounts = _scaled(_pass_on(graph, tags, to_accounts))
-            return graph.with_names(accounts.union(tags)).select("name", "score")
+        if growth < _NOISE or (growth < last_growth and growth / (1 - growth / last_growth) < total_error):
+            return tags
         last_growth = growth
     raise NotConverged(f"the authority scores did not settle in {MAX_STEPS} steps")
+
+
+def mutual_authority(graph: Graph, total_error: float = 0.0001) -> DataFrame:
+    """HITS (Kleinberg, 1999) on a ``usage_graph``: each side's scores are sums of the other's, scaled to 1."""
+    with graph.iterating() as arranged:
+        tags = _settle_tag_authority(arranged, total_error / _SAFETY_FACTOR)
+        accounts = _scaled(_pass_on(arranged, tags, to_tags=False))
+    return graph.with_names(accounts.union(tags)).select("name", "score")

@@ -61,11 +61,12 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     bounds = graph.vertices.table.select("id", F.col("degree").alias("bound"))
     total, previous_total = -1, None
-    while total != previous_total:
-        for _ in range(STEPS_PER_TABLE):
-            bounds = _tighten(graph, bounds)
-        bounds = materialize(bounds)
-        total, previous_total = bounds.agg(F.sum("bound")).first()[0] or 0, total
+    with graph.iterating() as arranged:
+        while total != previous_total:
+            for _ in range(STEPS_PER_TABLE):
+                bounds = _tighten(arranged, bounds)
+            bounds = materialize(bounds)
+            total, previous_total = bounds.agg(F.sum("bound")).first()[0] or 0, total
     return graph.with_names(bounds, "degree").select(
         "name", F.col("degree").cast("int").alias("degree"), F.col("bound").cast("int").alias("core_number")
     )

@@ -11,8 +11,10 @@ from tagtide.sources.scratch import materialize
 
 
 def _root_of(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots. Both sides are shuffled whole if ``roots`` is large,
-    which lets adaptive execution split the partition of a hub."""
+    """Replace the ids in a column by their roots.
+
+    ``roots`` is a stored table, so Spark picks the join by its size and can split a hub's partition.
+    """
     mapping = roots.select(F.col("id").alias(column), F.col("root").alias("mapped"))
     return rows.join(mapping, column, "left").withColumn(column, F.coalesce("mapped", column)).drop("mapped")
 
@@ -59,14 +61,14 @@ def hops_from(graph: Graph, seed: str) -> DataFrame:
     """Every other vertex that the seed reaches, with its ``hops`` and its lowest neighbour on the way back."""
     start = graph.vertices.table.where(F.col("name") == seed)
     levels = [start.select("id", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via_id"))]
-    while not levels[-1].isEmpty():
-        reached = (
-            graph.send(levels[-1], "hops")
-            .groupBy(F.col("dst").alias("id"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via_id"))
-        )
-        # Links have no direction, so a vertex that was reached before is in one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:]).select("id", F.lit(True).alias("known"))
-        levels.append(materialize(reached.join(known, "id", "left").where(F.isnull("known")).drop("known")))
+    with graph.iterating() as arranged:
+        while not levels[-1].isEmpty():
+            reached = (
+                arranged.send(levels[-1], "hops")
+                .groupBy(F.col("dst").alias("id"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via_id"))
+            )
+            # Links have no direction, so a vertex that was reached before is in one of the last two levels.
+            levels.append(materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti")))
     found = graph.with_names(reduce(DataFrame.union, levels))
     return graph.vertices.attach(found, F.col("name").alias("via"), on="via_id").select("name", "hops", "via")

@@ -51,7 +51,8 @@ def segment_accounts(posts: DataFrame, segments: int = 8, seed: int = 1) -> Data
     moments = accounts.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     if not any(spread for _, spread in moments):
         return accounts.withColumn("segment", F.lit(0))
-    scaled = _with_features(accounts, [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)])
+    standardised = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)]
+    scaled = _with_features(accounts, standardised)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(*accounts.columns, F.col("segment").alias("segment", metadata={}))
 
@@ -95,24 +96,27 @@ def least_squares(examples: DataFrame, target: str) -> DataFrame:
     """
     terms = examples.drop(target).columns
     columns = [*terms, target]
-    count, means, covariances = examples.agg(
+    count, varies, means, covariances = examples.agg(
         F.count("*"),
+        # A computed variance can miss zero by a hair, so constant columns are found by their range.
+        F.array(*(F.min(column) < F.max(column) for column in columns)),
         F.array(*(F.avg(column) for column in columns)),
         F.array(*(F.array(*(F.covar_pop(row, column) for column in columns)) for row in columns)),
     ).first()
-    fit = []
-    if count > len(terms) and _independent(among_terms := np.array(covariances)[:-1, :-1]):
-        *with_target, target_variance = covariances[-1]
-        slopes = np.linalg.solve(among_terms, with_target)
-        r_squared = float(slopes @ with_target / target_variance) if target_variance > 0 else None
-        coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(terms, slopes))}
-        fit = [(term, float(value), count, r_squared) for term, value in coefficients.items()]
+    among_terms = np.array(covariances)[:-1, :-1]
+    if not (all(varies[:-1]) and _independent(among_terms)):
+        return examples.sparkSession.createDataFrame([], _FIT_SCHEMA)
+    *with_target, target_variance = covariances[-1]
+    slopes = np.linalg.solve(among_terms, with_target)
+    r_squared = float(slopes @ with_target / target_variance) if varies[-1] else None
+    coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(terms, slopes))}
+    fit = [(term, float(value), count, r_squared) for term, value in coefficients.items()]
     return examples.sparkSession.createDataFrame(fit, _FIT_SCHEMA)
 
 
 def _independent(covariances: np.ndarray) -> bool:
     spreads = np.sqrt(np.diag(covariances))
-    return spreads.all() and np.linalg.eigvalsh(covariances / np.outer(spreads, spreads)).min() > _COLLINEAR
+    return np.linalg.eigvalsh(covariances / np.outer(spreads, spreads)).min() > _COLLINEAR
 
 
 def fit_follower_gain(posts: DataFrame) -> DataFrame:

@@ -33,10 +33,11 @@ def embed_tags(linked: TagLinks, size: int = 32, min_posts: int = 20, hops: int
     """A unit ``vector`` for every tag with at least ``min_posts`` posts, shaped by tags up to ``hops`` links away."""
     cosine = F.col("shared_posts") / (F.sqrt("posts_a") * F.sqrt("posts_b"))
     links = links_with_sizes(linked).where(F.least("posts_a", "posts_b") >= min_posts)
-    loops = linked.tags.where(F.col("posts") >= min_posts).withColumns({"neighbour": F.col("tag"), "weight": F.lit(1.0)})
-    edges = materialize(
-        both_directions(links.select("tag_a", "tag_b", cosine.alias("weight"))).unionByName(loops, allowMissingColumns=True)
+    to_others = both_directions(links.select("tag_a", "tag_b", cosine.alias("weight")))
+    to_self = linked.tags.where(F.col("posts") >= min_posts).select(
+        "tag", F.col("tag").alias("neighbour"), F.lit(1.0).alias("weight"), "posts"
     )
+    edges = materialize(to_others.unionByName(to_self, allowMissingColumns=True))
     vectors = _blend(edges.withColumn("vector", _random_vector("neighbour", size)), size)
     for _ in range(hops - 1):
         known = Lookup.measure(materialize(vectors), "tag", "post_count")

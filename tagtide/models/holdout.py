@@ -15,7 +15,7 @@ def held_out() -> Column:
 
     Splitting by account keeps a model from being tested on authors that it has seen.
     """
-    characters = F.regexp_extract_all("screen_name", F.lit("(?s)."), 0)
+    characters = F.split("screen_name", "")
     code_sum = F.aggregate(characters, F.lit(0).cast("long"), lambda total, character: total + F.ascii(character))
     return code_sum % HOLD_OUT_ONE_IN == 0
 

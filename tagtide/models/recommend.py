@@ -1,6 +1,9 @@
-"""Item-based collaborative filtering: hashtags that an account may want to use next."""
+"""Item-based collaborative filtering: hashtags that an account may want to use next.
 
-from pyspark.sql import DataFrame
+Inside this module a candidate tag goes by its popularity rank, its ``choice``, which also breaks ties.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import WEEK_DAYS, utc_day
@@ -9,43 +12,73 @@ from tagtide.functions.text import distinct_hashtags
 from tagtide.models.holdout import first_test_day
 from tagtide.operators.baskets import basket_members, merged_baskets, tags_from
 from tagtide.operators.links import both_directions
-from tagtide.operators.lookup import Lookup
+from tagtide.operators.lookup import Lookup, find_hot_keys
 from tagtide.operators.ranking import top_per_group, with_global_rank
 from tagtide.operators.tag_series import attributed
 from tagtide.sources.scratch import materialize
 
-# The size of the model: how many related tags each tag recommends.
+# The size of the model: how many other tags each tag votes for.
 NEIGHBOURS = 20
 
-_RANKS_PER_ROW = 4096
+# Votes are whole numbers, so their sums don't depend on the order of the rows.
+_FULL_VOTE = 1_000_000
+_CHOICES_PER_ROW = 4096
 
 
-def _neighbours(baskets: DataFrame, candidates: Lookup) -> Lookup:
-    """For each candidate, the other candidates that the greatest share of its users have posted with it."""
-    pairs = basket_members(baskets, candidates).select(
-        F.col("tag").alias("tag_a"), F.explode(tags_from(F.col("place") + 1)).alias("tag_b"), "screen_name"
-    )
+def _ballots(baskets: DataFrame, candidates: Lookup) -> Lookup:
+    """Each candidate's ``votes``: for the tags that the greatest share of its users have posted with it.
+
+    Its vote without a score for itself marks it as used.
+    """
     together = (
-        candidates.keep(pairs, on="tag_b")
+        basket_members(baskets, candidates)
+        .select(F.col("tag").alias("tag_a"), F.explode(tags_from(F.col("place") + 1)).alias("tag_b"), "screen_name")
         .groupBy("tag_a", "tag_b")
         .agg(F.count_distinct("screen_name").alias("shared"))
     )
-    directed = candidates.attach(both_directions(together), F.col("rank").alias("choice"), on="neighbour")
-    closest = top_per_group(directed, ["tag"], [F.desc("shared"), "choice"], NEIGHBOURS).drop("rank")
-    vote = F.struct("choice", (F.col("shared") / F.col("users")).cast("decimal(8, 7)").alias("score"))
-    lists = candidates.attach(closest, "users").groupBy("tag", "users").agg(F.collect_list(vote).alias("votes"))
-    return Lookup.measure(materialize(lists), "tag", "users")
-
-
-def _most_popular(uses: DataFrame, count: int) -> DataFrame:
-    """For each account, enough of the most popular candidates to leave ``count`` that it hasn't used."""
-    depths = uses.groupBy("screen_name").agg((F.count("*") + count).alias("depth"))
-    firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))).alias("first")
-    ranks = F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1))
+    among_candidates = candidates.keep(candidates.keep(together, on="tag_a"), on="tag_b")
+    directed = candidates.attach(both_directions(among_candidates), F.col("rank").alias("choice"), on="neighbour")
+    closest = (
+        top_per_group(directed, ["tag"], [F.desc("shared"), "choice"], NEIGHBOURS)
+        .groupBy("tag")
+        .agg(F.collect_list(F.struct("choice", "shared")).alias("closest"))
+    )
+    for_others = F.transform(
+        "closest", lambda other: _vote(other["choice"], other["shared"] * _FULL_VOTE / F.col("users"))
+    )
+    votes = F.array_append(F.coalesce(for_others, F.array()), _vote(F.col("rank"), F.lit(None)))
+    ballots = candidates.table.join(closest, "tag", "left").select("tag", "users", votes.alias("votes"))
+    return Lookup.measure(materialize(ballots), "tag", "users")
+
+
+def _vote(choice: Column, score: Column) -> Column:
+    return F.struct(choice.alias("choice"), score.cast("long").alias("score"))
+
+
+def _tally(uses: DataFrame, ballots: Lookup, count: int) -> DataFrame:
+    """Each account's ``count`` unused candidates with most votes from its tags."""
+    scored = (
+        ballots.attach(uses, "votes")
+        .select("screen_name", F.inline("votes"))
+        .groupBy("screen_name", "choice")
+        .agg(F.sum("score").alias("score"), F.bool_and(present("score")).alias("unused"))
+        .where("unused")
+    )
+    best = top_per_group(scored, ["screen_name"], [F.desc("score"), "choice"], count)
+    return best.select("screen_name", "choice", "score")
+
+
+def _fill_up(short: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """For each account, enough of the most popular candidates to leave ``count`` that aren't taken."""
+    depth = F.col("used_tags") + count
+    # An account that has used millions of tags needs as many choices, which several tasks generate.
+    firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(_CHOICES_PER_ROW))).alias("first")
+    choices = F.sequence("first", F.least(depth, F.col("first") + _CHOICES_PER_ROW - 1))
     return (
-        depths.select("screen_name", "depth", firsts)
+        short.select("*", firsts)
         .repartition("screen_name", "first")
-        .select("screen_name", F.explode(ranks).alias("choice"))
+        .select("screen_name", F.explode(choices).alias("choice"))
+        .join(taken, ["screen_name", "choice"], "left_anti")
     )
 
 
@@ -56,28 +89,29 @@ def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5) -> Dat
     its neighbours. Candidates without a vote follow by popularity, so a list is only short if the
     account has used all the others.
     """
-    baskets = materialize(merged_baskets(posts.where(present("screen_name")), distinct_hashtags("text"), "screen_name"))
+    named = posts.where(present("screen_name"))
+    baskets = materialize(merged_baskets(named, distinct_hashtags("text"), "screen_name"))
     uses = materialize(baskets.select("screen_name", F.explode("tags").alias("tag")).distinct())
+    accounts = materialize(uses.groupBy("screen_name").agg(F.count("*").alias("used_tags")))
     audiences = uses.groupBy("tag").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
-    # From here on a candidate goes by its popularity rank, as ``choice``.
-    ranked = materialize(with_global_rank(audiences, [F.desc("users"), "tag"]))
-    candidates = Lookup.measure(ranked, "tag", "users")
+    candidates = Lookup.measure(materialize(with_global_rank(audiences, [F.desc("users"), "tag"])), "tag", "users")
+    ballots = _ballots(baskets, candidates)
 
-    votes = _neighbours(baskets, candidates).attach(uses, "votes").select("screen_name", F.inline("votes"))
-    used = candidates.attach(uses, F.col("rank").alias("choice")).withColumnRenamed("tag", "used_tag")
-    scored = (
-        votes.unionByName(used, allowMissingColumns=True)
-        .unionByName(_most_popular(uses, count), allowMissingColumns=True)
-        .groupBy("screen_name", "choice")
-        .agg(F.sum("score").alias("score"), F.count("used_tag").alias("uses"))
-        .where(F.col("uses") == 0)
-    )
-    best = top_per_group(scored, ["screen_name"], [F.desc_nulls_last("score"), "choice"], count)
-    by_rank = Lookup.measure(ranked, "rank", "users")
+    # Gathering an ordinary account's tags in one task spares shuffling their many votes.
+    is_hot = F.col("screen_name").isin(*find_hot_keys(accounts, "screen_name", "used_tags"))
+    ordinary = _tally(uses.where(~is_hot).repartition("screen_name"), ballots, count)
+    voted = materialize(ordinary.union(_tally(uses.where(is_hot), ballots, count)))
+
+    served = voted.groupBy("screen_name").count().where(F.col("count") == count)
+    taken = voted.drop("score").union(candidates.attach(uses, "rank").select("screen_name", "rank"))
+    fillers = _fill_up(accounts.join(served, "screen_name", "left_anti"), taken, count)
+    offers = voted.unionByName(fillers, allowMissingColumns=True)
+    best = top_per_group(offers, ["screen_name"], [F.desc_nulls_last("score"), "choice"], count)
+    by_rank = Lookup.measure(candidates.table, "rank", "users")
     return by_rank.attach(best, "tag", on="choice").select("screen_name", "rank", "tag")
 
 
 def recommend_before_last_days(posts: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
-    """Recommendations that know nothing of the last ``days``, so that those can be used to judge them."""
+    """Recommendations that know nothing of the last ``days``, which are left for measuring them."""
     usable = attributed(posts)
     return recommend_tags(usable.where(utc_day("created_at") < first_test_day(usable, days)))

@@ -19,7 +19,7 @@ _SLACK = 1e-9
 
 
 def _uncommon_uses(posts: DataFrame, min_count: int, *columns: str) -> DataFrame:
-    return popular_tags(posts, min_count).discard(tag_uses(posts.where(present(*columns)), *columns)).distinct()
+    return popular_tags(posts, min_count).discard(tag_uses(posts.where(present(*columns)), *columns).distinct())
 
 
 def _in_name_order(one: str, other: str) -> tuple[Column, Column]:

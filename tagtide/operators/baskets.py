@@ -14,8 +14,8 @@ from tagtide.operators.hashtags import keep_popular, tag_lookup
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 
-# A basket with more tags than this is expanded by many tasks instead of one.
-LONG_BASKET = 256
+# A basket with more tags than this is thinned out first, and expanded by many tasks instead of one.
+LONG_BASKET = 64
 
 
 def merged_baskets(posts: DataFrame, tags: Column, *keys: Column | str) -> DataFrame:
@@ -45,14 +45,15 @@ def tagged_post_total(baskets: DataFrame) -> Column:
     return baskets.where(F.array_size("tags") > 0).agg(F.sum("posts")).scalar()
 
 
-def basket_members(baskets: DataFrame, eligible: Lookup) -> DataFrame:
-    """Each basket once per eligible ``tag`` in it, with that tag's ``place`` in the list, from 0."""
+def basket_members(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """Each basket once per ``tag`` in it, with that tag's ``place`` in the list, from 0.
 
-    def members(part: DataFrame) -> DataFrame:
-        return eligible.keep(part.select("*", F.posexplode("tags").alias("place", "tag")), on="tag")
-
-    is_long = F.array_size("tags") > LONG_BASKET
-    return members(baskets.where(~is_long)).unionByName(members(baskets.where(is_long)).repartition("tag"))
+    Only long baskets are rid of the tags that aren't ``wanted``. For short ones it is cheaper that the
+    caller does so after aggregating.
+    """
+    is_long, member = F.array_size("tags") > LONG_BASKET, F.posexplode("tags").alias("place", "tag")
+    from_long = wanted.keep(baskets.where(is_long).select("*", member), on="tag").repartition("tag")
+    return baskets.where(~is_long).select("*", member).unionByName(from_long)
 
 
 def tags_from(place: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide import defaults
 from tagtide.functions.dates import HOUR_SECONDS, add_seconds
 from tagtide.functions.posts import follower_change, observation, post_day, post_week, present
-from tagtide.operators.growth import verified_posts
+from tagtide.operators.growth import top_gainers, verified_posts
 from tagtide.operators.hashtags import popular_tags, tag_uses
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.running import distribution, with_running
@@ -89,6 +89,32 @@ def jumps(posts: DataFrame, min_change: int = 100, min_percent: int = 20) -> Dat
     )
 
 
+def steady_gainers(posts: DataFrame, samples: int = 3, limit: int = defaults.TOP_GAINERS) -> DataFrame:
+    """The top verified gainers when no single bad reading can decide a gain.
+
+    Start and end are the middle counts of an account's first and of its last ``samples`` readings, an
+    odd number. Accounts with too few readings to keep the two apart are left out.
+    """
+    # Each reading enters twice, the second time with the clock running backwards.
+    micros = F.unix_micros("created_at")
+    from_each_end = readings(verified_posts(posts)).select(
+        "screen_name", "followers_count", F.posexplode(F.array(micros, -micros)).alias("end", "time")
+    )
+    ends = (
+        top_per_group(from_each_end, ["screen_name", "end"], ["time"], samples)
+        .groupBy("screen_name", "end")
+        .agg(
+            F.get(F.sort_array(F.collect_list("followers_count")), samples // 2).alias("middle"),
+            F.max("time").alias("innermost"),
+        )
+    )
+    start_count, end_count = (F.max(F.when(F.col("end") == end, F.col("middle"))) for end in (0, 1))
+    gains = ends.groupBy("screen_name").agg(
+        follower_change(end_count, start_count).alias("followers_gained"), (F.sum("innermost") < 0).alias("apart")
+    )
+    return top_gainers(gains.where("apart"), limit)
+
+
 def change_after_adoption(
     posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT, hours: int = 168
 ) -> DataFrame:
@@ -98,12 +124,8 @@ def change_after_adoption(
     timeline, where they pick up the latest reading.
     """
     uses = tag_uses(posts.where(present("screen_name", "created_at")), "screen_name", "created_at")
-    adoptions = (
-        popular_tags(posts, min_count)
-        .keep(uses)
-        .groupBy("tag", "screen_name")
-        .agg(F.min("created_at").alias("adopted_at"))
-    )
+    first_uses = uses.groupBy("tag", "screen_name").agg(F.min("created_at").alias("adopted_at"))
+    adoptions = popular_tags(posts, min_count).keep(first_uses)
     period = F.array("adopted_at", add_seconds("adopted_at", hours * HOUR_SECONDS))
     period_ends = adoptions.select("tag", "screen_name", F.explode(period).alias("created_at"))
     timeline = with_running(

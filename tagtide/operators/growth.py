@@ -112,8 +112,7 @@ def gainer_tags(
     accounts = materialize(gains.select("screen_name", "followers_gained"))
     popular = popular_tags(posts, min_count)
     users = (
-        popular.keep(tag_uses(posts, "screen_name"))
-        .distinct()
+        popular.keep(tag_uses(posts, "screen_name").distinct())
         .join(accounts, "screen_name", "left_semi")
         .join(top_gainers(accounts, gainers), "screen_name", "left")
         .groupBy("tag")

@@ -1,6 +1,6 @@
 """Extracting and counting hashtags."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide import defaults
@@ -81,6 +81,17 @@ def tag_usage(posts: DataFrame) -> DataFrame:
     )
 
 
+def threshold_table(counts: DataFrame) -> DataFrame:
+    """For choosing a popularity threshold: how many tags reach 1, 10, 100 and so on, and their share of all uses."""
+    digits = F.length(F.col("tag_count").cast("string"))
+    reached = (
+        counts.withColumn("zeros", F.explode(F.sequence(F.lit(0), digits - 1)))
+        .groupBy(F.pow(F.lit(10), "zeros").cast("long").alias("min_count"))
+        .agg(F.count("*").alias("tag_total"), F.sum("tag_count").alias("occurrences"))
+    )
+    return reached.withColumn("share", F.col("occurrences") / F.max("occurrences").over(Window.partitionBy()))
+
+
 def case_variants(counts: DataFrame) -> DataFrame:
     """Tags whose count is split over several letter cases, with the most used spelling."""
     return (

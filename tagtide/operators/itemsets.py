@@ -49,13 +49,12 @@ def mine_tag_sets(
         return Lookup.measure(materialize(frequent), "members", "support")
 
     levels = [keep_frequent(baskets.select(F.explode("tags").alias("members"), "posts"))]
-    occurrences = basket_members(baskets, levels[0]).select(
+    candidates = basket_members(baskets, levels[0]).select(
         F.col("tag").alias("members"), tags_from(F.col("place") + 1).alias("tags"), "posts"
     )
     while len(levels) < max_size:
-        candidates = _extend(occurrences, levels[-1])
+        candidates = _extend(levels[-1].keep(candidates), levels[-1])
         levels.append(keep_frequent(candidates))
-        occurrences = levels[-1].keep(candidates)
 
     sized = (level.table.withColumn("set_size", F.lit(size)) for size, level in enumerate(levels, start=1))
     return reduce(DataFrame.unionByName, sized).select(

@@ -1,5 +1,7 @@
 """Joins of many rows to a smaller keyed table that stay balanced when a few keys hold most rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +70,11 @@ class Lookup:
         return replace(self, table=table)
 
     def keep(self, rows: DataFrame, on: str | None = None) -> DataFrame:
-        """The rows whose key is in the table."""
+        """The rows whose key is in the table.
+
+        Where the rows are aggregated anyway, call this afterwards. A shuffled join then moves fewer
+        rows, and Spark pushes a broadcast one below the aggregation by itself.
+        """
         return self.attach(rows, on=on, how="left_semi")
 
     def discard(self, rows: DataFrame, on: str | None = None) -> DataFrame:
@@ -85,9 +91,28 @@ class Lookup:
             return rows.join(F.broadcast(entries), on, how)
         if not self.hot_keys:
             return rows.join(entries, on, how)
-        is_hot = F.col(on).isin(*self.hot_keys)
-        salts = F.when(is_hot, _shuffle_partitions(rows.sparkSession)).otherwise(1)
+        copied = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts(on) - 1)))
+        return self._salted(rows, on).join(copied, [on, _SALT], how).drop(_SALT)
+
+    @contextmanager
+    def arranged(self, rows: DataFrame, on: str) -> Iterator[DataFrame]:
+        """Keep stored rows partitioned and sorted for a series of joins on ``on``, so they are shuffled once."""
+        if self.fits_broadcast:
+            yield rows
+            return
+        keys = [on, _SALT] if self.hot_keys else [on]
+        salted = self._salted(rows, on) if self.hot_keys else rows
+        cached = salted.repartition(_shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+        try:
+            # The planner learns how a cache is partitioned only once it is filled.
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
+
+    def _salts(self, on: str) -> Column:
+        return F.when(F.col(on).isin(*self.hot_keys), _shuffle_partitions(self.table.sparkSession)).otherwise(1)
+
+    def _salted(self, rows: DataFrame, on: str) -> DataFrame:
         # Salting by input partition also spreads rows that are exact copies of each other.
-        dealt = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-        copied = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [on, _SALT], how).drop(_SALT)
+        return rows if _SALT in rows.columns else rows.withColumn(_SALT, F.spark_partition_id() % self._salts(on))

@@ -24,8 +24,8 @@ def report_baskets(posts: DataFrame, clean_related: bool = False) -> DataFrame:
 
 def _pairs(baskets: DataFrame, firsts: Lookup, partners: Column, popular: Lookup) -> DataFrame:
     members = basket_members(baskets.select(F.array_distinct("tags").alias("tags")), firsts)
-    pairs = members.select("tag", F.explode(partners).alias("other"))
-    return popular.keep(pairs, on="other").select("tag", "other").distinct()
+    pairs = members.select("tag", F.explode(partners).alias("other")).distinct()
+    return popular.keep(firsts.keep(pairs), on="other").select("tag", "other")
 
 
 def related_pairs(baskets: DataFrame, popular: Lookup) -> DataFrame:
@@ -103,7 +103,8 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     )
     now, before, is_companion = F.col("now"), F.col("before"), F.col("other") != F.col("tag")
     return (
-        sightings.groupBy("tag", "week")
+        popular.keep(sightings)
+        .groupBy("tag", "week")
         .agg(
             F.bool_or(now & before).alias("in_both_weeks"),
             F.count_if(is_companion & now & before).alias("kept"),

@@ -51,7 +51,7 @@ def estimate_daily_users(posts: DataFrame) -> DataFrame:
 def audience_sketches(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
     """One HyperLogLog sketch of at most 8 KiB per popular tag and day, as ``audience``."""
     uses = tagged_posts(attributed(posts), post_day(), "screen_name")
-    return _daily_audiences(popular_tags(posts, min_count).keep(uses)).drop("post_count")
+    return popular_tags(posts, min_count).keep(_daily_audiences(uses)).drop("post_count")
 
 
 def estimate_reach(sketches: DataFrame, days: int = WEEK_DAYS) -> DataFrame:

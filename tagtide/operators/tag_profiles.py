@@ -1,11 +1,14 @@
 """What lies behind a hashtag's count: who uses it, where, and among which words."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide import defaults
 from tagtide.functions import text
-from tagtide.functions.posts import mentions, observation, post_week, present
+from tagtide.functions.dates import HOUR_SECONDS
+from tagtide.functions.posts import has_country_code, mentions, observation, post_week, present
 from tagtide.operators.baskets import popular_baskets
 from tagtide.operators.hashtags import popular_tags, tag_uses
 from tagtide.operators.lookup import Lookup
@@ -63,6 +66,31 @@ def country_top_tags(posts: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def country_spread(posts: DataFrame, min_accounts: int = 3) -> DataFrame:
+    """The order in which countries took up each tag, and how many hours after the first one.
+
+    A tag has reached a country once ``min_accounts`` accounts have used it there, so that one traveller
+    or bot doesn't count. Only well-formed country codes take part.
+    """
+    placed = posts.where(present("created_at", "screen_name") & has_country_code())
+    place = ["tag", "country_code"]
+    adoptions = (
+        tag_uses(placed, "country_code", "screen_name", "created_at")
+        .groupBy(*place, "screen_name")
+        .agg(F.min("created_at").alias("reached_at"))
+    )
+    reached = top_per_group(adoptions, place, ["reached_at"], min_accounts).where(F.col("rank") == min_accounts)
+    in_order = Window.partitionBy("tag").orderBy("reached_at", "country_code")
+    seconds = F.unix_seconds("reached_at")
+    return reached.select(
+        "tag",
+        F.row_number().over(in_order).alias("rank"),
+        "country_code",
+        "reached_at",
+        ((seconds - F.min(seconds).over(in_order)) / HOUR_SECONDS).alias("hours_behind"),
+    )
+
+
 def context_words(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT, limit: int = 20) -> DataFrame:
     """The plain words most tied to each popular tag, by the Jaccard overlap of their posts."""
     distinct_words = F.array_distinct(text.words("text"))
@@ -96,13 +124,20 @@ def usage_cube(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) ->
     baskets = popular_baskets(
         posts, "country_code", post_week(), "screen_name", min_count=min_count, bare_only=False
     )
-    dimensions = ("tag", "country_code", "week")
-    per_account = baskets.select("*", _each_tag_and_null(F.col("tags"))).groupBy(*dimensions, "screen_name").count()
-    subtotals = [dimensions, ("tag", "country_code"), ("tag", "week"), ("tag",)]
-    return per_account.groupingSets(subtotals, *dimensions).agg(
-        F.col("tag").isNull().alias("all_tags"),
-        (F.grouping("country_code") == 1).alias("all_countries"),
-        (F.grouping("week") == 1).alias("all_weeks"),
-        F.sum("count").alias("post_count"),
-        F.count_distinct("screen_name").alias("account_count"),
+    uses = baskets.select("*", _each_tag_and_null(F.col("tags")))
+    # With one account's uses of one tag in one task, its subtotals need no further shuffle.
+    finest = uses.groupBy("tag", "screen_name", "country_code", "week").count().repartition("tag", "screen_name")
+    subtotals = [
+        F.struct(F.lit(all_countries).alias("all_countries"), F.lit(all_weeks).alias("all_weeks"))
+        for all_countries, all_weeks in product((False, True), repeat=2)
+    ]
+    cell = ("tag", "country_code", "week", "all_tags", "all_countries", "all_weeks")
+    return (
+        finest.select("*", F.isnull("tag").alias("all_tags"), F.inline(F.array(*subtotals)))
+        .withColumn("country_code", F.when(~F.col("all_countries"), F.col("country_code")))
+        .withColumn("week", F.when(~F.col("all_weeks"), F.col("week")))
+        .groupBy(*cell, "screen_name")
+        .agg(F.sum("count").alias("posts"))
+        .groupBy(*cell)
+        .agg(F.sum("posts").alias("post_count"), F.count("screen_name").alias("account_count"))
     )

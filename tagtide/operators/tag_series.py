@@ -52,13 +52,11 @@ def adoption_curve(posts: DataFrame) -> DataFrame:
     """Each tag's daily accounts split into new and returning ones, with the audience reached so far."""
     uses = tagged_posts(attributed(posts), "screen_name", post_day())
     histories = uses.groupBy("tag", "screen_name").agg(F.collect_set("day").alias("days"))
+    is_first = F.col("visit") == 0
     daily = (
         histories.select("tag", F.posexplode(F.sort_array("days")).alias("visit", "day"))
         .groupBy("tag", "day")
-        .agg(
-            F.count_if(F.col("visit") == 0).alias("new_users"),
-            F.count_if(F.col("visit") > 0).alias("returning_users"),
-        )
+        .agg(F.count_if(is_first).alias("new_users"), F.count_if(~is_first).alias("returning_users"))
     )
     return daily.withColumn("total_users", F.sum("new_users").over(Window.partitionBy("tag").orderBy("day")))
 

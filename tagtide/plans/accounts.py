@@ -100,6 +100,21 @@ SELECT *, followers_count - previous_count AS jump FROM (
 WHERE abs(jump) >= 100 AND abs(jump) * 5 >= abs(previous_count)"""
 
 
+def steady_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 1,000 verified gainers by medians of three readings, which a single glitch can't move."""
+    return followers.steady_gainers(load_posts(spark, data_dir))
+
+
+STEADY_FOLLOWER_GROWTH_SQL = f"""{OVER_POSTS},
+series AS (
+    SELECT screen_name, list(followers ORDER BY created_at) AS seen
+    FROM (SELECT screen_name, created_at, max(followers_count) AS followers FROM reading WHERE verified GROUP BY ALL)
+    GROUP BY screen_name HAVING count(*) >= 6)
+SELECT row_number() OVER (ORDER BY followers_gained DESC, screen_name)::INT AS rank, *
+FROM (SELECT screen_name, list_sort(seen[-3:])[2] - list_sort(seen[:3])[2] AS followers_gained FROM series)
+QUALIFY rank <= 1000"""
+
+
 def activity_vs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether verified accounts that post more also gain more followers."""
     return growth.gain_by_activity(load_posts(spark, data_dir))

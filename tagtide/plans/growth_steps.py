@@ -30,7 +30,7 @@ VERIFIED_POSTS_SQL = f"{OVER_POSTS} SELECT post_id, {FIELDS} FROM p WHERE verifi
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the observation that each of those posts gives, in the order in which they sort."""
+    """The fields of the observation that each verified post gives, in the order in which they sort."""
     packed = verified_posts(spark, data_dir).select("screen_name", observation().alias("observation"))
     return packed.select("screen_name", "observation.*")
 
@@ -57,7 +57,7 @@ QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY created_at DESC, fo
 
 
 def start_and_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of both observations side by side, for named accounts."""
+    """Each named account's first and last count side by side."""
     observed = growth.verified_gains(_verified_summaries(spark, data_dir))
     return observed.select("screen_name", "start_count", "end_count")
 
@@ -66,7 +66,7 @@ START_AND_END_COUNTS_SQL = f"{OVER_POSTS} SELECT screen_name, start_count, end_c
 
 
 def gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The difference of those counts."""
+    """Each named account's last count minus its first."""
     return growth.verified_gains(_verified_summaries(spark, data_dir)).select("screen_name", "followers_gained")
 
 
@@ -83,7 +83,7 @@ SELECT gain_rank AS rank, screen_name, followers_gained FROM gain WHERE gain_ran
 
 
 def gainers_with_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those accounts, with their number of posts if they are among the 1,000 most active."""
+    """The top gainers, with their number of posts if they are among the 1,000 most active."""
     return growth.gainers_with_activity(materialize(growth.summarize_accounts(load_posts(spark, data_dir))))
 
 
@@ -93,7 +93,7 @@ FROM gain JOIN activity USING (screen_name) WHERE gain_rank <= 1000"""
 
 
 def flagged_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished report over the archive, with that number turned into a flag."""
+    """The finished report over the archive: the top gainers with their activity flag."""
     return growth.follower_growth(load_posts(spark, data_dir))
 
 

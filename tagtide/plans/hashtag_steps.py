@@ -54,7 +54,7 @@ HASHTAG_TOKENS_SQL = f"{OVER_POSTS} SELECT post_id, token FROM token WHERE token
 
 
 def written_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those tokens without their first hash sign."""
+    """Each hashtag token without its first hash sign."""
     return hashtag_tokens(spark, data_dir).withColumn("written", text.drop_hash("token"))
 
 
@@ -62,7 +62,7 @@ WRITTEN_TAGS_SQL = f"SELECT *, token[2:] AS written FROM ({HASHTAG_TOKENS_SQL})"
 
 
 def stripped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those again without their trailing punctuation, which can leave nothing."""
+    """Each hashtag token without its hash sign and trailing punctuation, which can leave nothing."""
     return written_tags(spark, data_dir).withColumn("tag", text.strip_punctuation("written"))
 
 
@@ -94,7 +94,7 @@ COUNT_FILE_LINES_SQL = f"{OVER_POSTS} SELECT concat_ws(',', {_csv_field('tag')},
 
 
 def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popular tags as they are read back from those files."""
+    """The popular tags as they are read back from their files."""
     return csv_reports.read_tag_counts(spark, _write_counts(spark, data_dir))
 
 
@@ -112,7 +112,7 @@ BARE_POPULAR_USES_SQL = f"{OVER_POSTS} SELECT tag, post_id FROM tag_use JOIN pop
 
 
 def popular_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those occurrences as one list per post."""
+    """The bare popular tags of each post as one list."""
     return baskets.popular_baskets(load_posts(spark, data_dir), "post_id")
 
 
@@ -131,7 +131,7 @@ RELATED_PAIRS_SQL = f"{OVER_POSTS} SELECT * FROM (SELECT tag, unnest(related) AS
 
 
 def related_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those pairs as one list per tag."""
+    """The related tags of each tag as one list."""
     return related.related_lists(related_pairs(spark, data_dir))
 
 
@@ -139,7 +139,7 @@ RELATED_LISTS_SQL = f"{OVER_POSTS} SELECT tag, related FROM report"
 
 
 def uncut_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lists with each tag's count."""
+    """Each tag's count beside its related tags, with no top cut."""
     return related.related_tag_report(load_posts(spark, data_dir))
 
 
@@ -147,7 +147,7 @@ UNCUT_REPORT_SQL = f"{OVER_POSTS} SELECT tag, tag_count, related FROM report"
 
 
 def related_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list in the form in which it is stored."""
+    """Each tag's related tags in the form in which they are stored."""
     return uncut_report(spark, data_dir).select("tag", text.join_tags("related").alias("related"))
 
 
@@ -155,7 +155,7 @@ RELATED_AS_TEXT_SQL = f"{OVER_POSTS} SELECT tag, array_to_string(related, ' ') A
 
 
 def report_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length of each list."""
+    """The number of each tag's related tags."""
     return uncut_report(spark, data_dir).select("tag", F.array_size("related").alias("degree"))
 
 
@@ -175,7 +175,7 @@ FROM report"""
 
 
 def stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as it is read back from such files."""
+    """The report as it is read back from its files."""
     return export_tag_report(load_posts(spark, data_dir), scratch_folder(spark))
 
 

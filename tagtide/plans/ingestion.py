@@ -10,8 +10,9 @@ from tagtide.jobs import ingest
 from tagtide.jobs.archive import Archive
 from tagtide.jobs.exports import export_matching_posts, validate_lines
 from tagtide.jobs.refresh import StoredAccountGains, StoredTagReport, StoredTagTrend
+from tagtide.operators import coverage
 from tagtide.operators.line_quality import field_inventory
-from tagtide.plans.sql_views import FIELDS, OVER_LINES, OVER_POSTS, OVER_POSTS_AND_FEED, OVER_SHARDS
+from tagtide.plans.sql_views import FIELDS, OVER_FEED, OVER_LINES, OVER_POSTS, OVER_POSTS_AND_FEED, OVER_SHARDS
 from tagtide.sources.json_lines import read_posts, read_shards
 from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import scratch_folder
@@ -41,7 +42,8 @@ def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSON_FIELD_INVENTORY_SQL = f"""{OVER_LINES},
-entry AS (SELECT object_no, shard, e.key AS field, arg_max(e.type, e.id) AS kind FROM object, json_each(o) e GROUP BY ALL)
+entry AS (
+    SELECT object_no, shard, e.key AS field, arg_max(e.type, e.id) AS kind FROM object, json_each(o) e GROUP BY ALL)
 SELECT field,
     CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
          ELSE lower(kind) END AS json_type,
@@ -78,6 +80,32 @@ SELECT day, count(*) AS post_count, count(DISTINCT screen_name) AS account_count
 FROM p GROUP BY day"""
 
 
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of an hour or more in which the archive has no post, which a trend would show as a dip."""
+    return coverage.collection_gaps(load_posts(spark, data_dir))
+
+
+COLLECTION_GAPS_SQL = f"""{OVER_POSTS}
+SELECT *, (epoch_us(resumed_at) - epoch_us(silent_since)) / 3600000000 AS hours
+FROM (SELECT lag(created_at) OVER (ORDER BY created_at) AS silent_since, created_at AS resumed_at FROM p)
+WHERE hours >= 1"""
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's messages would be too late under each of several allowances."""
+    return coverage.lateness_table(load_feed(spark, data_dir))
+
+
+FEED_LATENESS_SQL = f"""{OVER_FEED},
+timed AS (
+    SELECT *, max(created_at) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM p)
+SELECT lateness_hours, count(row_no) AS late_posts, count(row_no) / (SELECT nullif(count(*), 0) FROM p) AS late_share
+FROM unnest([0, 1, 6, 24, 72, 168, 720]) allowances(lateness_hours)
+LEFT JOIN timed ON created_at IS NULL OR date_trunc('hour', created_at) + to_hours(1 + lateness_hours) <= newest
+GROUP BY lateness_hours"""
+
+
 def extract_matching_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts behind the tag trend, exported as a corpus of their own."""
     return export_matching_posts(load_posts(spark, data_dir), scratch_folder(spark))

@@ -94,7 +94,8 @@ def stream_newly_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_NEWLY_POPULAR_TAGS_SQL = f"""{OVER_FEED}
 SELECT tag, delivery, tag_count, tag_count - added AS previous_count FROM (
-    SELECT tag, delivery, count(*) AS added, sum(count(*)) OVER (PARTITION BY tag ORDER BY delivery)::BIGINT AS tag_count
+    SELECT tag, delivery, count(*) AS added,
+        sum(count(*)) OVER (PARTITION BY tag ORDER BY delivery)::BIGINT AS tag_count
     FROM tag_use GROUP BY tag, delivery)
 WHERE tag_count >= 1000 AND previous_count < 1000"""
 
@@ -115,13 +116,13 @@ def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATE_POSTS_SQL = f"""{OVER_FEED},
-judged AS (
+timed AS (
     SELECT date_trunc('hour', created_at) AS hour_start,
         max(created_at) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
     FROM p)
 SELECT hour_start, count(*) FILTER (NOT late) AS on_time_posts, count(*) FILTER (late) AS late_posts FROM (
     SELECT *, coalesce(hour_start + INTERVAL 1 HOUR <= newest - INTERVAL 6 HOUR, hour_start IS NULL) AS late
-    FROM judged)
+    FROM timed)
 GROUP BY hour_start"""
 
 

@@ -51,6 +51,17 @@ SELECT {lower_case("tag")} AS folded, list(tag ORDER BY tag) AS spellings, sum(t
 FROM counts GROUP BY folded HAVING count(*) > 1"""
 
 
+def popularity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hashtags, and what share of all uses, each popularity threshold would keep."""
+    return hashtags.threshold_table(hashtags.count_tags(load_posts(spark, data_dir)))
+
+
+POPULARITY_THRESHOLDS_SQL = f"""{OVER_POSTS}
+SELECT (10 ** zeros)::BIGINT AS min_count, count(*) AS tag_total, sum(tag_count)::BIGINT AS occurrences,
+    sum(tag_count) / (SELECT count(*) FROM tag_use) AS share
+FROM counts JOIN range(19) powers(zeros) ON tag_count >= 10 ** zeros GROUP BY zeros"""
+
+
 def related_tag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the companions of each popular hashtag change from week to week."""
     return related.companion_drift(load_posts(spark, data_dir))
@@ -84,6 +95,23 @@ JOIN (SELECT tag, count(DISTINCT screen_name) AS with_tag FROM used GROUP BY ALL
 QUALIFY rank <= 20"""
 
 
+def tag_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order, and how fast, each hashtag reached three accounts in each country."""
+    return tag_profiles.country_spread(load_posts(spark, data_dir))
+
+
+TAG_COUNTRY_SPREAD_SQL = f"""{OVER_POSTS},
+adoption AS (
+    SELECT tag, country_code, screen_name, min(created_at) AS first_use FROM post_tag
+    WHERE screen_name IS NOT NULL AND created_at IS NOT NULL AND country_code SIMILAR TO '[A-Z][A-Z]' GROUP BY ALL),
+arrival AS (
+    SELECT tag, country_code, list(first_use ORDER BY first_use)[3] AS reached_at
+    FROM adoption GROUP BY ALL HAVING count(*) >= 3)
+SELECT tag, row_number() OVER w::INT AS rank, country_code, reached_at,
+    date_diff('second', min(reached_at) OVER w, reached_at) / 3600 AS hours_behind
+FROM arrival WINDOW w AS (PARTITION BY tag ORDER BY reached_at, country_code)"""
+
+
 def tag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's potential reach, and whether a single account inflates its count."""
     return tag_profiles.tag_audience(load_posts(spark, data_dir))

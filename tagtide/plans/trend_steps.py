@@ -51,7 +51,7 @@ POSTS_FROM_COUNTRY_SQL = f"{OVER_POSTS} SELECT post_id, {FIELDS} FROM p WHERE {I
 
 
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day and the account of each post that passes both tests."""
+    """The day and the account of each post with the tracked text from the tracked country."""
     return trends.matching_posts(load_posts(spark, data_dir)).select(post_day(), "screen_name")
 
 
@@ -59,7 +59,7 @@ SIGHTINGS_SQL = f"{OVER_POSTS} SELECT day, screen_name FROM hit"
 
 
 def accounts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct accounts among each day's sightings."""
+    """The distinct accounts among each day's matching posts."""
     return trends.count_daily_users(trends.matching_posts(load_posts(spark, data_dir)))
 
 
@@ -75,7 +75,7 @@ ROLLING_AVERAGES_SQL = f"{OVER_POSTS} SELECT day, rolling_average FROM trend"
 
 
 def trend_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the one file in which that trend is stored, each with its place in the file."""
+    """The records of the one file in which the trend is stored, each with its place in the file."""
     path = posixpath.join(scratch_folder(spark), "trend")
     csv_reports.write_trend(rolling_averages(spark, data_dir), path)
     return csv_reports.read_ordered_csv(spark, path, csv_reports.TREND_SCHEMA)

@@ -116,7 +116,8 @@ def tag_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAG_ADOPTION_CURVE_SQL = f"""{_TAG_DAYS}
 SELECT *, sum(new_users) OVER (PARTITION BY tag ORDER BY day)::BIGINT AS total_users FROM (
-    SELECT tag, day, count(*) FILTER (day = first_day) AS new_users, count(*) FILTER (day > first_day) AS returning_users
+    SELECT tag, day, count(*) FILTER (day = first_day) AS new_users,
+        count(*) FILTER (day > first_day) AS returning_users
     FROM (SELECT *, min(day) OVER (PARTITION BY tag, screen_name) AS first_day FROM visit) GROUP BY ALL)"""
 
 

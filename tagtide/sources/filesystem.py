@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# By default a file stream ignores a file that lands with a time stamp a week older than the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A path on a Hadoop file system. ``location / "name"`` is a child and ``str(location)`` the path."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide import defaults
 from tagtide.functions.fields import parse_count, parse_flag, parse_instant
+from tagtide.sources.filesystem import FILES_OF_ANY_AGE
 from tagtide.sources.tables import POST_FIELDS
 
 MALFORMED_LINE = "malformed_line"
@@ -61,13 +62,13 @@ def read_posts_with_ids(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(parse_count(F.col("post_id")).alias("post_id"), *_typed_fields())
 
 
-def shard_path(prefix: str, number: int, suffix: str = defaults.SHARD_SUFFIX) -> str:
+def shard_path(prefix: str, number: int, suffix: str) -> str:
     """The path of one numbered shard, such as ``corpus/part-00007.json``."""
     return f"{prefix}{number:0{SHARD_DIGITS}d}{suffix}"
 
 
 def shard_paths(prefix: str, suffix: str = defaults.SHARD_SUFFIX, count: int = defaults.SHARD_COUNT) -> list[str]:
-    """The paths of the first ``count`` shards. The suffix may be a glob, such as ``-*.json``."""
+    """The paths of the first ``count`` shards. The suffix may be a glob."""
     return [shard_path(prefix, number, suffix) for number in range(count)]
 
 
@@ -103,7 +104,7 @@ def read_posts_and_rejects(spark: SparkSession, paths: Sequence[str]) -> DataFra
 def stream_posts_and_rejects(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The rows of ``read_posts_and_rejects`` as a stream over the files that land in a folder."""
     reader = spark.readStream.schema(_text_schema(MALFORMED_LINE))
-    raw = reader.options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS).json(folder)
+    raw = reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE, **_READ_OPTIONS).json(folder)
     return raw.select(*_typed_fields(), MALFORMED_LINE)
 
 

@@ -153,6 +153,16 @@ class Store:
         draft.write_text(json.dumps(update.manifest()))
         draft.move_to(self._manifest_file(version + 1))
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only versions before the latest ``keep_versions`` use, for a retention job to remove."""
+        versions = range(1, self.version() + 1)
+        superseded = self._folders_of(versions[:-keep_versions]) - self._folders_of(versions[-keep_versions:])
+        return [posixpath.join(self._root, folder) for folder in sorted(superseded)]
+
+    def _folders_of(self, versions: range) -> set[str]:
+        tables = (table for version in versions for table in self._manifest(version)["tables"].values())
+        return {folder for table in tables for folder in table["folders"]}
+
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:08d}.json"
 

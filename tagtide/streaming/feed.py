@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.jobs.incremental import IncrementalJob
+from tagtide.sources.filesystem import FILES_OF_ANY_AGE
 from tagtide.sources.tables import FEED_SCHEMA
 
 
@@ -20,7 +21,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     A micro-batch takes all new files. So if deliveries are moved in whole and in ascending order, jobs
     see them whole and in that order.
     """
-    return spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    return spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE).parquet(folder)
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide import defaults
-from tagtide.functions.dates import HOUR_SECONDS, add_seconds, utc_hour
+from tagtide.functions.dates import add_seconds, utc_hour
 from tagtide.functions.posts import present
 from tagtide.jobs.incremental import IncrementalJob
+from tagtide.operators.coverage import is_late, newest_per_delivery, with_newest_before
 from tagtide.operators.hashtags import tag_uses
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.sessions import SESSION_GAP_SECONDS, session_events, sessionize
@@ -58,9 +59,7 @@ class FirstSightings(IncrementalJob):
     def fold(self, update: Update, posts: DataFrame) -> None:
         first = F.min_by(F.struct("arrival_no", "delivery", *POST_FIELDS), F.struct("delivery", "arrival_no"))
         firsts = posts.groupBy("post_id").agg(first.alias("message")).select("post_id", "message.*")
-        seen = update.read("posts", self._SCHEMA).select("post_id", F.lit(True).alias("seen"))
-        # An anti join could be pushed below the aggregate, where a much resent post is still a hot key.
-        update.append("posts", firsts.join(seen, "post_id", "left").where(~present("seen")).drop("seen"))
+        update.append("posts", firsts.join(update.read("posts", self._SCHEMA), "post_id", "left_anti"))
 
 
 class HourlyCounts(IncrementalJob):
@@ -74,7 +73,7 @@ class HourlyCounts(IncrementalJob):
 
     def __init__(self, spark: SparkSession, root: str, lateness_hours: int = 6) -> None:
         super().__init__(spark, root, lateness_hours=lateness_hours)
-        self._lateness_seconds = lateness_hours * HOUR_SECONDS
+        self._lateness_hours = lateness_hours
 
     def hours(self) -> DataFrame:
         """The messages of each hour that came on time and late. Those without a time count as late."""
@@ -85,12 +84,13 @@ class HourlyCounts(IncrementalJob):
         return self.store.read("late_messages", FEED_SCHEMA)
 
     def fold(self, update: Update, posts: DataFrame) -> None:
-        judged = Lookup.measure(self._horizons(update, posts), "delivery").attach(posts, "horizon")
-        hour = utc_hour("created_at")
-        late = F.coalesce(add_seconds(hour, HOUR_SECONDS) <= F.col("horizon"), ~present("created_at"))
-        update.append("late_messages", judged.where(late).select(*posts.columns))
-        tallies = judged.select(
-            hour.alias("hour_start"),
+        newest = newest_per_delivery(posts)
+        so_far = update.read("deliveries", newest.schema).unionByName(newest)
+        messages = with_newest_before(posts, update.replace("deliveries", newest_per_delivery(so_far)))
+        late = is_late(self._lateness_hours)
+        update.append("late_messages", messages.where(late).select(*posts.columns))
+        tallies = messages.select(
+            utc_hour("created_at").alias("hour_start"),
             (~late).cast("long").alias("on_time_posts"),
             late.cast("long").alias("late_posts"),
         )
@@ -98,14 +98,6 @@ class HourlyCounts(IncrementalJob):
         sums = (F.sum(name).alias(name) for name in ("on_time_posts", "late_posts"))
         update.replace("hours", both.groupBy("hour_start").agg(*sums))
 
-    def _horizons(self, update: Update, posts: DataFrame) -> DataFrame:
-        times = posts.select("delivery", F.col("created_at").alias("newest"))
-        both = update.read("deliveries", times.schema).unionByName(times)
-        deliveries = update.replace("deliveries", both.groupBy("delivery").agg(F.max("newest").alias("newest")))
-        before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-        horizon = add_seconds(F.max("newest").over(before), -self._lateness_seconds)
-        return deliveries.select("delivery", horizon.alias("horizon"))
-
 
 class PostingSessions(IncrementalJob):
     """Keeps every account's sessions current. A late message can extend a session or join two.

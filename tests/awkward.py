@@ -23,14 +23,24 @@ _SEPARATORS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\f", "\xa0"]
 _ENDINGS = ["", "", "", "", "!", ",", "…"]
 _BROKEN_LINES = ["", " \t", "42", "null", '"text"', "gateway timeout", "{}", "[]", "[1]", "[null]", "{'text': '#c'}"]
 _RAW_VALUES = {
-    "created_at": ["", "unknown", "2024-03-32T00:00:00Z", "2024-03-05", "2024-03-05 23:30:00", "2024-03-05T01:00:00+02:00"],
+    "created_at": ["", "unknown", "2024-03-32", "2024-03-05", "2024-03-05 23:30:00", "2024-03-05T01:00:00+02:00"],
     "verified": ["TRUE", "true", "FALSE", "yes", 1],
     "followers_count": ["812", "3.1K", "", 1.5, 2**64],
     "text": [5, True],
     "Verified": [True],
     "quoted": [{"text": "#quoted"}, [1, 2]],
 }
-_TERMS = [("#Vote", "US"), ("#Vote", "US"), ("#Vote", None), ("", "BR"), (None, None), ("100%", "NA"), ("(#", ""), ("_", None)]
+_TERMS = [
+    ("#Vote", "US"),
+    ("#Vote", "US"),
+    ("#Vote", None),
+    ("", "BR"),
+    (None, None),
+    ("100%", "NA"),
+    ("(#", ""),
+    ("_", None),
+    ("😷", None),
+]
 
 
 def _text(rng: random.Random) -> str | None:

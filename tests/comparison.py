@@ -35,6 +35,11 @@ def run_sql(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value: object) -> object:
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

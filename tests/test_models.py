@@ -51,8 +51,8 @@ def test_the_gain_model_is_the_least_squares_fit(spark, request, dataset):
 
 
 def test_least_squares_reports_degenerate_fits(spark):
-    rows = spark.range(9).select((F.col("id") / 7).alias("x"), F.lit(2.5).alias("y"))
-    assert_rows(accounts.least_squares(rows, "y"), [("intercept", 2.5, 9, None), ("x", 0.0, 9, None)])
+    rows = spark.range(0, 33, numPartitions=3).select((F.col("id") / 7).alias("x"), F.lit(0.1).alias("y"))
+    assert_rows(accounts.least_squares(rows, "y"), [("intercept", 0.1, 33, None), ("x", 0.0, 33, None)])
     assert accounts.least_squares(rows.withColumn("copy", F.col("x") * 3 + 1), "y").isEmpty()
     assert accounts.least_squares(rows.withColumn("constant", F.lit(0.1)), "y").isEmpty()
 
@@ -131,8 +131,9 @@ def test_recommendations_beat_the_most_popular_tags(spark, sample_dir):
 
 
 def test_recommendations_are_filled_up_until_no_candidate_is_left(spark, no_broadcast):
-    said = [("all", "#a #b"), ("all", "#c #d"), ("most", "#a"), ("most", "#b"), ("most", "#c"), ("", "#d"), ("new", "#e")]
-    found = recommend_tags(posts_frame(spark, [post(text, name) for name, text in said]), count=2, min_users=2)
+    said = {"all": ["#a #b", "#c #d"], "most": ["#a", "#b", "#c"], "": ["#d"], "new": ["#e"]}
+    posts = posts_frame(spark, [post(text, name) for name in said for text in said[name]])
+    found = recommend_tags(posts, count=2, min_users=2)
     assert_rows(found, [("most", 1, "d"), ("", 1, "c"), ("", 2, "a"), ("new", 1, "a"), ("new", 2, "b")])
 
 
@@ -143,18 +144,20 @@ def test_predicted_countries_beat_the_commonest_one(spark, sample_dir):
     commonest = training.most_common(1)[0][0]
     assert [(len(rows),)] == run_sql(sample_dir, "SELECT count(text) FROM posts WHERE screen_name IS NOT NULL")
     assert {row[3] for row in rows} <= training.keys()
-    assert np.mean([known == predicted for known, predicted in test]) >= np.mean([k == commonest for k, _ in test]) + 0.1
+    accuracy = np.mean([known == predicted for known, predicted in test])
+    assert accuracy >= np.mean([known == commonest for known, _ in test]) + 0.1
 
 
 def test_countries_are_learned_from_proper_codes_of_training_accounts_only(spark):
-    unusable = [post("x", "d", country_code="BR"), post("x", "a", country_code="us"), post("", "a", country_code="US\n")]
+    unusable = [post("x", name, country_code=code) for name, code in [("d", "BR"), ("a", "us"), ("a", "US\n")]]
     assert_rows(texts.predict_countries(posts_frame(spark, unusable)).select("predicted_country"), [(None,)] * 3)
     posts = posts_frame(spark, [*unusable, post("y", "a", country_code="NA")])
     assert_rows(texts.predict_countries(posts).select("predicted_country"), [("NA",)] * 4)
 
 
 def test_suggested_tags_beat_the_commonest_ones(spark, sample_dir):
-    held = dict(run_sql(sample_dir, f"{OVER_POSTS} SELECT text, list(DISTINCT tag) FROM p JOIN post_tag USING (row_no) GROUP BY 1"))
+    sql = f"{OVER_POSTS} SELECT text, list(DISTINCT tag) FROM p JOIN post_tag USING (row_no) GROUP BY text"
+    held = dict(run_sql(sample_dir, sql))
     rows = rows_of(estimates.suggest_tags_for_text(spark, sample_dir))
     training = Counter(tag for _, text, tested, _ in rows if not tested for tag in held.get(text, []))
     candidates = sorted(training, key=lambda tag: (-training[tag], tag))[:500]
@@ -167,9 +170,9 @@ def test_suggested_tags_beat_the_commonest_ones(spark, sample_dir):
 
 def test_suggestions_ignore_every_token_with_a_hash(spark):
     training = [post(text, "a") for text in ["rain x#y #wet"] * 60 + ["sun #dry"] * 70]
-    tests = [post(text, "d") for text in ("RAIN!", "x#y #wet", "")]
+    tests = [post(text, "d") for text in ("RAIN!", "x#y #wet rain#", "")]
     found = texts.suggest_tags(posts_frame(spark, training + tests)).where("held_out").select("text", "suggested")
-    assert_rows(found, [("RAIN!", ["wet", "dry"]), ("x#y #wet", ["dry", "wet"]), ("", ["dry", "wet"])])
+    assert_rows(found, [("RAIN!", ["wet", "dry"]), ("x#y #wet rain#", ["dry", "wet"]), ("", ["dry", "wet"])])
 
 
 def test_topics_reach_posts_without_tags(spark):

@@ -1,25 +1,28 @@
 """Every plan that has an SQL statement returns exactly what DuckDB computes from it."""
 
+from pathlib import Path
+
 import pytest
 
 from tagtide.plans.catalog import all_plans
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 with_sql = pytest.mark.parametrize("plan", [plan for plan in all_plans() if plan.sql], ids=lambda plan: plan.name)
 
 ROW_AT_A_TIME_OR_QUADRATIC = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def test_plan_names_are_unique():
-    names = [plan.name for plan in all_plans()]
-    assert len(names) == len(set(names))
+def test_plans_have_unique_names_and_are_documented():
+    plans, documentation = all_plans(), (Path(__file__).parents[1] / "docs" / "plans.md").read_text("utf-8")
+    assert len(plans) == len({plan.name for plan in plans})
+    assert not [plan.name for plan in plans if f"| `{plan.name}` | {plan.summary} |" not in documentation]
 
 
 @with_sql
 def test_matches_sql_on_sample_data(spark, sample_dir, plan):
     result = plan.run(spark, sample_dir)
     assert_matches_sql(result, plan.sql, sample_dir)
-    physical = result._jdf.queryExecution().executedPlan().toString()
+    physical = physical_plan(result)
     assert not [node for node in ROW_AT_A_TIME_OR_QUADRATIC if node in physical]
 
 

@@ -48,9 +48,9 @@ def by_key(rows):
 
 
 def test_daily_users(spark, data_dir):
-    exact = run_sql(data_dir, f"{VISITS} SELECT tag, day, count(*), count(DISTINCT screen_name) FROM visit GROUP BY ALL")
+    sql = f"{VISITS} SELECT tag, day, count(*), count(DISTINCT screen_name) FROM visit GROUP BY ALL"
     found = by_key(rows_of(estimates.approx_daily_tag_users(spark, data_dir)))
-    assert_close(found, by_key(exact))
+    assert_close(found, by_key(run_sql(data_dir, sql)))
     assert min(found.values()) >= 1
 
 
@@ -90,7 +90,8 @@ def test_follower_quantiles(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    sql = f"{OVER_POSTS} SELECT tag, list(screen_name) FROM tag_use GROUP BY tag ORDER BY count(*) DESC, tag DESC LIMIT 50"
+    sql = f"""{OVER_POSTS}
+        SELECT tag, list(screen_name) FROM tag_use GROUP BY tag ORDER BY count(*) DESC, tag DESC LIMIT 50"""
     audiences = {tag: set(names) - {None} for tag, names in run_sql(data_dir, sql)}
     pairs = [(a, b) for a in audiences for b in audiences if a < b]
     either = {(a, b): len(audiences[a] | audiences[b]) for a, b in pairs}

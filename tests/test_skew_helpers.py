@@ -1,10 +1,10 @@
 """The helpers that keep hot keys from landing in one task give the same rows as the plain way."""
 
 import random
-import statistics
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tagtide.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from tagtide.operators.ranking import comparison_table, top_per_group, with_global_rank
 from tagtide.operators.running import distribution, with_running
+from tagtide.sources.scratch import materialize
 from tests.builders import settings
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, physical_plan, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -47,6 +48,17 @@ def test_a_salted_join_spreads_exact_copies_evenly(spark, no_broadcast):
         assert max(rows_of(sizes)) < (12_000 * 0.4,)
 
 
+def test_arranged_rows_are_not_shuffled_again(spark, no_broadcast):
+    rows = materialize(skewed_rows(spark))
+    lookup = Lookup.measure(materialize(rows.groupBy("key").count()), "key", "count")
+    with lookup.arranged(rows, "key") as arranged:
+        joined = lookup.attach(arranged, "count")
+        down_to_the_rows = physical_plan(joined).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in down_to_the_rows and "Exchange" not in down_to_the_rows
+        assert joined.count() == rows.count()
+    assert not arranged.is_cached
+
+
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_running_aggregates_equal_a_plain_window(spark, strictly_before):
     rows = skewed_rows(spark).withColumn("at", (F.col("id") * 7919) % 1001 - 500)
@@ -67,7 +79,7 @@ def test_medians_are_exact(spark):
         if value is not None:
             groups[key].append(value)
     expected = [
-        (key, len(group), statistics.fmean(group), float(statistics.median(group)), sum(v > 0 for v in group) / len(group))
+        (key, len(group), float(np.mean(group)), float(np.median(group)), float(np.mean(np.greater(group, 0))))
         for key, group in groups.items()
     ]
     assert_rows(distribution(spark.createDataFrame(rows, "key int, value bigint"), "key", "value"), expected)
@@ -75,7 +87,7 @@ def test_medians_are_exact(spark):
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
     top = top_per_group(skewed_rows(spark), ["key"], ["id"], 3)
-    assert "3, Partial" in top._jdf.queryExecution().executedPlan().toString()
+    assert "3, Partial" in physical_plan(top)
 
 
 def test_a_global_rank_runs_on_across_partitions(spark):

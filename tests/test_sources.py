@@ -108,6 +108,7 @@ def test_half_written_csv_is_refused(spark, tmp_path):
 
 
 def test_the_trend_file_has_eight_row_averages_at_utc_midnights(spark, tmp_path):
+    # Daily account counts with one day missing; the expected lines pin the frame and the format.
     counts = [217, 146, 175, 166, 154, 162, 180, 161, 165, 118, 108, 84, 126, 69, 73, 190]
     days = [date(2020, 3, 29) + timedelta(days=number) for number in range(17) if number != 15]
     daily = spark.createDataFrame(list(zip(days, counts)), "day date, user_count bigint")
@@ -150,6 +151,15 @@ def test_a_failed_update_changes_nothing_and_old_versions_stay(spark, tmp_path):
     assert_rows(store.snapshot(1).read("numbers"), [(0,)])
 
 
+def test_only_folders_that_kept_versions_do_not_use_are_superseded(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(3):
+        with store.update() as update:
+            update.append("log", spark.range(1))
+            update.replace("latest", spark.range(number, number + 1))
+    assert_rows(spark.read.parquet(*store.superseded_folders(keep_versions=2)), [(0,)])
+
+
 def test_of_two_writers_the_slower_one_fails(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(FileExistsError), store.update("slow"), store.update("fast"):

@@ -1,5 +1,6 @@
 """Streams that get one delivery at a time, with a restart before each."""
 
+import os
 from datetime import date
 from unittest import mock
 
@@ -146,10 +147,11 @@ def test_a_long_watchlist_works_on_a_stream(spark, landings, out):
     assert_rows(matches.select("term_id", "arrival_no"), [(7, 0), (200, 0), (7, 1)])
 
 
-def test_landed_files_are_ingested_once(spark, tmp_path, out):
-    for wave in range(2):
+def test_landed_files_are_ingested_once_however_old(spark, tmp_path, out):
+    for modified in (1_700_000_000, 1_000_000_000):
         for number in range(2):
-            write_lines(tmp_path / "in" / f"{wave}-{number}.json", [{"created_at": "2024-03-04"}, "not json"])
+            path = write_lines(tmp_path / "in" / f"{modified}-{number}", [{"created_at": "2024-03-04"}, "not json"])
+            os.utime(path, (modified, modified))
         routing.start_ingest(spark, str(tmp_path / "in"), out, files_per_batch=1).awaitTermination()
     assert_rows(read_ingested(spark, out).select("day"), [(date(2024, 3, 4),)] * 4)
     assert file_lines(tmp_path / "out" / "quarantine") == ["not json"] * 4
