@@ -9,6 +9,9 @@ from tagtide.graph.base import Graph
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 
+# A search keeps one table per distance, and merges the older ones when there are more than this.
+_MAX_LEVEL_TABLES = 8
+
 
 def _root_of(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the ids in a column by their roots.
@@ -70,5 +73,7 @@ def hops_from(graph: Graph, seed: str) -> DataFrame:
             )
             # Links have no direction, so a vertex that was reached before is in one of the last two levels.
             levels.append(materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "id", "left_anti")))
+            if len(levels) > _MAX_LEVEL_TABLES:
+                levels[:-2] = [materialize(reduce(DataFrame.union, levels[:-2]))]
     found = graph.with_names(reduce(DataFrame.union, levels))
     return graph.vertices.attach(found, F.col("name").alias("via"), on="via_id").select("name", "hops", "via")

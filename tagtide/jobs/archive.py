@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import utc_day
+from tagtide.functions.posts import present
 from tagtide.jobs.incremental import ARCHIVE_LABEL
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize, scratch_scope
@@ -49,9 +50,12 @@ class Archive:
         days = [touched_day for (touched_day,) in touched.collect()]
         if not days:
             return
+        replaced = Lookup.measure(changes.where(present("old_days")).select("post_id"), "post_id")
         with self.store.update() as update:
-            changed_ids = Lookup.measure(changes.select("post_id"), "post_id")
-            survivors = changed_ids.discard(update.read(_TABLE, days=days))
+            survivors = replaced.discard(update.read(_TABLE, days=days))
+            if not replaced.fits_broadcast:
+                # Only a broadcast join leaves the rows grouped by day, as they were read.
+                survivors = cluster_by_day(survivors, day)
             rows = survivors.unionByName(cluster_by_day(changes.drop("old_days"), day))
             update.replace_days(_TABLE, rows, day, days)
 
@@ -60,9 +64,8 @@ class Archive:
         sent = F.struct("delivery", "arrival_no")
         latest = F.max_by(F.struct("delivery", "arrival_no", *POST_FIELDS), sent)
         winners = materialize(feed.groupBy("post_id").agg(latest.alias("message")).select("post_id", "message.*"))
-        stored = (
-            Lookup.measure(winners.select("post_id"), "post_id")
-            .keep(self.store.read(_TABLE))
+        stored_ids = (
+            self.store.read(_TABLE)
             .groupBy("post_id")
             .agg(
                 # The struct keeps the null day, which a set of plain dates would drop.
@@ -71,8 +74,9 @@ class Archive:
                 F.bool_or(F.col("origin") != "inserted").alias("archived"),
             )
         )
+        affected = Lookup.measure(winners.select("post_id"), "post_id").keep(stored_ids)
         return (
-            winners.join(stored, "post_id", "left")
+            winners.join(affected, "post_id", "left")
             .where(F.col("stored_message").isNull() | (sent > F.col("stored_message")))
             .withColumn("origin", F.when(F.col("archived"), "updated").otherwise("inserted"))
             .drop("stored_message", "archived")

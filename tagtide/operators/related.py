@@ -69,8 +69,13 @@ def related_tag_report(
 
 
 def top_of_report(report: DataFrame, limit: int = defaults.TOP_TAGS) -> DataFrame:
-    """The ranked head of a report with ``related`` as text. The lists still name tags beyond the cut."""
-    return top_tags(report, limit).withColumn("related", text.join_tags("related"))
+    """The ranked head of a report with ``related`` as text. The lists still name tags beyond the cut.
+
+    Tags are ranked without their long lists, which are fetched afterwards, so the report is read twice.
+    """
+    top = top_tags(report.select("tag", "tag_count"), limit)
+    lists = report.select("tag", "related")
+    return lists.join(top, "tag").select("rank", "tag", "tag_count", text.join_tags("related").alias("related"))
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:

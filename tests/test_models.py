@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import utc_day
-from tagtide.models import accounts, texts
+from tagtide.models import accounts, term_classifier, texts
 from tagtide.models.forecast import forecast_tag_users
 from tagtide.models.holdout import first_test_day, held_out
 from tagtide.models.recommend import recommend_tags
@@ -175,6 +175,13 @@ def test_suggestions_ignore_every_token_with_a_hash(spark):
     assert_rows(found, [("RAIN!", ["wet", "dry"]), ("x#y #wet rain#", ["dry", "wet"]), ("", ["dry", "wet"])])
 
 
+def test_an_oversized_classifier_keeps_its_best_supported_weights(spark, monkeypatch):
+    monkeypatch.setattr(term_classifier, "MAX_WEIGHTS", 2)
+    examples = [("wet", ["rain"])] * 300 + [("dry", ["sun"])] * 300 + [("wet", ["mist"])] * 50
+    frame = spark.createDataFrame(examples, "label string, terms array<string>")
+    assert_rows(term_classifier.TermClassifier.fit(frame, 2).weights.select("term"), [("rain",), ("sun",)])
+
+
 def test_topics_reach_posts_without_tags(spark):
     said = ["rain #storm #wet"] * 40 + ["goal #cup #match"] * 40
     rows = [post(text, time="2024-03-04") for text in said]
