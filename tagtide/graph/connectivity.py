@@ -47,17 +47,17 @@ def lowest_connected(graph: Graph, edges: DataFrame) -> DataFrame:
     return materialize(members)
 
 
-def name_groups(graph: Graph, members: DataFrame) -> DataFrame:
-    """From ``id`` and ``root`` to each vertex's ``name``, the name of its ``group`` and the ``group_size``."""
-    sizes = members.groupBy(F.col("root").alias("id")).agg(F.count("*").alias("group_size"))
-    groups = Lookup.measure(materialize(graph.with_names(sizes)), "id", "group_size")
-    grouped = groups.attach(graph.with_names(members), F.col("name").alias("group"), "group_size", on="root")
+def name_groups(graph: Graph, members: DataFrame, label: str) -> DataFrame:
+    """For vertices grouped by a ``label`` column: ``name``, the lowest name in the ``group``, and ``group_size``."""
+    sizes = members.groupBy(label).agg(F.min("id").alias("id"), F.count("*").alias("group_size"))
+    groups = Lookup.measure(materialize(graph.with_names(sizes)), label, "group_size")
+    grouped = groups.attach(graph.with_names(members), F.col("name").alias("group"), "group_size")
     return grouped.select("name", "group", "group_size")
 
 
 def components(graph: Graph) -> DataFrame:
     """Each vertex's connected ``group``, named after its lowest member, and the ``group_size``."""
-    return name_groups(graph, lowest_connected(graph, graph.edges))
+    return name_groups(graph, lowest_connected(graph, graph.edges), "root")
 
 
 def hops_from(graph: Graph, seed: str) -> DataFrame:

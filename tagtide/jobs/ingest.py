@@ -1,7 +1,8 @@
 """Converting raw JSON lines once into a typed table, so that later analyses need not parse them.
 
-The output folder holds ``posts/day=<date>/load=<name>`` and ``quarantine/load=<name>``. Posts without
-a time go to the folder of the null day.
+Posts go to ``loaded/table=posts/day=<date>/load=<name>`` in the output folder, those without a time to
+the folder of the null day. Malformed lines go to ``loaded/table=quarantine``. Being partitions of one
+write, both tables come from a single pass over the input.
 """
 
 import posixpath
@@ -18,33 +19,36 @@ from tagtide.sources.tables import POST_FIELDS, POST_SCHEMA
 POSTS = "posts"
 QUARANTINE = "quarantine"
 
+_LOADED = "loaded"
 
-def create_table(spark: SparkSession, output_dir: str) -> None:
-    """Make the table readable, as an empty one, before its first load."""
-    (Location(spark, output_dir) / POSTS).make_folder()
+
+def table_path(output_dir: str, table: str) -> str:
+    """The Parquet folder of ``POSTS`` or ``QUARANTINE``."""
+    return posixpath.join(output_dir, _LOADED, f"table={table}")
+
+
+def create_tables(spark: SparkSession, output_dir: str) -> None:
+    """Make both tables readable, as empty ones, before anything is loaded."""
+    for table in (POSTS, QUARANTINE):
+        Location(spark, table_path(output_dir, table)).make_folder()
 
 
 def write_load(rows: DataFrame, output_dir: str, load: str) -> None:
-    """Store one load of posts and malformed lines. Repeating an interrupted load replaces its files."""
-    rows.persist()
-    try:
-        posts = rows.where(~present(MALFORMED_LINE)).select(*POST_FIELDS, post_day(), F.lit(load).alias("load"))
-        (
-            posts.hint("rebalance", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "load")
-            .parquet(posixpath.join(output_dir, POSTS))
-        )
-        malformed = rows.where(present(MALFORMED_LINE)).select(MALFORMED_LINE).hint("rebalance")
-        malformed.write.mode("overwrite").text(posixpath.join(output_dir, QUARANTINE, f"load={load}"))
-    finally:
-        rows.unpersist()
+    """Store one load of posts and malformed lines. Repeating an interrupted load replaces just its files."""
+    table = F.when(present(MALFORMED_LINE), QUARANTINE).otherwise(POSTS)
+    (
+        rows.select("*", table.alias("table"), post_day(), F.lit(load).alias("load"))
+        .hint("rebalance", "table", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("table", "day", "load")
+        .parquet(posixpath.join(output_dir, _LOADED))
+    )
 
 
 def ingest_new_files(spark: SparkSession, input_dir: str, output_dir: str) -> list[str]:
     """Load those files of a folder that the table does not hold yet, and return their paths."""
-    create_table(spark, output_dir)
+    create_tables(spark, output_dir)
     ledger = Store(spark, posixpath.join(output_dir, "ledger"))
     folder = Location(spark, input_dir).qualified()
     paths = {posixpath.join(str(folder), name) for name in folder.names()}
@@ -56,10 +60,18 @@ def ingest_new_files(spark: SparkSession, input_dir: str, output_dir: str) -> li
     return new_paths
 
 
+def _read(spark: SparkSession, output_dir: str, table: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, day date, load string").parquet(table_path(output_dir, table))
+
+
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored posts with their ``day``. A filter on it reads only the folders of those days."""
-    reader = spark.read.schema(f"{POST_SCHEMA}, day date, load string")
-    return reader.parquet(posixpath.join(output_dir, POSTS)).select("day", *POST_FIELDS)
+    return _read(spark, output_dir, POSTS, POST_SCHEMA).select("day", *POST_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The malformed lines, unchanged."""
+    return _read(spark, output_dir, QUARANTINE, f"{MALFORMED_LINE} string").select(MALFORMED_LINE)
 
 
 def describe_days(ingested: DataFrame) -> DataFrame:

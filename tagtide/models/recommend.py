@@ -107,7 +107,7 @@ def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5) -> Dat
     fillers = _fill_up(accounts.join(served, "screen_name", "left_anti"), taken, count)
     offers = voted.unionByName(fillers, allowMissingColumns=True)
     best = top_per_group(offers, ["screen_name"], [F.desc_nulls_last("score"), "choice"], count)
-    by_rank = Lookup.measure(candidates.table, "rank", "users")
+    by_rank = candidates.keyed_by("rank", "users")
     return by_rank.attach(best, "tag", on="choice").select("screen_name", "rank", "tag")
 
 

@@ -4,13 +4,14 @@ Both analyses look only at uncommon tags. Popular ones say little about who belo
 leaving them out keeps every join key below ``min_count`` rows however large the corpus is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide import defaults
-from tagtide.functions.dates import add_seconds, time_slot
+from tagtide.functions.dates import SECOND_MICROS
 from tagtide.functions.posts import present
 from tagtide.operators.hashtags import popular_tags, tag_uses
+from tagtide.operators.lookup import Lookup, shuffle_partitions
 from tagtide.sources.scratch import materialize
 
 _SIGNATURE_WORDS = tuple(f"signature_{word}" for word in range(4))
@@ -26,31 +27,46 @@ def _in_name_order(one: str, other: str) -> tuple[Column, Column]:
     return F.least(one, other).alias("account_a"), F.greatest(one, other).alias("account_b")
 
 
+def _spread_by_tag(rows: DataFrame) -> DataFrame:
+    """Fix the number of tasks, because few rows can give many pairs and Spark sizes tasks by their input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tag")
+
+
+def _within(first_second: int, last_second: int) -> WindowSpec:
+    by_time = Window.partitionBy("tag").orderBy(F.unix_micros("created_at"))
+    return by_time.rangeBetween(first_second * SECOND_MICROS, last_second * SECOND_MICROS)
+
+
+def _suspect_uses(uses: DataFrame, seconds: int, min_tags: int) -> DataFrame:
+    """The uses that have another one nearby, of the accounts that have such uses of enough tags."""
+    nearby = F.count("*").over(_within(-seconds, seconds))
+    accompanied = materialize(uses.withColumn("nearby", nearby).where(F.col("nearby") > 1).drop("nearby"))
+    accounts = accompanied.groupBy("screen_name").agg(F.count_distinct("tag").alias("tags"))
+    suspects = materialize(accounts.where(F.col("tags") >= min_tags))
+    return Lookup.measure(suspects, "screen_name", "tags").keep(accompanied)
+
+
 def coordinated_pairs(
     posts: DataFrame, seconds: int = 60, min_tags: int = 3, min_count: int = defaults.POPULAR_MIN_COUNT
 ) -> DataFrame:
     """Accounts that used ``min_tags`` or more uncommon tags within ``seconds`` of each other.
 
-    A use is only compared with the uses of its tag in the same and in the next slot of that length.
+    Accounts that can't reach that many are ruled out first. A use is then only paired with the uses of
+    its tag that follow within that time.
     """
-    uses = _uncommon_uses(posts, min_count, "screen_name", "created_at")
-    slot = time_slot("created_at", max(seconds, 1))
-    leads = uses.select(
-        "tag",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.col("screen_name").alias("leader"),
-        F.col("created_at").alias("led_at"),
+    uses = _suspect_uses(_uncommon_uses(posts, min_count, "screen_name", "created_at"), seconds, min_tags)
+    use = F.struct("created_at", "screen_name")
+    coincidences = (
+        _spread_by_tag(uses)
+        .withColumn("echoes", F.collect_list(use).over(_within(0, seconds)))
+        .withColumn("echo", F.explode("echoes"))
+        .where((F.col("echo.screen_name") != F.col("screen_name")) & (F.col("echo") > use))
+        .groupBy("tag", *_in_name_order("screen_name", "echo.screen_name"))
+        .agg(F.min("created_at").alias("first_at"), F.max("echo.created_at").alias("last_at"))
     )
     return (
-        leads.join(uses.withColumn("slot", slot), ["tag", "slot"])
-        .where(F.col("screen_name") != F.col("leader"))
-        .where(F.col("created_at").between(F.col("led_at"), add_seconds("led_at", seconds)))
-        .groupBy(*_in_name_order("leader", "screen_name"))
-        .agg(
-            F.count_distinct("tag").alias("shared_tags"),
-            F.min("led_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-        )
+        coincidences.groupBy("account_a", "account_b")
+        .agg(F.count("*").alias("shared_tags"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .where(F.col("shared_tags") >= min_tags)
     )
 
@@ -94,7 +110,8 @@ def _candidates(uses: DataFrame, threshold: float, min_tags: int) -> DataFrame:
     # Every signature bit that differs stands for at least one tag that only one of the two has.
     unshared = sum(F.bit_count(F.col(f"small.{name}").bitwiseXOR(F.col(f"large.{name}"))) for name in _SIGNATURE_WORDS)
     return (
-        rarest.alias("small")
+        _spread_by_tag(rarest)
+        .alias("small")
         .join(rarest.alias("large"), "tag")
         .where(F.least("small.remaining", "large.remaining") >= needed_overlap)
         .where(sizes - unshared >= 2 * needed_overlap)

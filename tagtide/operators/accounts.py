@@ -24,8 +24,9 @@ def most_active(counts: DataFrame, limit: int = defaults.TOP_ACTIVE) -> DataFram
 
 def activity_ranking(posts: DataFrame, limit: int = defaults.TOP_ACTIVE) -> DataFrame:
     """The most active accounts with their share of all posts."""
-    all_posts = posts.agg(F.count("*")).scalar()
-    return most_active(count_posts(posts), limit).withColumn("post_share", F.col("post_count") / all_posts)
+    counts = count_posts(posts)
+    all_posts = counts.agg(F.sum("post_count")).scalar()
+    return most_active(counts, limit).withColumn("post_share", F.col("post_count") / all_posts)
 
 
 def _activity(named: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.posts import mentions
 from tagtide.operators.hashtags import keep_popular, tag_lookup
-from tagtide.operators.lookup import Lookup
+from tagtide.operators.lookup import Lookup, shuffle_partitions
 from tagtide.sources.scratch import materialize
 
-# A basket with more tags than this is thinned out first, and expanded by many tasks instead of one.
-LONG_BASKET = 64
+# A basket with more tags than this is thinned out before it is expanded.
+LONG_BASKET = 24
+# What is left of it goes to several tasks, in pieces of this many tags.
+PIECE_SIZE = 64
 
 
 def merged_baskets(posts: DataFrame, tags: Column, *keys: Column | str) -> DataFrame:
@@ -24,6 +26,11 @@ def merged_baskets(posts: DataFrame, tags: Column, *keys: Column | str) -> DataF
     return with_hash.groupBy(*keys, F.sort_array(tags).alias("tags")).agg(F.count("*").alias("posts"))
 
 
+def without_repeats(baskets: DataFrame) -> DataFrame:
+    """The baskets with each tag listed once."""
+    return baskets.withColumn("tags", F.array_distinct("tags"))
+
+
 def count_basket_tags(baskets: DataFrame) -> DataFrame:
     """How often each tag is listed, over all posts. An entry's trailing punctuation is ignored."""
     return (
@@ -45,15 +52,34 @@ def tagged_post_total(baskets: DataFrame) -> Column:
     return baskets.where(F.array_size("tags") > 0).agg(F.sum("posts")).scalar()
 
 
+def _thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The baskets with only their wanted tags, merged again, since spam often differs in rare tags alone.
+
+    The lookup is asked with single tags, so that a shuffled join moves no whole lists.
+    """
+    identified = baskets.withColumn("digest", F.sha2(text.join_tags("tags"), 256))
+    kept = wanted.keep(identified.select("digest", F.explode("tags").alias("tag")), on="tag")
+    lists = kept.groupBy("digest").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    thinned = identified.drop("tags").join(lists, "digest")
+    return thinned.groupBy(*baskets.drop("posts").columns).agg(F.sum("posts").alias("posts"))
+
+
 def basket_members(baskets: DataFrame, wanted: Lookup) -> DataFrame:
-    """Each basket once per ``tag`` in it, with that tag's ``place`` in the list, from 0.
+    """Each merged basket once per ``tag`` in it, with that tag's ``place`` in the list, from 0.
 
-    Only long baskets are rid of the tags that aren't ``wanted``. For short ones it is cheaper that the
-    caller does so after aggregating.
+    The lists must hold no repeats. Only long ones lose the tags that aren't ``wanted``; for short ones it
+    is cheaper that the caller drops those after aggregating.
     """
-    is_long, member = F.array_size("tags") > LONG_BASKET, F.posexplode("tags").alias("place", "tag")
-    from_long = wanted.keep(baskets.where(is_long).select("*", member), on="tag").repartition("tag")
-    return baskets.where(~is_long).select("*", member).unionByName(from_long)
+    is_long = F.array_size("tags") > LONG_BASKET
+    from_short = baskets.where(~is_long).select("*", F.posexplode("tags").alias("place", "tag"))
+    from_long = (
+        _thinned(baskets.where(is_long), wanted)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.array_size("tags"), F.lit(PIECE_SIZE))))
+        .repartition(shuffle_partitions(baskets.sparkSession), "tags", "start")
+        .select("*", F.posexplode(F.slice("tags", F.col("start") + 1, PIECE_SIZE)).alias("place", "tag"))
+        .withColumn("place", F.col("start") + F.col("place"))
+    )
+    return from_short.unionByName(from_long.drop("start"))
 
 
 def tags_from(place: Column) -> Column:

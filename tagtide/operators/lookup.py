@@ -19,7 +19,8 @@ _VALUE_BYTES = 16
 _SALT = "_salt"
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -35,7 +36,7 @@ def _field_bytes(field: StructField) -> Column:
 def find_hot_keys(weights: DataFrame, key: str, weight: str) -> tuple:
     """The keys that would each fill more than half a shuffle partition, given one weight per key."""
     total = weights.agg(F.sum(weight)).scalar()
-    heavy = weights.where(F.col(weight) > total / (2 * _shuffle_partitions(weights.sparkSession)))
+    heavy = weights.where(F.col(weight) > total / (2 * shuffle_partitions(weights.sparkSession)))
     return tuple(row[key] for row in heavy.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).select(key).collect())
 
 
@@ -65,6 +66,11 @@ class Lookup:
             return cls(table, key, fits_broadcast=True)
         return cls(table, key, False, find_hot_keys(table, key, weight) if weight else ())
 
+    def keyed_by(self, key: str, weight: str) -> "Lookup":
+        """The same table under another of its unique columns."""
+        hot_keys = () if self.fits_broadcast else find_hot_keys(self.table, key, weight)
+        return replace(self, key=key, hot_keys=hot_keys)
+
     def with_table(self, table: DataFrame) -> "Lookup":
         """The same way of joining for a table that has no more keys and no wider rows than this one."""
         return replace(self, table=table)
@@ -102,7 +108,7 @@ class Lookup:
             return
         keys = [on, _SALT] if self.hot_keys else [on]
         salted = self._salted(rows, on) if self.hot_keys else rows
-        cached = salted.repartition(_shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+        cached = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
         try:
             # The planner learns how a cache is partitioned only once it is filled.
             cached.count()
@@ -111,7 +117,7 @@ class Lookup:
             cached.unpersist()
 
     def _salts(self, on: str) -> Column:
-        return F.when(F.col(on).isin(*self.hot_keys), _shuffle_partitions(self.table.sparkSession)).otherwise(1)
+        return F.when(F.col(on).isin(*self.hot_keys), shuffle_partitions(self.table.sparkSession)).otherwise(1)
 
     def _salted(self, rows: DataFrame, on: str) -> DataFrame:
         # Salting by input partition also spreads rows that are exact copies of each other.

@@ -7,7 +7,7 @@ from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import WEEK_DAYS
 from tagtide.functions.posts import post_week, present
-from tagtide.operators.baskets import basket_members, merged_baskets, popular_basket_tags, tags_from
+from tagtide.operators.baskets import basket_members, merged_baskets, popular_basket_tags, tags_from, without_repeats
 from tagtide.operators.hashtags import top_tags
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
@@ -23,7 +23,7 @@ def report_baskets(posts: DataFrame, clean_related: bool = False) -> DataFrame:
 
 
 def _pairs(baskets: DataFrame, firsts: Lookup, partners: Column, popular: Lookup) -> DataFrame:
-    members = basket_members(baskets.select(F.array_distinct("tags").alias("tags")), firsts)
+    members = basket_members(without_repeats(baskets), popular)
     pairs = members.select("tag", F.explode(partners).alias("other")).distinct()
     return popular.keep(firsts.keep(pairs), on="other").select("tag", "other")
 
@@ -98,9 +98,10 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     """
     baskets = materialize(merged_baskets(posts, text.hashtags("text"), post_week()))
     popular = popular_basket_tags(baskets, min_count)
-    dated = baskets.where(present("week")).select("week", F.array_distinct("tags").alias("tags"))
+    dated = without_repeats(baskets.where(present("week")))
     # A tag's pair with itself marks the weeks in which it was used at all.
-    pairs = basket_members(dated, popular).select("tag", "week", F.explode("tags").alias("other"))
+    members = basket_members(dated.withColumn("company", F.col("tags")), popular)
+    pairs = members.select("tag", "week", F.explode("company").alias("other"))
     sightings = (
         pairs.withColumn("age", F.explode(F.array(F.lit(0), F.lit(WEEK_DAYS))))
         .groupBy("tag", "other", F.date_add("week", "age").alias("week"))

@@ -13,14 +13,14 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide import defaults
 from tagtide.functions.fields import parse_count, parse_flag, parse_instant
-from tagtide.sources.filesystem import FILES_OF_ANY_AGE
+from tagtide.sources.filesystem import FILES_OF_ANY_AGE, Location
 from tagtide.sources.tables import POST_FIELDS
 
 MALFORMED_LINE = "malformed_line"
 SHARD_DIGITS = 5
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_READ_OPTIONS = {**_STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED_LINE}
+_READ_OPTIONS = {**_STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED_LINE, "recursiveFileLookup": "true"}
 
 
 def _text_schema(*extra_keys: str, verified_key: str = "verified") -> StructType:
@@ -46,7 +46,7 @@ def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, k
 def read_posts(
     spark: SparkSession, paths: str | Sequence[str], *, keep_malformed: bool = False, verified_key: str = "verified"
 ) -> DataFrame:
-    """Typed posts from JSON-lines files or folders. No line or value fails the read.
+    """Typed posts from JSON-lines files, or from all files below a folder. No line or value fails the read.
 
     An object gives one post and an array of objects one per element. A malformed line is dropped, or
     becomes a row of nulls with ``keep_malformed``. Keys match by exact case, so a corpus that spells
@@ -72,6 +72,16 @@ def shard_paths(prefix: str, suffix: str = defaults.SHARD_SUFFIX, count: int = d
     return [shard_path(prefix, number, suffix) for number in range(count)]
 
 
+def _shard_number(spark: SparkSession, prefix: str) -> Column:
+    """The number in the name of the file or folder that a row came from."""
+    folder, name_start = posixpath.split(prefix)
+    depth = len([part for part in str(Location(spark, folder or ".").qualified()).split("/") if part])
+    name = F.array_remove(F.split("_metadata.file_path", "/"), "")[depth]
+    # Spark reports paths percent-encoded, but leaves plus signs as they are.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.substring(decoded, len(name_start) + 1, SHARD_DIGITS).cast("int")
+
+
 def read_shards(
     spark: SparkSession,
     prefix: str,
@@ -89,10 +99,8 @@ def read_shards(
     inferred = spark.read.options(**_READ_OPTIONS).json(paths).schema if infer_other_keys else []
     others = [field for field in inferred if field.name.lower() not in (*POST_FIELDS, MALFORMED_LINE)]
     raw = _read(spark, paths, StructType([*_text_schema(verified_key=verified_key), *others]), keep_malformed=True)
-    # Spark reports file names percent-encoded, but leaves plus signs as they are.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    shard = F.substring(file_name, len(posixpath.basename(prefix)) + 1, SHARD_DIGITS).cast("int")
-    return raw.select(shard.alias("shard"), *_typed_fields(verified_key), *(f"`{field.name}`" for field in others))
+    shard = _shard_number(spark, prefix).alias("shard")
+    return raw.select(shard, *_typed_fields(verified_key), *(f"`{field.name}`" for field in others))
 
 
 def read_posts_and_rejects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -23,33 +23,34 @@ def _land(parts: list[tuple[str, Location]], folder: Location, waves: int) -> It
         yield str(folder)
 
 
-def _piece_name(shard: int, piece: int = 0) -> str:
-    return shard_path(defaults.SHARD_PREFIX, shard, f"-{piece}.json" if piece else ".json")
+def _shard_name(shard: int) -> str:
+    return shard_path(defaults.SHARD_PREFIX, shard, ".json")
+
+
+def _file_or_folder(folder: Location) -> Location:
+    names = folder.names()
+    return folder / names[0] if len(names) == 1 else folder
 
 
 def replay_shards(lines: DataFrame, waves: int) -> Iterator[str]:
     """Let the shards of a line table land in a new folder, which is yielded after each wave.
 
     A shard becomes the file ``part-00007.json``, in ``line_id`` order. Only one that is too large for
-    a single task is split, with further pieces named ``part-00007-1.json`` and so on.
+    a single task becomes a folder of that name instead, with several files.
     """
     spark = lines.sparkSession
     staging = Location(spark, scratch_folder(spark))
     in_file_order = lines.hint("rebalance", "shard").sortWithinPartitions("shard", "line_id")
     in_file_order.select("shard", "line").write.mode("append").partitionBy("shard").text(str(staging))
-    files = [
-        (_piece_name(shard, piece), folder / name)
-        for shard, folder in _numbered_folders(staging)
-        for piece, name in enumerate(folder.names())
-    ]
-    return _land(files, Location(spark, scratch_folder(spark)), waves)
+    shards = [(_shard_name(shard), _file_or_folder(folder)) for shard, folder in _numbered_folders(staging)]
+    return _land(shards, Location(spark, scratch_folder(spark)), waves)
 
 
 def unpack_shards(lines: DataFrame, count: int = defaults.SHARD_COUNT) -> str:
     """Write all shards of a line table to a new folder. The first ``count`` get a file even if they are empty."""
     (path,) = replay_shards(lines, waves=1)
     folder = Location(lines.sparkSession, path)
-    expected = {_piece_name(shard) for shard in range(count)}
+    expected = {_shard_name(shard) for shard in range(count)}
     for name in expected.difference(folder.names()):
         (folder / name).write_text("")
     return path

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.jobs.ingest import create_table, write_load
+from tagtide.jobs.ingest import create_tables, write_load
 from tagtide.operators.watchlist import match_terms
 from tagtide.sources.json_lines import stream_posts_and_rejects
 from tagtide.streaming.feed import start
@@ -25,7 +25,7 @@ def start_ingest(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the JSON-lines files that land in a folder into the table that ``read_ingested`` reads."""
-    create_table(spark, output_dir)
+    create_tables(spark, output_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         write_load(batch, output_dir, f"stream-{batch_id:06d}")

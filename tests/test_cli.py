@@ -6,7 +6,7 @@ import pytest
 
 from tagtide.cli import main
 from tagtide.jobs.archive import Archive
-from tagtide.jobs.ingest import read_ingested
+from tagtide.jobs.ingest import POSTS, read_ingested, table_path
 from tagtide.jobs.refresh import StoredTagTrend
 from tagtide.plans import ingestion, streams, trends
 from tagtide.streaming.rankings import read_follower_growth
@@ -68,7 +68,7 @@ def test_a_failed_report_gives_status_one(corpus, out):
 def test_ingest_and_extract(spark, corpus, out, command):
     run(command, corpus, out)
     assert read_ingested(spark, str(out)).count() == 1
-    run("extract", str(out / "posts"), out, "--text", "#b", "--country", "BR")
+    run("extract", table_path(str(out), POSTS), out, "--text", "#b", "--country", "BR")
     assert len(file_lines(out / "matching_posts")) == 1
 
 

@@ -169,6 +169,13 @@ def test_a_lone_link_is_one_community(spark):
     assert_rows(find_communities(build(spark, [("a", "b", 3)])), [("a", "a", 2, 0.0), ("b", "a", 2, 0.0)])
 
 
+def test_large_cliques_are_found_although_single_moves_gain_little(spark):
+    cliques = [[f"{letter}{number:03d}" for number in range(250)] for letter in "ab"]
+    links = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + [("a007", "b007", 3)]
+    found = find_communities(build(spark, links))
+    assert_rows(found.select("group", "group_size").distinct(), [("a000", 250), ("b000", 250)])
+
+
 def test_communities_of_the_sample(spark, sample_dir, sample_links):
     assert_communities(rows_of(graphs.tag_communities(spark, sample_dir)), sample_links, 0.5)
 

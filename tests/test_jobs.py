@@ -1,6 +1,7 @@
 """Batch jobs: the files they leave, reruns, and runs that stop half way."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -87,8 +88,8 @@ def test_ingest_loads_each_file_once_even_after_a_crash(spark, corpus, out):
     assert len(ingest.ingest_new_files(spark, f"file://{corpus}/", str(out))) == 1
     days = ingest.read_ingested(spark, str(out)).groupBy("day").count()
     assert_rows(days, [(None, 1), (date(2024, 3, 4), 3), (date(2024, 3, 6), 1)])
-    assert len(list((out / "posts").glob("day=*"))) == 3
-    assert file_lines(out / "quarantine") == [BROKEN_LINE]
+    assert len(list(Path(ingest.table_path(str(out), ingest.POSTS)).glob("day=*"))) == 3
+    assert_rows(ingest.read_quarantine(spark, str(out)), [(BROKEN_LINE,)])
 
 
 ARCHIVED = [

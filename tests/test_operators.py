@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tagtide.operators import account_pairs, charts, followers, growth, itemsets, links, related, trends
-from tagtide.operators.baskets import LONG_BASKET
+from tagtide.operators.baskets import PIECE_SIZE
 from tagtide.operators.line_quality import field_inventory
 from tagtide.operators.watchlist import match_terms
 from tagtide.sources.tables import LINE_SCHEMA, load_posts, load_terms
@@ -45,12 +45,20 @@ def test_relations_are_symmetric_and_independent_of_partitioning(spark, sample_d
 
 
 def test_a_very_long_basket_keeps_all_its_links(spark):
-    tags = [f"t{number:03d}" for number in range(LONG_BASKET + 10)]
-    posts = texts_frame(spark, [" ".join(f"#{tag}" for tag in tags)] * 3 + ["#t000 #t001"])
+    tags = [f"t{number:03d}" for number in range(2 * PIECE_SIZE + 10)]
+    listed = " ".join(f"#{tag}" for tag in tags)
+    posts = texts_frame(spark, [f"{listed} #once{number}" for number in range(3)] + ["#t000 #t001"])
     expected = [(a, b, 4 if b == "t001" else 3) for a, b in combinations(tags, 2)]
     assert_rows(links.link_tags(posts).links, expected)
 
 
+def test_a_huge_basket_is_expanded_only_around_its_popular_tags(spark, no_broadcast):
+    huge = " ".join(f"#once{number}" for number in range(50_000))
+    posts = posts_frame(spark, [post("#a #b", time="2024-03-04"), post(f"#a {huge}", time="2024-03-11")])
+    assert_rows(related.companion_drift(posts, min_count=2), [("a", date(2024, 3, 11), 0, 50_000, 1, 0.0)])
+    assert_rows(related.related_tag_report(posts, min_count=2), [("a", 2, ["a"])])
+
+
 def test_frequent_sets_stop_at_their_size_limit(spark):
     spam = " ".join(f"#t{number:02d}" for number in range(40))
     mined = itemsets.mine_tag_sets(texts_frame(spark, [spam] * 5 + ["#t00 #rare"] * 4), max_size=3)

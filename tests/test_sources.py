@@ -13,7 +13,7 @@ from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tagtide.sources.store import Store
 from tagtide.sources.tables import LINE_SCHEMA
-from tests.builders import file_lines, post, posts_frame, write_lines
+from tests.builders import file_lines, post, posts_frame, settings, write_lines
 from tests.comparison import assert_rows, rows_of
 
 # Made up and deliberately corrupted. Each line maps to its posts as (text, verified, followers_count).
@@ -84,6 +84,16 @@ def test_shards_are_unpacked_in_line_order_and_empty_ones_exist(spark):
     }
 
 
+def test_an_oversized_shard_is_written_by_several_tasks_and_read_as_one(spark):
+    line = F.to_json(F.struct(F.col("id").alias("text"))).alias("line")
+    lines = spark.range(0, 4000, numPartitions=4).select(F.col("id").alias("line_id"), F.lit(1).alias("shard"), line)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        corpus = Path(unpack_shards(lines, count=2))
+    assert len(list((corpus / "part-00001.json").glob("part-*"))) == 4
+    assert json_lines.read_posts(spark, str(corpus)).count() == 4000
+    assert_rows(json_lines.read_shards(spark, str(corpus / "part-"), count=2).groupBy("shard").count(), [(1, 4000)])
+
+
 def test_odd_tags_and_empty_lists_survive_csv(spark, tmp_path):
     rows = [(tag, count, ODD_TAGS[:count]) for count, tag in enumerate(ODD_TAGS)]
     report = spark.createDataFrame(rows, "tag string, tag_count bigint, related array<string>")

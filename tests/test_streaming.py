@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tagtide.jobs.ingest import read_ingested
+from tagtide.jobs.ingest import read_ingested, read_quarantine
 from tagtide.jobs.refresh import StoredTagReport, StoredTagTrend
 from tagtide.operators.watchlist import INLINE_TERMS
 from tagtide.sources.filesystem import Location
 from tagtide.sources.tables import TERM_SCHEMA
 from tagtide.streaming import monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
-from tests.builders import at, crash_before_commit, feed_table, file_lines, post, write_lines
+from tests.builders import at, crash_before_commit, feed_table, post, write_lines
 from tests.comparison import assert_rows, rows_of
 
 
@@ -154,4 +154,4 @@ def test_landed_files_are_ingested_once_however_old(spark, tmp_path, out):
             os.utime(path, (modified, modified))
         routing.start_ingest(spark, str(tmp_path / "in"), out, files_per_batch=1).awaitTermination()
     assert_rows(read_ingested(spark, out).select("day"), [(date(2024, 3, 4),)] * 4)
-    assert file_lines(tmp_path / "out" / "quarantine") == ["not json"] * 4
+    assert_rows(read_quarantine(spark, out), [("not json",)] * 4)
