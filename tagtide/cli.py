@@ -11,10 +11,9 @@ from tagtide import defaults
 from tagtide.jobs import refresh, reports
 from tagtide.jobs.archive import Archive
 from tagtide.jobs.exports import export_matching_posts
-from tagtide.jobs.ingest import ingest_new_files
 from tagtide.plans.catalog import all_plans
 from tagtide.session import build_session
-from tagtide.streaming import monitors, rankings, routing
+from tagtide.streaming import ingest, monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
 
 logger = logging.getLogger("tagtide")
@@ -58,7 +57,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new JSON-lines files of a folder into a typed table laid out by day."""
-    logger.info("loaded %d files", len(ingest_new_files(spark, args.input, args.output)))
+    ingest.start_ingest(spark, args.input, args.output, args.interval).awaitTermination()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,11 +90,6 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load JSON-lines files into the typed table as they land in a folder."""
-    routing.start_ingest(spark, args.input, args.output, args.interval).awaitTermination()
-
-
 def _stream_watchlist(spark: SparkSession, args: argparse.Namespace) -> None:
     """Route the messages that land in a folder to the watched searches that they match."""
     feed, terms = read_feed(spark, args.input), spark.read.parquet(args.terms)
@@ -145,7 +139,6 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--shards", type=int, default=defaults.SHARD_COUNT, help="number of shards")
     publish.add_argument("--suffix", default=defaults.SHARD_SUFFIX, help="what follows a shard's number")
 
-    command("ingest", _ingest)
     command("merge", _merge).add_argument("--archive", required=True, help="Parquet posts to start from")
 
     refreshed = command("refresh", _refresh)
@@ -155,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     stream, watchlist = command("stream", _stream), command("stream-watchlist", _stream_watchlist)
     stream.add_argument("--job", required=True, choices=[*_FOLLOWED, *_RANKED])
     watchlist.add_argument("--terms", required=True, help="Parquet table of watched searches")
-    for streaming in (stream, watchlist, command("stream-ingest", _stream_ingest)):
+    for streaming in (stream, watchlist, command("ingest", _ingest)):
         streaming.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
 
     names = [plan.name for plan in all_plans()]

@@ -52,7 +52,8 @@ class Archive:
             return
         replaced = Lookup.measure(changes.where(present("old_days")).select("post_id"), "post_id")
         with self.store.update() as update:
-            survivors = replaced.discard(update.read(_TABLE, days=days))
+            stored = update.read(_TABLE, days=days)
+            survivors = replaced.salted_for(stored).discard(stored)
             if not replaced.fits_broadcast:
                 # Only a broadcast join leaves the rows grouped by day, as they were read.
                 survivors = cluster_by_day(survivors, day)

@@ -1,10 +1,8 @@
 """Jobs that store one result for people or other tools, and return it as it was stored.
 
-Each has a fixed subfolder of the output folder, which a rerun overwrites.
+Each writes a named ``Output`` of the output folder, which a rerun replaces.
 """
 
-import posixpath
-
 from pyspark.sql import DataFrame
 
 from tagtide import defaults
@@ -15,18 +13,28 @@ from tagtide.operators.sketches import audience_sketches
 from tagtide.operators.tag_series import trends_by_country
 from tagtide.operators.trends import matching_posts
 from tagtide.sources import csv_reports, json_lines
+from tagtide.sources.filesystem import MARK_SUCCESS
+from tagtide.sources.outputs import Output
 from tagtide.sources.scratch import materialize, scratch_scope
 
+TAG_USAGE = "tag_usage"
+TAG_REPORT = "tag_report"
+MATCHING_POSTS = "matching_posts"
+TAG_TRENDS = "tag_trends"
+AUDIENCE_SKETCHES = "audience_sketches"
+QUARANTINE = "quarantine"
+
 
-def _store_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
+def _store_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    path = Output(rows.sparkSession, output_dir, name).next_path()
+    rows.write.options(**MARK_SUCCESS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def export_tag_usage(posts: DataFrame, output_dir: str) -> DataFrame:
-    """The counts of every hashtag, with no threshold, as CSV in ``tag_usage``."""
-    path, usage = posixpath.join(output_dir, "tag_usage"), tag_usage(posts)
-    csv_reports.write_csv(usage, path, "overwrite")
+    """The counts of every hashtag, with no threshold, as CSV."""
+    path, usage = Output(posts.sparkSession, output_dir, TAG_USAGE).next_path(), tag_usage(posts)
+    csv_reports.write_csv(usage, path)
     return csv_reports.read_csv(posts.sparkSession, path, usage.schema.toDDL())
 
 
@@ -39,43 +47,37 @@ def export_tag_report(
     clean_related: bool = False,
     include_self: bool = True,
 ) -> DataFrame:
-    """The uncut hashtag report of typed posts, as CSV in ``tag_report``."""
-    path = posixpath.join(output_dir, "tag_report")
+    """The uncut hashtag report of typed posts, as CSV."""
+    path = Output(posts.sparkSession, output_dir, TAG_REPORT).next_path()
     report = related_tag_report(posts, min_count, clean_related=clean_related, include_self=include_self)
-    csv_reports.write_tag_report(report, path, "overwrite")
+    csv_reports.write_tag_report(report, path)
     return csv_reports.read_tag_report(posts.sparkSession, path)
 
 
 def export_matching_posts(
-    posts: DataFrame,
-    output_dir: str,
-    needle: str = defaults.TRACKED_TEXT,
-    country: str = defaults.TRACKED_COUNTRY,
+    posts: DataFrame, output_dir: str, needle: str = defaults.TRACKED_TEXT, country: str = defaults.TRACKED_COUNTRY
 ) -> DataFrame:
-    """The posts behind a trend, as JSON lines in ``matching_posts`` that the three reports can read."""
-    path = posixpath.join(output_dir, "matching_posts")
-    json_lines.write_posts(matching_posts(posts, needle, country), path, "overwrite")
+    """The posts behind a trend, as JSON lines that the three reports can read."""
+    path = Output(posts.sparkSession, output_dir, MATCHING_POSTS).next_path()
+    json_lines.write_posts(matching_posts(posts, needle, country), path)
     return json_lines.read_posts_with_ids(posts.sparkSession, path)
 
 
 def export_tag_trends(posts: DataFrame, output_dir: str) -> DataFrame:
-    """The trend of every tag in every country, as a table in ``tag_trends``.
-
-    Files are sorted by tag, so looking one up skips most row groups.
-    """
+    """The trend of every tag in every country, as Parquet sorted by tag so that a lookup skips row groups."""
     trends = trends_by_country(posts).sortWithinPartitions("tag", "country_code", "day")
-    return _store_table(trends, posixpath.join(output_dir, "tag_trends"))
+    return _store_table(trends, output_dir, TAG_TRENDS)
 
 
 def export_audience_sketches(
     posts: DataFrame, output_dir: str, min_count: int = defaults.POPULAR_MIN_COUNT
 ) -> DataFrame:
-    """One sketch of the accounts of each popular tag and day, as a table in ``audience_sketches``."""
-    return _store_table(audience_sketches(posts, min_count), posixpath.join(output_dir, "audience_sketches"))
+    """One sketch of the accounts of each popular tag and day, as Parquet."""
+    return _store_table(audience_sketches(posts, min_count), output_dir, AUDIENCE_SKETCHES)
 
 
 def validate_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Set bad raw lines aside in the table ``quarantine`` and return each shard's fault counts."""
+    """Set bad raw lines aside as Parquet, and return each shard's fault counts."""
     audit = materialize(audit_lines(lines))
-    _store_table(rejected_lines(audit), posixpath.join(output_dir, "quarantine"))
+    _store_table(rejected_lines(audit), output_dir, QUARANTINE)
     return shard_summary(audit)

@@ -1,10 +1,8 @@
 """The three reports, from raw JSON lines to CSV.
 
-Each output has a fixed subfolder of the output folder, which a rerun overwrites. Nothing else in the
-output folder is touched.
+Each step writes a named ``Output`` of the output folder, which a rerun replaces.
 """
 
-import logging
 import posixpath
 from collections.abc import Sequence
 from functools import reduce
@@ -20,12 +18,10 @@ from tagtide.operators.lookup import Lookup
 from tagtide.operators.related import related_pairs, report_baskets, report_from_pairs, top_of_report
 from tagtide.operators.trends import daily_trend, matching_posts
 from tagtide.sources import csv_reports
-from tagtide.sources.filesystem import Location
 from tagtide.sources.json_lines import read_posts, shard_paths
+from tagtide.sources.outputs import Output
 from tagtide.sources.scratch import materialize, scratch_scope
 
-logger = logging.getLogger(__name__)
-
 POPULAR_TAGS = "popular_tags"
 RELATED_TAGS = "related_tags"
 HASHTAG_REPORT = "hashtag_report"
@@ -43,9 +39,9 @@ def run_popular_tags(
     spark: SparkSession, input_dir: str, output_dir: str, min_count: int = defaults.POPULAR_MIN_COUNT
 ) -> DataFrame:
     """Count the hashtags in a folder of raw posts, store the popular ones and return them as stored."""
-    path = posixpath.join(output_dir, POPULAR_TAGS)
+    path = Output(spark, output_dir, POPULAR_TAGS).next_path()
     popular = keep_popular(count_tags(read_posts(spark, input_dir)), min_count)
-    csv_reports.write_tag_counts(popular, path, "overwrite")
+    csv_reports.write_tag_counts(popular, path)
     return csv_reports.read_tag_counts(spark, path)
 
 
@@ -62,15 +58,14 @@ def run_related_tags(
 
     With ``resume``, popular tags that an earlier run wrote to the end are used instead of counting.
     """
-    counts_path = posixpath.join(output_dir, POPULAR_TAGS)
-    report_path = posixpath.join(output_dir, RELATED_TAGS)
+    counts = Output(spark, output_dir, POPULAR_TAGS)
     baskets = materialize(report_baskets(read_posts(spark, input_dir)))
-    if not (resume and Location(spark, counts_path).is_complete()):
-        csv_reports.write_tag_counts(keep_popular(count_basket_tags(baskets), min_count), counts_path, "overwrite")
-    popular = Lookup.measure(csv_reports.read_tag_counts(spark, counts_path), "tag", "tag_count")
-    report = report_from_pairs(related_pairs(baskets, popular), popular)
-    csv_reports.write_tag_report(report, report_path, "overwrite")
-    return csv_reports.read_tag_report(spark, report_path)
+    if not (resume and counts.is_finished()):
+        csv_reports.write_tag_counts(keep_popular(count_basket_tags(baskets), min_count), counts.next_path())
+    popular = Lookup.measure(csv_reports.read_tag_counts(spark, counts.current_path()), "tag", "tag_count")
+    path = Output(spark, output_dir, RELATED_TAGS).next_path()
+    csv_reports.write_tag_report(report_from_pairs(related_pairs(baskets, popular), popular), path)
+    return csv_reports.read_tag_report(spark, path)
 
 
 def run_hashtag_report(
@@ -108,15 +103,15 @@ def run_tag_trend(
     country: str = defaults.TRACKED_COUNTRY,
 ) -> DataFrame:
     """Write the trend of a text in a country as one ``day,average`` file and return it as stored."""
-    path = posixpath.join(output_dir, TAG_TREND)
+    path = Output(spark, output_dir, TAG_TREND).next_path()
     matches = matching_posts(read_posts(spark, shards, keep_malformed=True), needle, country)
-    csv_reports.write_trend(daily_trend(matches), path, "overwrite")
+    csv_reports.write_trend(daily_trend(matches), path)
     return csv_reports.read_trend(spark, path)
 
 
 def _write_ranking(ranking: DataFrame, output_dir: str, name: str) -> DataFrame:
-    path = posixpath.join(output_dir, name)
-    csv_reports.write_ordered_csv(ranking, path, "rank", ranking.drop("rank").columns, "overwrite")
+    path = Output(ranking.sparkSession, output_dir, name).next_path()
+    csv_reports.write_ordered_csv(ranking, path, "rank", ranking.drop("rank").columns)
     return csv_reports.read_ordered_csv(ranking.sparkSession, path, REPORT_SCHEMAS[name])
 
 
@@ -140,10 +135,9 @@ def publish_reports(
         FOLLOWER_GROWTH: lambda: run_follower_growth(spark, shards, output_dir),
         TAG_TREND: lambda: run_tag_trend(spark, shards, output_dir),
     }
-    missing = [name for name in names if not (Location(spark, output_dir) / name).is_complete()]
+    missing = [name for name in names if not Output(spark, output_dir, name).is_finished()]
     for name in missing:
         makers[name]()
-        logger.info("published %s in %s", name, output_dir)
     return missing
 
 
@@ -151,7 +145,7 @@ def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records of all three reports: ``report``, ``position``, ``subject``, ``amount`` and ``detail``."""
 
     def records(name: str) -> DataFrame:
-        path = posixpath.join(output_dir, name)
+        path = Output(spark, output_dir, name).current_path()
         rows = csv_reports.read_ordered_csv(spark, path, "subject string, amount double, detail string")
         return rows.select(F.lit(name).alias("report"), "*").withColumnRenamed("rank", "position")
 

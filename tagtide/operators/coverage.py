@@ -11,6 +11,25 @@ from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 
 
+def describe_days(ingested: DataFrame) -> DataFrame:
+    """What each ``day`` of an ingested table holds, for checking a load."""
+    per_account = ingested.groupBy("day", "screen_name").agg(
+        F.count("*").alias("posts"),
+        F.count_if("verified").alias("verified_posts"),
+        F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("text_chars"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    return per_account.groupBy("day").agg(
+        F.sum("posts").alias("post_count"),
+        F.count("screen_name").alias("account_count"),
+        F.sum("verified_posts").alias("verified_posts"),
+        F.sum("text_chars").alias("text_chars"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
 def collection_gaps(posts: DataFrame, min_hours: int = 1) -> DataFrame:
     """The stretches of ``min_hours`` or more without any post, by the posts on either side.
 

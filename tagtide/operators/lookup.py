@@ -71,6 +71,12 @@ class Lookup:
         hot_keys = () if self.fits_broadcast else find_hot_keys(self.table, key, weight)
         return replace(self, key=key, hot_keys=hot_keys)
 
+    def salted_for(self, rows: DataFrame) -> "Lookup":
+        """The same table with the hot keys of some stored rows, for when it can't tell them itself."""
+        if self.fits_broadcast:
+            return self
+        return replace(self, hot_keys=find_hot_keys(rows.groupBy(self.key).count(), self.key, "count"))
+
     def with_table(self, table: DataFrame) -> "Lookup":
         """The same way of joining for a table that has no more keys and no wider rows than this one."""
         return replace(self, table=table)

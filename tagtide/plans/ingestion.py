@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import defaults
-from tagtide.jobs import ingest
 from tagtide.jobs.archive import Archive
 from tagtide.jobs.exports import export_matching_posts, validate_lines
 from tagtide.jobs.refresh import StoredAccountGains, StoredTagReport, StoredTagTrend
@@ -17,6 +16,7 @@ from tagtide.sources.json_lines import read_posts, read_shards
 from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import scratch_folder
 from tagtide.sources.tables import load_feed, load_lines, load_posts
+from tagtide.streaming import ingest
 
 
 def scan_json_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def ingest_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the typed table after the corpus was offered twice; the second load adds nothing."""
     corpus, table_dir = unpack_shards(load_lines(spark, data_dir)), scratch_folder(spark)
     for _ in range(2):
-        ingest.ingest_new_files(spark, corpus, table_dir)
-    return ingest.describe_days(ingest.read_ingested(spark, table_dir))
+        ingest.start_ingest(spark, corpus, table_dir).awaitTermination()
+    return coverage.describe_days(ingest.read_ingested(spark, table_dir))
 
 
 INGEST_POSTS_BY_DAY_SQL = f"""{OVER_LINES}

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.jobs.incremental import IncrementalJob
-from tagtide.jobs.ingest import read_ingested
 from tagtide.jobs.refresh import StoredTagReport, StoredTagTrend
 from tagtide.operators.related import top_of_report
 from tagtide.plans.sql_views import FIELDS, GROWTH_RANKING, OVER_FEED, OVER_LINES, TERM_MATCHES, TOP_OF_REPORT
 from tagtide.sources.replay import replay_deliveries, replay_shards
 from tagtide.sources.scratch import scratch_folder
 from tagtide.sources.tables import load_feed, load_lines, load_terms
-from tagtide.streaming import monitors, rankings, routing
+from tagtide.streaming import ingest, monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
 
 WAVES = 2
@@ -42,8 +41,8 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed post table after the raw shards were loaded as they landed."""
     table_dir = scratch_folder(spark)
     for landing in replay_shards(load_lines(spark, data_dir), WAVES):
-        routing.start_ingest(spark, landing, table_dir).awaitTermination()
-    return read_ingested(spark, table_dir)
+        ingest.start_ingest(spark, landing, table_dir).awaitTermination()
+    return ingest.read_ingested(spark, table_dir)
 
 
 STREAM_INGEST_LINES_SQL = f"{OVER_LINES} SELECT day, {FIELDS} FROM p"

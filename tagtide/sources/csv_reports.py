@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import join_tags, split_tags
-from tagtide.sources.filesystem import Location
+from tagtide.sources.filesystem import MARK_SUCCESS, Location
 
 TAG_COUNTS_SCHEMA = "tag string, tag_count bigint"
 TAG_REPORT_SCHEMA = f"{TAG_COUNTS_SCHEMA}, related string"
@@ -24,7 +24,7 @@ _WRITE_OPTIONS = {
     # The writer quotes a record that starts with this character. Unquoted at the start of a file, a
     # reader would take it for a byte order mark.
     "comment": "\N{ZERO WIDTH NO-BREAK SPACE}",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    **MARK_SUCCESS,
 }
 _READ_OPTIONS = {
     "escape": '"',
@@ -34,9 +34,9 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows in parallel, as a folder of CSV files."""
-    rows.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    rows.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, *, multi_line: bool = False) -> DataFrame:
@@ -46,11 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, *, multi_line: bool =
     return spark.read.schema(schema).options(multiLine=multi_line, **_READ_OPTIONS).csv(path)
 
 
-def write_ordered_csv(
-    rows: DataFrame, path: str, order: str, columns: Sequence[Column | str], mode: str = "errorifexists"
-) -> None:
+def write_ordered_csv(rows: DataFrame, path: str, order: str, columns: Sequence[Column | str]) -> None:
     """Write a result of bounded length, such as a top list, as one file sorted by the column ``order``."""
-    write_csv(rows.repartition(1).sortWithinPartitions(order).select(*columns), path, mode)
+    write_csv(rows.repartition(1).sortWithinPartitions(order).select(*columns), path)
 
 
 def read_ordered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -60,9 +58,9 @@ def read_ordered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return offsets.select(F.row_number().over(Window.orderBy("offset")).alias("rank"), *records.columns)
 
 
-def write_tag_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_tag_counts(counts: DataFrame, path: str) -> None:
     """Write ``tag,count`` records."""
-    write_csv(counts.select("tag", "tag_count"), path, mode)
+    write_csv(counts.select("tag", "tag_count"), path)
 
 
 def read_tag_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -70,9 +68,9 @@ def read_tag_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, TAG_COUNTS_SCHEMA)
 
 
-def write_tag_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_tag_report(report: DataFrame, path: str) -> None:
     """Write ``tag,count,related`` records, with the related tags joined by spaces."""
-    write_csv(report.select("tag", "tag_count", join_tags("related")), path, mode)
+    write_csv(report.select("tag", "tag_count", join_tags("related")), path)
 
 
 def read_tag_report(spark: SparkSession, path: str) -> DataFrame:
@@ -80,10 +78,10 @@ def read_tag_report(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, TAG_REPORT_SCHEMA).withColumn("related", split_tags("related"))
 
 
-def write_trend(trend: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_trend(trend: DataFrame, path: str) -> None:
     """Write ``day,average`` records as one file in day order, each day as its UTC midnight."""
     midnight = F.concat(F.col("day").cast("string"), F.lit(MIDNIGHT_SUFFIX))
-    write_ordered_csv(trend, path, "day", [midnight, "rolling_average"], mode)
+    write_ordered_csv(trend, path, "day", [midnight, "rolling_average"])
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:

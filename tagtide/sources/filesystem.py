@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# The writer option that leaves the marker, which a cluster may have switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # By default a file stream ignores a file that lands with a time stamp a week older than the newest.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide import defaults
 from tagtide.functions.fields import parse_count, parse_flag, parse_instant
-from tagtide.sources.filesystem import FILES_OF_ANY_AGE, Location
+from tagtide.sources.filesystem import FILES_OF_ANY_AGE, MARK_SUCCESS, Location
 from tagtide.sources.tables import POST_FIELDS
 
 MALFORMED_LINE = "malformed_line"
@@ -103,14 +103,8 @@ def read_shards(
     return raw.select(shard, *_typed_fields(verified_key), *(f"`{field.name}`" for field in others))
 
 
-def read_posts_and_rejects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Typed posts, plus one row per malformed line that holds its text in ``malformed_line``."""
-    raw = _read(spark, paths, _text_schema(MALFORMED_LINE), keep_malformed=True)
-    return raw.select(*_typed_fields(), MALFORMED_LINE)
-
-
 def stream_posts_and_rejects(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_posts_and_rejects`` as a stream over the files that land in a folder."""
+    """A stream of the posts in a folder's files, plus a row with the ``malformed_line`` for each bad line."""
     reader = spark.readStream.schema(_text_schema(MALFORMED_LINE))
     raw = reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE, **_READ_OPTIONS).json(folder)
     return raw.select(*_typed_fields(), MALFORMED_LINE)
@@ -133,7 +127,7 @@ def parse_objects(line: Column) -> Column:
     return _unless_any_null(F.when(line.rlike(r"^\s*\["), several).otherwise(one))
 
 
-def write_posts(posts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_posts(posts: DataFrame, path: str) -> None:
     """Write posts as JSON lines that ``read_posts`` reads back unchanged."""
     times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    posts.write.mode(mode).options(**times).json(path)
+    posts.write.options(**times, **MARK_SUCCESS).json(path)

@@ -1,39 +1,17 @@
-"""Streams without state that append what arrives to a table, exactly once."""
+"""Routing arriving posts to the watched searches that they match, exactly once."""
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.jobs.ingest import create_tables, write_load
 from tagtide.operators.watchlist import match_terms
-from tagtide.sources.json_lines import stream_posts_and_rejects
 from tagtide.streaming.feed import start
 
-FILES_PER_BATCH = 10_000
-
 _MATCHES = "matches"
 _MATCH_SCHEMA = "term_id bigint, arrival_no bigint, post_id bigint, created_at timestamp, screen_name string"
 
 
-def start_ingest(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    interval: str | None = None,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Load the JSON-lines files that land in a folder into the table that ``read_ingested`` reads."""
-    create_tables(spark, output_dir)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch, output_dir, f"stream-{batch_id:06d}")
-
-    rows = stream_posts_and_rejects(spark, input_dir, files_per_batch)
-    return start(rows.writeStream.foreachBatch(load), output_dir, interval)
-
-
 def start_watchlist_matches(
     feed: DataFrame, terms: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:

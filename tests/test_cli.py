@@ -6,12 +6,12 @@ import pytest
 
 from tagtide.cli import main
 from tagtide.jobs.archive import Archive
-from tagtide.jobs.ingest import POSTS, read_ingested, table_path
 from tagtide.jobs.refresh import StoredTagTrend
 from tagtide.plans import ingestion, streams, trends
+from tagtide.streaming.ingest import read_ingested
 from tagtide.streaming.rankings import read_follower_growth
 from tagtide.streaming.routing import read_watchlist_matches
-from tests.builders import file_lines, write_lines
+from tests.builders import output_lines, write_lines
 from tests.comparison import assert_matches_sql
 
 POST = {
@@ -55,21 +55,20 @@ def run(command, source, out, *options):
         ("publish", ["--shards", "1"], "follower_growth", "ann,0,1"),
     ],
 )
-def test_reports(corpus, out, command, options, folder, expected):
+def test_reports(spark, corpus, out, command, options, folder, expected):
     run(command, corpus, out, *options)
-    assert file_lines(out / folder) == [expected]
+    assert output_lines(spark, out, folder) == [expected]
 
 
 def test_a_failed_report_gives_status_one(corpus, out):
     assert main(["publish", corpus, "--output", str(out), "--shards", "2"]) == 1
 
 
-@pytest.mark.parametrize("command", ["ingest", "stream-ingest"])
-def test_ingest_and_extract(spark, corpus, out, command):
-    run(command, corpus, out)
+def test_ingest_and_extract(spark, corpus, out):
+    run("ingest", corpus, out)
     assert read_ingested(spark, str(out)).count() == 1
-    run("extract", table_path(str(out), POSTS), out, "--text", "#b", "--country", "BR")
-    assert len(file_lines(out / "matching_posts")) == 1
+    run("extract", str(out / "loaded"), out, "--text", "#b", "--country", "BR")
+    assert len(output_lines(spark, out, "matching_posts")) == 1
 
 
 def test_merge(spark, awkward_dir, landed, out):

@@ -1,16 +1,17 @@
 """Batch jobs: the files they leave, reruns, and runs that stop half way."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tagtide.jobs import exports, ingest, reports
+from tagtide.jobs import exports, reports
 from tagtide.jobs.archive import Archive
 from tagtide.jobs.refresh import StoredAccountGains, StoredTagReport, StoredTagTrend
+from tagtide.sources.outputs import Output
 from tagtide.sources.tables import LINE_SCHEMA
-from tests.builders import crash_before_commit, feed_frame, file_lines, post, posts_frame, texts_frame, write_lines
+from tests.builders import crash_before_commit, feed_frame, output_lines, post, posts_frame, texts_frame, write_lines
 from tests.comparison import assert_rows, rows_of
 
 # Deliberately cut off.
@@ -32,18 +33,19 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
-def test_the_hashtag_report_leaves_three_outputs_and_a_rerun_replaces_only_them(spark, corpus, out):
-    write_lines(out / "notes.txt", ["keep me"])
+def test_the_hashtag_report_leaves_three_outputs_and_a_rerun_replaces_them(spark, corpus, out):
+    write_lines(out / "hashtag_report" / "run-notes.txt", ["keep me"])
     reports.run_hashtag_report(spark, str(corpus), str(out), min_count=1)
     reports.run_hashtag_report(spark, str(corpus), str(out), top=1)
-    assert sorted(file_lines(out / "popular_tags")) == ['"a,""b",1000', "Vote,1002"]
-    assert sorted(file_lines(out / "related_tags")) == ['"a,""b",1000,"Vote a,""b"', 'Vote,1002,"Vote a,""b"']
-    assert file_lines(out / "hashtag_report") == ['Vote,1002,"Vote a,""b"']
-    assert (out / "notes.txt").exists()
+    assert sorted(output_lines(spark, out, "popular_tags")) == ['"a,""b",1000', "Vote,1002"]
+    assert sorted(output_lines(spark, out, "related_tags")) == ['"a,""b",1000,"Vote a,""b"', 'Vote,1002,"Vote a,""b"']
+    assert output_lines(spark, out, "hashtag_report") == ['Vote,1002,"Vote a,""b"']
+    assert (out / "hashtag_report" / "run-notes.txt").exists()
 
 
 def test_a_resumed_report_uses_finished_counts_only(spark, corpus, out):
-    write_lines(out / "popular_tags" / "part-00000.csv", ["c,77"])
+    reports.run_popular_tags(spark, str(corpus), str(out), min_count=1)
+    write_lines(out / "popular_tags" / "run-000002" / "part-00000.csv", ["c,77"])
     recounted = reports.run_related_tags(spark, str(corpus), str(out), min_count=1001, resume=True)
     assert_rows(recounted, [("Vote", 1002, ["Vote"])])
     write_lines(corpus / "part-00002.json", [{"text": "#Vote"}])
@@ -54,19 +56,20 @@ def test_a_resumed_report_uses_finished_counts_only(spark, corpus, out):
 def test_publishing_goes_on_where_a_failed_run_ended(spark, corpus, out):
     with pytest.raises(AnalysisException):
         reports.publish_reports(spark, str(corpus), str(out), shard_count=3)
-    write_lines(out / "tag_trend" / "part-00000.csv", ["half,written"])
+    write_lines(out / "tag_trend" / "run-000001" / "part-00000.csv", ["half,written"])
     assert reports.publish_reports(spark, str(corpus), str(out), shard_count=2) == ["follower_growth", "tag_trend"]
     assert reports.publish_reports(spark, str(corpus), str(out), shard_count=2) == []
-    assert file_lines(out / "follower_growth") == ["ann,7,1"]
+    assert output_lines(spark, out, "follower_growth") == ["ann,7,1"]
     trend = [",0.0", "2024-03-04T00:00:00.000Z,0.5", "2024-03-06T00:00:00.000Z,0.6666666666666666"]
-    assert file_lines(out / "tag_trend") == trend
+    assert output_lines(spark, out, "tag_trend") == trend
 
 
 def test_an_extract_can_be_read_by_the_reports(spark, out):
     posts = posts_frame(spark, [post("#x", name, "2024-03-04", country_code="BR") for name in ("ann", "bob")])
     for _ in range(2):
         assert exports.export_matching_posts(posts, str(out), "#x", "BR").count() == 2
-    trend = reports.run_tag_trend(spark, [str(out / "matching_posts")], str(out), "#x", "BR")
+    extract = Output(spark, str(out), exports.MATCHING_POSTS).current_path()
+    trend = reports.run_tag_trend(spark, [extract], str(out), "#x", "BR")
     assert_rows(trend, [(date(2024, 3, 4), 2.0)])
 
 
@@ -76,20 +79,15 @@ def test_quarantined_lines_keep_their_place_and_get_a_reason(spark, out):
     lines = spark.createDataFrame([(n, 4, line) for n, line in enumerate([*reasons, "", "{}"])], LINE_SCHEMA)
     exports.validate_lines(lines, str(out))
     expected = [(4, number, reason, line) for number, (line, reason) in enumerate(reasons.items())]
-    assert_rows(spark.read.parquet(str(out / "quarantine")), expected)
+    assert_rows(spark.read.parquet(Output(spark, str(out), exports.QUARANTINE).current_path()), expected)
 
 
-def test_ingest_loads_each_file_once_even_after_a_crash(spark, corpus, out):
-    with crash_before_commit(), pytest.raises(InterruptedError):
-        ingest.ingest_new_files(spark, str(corpus), str(out))
-    write_lines(corpus / "part-00002.json", [{"created_at": "2024-03-04"}])
-    assert len(ingest.ingest_new_files(spark, str(corpus), str(out))) == 3
-    write_lines(corpus / "part-00003.json", [{"created_at": "2024-03-04"}])
-    assert len(ingest.ingest_new_files(spark, f"file://{corpus}/", str(out))) == 1
-    days = ingest.read_ingested(spark, str(out)).groupBy("day").count()
-    assert_rows(days, [(None, 1), (date(2024, 3, 4), 3), (date(2024, 3, 6), 1)])
-    assert len(list(Path(ingest.table_path(str(out), ingest.POSTS)).glob("day=*"))) == 3
-    assert_rows(ingest.read_quarantine(spark, str(out)), [(BROKEN_LINE,)])
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, out):
+    posts = texts_frame(spark, ["#a"])
+    exports.export_tag_usage(posts, str(out))
+    with pytest.raises(Exception, match="made-up failure"):
+        exports.export_tag_usage(posts.repartition(1).withColumn("text", F.raise_error("made-up failure")), str(out))
+    assert output_lines(spark, out, exports.TAG_USAGE) == ["a,1,1,1,1"]
 
 
 ARCHIVED = [

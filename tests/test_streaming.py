@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.compute as pc
@@ -9,12 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tagtide.jobs.ingest import read_ingested, read_quarantine
 from tagtide.jobs.refresh import StoredTagReport, StoredTagTrend
 from tagtide.operators.watchlist import INLINE_TERMS
 from tagtide.sources.filesystem import Location
 from tagtide.sources.tables import TERM_SCHEMA
-from tagtide.streaming import monitors, rankings, routing
+from tagtide.streaming import ingest, monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
 from tests.builders import at, crash_before_commit, feed_table, post, write_lines
 from tests.comparison import assert_rows, rows_of
@@ -44,7 +44,8 @@ def landings(spark, tmp_path):
         table, folder = feed_table(messages), tmp_path / "feed"
         folder.mkdir()
         for delivery in sorted(set(table["delivery"].to_pylist())):
-            pq.write_table(table.filter(pc.field("delivery") == delivery), folder / f"{delivery}.parquet")
+            pq.write_table(table.filter(pc.field("delivery") == delivery), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(folder / f"{delivery}.parquet")
             yield read_feed(spark, str(folder))
 
     return land
@@ -82,6 +83,19 @@ def test_a_late_message_corrects_its_day_and_later_averages(spark, landings, out
     assert states(feeds, job, job.trend)[-1] == [(date(2024, 3, 4), 2, 2.0), (date(2024, 3, 5), 1, 1.5)]
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, landings, out):
+    job = monitors.FirstSightings(spark, out)
+    feeds = landings([post("first", delivery=1), post("second", delivery=2)])
+    query = follow(next(feeds), job, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        next(feeds)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.posts().select("text"), [("first",), ("second",)])
+
+
 def test_only_the_first_message_of_a_post_is_passed_on(spark, landings, out):
     messages = [
         post("second", post_id=1, delivery=1, arrival_no=8),
@@ -150,8 +164,18 @@ def test_a_long_watchlist_works_on_a_stream(spark, landings, out):
 def test_landed_files_are_ingested_once_however_old(spark, tmp_path, out):
     for modified in (1_700_000_000, 1_000_000_000):
         for number in range(2):
-            path = write_lines(tmp_path / "in" / f"{modified}-{number}", [{"created_at": "2024-03-04"}, "not json"])
-            os.utime(path, (modified, modified))
-        routing.start_ingest(spark, str(tmp_path / "in"), out, files_per_batch=1).awaitTermination()
-    assert_rows(read_ingested(spark, out).select("day"), [(date(2024, 3, 4),)] * 4)
-    assert_rows(read_quarantine(spark, out), [("not json",)] * 4)
+            lines = [{"created_at": "2024-03-04"}, {}, " not json "]
+            os.utime(write_lines(tmp_path / "in" / f"{modified}-{number}", lines), (modified, modified))
+        ingest.start_ingest(spark, str(tmp_path / "in"), out, files_per_batch=1).awaitTermination()
+    ingest.start_ingest(spark, f"file://{tmp_path}/in/", out).awaitTermination()
+    assert_rows(ingest.read_ingested(spark, out).select("day"), [(date(2024, 3, 4),), (None,)] * 4)
+    assert_rows(ingest.read_quarantine(spark, out), [(" not json ",)] * 4)
+    assert len(list(Path(out, "loaded", "table=posts").iterdir())) == 2
+
+
+def test_files_that_a_crashed_load_left_behind_are_not_read(spark, tmp_path, out):
+    write_lines(tmp_path / "in" / "a.json", [{"created_at": "2024-03-04"}])
+    ingest.start_ingest(spark, str(tmp_path / "in"), out).awaitTermination()
+    (committed,) = Path(out).rglob("part-*.parquet")
+    committed.with_name("part-uncommitted.parquet").write_bytes(committed.read_bytes())
+    assert ingest.read_ingested(spark, out).count() == 1
