@@ -1,3 +1 @@
 """Hashtag, follower and trend analytics for large collections of posts, on PySpark."""
-
-__version__ = "0.1.0"

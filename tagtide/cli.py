@@ -13,6 +13,7 @@ from tagtide.jobs.archive import Archive
 from tagtide.jobs.exports import export_matching_posts
 from tagtide.plans.catalog import all_plans
 from tagtide.session import build_session
+from tagtide.sources.tables import ARCHIVE_SCHEMA, FEED_SCHEMA, TERM_SCHEMA, read_table
 from tagtide.streaming import ingest, monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
 
@@ -21,16 +22,16 @@ logger = logging.getLogger("tagtide")
 _Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 _REFRESHED = {
-    "hashtag-report": refresh.StoredTagReport,
-    "account-gains": refresh.StoredAccountGains,
-    "tag-trend": refresh.StoredTagTrend,
+    "hashtag-report": lambda spark, args: refresh.StoredTagReport(spark, args.output, args.min_count),
+    "account-gains": lambda spark, args: refresh.StoredAccountGains(spark, args.output),
+    "tag-trend": lambda spark, args: refresh.StoredTagTrend(spark, args.output, args.text, args.country),
 }
 _FOLLOWED = {
     **_REFRESHED,
-    "popularity-alerts": monitors.PopularityAlerts,
-    "first-sightings": monitors.FirstSightings,
-    "hourly-counts": monitors.HourlyCounts,
-    "sessions": monitors.PostingSessions,
+    "popularity-alerts": lambda spark, args: monitors.PopularityAlerts(spark, args.output, args.min_count),
+    "first-sightings": lambda spark, args: monitors.FirstSightings(spark, args.output),
+    "hourly-counts": lambda spark, args: monitors.HourlyCounts(spark, args.output),
+    "sessions": lambda spark, args: monitors.PostingSessions(spark, args.output),
 }
 _RANKED = {"follower-growth": rankings.start_follower_growth, "trending-tags": rankings.start_trending_tags}
 
@@ -62,22 +63,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the posts of a Parquet archive that are behind a trend, as JSON lines."""
-    export_matching_posts(spark.read.parquet(args.input), args.output, args.text, args.country)
+    export_matching_posts(read_table(spark, args.input, ARCHIVE_SCHEMA), args.output, args.text, args.country)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a Parquet feed into the stored archive."""
     archive = Archive(spark, args.output)
-    archive.load(spark.read.parquet(args.archive))
-    archive.merge(spark.read.parquet(args.input))
+    archive.load(read_table(spark, args.archive, ARCHIVE_SCHEMA))
+    archive.merge(read_table(spark, args.input, FEED_SCHEMA))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the new deliveries of a Parquet feed into a stored result."""
-    job = _REFRESHED[args.job](spark, args.output)
+    job = _REFRESHED[args.job](spark, args)
     if args.archive:
-        job.load_archive(spark.read.parquet(args.archive))
-    logger.info("applied deliveries %s", job.apply_deliveries(spark.read.parquet(args.input)))
+        job.load_archive(read_table(spark, args.archive, ARCHIVE_SCHEMA))
+    logger.info("applied deliveries %s", job.apply_deliveries(read_table(spark, args.input, FEED_SCHEMA)))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,13 +87,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in _RANKED:
         query = _RANKED[args.job](feed, args.output, args.interval)
     else:
-        query = follow(feed, _FOLLOWED[args.job](spark, args.output), args.interval)
+        query = follow(feed, _FOLLOWED[args.job](spark, args), args.interval)
     query.awaitTermination()
 
 
 def _stream_watchlist(spark: SparkSession, args: argparse.Namespace) -> None:
     """Route the messages that land in a folder to the watched searches that they match."""
-    feed, terms = read_feed(spark, args.input), spark.read.parquet(args.terms)
+    feed, terms = read_feed(spark, args.input), read_table(spark, args.terms, TERM_SCHEMA)
     routing.start_watchlist_matches(feed, terms, args.output, args.interval).awaitTermination()
 
 
@@ -123,7 +124,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     hashtags = command("hashtag-report", _hashtag_report)
-    hashtags.add_argument("--min-count", type=int, default=defaults.POPULAR_MIN_COUNT, help="popularity threshold")
     hashtags.add_argument("--top", type=int, default=defaults.TOP_TAGS, help="tags in the final file")
     hashtags.add_argument("--resume", action="store_true", help="reuse the finished counts of a stopped run")
 
@@ -131,14 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     growth.add_argument("--gainers", type=int, default=defaults.TOP_GAINERS, help="accounts in the report")
     growth.add_argument("--active", type=int, default=defaults.TOP_ACTIVE, help="accounts that count as active")
 
-    for search in (command("tag-trend", _tag_trend, inputs="+"), command("extract", _extract)):
-        search.add_argument("--text", default=defaults.TRACKED_TEXT, help="literal text to look for")
-        search.add_argument("--country", default=defaults.TRACKED_COUNTRY, help="country code")
+    trend = command("tag-trend", _tag_trend, inputs="+")
 
     publish = command("publish", _publish)
     publish.add_argument("--shards", type=int, default=defaults.SHARD_COUNT, help="number of shards")
     publish.add_argument("--suffix", default=defaults.SHARD_SUFFIX, help="what follows a shard's number")
 
+    load, extract = command("ingest", _ingest), command("extract", _extract)
     command("merge", _merge).add_argument("--archive", required=True, help="Parquet posts to start from")
 
     refreshed = command("refresh", _refresh)
@@ -148,7 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     stream, watchlist = command("stream", _stream), command("stream-watchlist", _stream_watchlist)
     stream.add_argument("--job", required=True, choices=[*_FOLLOWED, *_RANKED])
     watchlist.add_argument("--terms", required=True, help="Parquet table of watched searches")
-    for streaming in (stream, watchlist, command("ingest", _ingest)):
+
+    for counting in (hashtags, refreshed, stream):
+        counting.add_argument("--min-count", type=int, default=defaults.POPULAR_MIN_COUNT, help="popularity threshold")
+    for searching in (trend, extract, refreshed, stream):
+        searching.add_argument("--text", default=defaults.TRACKED_TEXT, help="literal text that the trend follows")
+        searching.add_argument("--country", default=defaults.TRACKED_COUNTRY, help="country that the trend follows")
+    for streaming in (load, stream, watchlist):
         streaming.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
 
     names = [plan.name for plan in all_plans()]

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 BROADCAST_BYTES_SETTING = "spark.tagtide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -25,12 +25,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return _VALUE_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
+    """About what a value takes in memory. Nested values are measured by their text."""
+    if not isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.lit(_VALUE_BYTES)
+    size = F.octet_length(F.col(field.name).cast("string")).cast("long")
     if isinstance(field.dataType, ArrayType):
-        as_text = F.octet_length(F.col(field.name).cast("string")).cast("long")
-        return _VALUE_BYTES + F.coalesce(as_text + F.array_size(field.name) * _VALUE_BYTES, F.lit(0))
-    return F.lit(_VALUE_BYTES)
+        size += F.array_size(field.name).cast("long") * _VALUE_BYTES
+    return _VALUE_BYTES + F.coalesce(size, F.lit(0))
 
 
 def find_hot_keys(weights: DataFrame, key: str, weight: str) -> tuple:
@@ -55,7 +56,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, key: str, weight: str | None = None) -> "Lookup":
-        """Size up a stored table of plain and array columns.
+        """Size up a stored table.
 
         ``weight`` names a column that says how many rows will ask for each key. Without it, skew in
         a shuffled join is left to adaptive execution.

@@ -22,8 +22,13 @@ LINE_SCHEMA = "line_id bigint, shard int, line string"
 TERM_SCHEMA = "term_id bigint, needle string, country string"
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table with one of the schemas above. Times that were stored without a zone are taken as UTC."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return read_table(spark, posixpath.join(data_dir, f"{name}.parquet"), schema)
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:

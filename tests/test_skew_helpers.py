@@ -27,8 +27,9 @@ def skewed_rows(spark):
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         assert Lookup.measure(spark.range(10), "id").fits_broadcast
-        assert not Lookup.measure(spark.range(1).withColumn("text", F.repeat(F.lit("x"), 1000)), "id").fits_broadcast
-        assert not Lookup.measure(spark.range(1).withColumn("list", F.array_repeat("id", 200)), "id").fits_broadcast
+        text = F.repeat(F.lit("x"), 1000)
+        for large in (text, F.struct(text), text.cast("binary"), F.array_repeat("id", 200)):
+            assert not Lookup.measure(spark.range(1).withColumn("large", large), "id").fits_broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -4,6 +4,8 @@ from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from tagtide.sources import csv_reports, json_lines
 from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tagtide.sources.store import Store
-from tagtide.sources.tables import LINE_SCHEMA
-from tests.builders import file_lines, post, posts_frame, settings, write_lines
+from tagtide.sources.tables import LINE_SCHEMA, load_posts
+from tests.builders import at, file_lines, post, posts_frame, settings, write_lines
 from tests.comparison import assert_rows, rows_of
 
 # Made up and deliberately corrupted. Each line maps to its posts as (text, verified, followers_count).
@@ -74,6 +76,11 @@ def test_posts_survive_json_lines(spark, tmp_path):
     assert_rows(json_lines.read_posts_with_ids(spark, str(tmp_path / "out")), rows_of(posts))
 
 
+def test_stored_times_without_a_zone_are_utc(spark, tmp_path):
+    pq.write_table(pa.table({"created_at": [at("2024-03-04 00:30")]}), tmp_path / "posts.parquet")
+    assert_rows(load_posts(spark, str(tmp_path)).select("created_at"), [(at("2024-03-04 00:30"),)])
+
+
 def test_shards_are_unpacked_in_line_order_and_empty_ones_exist(spark):
     lines = spark.createDataFrame([(9, 0, "last"), (1, 0, "first"), (5, 0, ""), (3, 2, "other")], LINE_SCHEMA)
     files = sorted(Path(unpack_shards(lines, count=3)).glob("part-*"))
