@@ -17,6 +17,9 @@ class IncrementalJob(ABC):
     values is refused, because adding to it would give a result that is right for neither.
     """
 
+    # The columns that ``fold`` needs. Spark can't prune a micro-batch's columns by itself.
+    columns: tuple[str, ...] = ("*",)
+
     def __init__(self, spark: SparkSession, root: str, **settings: object) -> None:
         self.root = root
         self.store = Store(spark, root)

@@ -21,6 +21,8 @@ class StoredTagReport(IncrementalJob):
     only read when a tag has just become popular and needs the relations that it had before.
     """
 
+    columns = ("text",)
+
     def __init__(self, spark: SparkSession, root: str, min_count: int = defaults.POPULAR_MIN_COUNT) -> None:
         super().__init__(spark, root, min_count=min_count)
         self._min_count = min_count
@@ -62,6 +64,8 @@ class StoredAccountGains(IncrementalJob):
     Summaries merge in any order, so a late post can still move an account's first observation.
     """
 
+    columns = ("screen_name", "created_at", "verified", "followers_count")
+
     def changes_since(self, version: int) -> DataFrame:
         """Every account's activity and gain now, beside its gain at that version."""
         return growth.gain_changes(self.store.snapshot(version).read("accounts"), self.store.read("accounts"))
@@ -79,6 +83,7 @@ class StoredTagTrend(IncrementalJob):
     The accounts seen on each day are kept by day, and a batch reads only the days that it touches.
     """
 
+    columns = ("screen_name", "created_at", "text", "country_code", "place_type")
     _TREND_SCHEMA = "day date, user_count bigint, rolling_average double"
 
     def __init__(

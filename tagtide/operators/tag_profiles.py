@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import HOUR_SECONDS
-from tagtide.functions.posts import has_country_code, mentions, observation, post_week, present
+from tagtide.functions.posts import has_country_code, observation, post_week, present
 from tagtide.operators.baskets import popular_baskets
-from tagtide.operators.hashtags import popular_tags, tag_uses
+from tagtide.operators.hashtags import count_tags, keep_popular, tag_lookup, tag_uses
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import most_frequent, top_per_group
 from tagtide.sources.scratch import materialize
@@ -93,24 +93,22 @@ def country_spread(posts: DataFrame, min_accounts: int = 3) -> DataFrame:
 
 def context_words(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT, limit: int = 20) -> DataFrame:
     """The plain words most tied to each popular tag, by the Jaccard overlap of their posts."""
-    distinct_words = F.array_distinct(text.words("text"))
-    word_posts = posts.select(F.explode(distinct_words).alias("word")).groupBy("word").count()
-    vocabulary = Lookup.measure(materialize(word_posts), "word", "count")
-
-    # No word is empty, so the empty word that every post gets here counts the posts of a tag.
-    with_words = posts.where(mentions("#")).select("text", F.array_append(distinct_words, "").alias("words"))
-    uses = with_words.select("words", F.explode(text.distinct_hashtags("text")).alias("tag"))
-    popular = popular_tags(posts, min_count)
+    # No real tag or word is empty, so the empty string can stand for "any". Every post gets it as both,
+    # and one pass then also counts the posts of each tag and of each word.
+    popular = keep_popular(count_tags(posts), min_count)
+    wanted = tag_lookup(popular.union(posts.agg(F.lit(""), F.count("*"))))
+    with_words = posts.select("text", F.array_append(F.array_distinct(text.words("text")), "").alias("words"))
+    uses = with_words.select("words", F.explode(F.array_append(text.distinct_hashtags("text"), "")).alias("tag"))
     together = materialize(
-        popular.keep(uses)
+        wanted.keep(uses)
         .select("tag", F.explode_outer("words").alias("word"))
         .groupBy("tag", "word")
         .agg(F.count("*").alias("shared_posts"))
     )
-    shared = F.col("shared_posts")
-    tag_posts = together.where(F.col("word") == "").select("tag", shared.alias("tag_posts"))
-    pairs = vocabulary.attach(together, F.col("count").alias("word_posts"))
-    pairs = popular.with_table(tag_posts).attach(pairs, "tag_posts")
+    shared, any_tag, any_word = F.col("shared_posts"), F.col("tag") == "", F.col("word") == ""
+    pairs = together.where(~any_tag & ~any_word)
+    pairs = Lookup.measure(together.where(any_tag), "word", "shared_posts").attach(pairs, shared.alias("word_posts"))
+    pairs = wanted.with_table(together.where(any_word)).attach(pairs, shared.alias("tag_posts"))
     weight = shared / (F.col("tag_posts") + F.col("word_posts") - shared)
     weighted = pairs.select("tag", "word", "shared_posts", weight.alias("weight"))
     return top_per_group(weighted, ["tag"], [F.desc("weight"), "word"], limit)

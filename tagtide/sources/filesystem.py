@@ -2,7 +2,9 @@
 
 import posixpath
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -12,6 +14,8 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # By default a file stream ignores a file that lands with a time stamp a week older than the newest.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A path on a Hadoop file system. ``location / "name"`` is a child and ``str(location)`` the path."""
@@ -19,8 +23,11 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, _PATH_CLASS)(path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text

@@ -36,4 +36,4 @@ def follow(feed: DataFrame, job: IncrementalJob, interval: str | None = None) ->
     def fold_once(batch: DataFrame, batch_id: int) -> None:
         job.apply(batch, f"micro-batch {batch_id}")
 
-    return start(feed.writeStream.foreachBatch(fold_once), job.root, interval)
+    return start(feed.select(*job.columns).writeStream.foreachBatch(fold_once), job.root, interval)

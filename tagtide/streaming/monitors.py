@@ -24,6 +24,8 @@ from tagtide.sources.tables import FEED_SCHEMA, POST_FIELDS, POST_SCHEMA
 class PopularityAlerts(IncrementalJob):
     """Logs one alert per tag, for the delivery in which its running count reaches the threshold."""
 
+    columns = ("delivery", "text")
+
     def __init__(self, spark: SparkSession, root: str, min_count: int = defaults.POPULAR_MIN_COUNT) -> None:
         super().__init__(spark, root, min_count=min_count)
         self._min_count = min_count
@@ -105,6 +107,7 @@ class PostingSessions(IncrementalJob):
     Only an account's sessions from the earliest one that a batch can touch onwards are worked out anew.
     """
 
+    columns = ("screen_name", "created_at", "post_id")
     _SCHEMA = "screen_name string, started_at timestamp, ended_at timestamp, message_count bigint, post_count bigint"
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
@@ -122,7 +125,8 @@ class PostingSessions(IncrementalJob):
             return
         sessions = update.read("sessions")
         reopened = self._reopened(sessions, new_events)
-        events = reopened.attach(update.read("events"), "since").where(F.col("created_at") >= F.col("since"))
+        recent = update.read("events").where(F.col("created_at") >= reopened.table.agg(F.min("since")).scalar())
+        events = reopened.attach(recent, "since").where(F.col("created_at") >= F.col("since"))
         settled = reopened.attach(sessions, "since", how="left").where(
             ~present("since") | (F.col("started_at") < F.col("since"))
         )
