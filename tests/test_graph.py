@@ -203,7 +203,7 @@ def authority_scores(links):
 
 
 @pytest.fixture
-def rival_groups(tmp_path):
+def rival_groups(tmp_path, no_broadcast):
     """A wide star that leads at first, and a small dense group that overtakes it."""
     star = [post("#Vote", f"fan {number}") for number in range(20)]
     dense = [post("#a #b #c #d #e #f", name) for name in ("", "a", "b", "c", "d", "e")]
