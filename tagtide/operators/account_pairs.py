@@ -136,10 +136,12 @@ def similar_pairs(
     holders = F.count("*").over(Window.partitionBy("tag"))
     uses = materialize(_uncommon_uses(posts, min_count, "screen_name").withColumn("holders", holders))
     shareable = uses.where(F.col("holders") > 1).drop("holders")
+    of_smaller = shareable.withColumnRenamed("screen_name", "smaller")
+    candidates = Lookup.measure(materialize(_candidates(uses, min_similarity - _SLACK, min_tags)), "smaller")
     shared = F.count("*")
     return (
-        _candidates(uses, min_similarity - _SLACK, min_tags)
-        .join(shareable.withColumnRenamed("screen_name", "smaller"), "smaller")
+        candidates.salted_for(of_smaller)
+        .attach(of_smaller, "larger", "sizes")
         .join(shareable.withColumnRenamed("screen_name", "larger"), ["larger", "tag"])
         .groupBy(*_in_name_order("smaller", "larger"))
         .agg(shared.cast("int").alias("shared_tags"), (shared / (F.max("sizes") - shared)).alias("similarity"))

@@ -18,6 +18,8 @@ from tagtide.sources.scratch import materialize
 LONG_BASKET = 24
 # What is left of it goes to several tasks, in pieces of this many tags.
 PIECE_SIZE = 64
+# Up to this many popular tags travel with the plan as a set, which spares taking baskets apart.
+INLINE_TAGS = 2000
 
 
 def merged_baskets(posts: DataFrame, tags: Column, *keys: Column | str) -> DataFrame:
@@ -33,13 +35,9 @@ def without_repeats(baskets: DataFrame) -> DataFrame:
 
 def count_basket_tags(baskets: DataFrame) -> DataFrame:
     """How often each tag is listed, over all posts. An entry's trailing punctuation is ignored."""
-    return (
-        baskets.select(F.explode("tags").alias("entry"), "posts")
-        .select(text.strip_punctuation("entry").alias("tag"), "posts")
-        .where(F.col("tag") != "")
-        .groupBy("tag")
-        .agg(F.sum("posts").alias("tag_count"))
-    )
+    as_text = F.concat(F.lit("#"), F.array_join("tags", " #"))
+    uses = baskets.select(F.explode(text.hashtags(as_text)).alias("tag"), "posts")
+    return uses.groupBy("tag").agg(F.sum("posts").alias("tag_count"))
 
 
 def popular_basket_tags(baskets: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> Lookup:
@@ -105,8 +103,16 @@ def popular_baskets(
             F.monotonically_increasing_id().alias("row_no"), *columns, tags.alias("tags")
         )
     )
-    keys = rows.columns[:-1]
     popular = popular_basket_tags(rows.withColumn("posts", F.lit(1)), min_count)
-    members = popular.keep(rows.select(*keys, F.posexplode("tags").alias("place", "tag")))
-    in_text_order = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
-    return members.groupBy(*keys).agg(in_text_order.alias("tags")).drop("row_no")
+    return _restricted(rows, popular).drop("row_no")
+
+
+def _restricted(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """Distinct rows with only the wanted entries of their ``tags``, in order; rows with none are dropped."""
+    if wanted.fits_broadcast and len(head := wanted.table.take(INLINE_TAGS + 1)) <= INLINE_TAGS:
+        kept = F.filter("tags", lambda tag: tag.isin([row[wanted.key] for row in head]))
+        return rows.withColumn("tags", kept).where(F.array_size("tags") > 0)
+    keys = rows.drop("tags").columns
+    members = wanted.keep(rows.select(*keys, F.posexplode("tags").alias("place", "tag")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
+    return members.groupBy(*keys).agg(in_order.alias("tags"))

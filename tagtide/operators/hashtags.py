@@ -18,11 +18,8 @@ def hashtag_occurrences(posts: DataFrame, *columns: str) -> DataFrame:
     """
     numbered = F.posexplode(text.tokens("text")).alias("index", "token")
     tokens = posts.where(mentions("#")).select(*columns, numbered).where(F.col("token").startswith("#"))
-    written = text.drop_hash("token")
-    return (
-        tokens.select("*", text.strip_punctuation(written).alias("tag"))
-        .select(*columns, (F.col("index") + 1).alias("position"), "tag", (F.col("tag") == written).alias("bare"))
-        .where(F.col("tag") != "")
+    return tokens.withColumn("tag", F.explode(text.hashtags("token"))).select(
+        *columns, (F.col("index") + 1).alias("position"), "tag", (F.col("tag") == text.drop_hash("token")).alias("bare")
     )
 
 
