@@ -10,7 +10,7 @@ from tagtide.functions.dates import WEEK_DAYS, utc_day
 from tagtide.functions.posts import present
 from tagtide.functions.text import distinct_hashtags
 from tagtide.models.holdout import first_test_day
-from tagtide.operators.baskets import basket_members, merged_baskets, tags_from
+from tagtide.operators.baskets import count_pairs, merged_baskets
 from tagtide.operators.links import both_directions
 from tagtide.operators.lookup import Lookup, find_hot_keys
 from tagtide.operators.ranking import top_per_group, with_global_rank
@@ -26,25 +26,21 @@ _CHOICES_PER_ROW = 4096
 
 
 def _ballots(baskets: DataFrame, candidates: Lookup) -> Lookup:
-    """Each candidate's ``votes``: for the tags that the greatest share of its users have posted with it.
+    """Each candidate's ``votes``: for the tags that its users have most often combined it with.
 
-    Its vote without a score for itself marks it as used.
+    An account counts once per distinct basket, however often it posts that. A candidate's vote for
+    itself has no score and marks it as used.
     """
-    together = (
-        basket_members(baskets, candidates)
-        .select(F.col("tag").alias("tag_a"), F.explode(tags_from(F.col("place") + 1)).alias("tag_b"), "screen_name")
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count_distinct("screen_name").alias("shared"))
-    )
+    together = count_pairs(materialize(baskets.groupBy("tags").agg(F.count("*").alias("posts"))), candidates)
     among_candidates = candidates.keep(candidates.keep(together, on="tag_a"), on="tag_b")
     directed = candidates.attach(both_directions(among_candidates), F.col("rank").alias("choice"), on="neighbour")
     closest = (
-        top_per_group(directed, ["tag"], [F.desc("shared"), "choice"], NEIGHBOURS)
+        top_per_group(directed, ["tag"], [F.desc("shared_posts"), "choice"], NEIGHBOURS)
         .groupBy("tag")
-        .agg(F.collect_list(F.struct("choice", "shared")).alias("closest"))
+        .agg(F.collect_list(F.struct("choice", "shared_posts")).alias("closest"))
     )
     for_others = F.transform(
-        "closest", lambda other: _vote(other["choice"], other["shared"] * _FULL_VOTE / F.col("users"))
+        "closest", lambda other: _vote(other["choice"], other["shared_posts"] * _FULL_VOTE / F.col("users"))
     )
     votes = F.array_append(F.coalesce(for_others, F.array()), _vote(F.col("rank"), F.lit(None)))
     ballots = candidates.table.join(closest, "tag", "left").select("tag", "users", votes.alias("votes"))

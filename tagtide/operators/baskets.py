@@ -50,6 +50,10 @@ def tagged_post_total(baskets: DataFrame) -> Column:
     return baskets.where(F.array_size("tags") > 0).agg(F.sum("posts")).scalar()
 
 
+def _is_long() -> Column:
+    return F.array_size("tags") > LONG_BASKET
+
+
 def _thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
     """The baskets with only their wanted tags, merged again, since spam often differs in rare tags alone.
 
@@ -62,22 +66,30 @@ def _thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
     return thinned.groupBy(*baskets.drop("posts").columns).agg(F.sum("posts").alias("posts"))
 
 
+def _members_in_pieces(baskets: DataFrame) -> DataFrame:
+    pieces = baskets.withColumn("start", F.explode(F.sequence(F.lit(0), F.array_size("tags"), F.lit(PIECE_SIZE))))
+    return (
+        pieces.repartition(shuffle_partitions(baskets.sparkSession), *pieces.columns)
+        .select("*", F.posexplode(F.slice("tags", F.col("start") + 1, PIECE_SIZE)).alias("place", "tag"))
+        .withColumn("place", F.col("start") + F.col("place"))
+        .drop("start")
+    )
+
+
 def basket_members(baskets: DataFrame, wanted: Lookup) -> DataFrame:
     """Each merged basket once per ``tag`` in it, with that tag's ``place`` in the list, from 0.
 
     The lists must hold no repeats. Only long ones lose the tags that aren't ``wanted``; for short ones it
     is cheaper that the caller drops those after aggregating.
     """
-    is_long = F.array_size("tags") > LONG_BASKET
-    from_short = baskets.where(~is_long).select("*", F.posexplode("tags").alias("place", "tag"))
-    from_long = (
-        _thinned(baskets.where(is_long), wanted)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.array_size("tags"), F.lit(PIECE_SIZE))))
-        .repartition(shuffle_partitions(baskets.sparkSession), "tags", "start")
-        .select("*", F.posexplode(F.slice("tags", F.col("start") + 1, PIECE_SIZE)).alias("place", "tag"))
-        .withColumn("place", F.col("start") + F.col("place"))
-    )
-    return from_short.unionByName(from_long.drop("start"))
+    from_short = baskets.where(~_is_long()).select("*", F.posexplode("tags").alias("place", "tag"))
+    return from_short.unionByName(_members_in_pieces(_thinned(baskets.where(_is_long()), wanted)))
+
+
+def members_with_lost_tags(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The rows that ``basket_members`` gives for long baskets, with the tags that it drops as ``lost``."""
+    thinned = _thinned(baskets.where(_is_long()).withColumn("lost", F.col("tags")), wanted)
+    return _members_in_pieces(thinned.withColumn("lost", F.array_except("lost", "tags")))
 
 
 def tags_from(place: Column) -> Column:
@@ -85,6 +97,16 @@ def tags_from(place: Column) -> Column:
     return F.slice("tags", place + 1, F.array_size("tags"))
 
 
+def count_pairs(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The ``shared_posts`` of each ``tag_a < tag_b``; exact where both are wanted, a lower bound elsewhere."""
+    return (
+        basket_members(baskets.where(F.array_size("tags") > 1), wanted)
+        .select(F.col("tag").alias("tag_a"), F.explode(tags_from(F.col("place") + 1)).alias("tag_b"), "posts")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("posts").alias("shared_posts"))
+    )
+
+
 def popular_baskets(
     posts: DataFrame,
     *columns: Column | str,

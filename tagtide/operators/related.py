@@ -7,7 +7,14 @@ from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import WEEK_DAYS
 from tagtide.functions.posts import post_week, present
-from tagtide.operators.baskets import basket_members, merged_baskets, popular_basket_tags, tags_from, without_repeats
+from tagtide.operators.baskets import (
+    basket_members,
+    members_with_lost_tags,
+    merged_baskets,
+    popular_basket_tags,
+    tags_from,
+    without_repeats,
+)
 from tagtide.operators.hashtags import top_tags
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
@@ -91,6 +98,16 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _with_company(baskets: DataFrame, popular: Lookup) -> DataFrame:
+    """Each popular ``tag`` of a ``week``'s basket with every ``other`` tag in it, and some unpopular ones too.
+
+    What long baskets lose when they are thinned is paired apart, so that the rest can still be merged.
+    """
+    kept = basket_members(baskets, popular).select("tag", "week", F.explode("tags").alias("other"))
+    lost = members_with_lost_tags(baskets, popular).select("tag", "week", F.explode("lost").alias("other"))
+    return kept.union(lost)
+
+
 def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
     """How many companion tags each popular tag ``kept``, ``gained`` and ``lost`` since the week before.
 
@@ -100,8 +117,7 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     popular = popular_basket_tags(baskets, min_count)
     dated = without_repeats(baskets.where(present("week")))
     # A tag's pair with itself marks the weeks in which it was used at all.
-    members = basket_members(dated.withColumn("company", F.col("tags")), popular)
-    pairs = members.select("tag", "week", F.explode("company").alias("other"))
+    pairs = _with_company(dated, popular)
     sightings = (
         pairs.withColumn("age", F.explode(F.array(F.lit(0), F.lit(WEEK_DAYS))))
         .groupBy("tag", "other", F.date_add("week", "age").alias("week"))

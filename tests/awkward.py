@@ -47,6 +47,8 @@ def _text(rng: random.Random) -> str | None:
     if rng.random() < 0.06:
         return rng.choice([None, ""])
     tags = rng.choices(_COMMON_TAGS, k=rng.randrange(3)) + rng.choices(_RARE_TAGS, k=rng.choice([0, 0, 1, 6]))
+    if rng.random() < 0.03:
+        tags += [*_COMMON_TAGS, *(f"list{rng.randrange(150)}" for _ in range(25))]
     tokens = [f"#{tag}{rng.choice(_ENDINGS)}" for tag in tags] + rng.choices(_WORDS, k=rng.randrange(4))
     rng.shuffle(tokens)
     return "".join(token + rng.choice(_SEPARATORS) for token in tokens)
