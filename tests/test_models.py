@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.dates import utc_day
 from tagtide.models import accounts, term_classifier, texts
+from tagtide.models.embeddings import embed_tags
 from tagtide.models.forecast import forecast_tag_users
 from tagtide.models.holdout import first_test_day, held_out
 from tagtide.models.recommend import recommend_tags
+from tagtide.operators.links import link_tags
 from tagtide.plans import estimates
 from tagtide.plans.catalog import all_plans
 from tagtide.plans.sql_views import OVER_POSTS
 from tagtide.sources.tables import load_posts
-from tests.builders import post, posts_frame, write_dataset
+from tests.builders import post, posts_frame, texts_frame, write_dataset
 from tests.comparison import assert_rows, rows_of, run_sql
 
 SPLIT_BY_TIME = f"""{OVER_POSTS},
@@ -30,6 +32,15 @@ def test_no_posts_give_no_rows(spark, tmp_path, plan):
     assert plan.run(spark, write_dataset(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "plan", [estimates.predict_post_country, estimates.suggest_tags_for_text, estimates.recommend_tags_to_accounts]
+)
+def test_predictions_are_the_same_without_broadcasts(spark, request, awkward_dir, plan):
+    expected = rows_of(plan(spark, awkward_dir))
+    request.getfixturevalue("no_broadcast")
+    assert_rows(plan(spark, awkward_dir), expected)
+
+
 def test_the_split_sums_code_points(spark):
     names = ["", "d", "e", "😷", "😷b", "é ", "two\nlines"]
     split = posts_frame(spark, [post(name=name) for name in names]).select("screen_name", held_out())
@@ -210,3 +221,12 @@ def test_tags_that_share_posts_get_close_vectors(spark, sample_dir):
         if a in index and b in index and shared >= 0.05 * (posts[a] + posts[b] - shared):
             close[index[a], index[b]] = close[index[b], index[a]] = True
     assert products[close].mean() - products[~close & ~np.eye(len(tags), dtype=bool)].mean() >= 0.5
+
+
+def test_tags_with_equal_company_get_equal_vectors_and_a_lone_tag_its_own(spark, no_broadcast):
+    posts = texts_frame(spark, ['#a,#b #"q'] * 20 + ["#lone #lone"] * 20 + ["#scarce #lone"] * 19 + [None])
+    vectors = {tag: np.array(vector) for tag, _, vector in rows_of(embed_tags(link_tags(posts)))}
+    assert vectors.keys() == {"a,#b", '"q', "lone"}
+    assert vectors["a,#b"] @ vectors['"q'] == pytest.approx(1)
+    assert vectors["lone"] @ vectors["lone"] == pytest.approx(1)
+    assert abs(vectors["lone"] @ vectors['"q']) < 0.6

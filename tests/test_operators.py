@@ -107,6 +107,22 @@ def test_counts_at_the_ends_of_the_range_fail_no_job(spark):
     assert_rows(followers.daily_series(posts).select("daily_change"), [(None,), (None,)])
 
 
+def test_one_bad_reading_does_not_move_a_steady_gain(spark):
+    series = {"ann": [0, 100, 101, 110, 111, 2**32], "bob": [1, 2, 3, 4, 900]}
+    rows = [
+        post(None, name, f"2024-03-0{day}", verified=True, followers_count=count)
+        for name, counts in series.items()
+        for day, count in enumerate(counts, start=1)
+    ]
+    assert_rows(followers.steady_gainers(posts_frame(spark, rows)), [(1, "ann", 11)])
+
+
+def test_the_week_after_adoption_includes_both_its_ends(spark):
+    readings = {"2024-03-04 12:00": 10, "2024-03-11 12:00": 25, "2024-03-11 12:00:01": 999}
+    posts = posts_frame(spark, [post("#a", time=time, followers_count=count) for time, count in readings.items()])
+    assert_rows(followers.change_after_adoption(posts, min_count=1), [("a", 1, 15.0, 15.0)])
+
+
 def test_the_trend_matches_substrings_and_averages_across_gaps(spark):
     rows = [
         post("#Vote", "ann", "2020-04-01 00:00:00", country_code="US"),

@@ -49,6 +49,13 @@ def test_a_salted_join_spreads_exact_copies_evenly(spark, no_broadcast):
         assert max(rows_of(sizes)) < (12_000 * 0.4,)
 
 
+def test_hot_keys_that_the_table_lacks_can_be_taken_from_the_rows(spark, no_broadcast):
+    rows = skewed_rows(spark)
+    lookup = Lookup.measure(spark.range(1, 400).toDF("key"), "key").salted_for(rows)
+    assert lookup.hot_keys == (0,)
+    assert lookup.discard(rows).count() == 6000
+
+
 def test_arranged_rows_are_not_shuffled_again(spark, no_broadcast):
     rows = materialize(skewed_rows(spark))
     lookup = Lookup.measure(materialize(rows.groupBy("key").count()), "key", "count")
