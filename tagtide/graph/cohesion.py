@@ -8,26 +8,30 @@ from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 
 
-def triangle_counts(graph: Graph) -> DataFrame:
-    """Each vertex's ``degree``, ``triangles`` and ``clustering`` coefficient.
+def higher_neighbours(graph: Graph) -> Lookup:
+    """For each vertex ``src``, its neighbours with a ``higher`` degree, ties going by id.
 
-    Links point from the lower degree to the higher, and a triangle is found once, at its lowest link.
-    With m links no vertex then points at more than sqrt(2m) others, and a hub at hardly any.
+    With m links no list is longer than sqrt(2m). The hubs, which most links lead to, have a short list
+    or none at all, so the keys to salt are taken from the graph and not from this table.
     """
     ranked = graph.vertices.attach(graph.edges, "degree", on="src")
     ranked = graph.vertices.attach(ranked, F.col("degree").alias("dst_degree"), on="dst")
     lead = F.col("dst_degree") - F.col("degree")
-    upward = materialize(
-        ranked.where((lead > 0) | ((lead == 0) & (F.col("src") < F.col("dst"))))
-        .groupBy("src", "degree")
-        .agg(F.collect_list("dst").alias("higher"))
-    )
-    links = upward.withColumn("dst", F.explode("higher"))
+    upward = ranked.where((lead > 0) | ((lead == 0) & (F.col("src") < F.col("dst"))))
+    lists = Lookup.store(upward.groupBy("src").agg(F.collect_list("dst").alias("higher")), "src")
+    return lists.weighted_by(graph.vertices.table, "id", "degree")
+
+
+def triangle_counts(graph: Graph) -> DataFrame:
+    """Each vertex's ``degree``, ``triangles`` and ``clustering`` coefficient.
+
+    Links point from the lower degree to the higher, and a triangle is found once, at its lowest link.
+    """
+    upward = higher_neighbours(graph)
+    links = upward.table.withColumn("dst", F.explode("higher"))
     above_both = F.coalesce(F.array_intersect("higher", "beyond"), F.array())
-    closed = (
-        Lookup.measure(upward, "src", "degree")
-        .attach(links, F.col("higher").alias("beyond"), on="dst", how="left")
-        .select(F.concat(F.array("src", "dst"), above_both).alias("corners"))
+    closed = upward.attach(links, F.col("higher").alias("beyond"), on="dst", how="left").select(
+        F.concat(F.array("src", "dst"), above_both).alias("corners")
     )
     # Both ends of the link are in all of its triangles, and every other corner is in one.
     credit = F.when(F.col("place") < 2, F.array_size("corners") - 2).otherwise(1)

@@ -7,44 +7,56 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.base import Graph
 from tagtide.operators.lookup import Lookup
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_counted, materialize_with
 
 # A search keeps one table per distance, and merges the older ones when there are more than this.
 _MAX_LEVEL_TABLES = 8
 
 
-def _root_of(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots.
+def _root_of(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """Replace the ids in a column by their roots."""
+    mapped = roots.attach(rows, F.col("root").alias("mapped"), on=column, how="left")
+    return mapped.withColumn(column, F.coalesce("mapped", column)).drop("mapped")
 
-    ``roots`` is a stored table, so Spark picks the join by its size and can split a hub's partition.
-    """
-    mapping = roots.select(F.col("id").alias(column), F.col("root").alias("mapped"))
-    return rows.join(mapping, column, "left").withColumn(column, F.coalesce("mapped", column)).drop("mapped")
 
+def follow_pointers(pointers: DataFrame) -> Lookup:
+    """For a forest given as each ``id`` and its parent ``root``: the same ids with the root of their tree.
 
-def _local_roots(edges: DataFrame) -> DataFrame:
-    """Point each vertex at its lowest neighbour, then follow the pointers to their end by doubling."""
-    lowest = edges.where(F.col("dst") < F.col("src")).groupBy(F.col("src").alias("id"))
-    roots = materialize(lowest.agg(F.min("dst").alias("root")))
+    Every step doubles the distance covered. Ids that many others point at are salted.
+    """
+    roots = Lookup.store(pointers.select("id", "root"), "id")
     while True:
-        roots = materialize(_root_of(roots.select("id", "root", F.col("root").alias("before")), "root", roots))
-        if roots.where(F.col("root") != F.col("before")).isEmpty():
+        by_children = roots.salted_for(roots.table, "root")
+        jumped = _root_of(roots.table.withColumn("before", F.col("root")), "root", by_children)
+        table, moved = materialize_with(jumped, F.count_if(F.col("root") != F.col("before")))
+        roots = roots.with_table(table.drop("before"))
+        if not moved:
             return roots
 
 
-def lowest_connected(graph: Graph, edges: DataFrame) -> DataFrame:
-    """For each vertex ``id``, the lowest id that it can reach over some of the graph's edges, as ``root``.
+def merge_connected(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Replace each member's ``root`` by the lowest id that it reaches over stored ``src``, ``dst`` edges.
 
-    Each pass merges every vertex into a neighbour and goes on with the much smaller graph of what is
-    left, so even a long chain takes only a logarithmic number of passes.
+    The edges must be given in both directions. Each pass merges every vertex into its lowest neighbour
+    and goes on with the much smaller graph of what is left, so even a long chain takes only a
+    logarithmic number of passes.
     """
-    members = graph.vertices.table.select("id", F.col("id").alias("root"))
-    while not edges.isEmpty():
-        roots = _local_roots(edges)
-        members = _root_of(members, "root", roots)
-        merged = _root_of(_root_of(edges, "src", roots), "dst", roots)
-        edges = materialize(merged.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    return materialize(members)
+    edges_left = not edges.isEmpty()
+    while edges_left:
+        lowest = edges.where(F.col("dst") < F.col("src")).groupBy(F.col("src").alias("id"))
+        roots = follow_pointers(lowest.agg(F.min("dst").alias("root")))
+        members = _root_of(members, "root", roots.salted_for(members, "root"))
+        if not roots.fits_broadcast:
+            members = materialize(members)
+        by_degree = roots.salted_for(edges, "src")
+        merged = _root_of(_root_of(edges, "src", by_degree), "dst", by_degree).select("src", "dst")
+        edges, edges_left = materialize_counted(merged.where(F.col("src") != F.col("dst")).distinct())
+    return members
+
+
+def lowest_connected(graph: Graph, edges: DataFrame) -> DataFrame:
+    """For each vertex ``id``, the lowest id that it can reach over some of the graph's edges, as ``root``."""
+    return materialize(merge_connected(graph.vertices.table.select("id", F.col("id").alias("root")), edges))
 
 
 def name_groups(graph: Graph, members: DataFrame, label: str) -> DataFrame:

@@ -40,6 +40,6 @@ def embed_tags(linked: TagLinks, size: int = 32, min_posts: int = 20, hops: int
     edges = materialize(to_others.unionByName(to_self, allowMissingColumns=True))
     vectors = _blend(edges.withColumn("vector", _random_vector("neighbour", size)), size)
     for _ in range(hops - 1):
-        known = Lookup.measure(materialize(vectors), "tag", "post_count")
+        known = Lookup.store(vectors, "tag", "post_count")
         vectors = _blend(known.attach(edges, "vector", on="neighbour"), size)
     return vectors

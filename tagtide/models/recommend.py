@@ -44,7 +44,7 @@ def _ballots(baskets: DataFrame, candidates: Lookup) -> Lookup:
     )
     votes = F.array_append(F.coalesce(for_others, F.array()), _vote(F.col("rank"), F.lit(None)))
     ballots = candidates.table.join(closest, "tag", "left").select("tag", "users", votes.alias("votes"))
-    return Lookup.measure(materialize(ballots), "tag", "users")
+    return Lookup.store(ballots, "tag", "users")
 
 
 def _vote(choice: Column, score: Column) -> Column:
@@ -90,7 +90,7 @@ def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5) -> Dat
     uses = materialize(baskets.select("screen_name", F.explode("tags").alias("tag")).distinct())
     accounts = materialize(uses.groupBy("screen_name").agg(F.count("*").alias("used_tags")))
     audiences = uses.groupBy("tag").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
-    candidates = Lookup.measure(materialize(with_global_rank(audiences, [F.desc("users"), "tag"])), "tag", "users")
+    candidates = Lookup.store(with_global_rank(audiences, [F.desc("users"), "tag"]), "tag", "users")
     ballots = _ballots(baskets, candidates)
 
     # Gathering an ordinary account's tags in one task spares shuffling their many votes.

@@ -137,7 +137,7 @@ def similar_pairs(
     uses = materialize(_uncommon_uses(posts, min_count, "screen_name").withColumn("holders", holders))
     shareable = uses.where(F.col("holders") > 1).drop("holders")
     of_smaller = shareable.withColumnRenamed("screen_name", "smaller")
-    candidates = Lookup.measure(materialize(_candidates(uses, min_similarity - _SLACK, min_tags)), "smaller")
+    candidates = Lookup.store(_candidates(uses, min_similarity - _SLACK, min_tags), "smaller")
     shared = F.count("*")
     return (
         candidates.salted_for(of_smaller)

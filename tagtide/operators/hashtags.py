@@ -8,7 +8,6 @@ from tagtide.functions import text
 from tagtide.functions.posts import mentions
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import most_frequent, top_ranked
-from tagtide.sources.scratch import materialize
 
 
 def hashtag_occurrences(posts: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +44,7 @@ def keep_popular(counts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT)
 
 def tag_lookup(counts: DataFrame) -> Lookup:
     """Compute tag counts once and prepare them for joining to the tags' occurrences."""
-    return Lookup.measure(materialize(counts), "tag", "tag_count")
+    return Lookup.store(counts, "tag", "tag_count")
 
 
 def popular_tags(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> Lookup:

@@ -46,7 +46,7 @@ def mine_tag_sets(
     def keep_frequent(candidates: DataFrame) -> Lookup:
         counted = candidates.groupBy("members").agg(F.sum("posts").alias("support"))
         frequent = counted.where((support >= min_support) & (support * one_post_in >= total))
-        return Lookup.measure(materialize(frequent), "members", "support")
+        return Lookup.store(frequent, "members", "support")
 
     levels = [keep_frequent(baskets.select(F.explode("tags").alias("members"), "posts"))]
     candidates = basket_members(baskets, levels[0]).select(

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tagtide.sources.scratch import materialize_with
+
 BROADCAST_BYTES_SETTING = "spark.tagtide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key outside the heaviest thousand holds under 0.1% of the rows and needs no special treatment.
-MAX_HOT_KEYS = 1000
-
+_HEAP_PER_BROADCAST_BYTE = 48
 _ROW_OVERHEAD_BYTES = 32
 _VALUE_BYTES = 16
 _SALT = "_salt"
@@ -25,6 +25,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest table that is broadcast. The default is lower where the heap that builds it is small."""
+    configured = spark.conf.get(BROADCAST_BYTES_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    return min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PER_BROADCAST_BYTE)
+
+
 def _field_bytes(field: StructField) -> Column:
     """About what a value takes in memory. Nested values are measured by their text."""
     if not isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
@@ -35,11 +43,24 @@ def _field_bytes(field: StructField) -> Column:
     return _VALUE_BYTES + F.coalesce(size, F.lit(0))
 
 
-def find_hot_keys(weights: DataFrame, key: str, weight: str) -> tuple:
-    """The keys that would each fill more than half a shuffle partition, given one weight per key."""
-    total = weights.agg(F.sum(weight)).scalar()
-    heavy = weights.where(F.col(weight) > total / (2 * shuffle_partitions(weights.sparkSession)))
-    return tuple(row[key] for row in heavy.orderBy(F.desc(weight)).limit(MAX_HOT_KEYS).select(key).collect())
+def _measures(table: DataFrame, weight: str | None) -> list[Column]:
+    """Aggregates: the bytes of a table, its total weight and its greatest weight."""
+    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    weights = F.col(weight) if weight else F.lit(0)
+    return [F.coalesce(measure, F.lit(0)) for measure in (F.sum(row_bytes), F.sum(weights), F.max(weights))]
+
+
+def _hot_weight(spark: SparkSession, total: Column | int) -> Column | float:
+    return total / (2 * shuffle_partitions(spark))
+
+
+def find_hot_keys(weights: DataFrame, key: str, weight: str, total: int | None = None) -> tuple:
+    """The keys that would each fill more than half a shuffle partition, given one weight per key.
+
+    There are therefore fewer than two of them per partition, however large the table is.
+    """
+    bar = _hot_weight(weights.sparkSession, weights.agg(F.sum(weight)).scalar() if total is None else total)
+    return tuple(row[key] for row in weights.where((F.col(weight) > bar) & (F.col(weight) > 1)).select(key).collect())
 
 
 @dataclass(frozen=True)
@@ -62,22 +83,34 @@ class Lookup:
         ``weight`` names a column that says how many rows will ask for each key. Without it, skew in
         a shuffled join is left to adaptive execution.
         """
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-        if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+        return cls._sized(table, key, weight, *table.agg(*_measures(table, weight)).first())
+
+    @classmethod
+    def store(cls, rows: DataFrame, key: str, weight: str | None = None) -> "Lookup":
+        """Write the rows to a scratch table, and size it up on the way as ``measure`` does."""
+        table, *measures = materialize_with(rows, *_measures(rows, weight))
+        return cls._sized(table, key, weight, *measures)
+
+    @classmethod
+    def _sized(cls, table: DataFrame, key: str, weight: str | None, size: int, total: int, heaviest: int) -> "Lookup":
+        spark = table.sparkSession
+        if size <= broadcast_limit(spark):
             return cls(table, key, fits_broadcast=True)
-        return cls(table, key, False, find_hot_keys(table, key, weight) if weight else ())
+        is_skewed = heaviest > _hot_weight(spark, total)
+        return cls(table, key, False, find_hot_keys(table, key, weight, total) if is_skewed else ())
 
     def keyed_by(self, key: str, weight: str) -> "Lookup":
         """The same table under another of its unique columns."""
-        hot_keys = () if self.fits_broadcast else find_hot_keys(self.table, key, weight)
-        return replace(self, key=key, hot_keys=hot_keys)
+        return replace(self.weighted_by(self.table, key, weight), key=key)
+
+    def weighted_by(self, weights: DataFrame, key: str, weight: str) -> "Lookup":
+        """The same table with the hot keys that another table, with one weight per key, gives."""
+        return replace(self, hot_keys=() if self.fits_broadcast else find_hot_keys(weights, key, weight))
 
-    def salted_for(self, rows: DataFrame) -> "Lookup":
+    def salted_for(self, rows: DataFrame, on: str | None = None) -> "Lookup":
         """The same table with the hot keys of some stored rows, for when it can't tell them itself."""
-        if self.fits_broadcast:
-            return self
-        return replace(self, hot_keys=find_hot_keys(rows.groupBy(self.key).count(), self.key, "count"))
+        on = on or self.key
+        return self if self.fits_broadcast else self.weighted_by(rows.groupBy(on).count(), on, "count")
 
     def with_table(self, table: DataFrame) -> "Lookup":
         """The same way of joining for a table that has no more keys and no wider rows than this one."""

@@ -61,3 +61,18 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     rank = F.col("offset") + F.col("id") % 2**_ROW_ID_BITS + 1
     # One offset per partition, whatever the number of rows.
     return numbered.join(F.broadcast(offsets), "part").select(rank.alias("rank"), *rows.columns)
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over all earlier rows in an order, as ``name``, sorting in parallel.
+
+    Rows that tie are taken one after the other and may be split over tasks, so any number can be equal.
+    """
+    numbered = with_ordered_ids(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"])
+    numbered = numbered.withColumn("_part", F.shiftright("id", _ROW_ID_BITS))
+    totals = numbered.groupBy("_part").agg(F.sum(weight).alias("total"))
+    offsets = totals.select("_part", (F.sum("total").over(Window.orderBy("_part")) - F.col("total")).alias("_offset"))
+    so_far = Window.partitionBy("_part").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_offset") + F.sum(weight).over(so_far) - weight
+    # One offset per partition, whatever the number of rows.
+    return numbered.join(F.broadcast(offsets), "_part").select(*rows.columns, before.alias(name))

@@ -31,7 +31,7 @@ def tag_audience(posts: DataFrame) -> DataFrame:
     )
     uses = tag_uses(named, "screen_name").groupBy("tag", "screen_name").agg(F.count("*").alias("uses"))
     return (
-        Lookup.measure(materialize(accounts), "screen_name", "posts")
+        Lookup.store(accounts, "screen_name", "posts")
         .attach(uses, "followers")
         .groupBy("tag")
         .agg(

@@ -75,9 +75,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

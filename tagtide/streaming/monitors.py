@@ -16,7 +16,6 @@ from tagtide.operators.coverage import is_late, newest_per_delivery, with_newest
 from tagtide.operators.hashtags import tag_uses
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.sessions import SESSION_GAP_SECONDS, session_events, sessionize
-from tagtide.sources.scratch import materialize
 from tagtide.sources.store import Update
 from tagtide.sources.tables import FEED_SCHEMA, POST_FIELDS, POST_SCHEMA
 
@@ -146,4 +145,4 @@ class PostingSessions(IncrementalJob):
                 (F.max("new_events") + F.coalesce(F.sum("post_count"), F.lit(0))).alias("events"),
             )
         )
-        return Lookup.measure(materialize(accounts), "screen_name", "events")
+        return Lookup.store(accounts, "screen_name", "events")
