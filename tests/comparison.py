@@ -1,11 +1,15 @@
 """Holding a Spark result against DuckDB's."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 TABLES = ("posts", "post_lines", "post_feed", "watch_terms")
 
@@ -40,6 +44,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all frames that are written in the block, scratch tables included."""
+    plans, write = [], ClassicDataFrame.write.fget
+
+    def record(frame: DataFrame) -> object:
+        plans.append(physical_plan(frame))
+        return write(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(record)):
+        yield plans
+
+
 def _plain(value: object) -> object:
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
