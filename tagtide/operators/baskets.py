@@ -14,12 +14,10 @@ from tagtide.operators.hashtags import keep_popular, tag_lookup
 from tagtide.operators.lookup import Lookup, shuffle_partitions
 from tagtide.sources.scratch import materialize
 
-# A basket with more tags than this is thinned out before it is expanded.
+# A basket with more tags than this is long: it is thinned out even where few tags are unwanted.
 LONG_BASKET = 24
-# What is left of it goes to several tasks, in pieces of this many tags.
+# A thinned basket is expanded by several tasks, in pieces of this many tags.
 PIECE_SIZE = 64
-# Up to this many popular tags travel with the plan as a set, which spares taking baskets apart.
-INLINE_TAGS = 2000
 
 
 def merged_baskets(posts: DataFrame, tags: Column, *keys: Column | str) -> DataFrame:
@@ -50,23 +48,34 @@ def tagged_post_total(baskets: DataFrame) -> Column:
     return baskets.where(F.array_size("tags") > 0).agg(F.sum("posts")).scalar()
 
 
-def _is_long() -> Column:
+def is_long() -> Column:
+    """True for a basket with more than ``LONG_BASKET`` tags."""
     return F.array_size("tags") > LONG_BASKET
 
 
-def _thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
-    """The baskets with only their wanted tags, merged again, since spam often differs in rare tags alone.
+def thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The baskets with each of their wanted tags once, merged again, since most differ in rare tags alone.
 
-    The lookup is asked with single tags, so that a shuffled join moves no whole lists.
+    A few wanted tags travel with the plan as a set. Otherwise the lookup is asked with single tags, so
+    that a shuffled join moves no whole lists.
     """
-    identified = baskets.withColumn("digest", F.sha2(text.join_tags("tags"), 256))
-    kept = wanted.keep(identified.select("digest", F.explode("tags").alias("tag")), on="tag")
-    lists = kept.groupBy("digest").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-    thinned = identified.drop("tags").join(lists, "digest")
-    return thinned.groupBy(*baskets.drop("posts").columns).agg(F.sum("posts").alias("posts"))
+    if wanted.few_keys is not None:
+        lists = without_repeats(_filtered(baskets, wanted.few_keys))
+    else:
+        identified = baskets.withColumn("digest", F.unhex(F.sha2(text.join_tags("tags"), 224)))
+        kept = wanted.keep(identified.select("digest", F.explode("tags").alias("tag")), on="tag")
+        by_digest = kept.groupBy("digest").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+        lists = identified.drop("tags").join(by_digest, "digest")
+    return lists.groupBy(*baskets.drop("posts").columns).agg(F.sum("posts").alias("posts"))
 
 
-def _members_in_pieces(baskets: DataFrame) -> DataFrame:
+def _filtered(rows: DataFrame, tags: list[str]) -> DataFrame:
+    kept = F.filter("tags", lambda tag: tag.isin(tags))
+    return rows.withColumn("tags", kept).where(F.array_size("tags") > 0)
+
+
+def members_in_pieces(baskets: DataFrame) -> DataFrame:
+    """Each basket once per ``tag`` in it, with that tag's ``place`` from 0, and long ones spread over tasks."""
     pieces = baskets.withColumn("start", F.explode(F.sequence(F.lit(0), F.array_size("tags"), F.lit(PIECE_SIZE))))
     return (
         pieces.repartition(shuffle_partitions(baskets.sparkSession), *pieces.columns)
@@ -76,20 +85,10 @@ def _members_in_pieces(baskets: DataFrame) -> DataFrame:
     )
 
 
-def basket_members(baskets: DataFrame, wanted: Lookup) -> DataFrame:
-    """Each merged basket once per ``tag`` in it, with that tag's ``place`` in the list, from 0.
-
-    The lists must hold no repeats. Only long ones lose the tags that aren't ``wanted``; for short ones it
-    is cheaper that the caller drops those after aggregating.
-    """
-    from_short = baskets.where(~_is_long()).select("*", F.posexplode("tags").alias("place", "tag"))
-    return from_short.unionByName(_members_in_pieces(_thinned(baskets.where(_is_long()), wanted)))
-
-
-def members_with_lost_tags(baskets: DataFrame, wanted: Lookup) -> DataFrame:
-    """The rows that ``basket_members`` gives for long baskets, with the tags that it drops as ``lost``."""
-    thinned = _thinned(baskets.where(_is_long()).withColumn("lost", F.col("tags")), wanted)
-    return _members_in_pieces(thinned.withColumn("lost", F.array_except("lost", "tags")))
+def _members(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """Like ``members_in_pieces`` for when most tags are wanted, so that only long baskets are worth thinning."""
+    from_short = baskets.where(~is_long()).select("*", F.posexplode("tags").alias("place", "tag"))
+    return from_short.unionByName(members_in_pieces(thinned(baskets.where(is_long()), wanted)))
 
 
 def tags_from(place: Column) -> Column:
@@ -100,7 +99,7 @@ def tags_from(place: Column) -> Column:
 def count_pairs(baskets: DataFrame, wanted: Lookup) -> DataFrame:
     """The ``shared_posts`` of each ``tag_a < tag_b``; exact where both are wanted, a lower bound elsewhere."""
     return (
-        basket_members(baskets.where(F.array_size("tags") > 1), wanted)
+        _members(baskets.where(F.array_size("tags") > 1), wanted)
         .select(F.col("tag").alias("tag_a"), F.explode(tags_from(F.col("place") + 1)).alias("tag_b"), "posts")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("posts").alias("shared_posts"))
@@ -126,15 +125,21 @@ def popular_baskets(
         )
     )
     popular = popular_basket_tags(rows.withColumn("posts", F.lit(1)), min_count)
-    return _restricted(rows, popular).drop("row_no")
+    return _restricted(rows, popular).select(rows.columns[1:])
 
 
 def _restricted(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """Distinct rows with only the wanted entries of their ``tags``, in order; rows with none are dropped."""
-    if wanted.fits_broadcast and len(head := wanted.table.take(INLINE_TAGS + 1)) <= INLINE_TAGS:
-        kept = F.filter("tags", lambda tag: tag.isin([row[wanted.key] for row in head]))
-        return rows.withColumn("tags", kept).where(F.array_size("tags") > 0)
-    keys = rows.drop("tags").columns
-    members = wanted.keep(rows.select(*keys, F.posexplode("tags").alias("place", "tag")))
+    """Numbered rows with only the wanted entries of their ``tags``, in order; rows with none are dropped."""
+    if wanted.few_keys is not None:
+        return _filtered(rows, wanted.few_keys)
+    members = wanted.keep(rows.select("row_no", F.posexplode("tags").alias("place", "tag")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
-    return members.groupBy(*keys).agg(in_order.alias("tags"))
+    return rows.drop("tags").join(members.groupBy("row_no").agg(in_order.alias("tags")), "row_no")
+
+
+def post_pairs(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
+    """For each post, every ordered pair ``tag``, ``other`` of its bare popular tags, a tag with itself included."""
+    baskets = without_repeats(popular_baskets(posts, "post_id", min_count=min_count))
+    # The origin keeps copies of one post from all landing in the same task.
+    members = members_in_pieces(baskets.withColumn("origin", F.spark_partition_id()))
+    return members.select("post_id", "tag", F.explode("tags").alias("other"))

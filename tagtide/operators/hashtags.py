@@ -37,6 +37,11 @@ def count_tags(posts: DataFrame) -> DataFrame:
     return tag_uses(posts).groupBy("tag").agg(F.count("*").alias("tag_count"))
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up, for each ``tag``, the counts that separate batches gave."""
+    return counts.groupBy("tag").agg(*(F.sum(name).alias(name) for name in counts.drop("tag").columns))
+
+
 def keep_popular(counts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
     """The tags with at least ``min_count`` occurrences."""
     return counts.where(F.col("tag_count") >= min_count)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import distinct_hashtags, join_tags, split_tags
-from tagtide.operators.baskets import basket_members, merged_baskets, tagged_post_total, tags_from
+from tagtide.operators.baskets import members_in_pieces, merged_baskets, tagged_post_total, tags_from, thinned
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 
@@ -49,12 +49,14 @@ def mine_tag_sets(
         return Lookup.store(frequent, "members", "support")
 
     levels = [keep_frequent(baskets.select(F.explode("tags").alias("members"), "posts"))]
-    candidates = basket_members(baskets, levels[0]).select(
+    occurrences = members_in_pieces(thinned(baskets, levels[0])).select(
         F.col("tag").alias("members"), tags_from(F.col("place") + 1).alias("tags"), "posts"
     )
     while len(levels) < max_size:
-        candidates = _extend(levels[-1].keep(candidates), levels[-1])
-        levels.append(keep_frequent(candidates))
+        # Storing the frequent sets that can still grow keeps a level from repeating the ones before it.
+        growing = materialize(levels[-1].keep(occurrences.where(F.array_size("tags") > 0)))
+        occurrences = _extend(growing, levels[-1])
+        levels.append(keep_frequent(occurrences))
 
     sized = (level.table.withColumn("set_size", F.lit(size)) for size, level in enumerate(levels, start=1))
     return reduce(DataFrame.unionByName, sized).select(

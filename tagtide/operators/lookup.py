@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tagtide.sources.scratch import materialize_with
 BROADCAST_BYTES_SETTING = "spark.tagtide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Up to this many keys can travel with a plan as a set.
+FEW_KEYS = 2000
+
 _HEAP_PER_BROADCAST_BYTE = 48
 _ROW_OVERHEAD_BYTES = 32
 _VALUE_BYTES = 16
@@ -116,6 +120,22 @@ class Lookup:
         """The same way of joining for a table that has no more keys and no wider rows than this one."""
         return replace(self, table=table)
 
+    @cached_property
+    def few_keys(self) -> list | None:
+        """All keys of a stored table, if there are no more than ``FEW_KEYS``."""
+        if not self.fits_broadcast:
+            return None
+        head = self.table.select(self.key).coalesce(1).take(FEW_KEYS + 1)
+        return [key for (key,) in head] if len(head) <= FEW_KEYS else None
+
+    def fetch(self, stored: DataFrame) -> DataFrame:
+        """``keep`` for a large stored table. Its scan is told the keys, or their range, and skips what it can."""
+        key = F.col(self.key)
+        if self.few_keys is not None:
+            return stored.where(key.isin(self.few_keys))
+        in_range = stored.where(key.between(*self.table.agg(F.min(key), F.max(key)).first()))
+        return self.salted_for(in_range).keep(in_range)
+
     def keep(self, rows: DataFrame, on: str | None = None) -> DataFrame:
         """The rows whose key is in the table.
 

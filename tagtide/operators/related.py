@@ -7,14 +7,7 @@ from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import WEEK_DAYS
 from tagtide.functions.posts import post_week, present
-from tagtide.operators.baskets import (
-    basket_members,
-    members_with_lost_tags,
-    merged_baskets,
-    popular_basket_tags,
-    tags_from,
-    without_repeats,
-)
+from tagtide.operators.baskets import members_in_pieces, merged_baskets, popular_basket_tags, tags_from, thinned
 from tagtide.operators.hashtags import top_tags
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
@@ -29,20 +22,13 @@ def report_baskets(posts: DataFrame, clean_related: bool = False) -> DataFrame:
     return merged_baskets(posts, text.hashtags("text") if clean_related else text.raw_hashtags("text"))
 
 
-def _pairs(baskets: DataFrame, firsts: Lookup, partners: Column, popular: Lookup) -> DataFrame:
-    members = basket_members(without_repeats(baskets), popular)
-    pairs = members.select("tag", F.explode(partners).alias("other")).distinct()
-    return popular.keep(firsts.keep(pairs), on="other").select("tag", "other")
-
-
 def related_pairs(baskets: DataFrame, popular: Lookup) -> DataFrame:
-    """The distinct pairs ``tag <= other`` of popular tags that share a basket; a tag pairs with itself."""
-    return _pairs(baskets, popular, tags_from(F.col("place")), popular)
+    """The distinct pairs ``tag <= other`` of popular tags that share a basket; a tag pairs with itself.
 
-
-def pairs_involving(baskets: DataFrame, chosen: Lookup, popular: Lookup) -> DataFrame:
-    """The distinct pairs of a chosen ``tag`` and a popular ``other`` that share a basket."""
-    return _pairs(baskets, chosen, F.col("tags"), popular)
+    Baskets lose their other tags first, so no pair with an unpopular tag is ever formed.
+    """
+    members = members_in_pieces(thinned(baskets, popular))
+    return members.select("tag", F.explode(tags_from(F.col("place"))).alias("other")).distinct()
 
 
 def related_lists(pairs: DataFrame) -> DataFrame:
@@ -75,6 +61,20 @@ def related_tag_report(
     return report if include_self else report.withColumn("related", F.array_remove("related", F.col("tag")))
 
 
+def report_of_top_tags(
+    posts: DataFrame, top: int = defaults.TOP_TAGS, min_count: int = defaults.POPULAR_MIN_COUNT
+) -> DataFrame:
+    """The report's rows for its ``top`` most used tags. These are ranked first, and only their lists are built."""
+    baskets = materialize(report_baskets(posts))
+    popular = popular_basket_tags(baskets, min_count)
+    baskets = materialize(thinned(baskets, popular))
+    bare = popular.attach(baskets.select(F.explode("tags").alias("tag")).distinct(), "tag_count")
+    # A top list, whatever the size of the corpus.
+    members = members_in_pieces(baskets).join(F.broadcast(top_tags(bare, top)), "tag")
+    pairs = members.select("tag", "tag_count", F.explode("tags").alias("other")).distinct()
+    return pairs.groupBy("tag", "tag_count").agg(F.sort_array(F.collect_list("other")).alias("related"))
+
+
 def top_of_report(report: DataFrame, limit: int = defaults.TOP_TAGS) -> DataFrame:
     """The ranked head of a report with ``related`` as text. The lists still name tags beyond the cut.
 
@@ -99,12 +99,14 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _with_company(baskets: DataFrame, popular: Lookup) -> DataFrame:
-    """Each popular ``tag`` of a ``week``'s basket with every ``other`` tag in it, and some unpopular ones too.
+    """Each popular ``tag`` of a ``week``'s basket with every ``other`` tag in it.
 
-    What long baskets lose when they are thinned is paired apart, so that the rest can still be merged.
+    What baskets lose when they are thinned is paired apart, so that the rest can still be merged.
     """
-    kept = basket_members(baskets, popular).select("tag", "week", F.explode("tags").alias("other"))
-    lost = members_with_lost_tags(baskets, popular).select("tag", "week", F.explode("lost").alias("other"))
+    kept = members_in_pieces(thinned(baskets, popular)).select("tag", "week", F.explode("tags").alias("other"))
+    split = thinned(baskets.withColumn("lost", F.col("tags")), popular)
+    split = split.withColumn("lost", F.array_except("lost", "tags"))
+    lost = members_in_pieces(split.where(F.array_size("lost") > 0)).select("tag", "week", F.explode("lost"))
     return kept.union(lost)
 
 
@@ -115,9 +117,8 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     """
     baskets = materialize(merged_baskets(posts, text.hashtags("text"), post_week()))
     popular = popular_basket_tags(baskets, min_count)
-    dated = without_repeats(baskets.where(present("week")))
     # A tag's pair with itself marks the weeks in which it was used at all.
-    pairs = _with_company(dated, popular)
+    pairs = _with_company(baskets.where(present("week")), popular)
     sightings = (
         pairs.withColumn("age", F.explode(F.array(F.lit(0), F.lit(WEEK_DAYS))))
         .groupBy("tag", "other", F.date_add("week", "age").alias("week"))
@@ -125,8 +126,7 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     )
     now, before, is_companion = F.col("now"), F.col("before"), F.col("other") != F.col("tag")
     return (
-        popular.keep(sightings)
-        .groupBy("tag", "week")
+        sightings.groupBy("tag", "week")
         .agg(
             F.bool_or(now & before).alias("in_both_weeks"),
             F.count_if(is_companion & now & before).alias("kept"),

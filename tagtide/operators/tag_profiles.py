@@ -9,7 +9,7 @@ from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import HOUR_SECONDS
 from tagtide.functions.posts import has_country_code, observation, post_week, present
-from tagtide.operators.baskets import popular_baskets
+from tagtide.operators.baskets import popular_baskets, without_repeats
 from tagtide.operators.hashtags import count_tags, keep_popular, tag_lookup, tag_uses
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import most_frequent, top_per_group
@@ -93,22 +93,17 @@ def country_spread(posts: DataFrame, min_accounts: int = 3) -> DataFrame:
 
 def context_words(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT, limit: int = 20) -> DataFrame:
     """The plain words most tied to each popular tag, by the Jaccard overlap of their posts."""
-    # No real tag or word is empty, so the empty string can stand for "any". Every post gets it as both,
-    # and one pass then also counts the posts of each tag and of each word.
-    popular = keep_popular(count_tags(posts), min_count)
-    wanted = tag_lookup(popular.union(posts.agg(F.lit(""), F.count("*"))))
-    with_words = posts.select("text", F.array_append(F.array_distinct(text.words("text")), "").alias("words"))
-    uses = with_words.select("words", F.explode(F.array_append(text.distinct_hashtags("text"), "")).alias("tag"))
-    together = materialize(
-        wanted.keep(uses)
-        .select("tag", F.explode_outer("words").alias("word"))
-        .groupBy("tag", "word")
-        .agg(F.count("*").alias("shared_posts"))
-    )
-    shared, any_tag, any_word = F.col("shared_posts"), F.col("tag") == "", F.col("word") == ""
-    pairs = together.where(~any_tag & ~any_word)
-    pairs = Lookup.measure(together.where(any_tag), "word", "shared_posts").attach(pairs, shared.alias("word_posts"))
-    pairs = wanted.with_table(together.where(any_word)).attach(pairs, shared.alias("tag_posts"))
+    with_words = posts.withColumn("words", F.array_distinct(text.words("text")))
+    baskets = materialize(without_repeats(popular_baskets(with_words, "words", min_count=min_count, bare_only=False)))
+    uses = baskets.select("words", F.explode("tags").alias("tag"))
+    # A plain explode would make Spark add a filter that finds the words a second time.
+    word = F.explode_outer("words").alias("word")
+    word_posts = with_words.select(word).groupBy("word").agg(F.count("*").alias("word_posts"))
+    tag_posts = uses.groupBy("tag").agg(F.count("*").alias("tag_posts"))
+    pairs = uses.select("tag", word).groupBy("tag", "word").agg(F.count("*").alias("shared_posts"))
+    pairs = Lookup.store(word_posts.where(present("word")), "word", "word_posts").attach(pairs, "word_posts")
+    pairs = Lookup.store(tag_posts, "tag", "tag_posts").attach(pairs, "tag_posts")
+    shared = F.col("shared_posts")
     weight = shared / (F.col("tag_posts") + F.col("word_posts") - shared)
     weighted = pairs.select("tag", "word", "shared_posts", weight.alias("weight"))
     return top_per_group(weighted, ["tag"], [F.desc("weight"), "word"], limit)

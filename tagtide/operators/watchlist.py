@@ -31,7 +31,9 @@ def _match_indexed(posts: DataFrame, terms: DataFrame, columns: tuple[str, ...])
     lengths = index.agg(F.collect_set(F.length("anchor"))).first()[0]
     pieces = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths)
     probes = posts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-    candidates = Lookup.measure(index, "anchor").attach(probes, "term")
+    # A stream can't be counted beforehand; there, the anchors that many searches share stand in for common ones.
+    anchors = Lookup.measure(index, "anchor").salted_for(index if posts.isStreaming else probes)
+    candidates = anchors.attach(probes, "term")
     return candidates.where(_satisfies(F.col("term"))).select("term.term_id", *columns)
 
 

@@ -3,17 +3,22 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
-from tagtide.operators.ranking import comparison_table, top_per_group, with_global_rank
+from tagtide.graph.base import Graph
+from tagtide.graph.cohesion import higher_neighbours
+from tagtide.graph.connectivity import lowest_connected
+from tagtide.operators import related
+from tagtide.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys
+from tagtide.operators.ranking import comparison_table, top_per_group, with_global_rank, with_total_before
 from tagtide.operators.running import distribution, with_running
 from tagtide.sources.scratch import materialize
-from tests.builders import settings
+from tests.builders import settings, texts_frame
 from tests.comparison import assert_rows, physical_plan, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -107,3 +112,30 @@ def test_a_global_rank_runs_on_across_partitions(spark):
 def test_a_comparison_table_has_each_pair_once(spark):
     pairs = comparison_table(spark.range(5), 5, "id").select("a.id", "b.id").toDF("a", "b")
     assert_rows(pairs, list(combinations(range(5), 2)))
+
+
+def test_a_running_total_runs_on_across_partitions_and_ties(spark):
+    with settings(spark, NO_COALESCING):
+        totals = with_total_before(skewed_rows(spark).select("key"), ["key"], F.lit(2), "before")
+        assert_rows(totals, list(zip(sorted(key for _, key in rows_of(skewed_rows(spark))), range(0, 24_000, 2))))
+
+
+def test_there_can_be_as_many_hot_keys_as_the_partitions_call_for(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert len(find_hot_keys(spark.range(1500).withColumn("rows", F.lit(100)), "id", "rows")) == 1500
+
+
+def test_the_hub_of_a_star_is_salted_in_triangle_and_component_joins(spark, no_broadcast):
+    star = Graph.from_links(spark.range(200).select(F.lit("hub"), F.concat(F.lit("leaf"), "id"), F.lit(1)))
+    assert higher_neighbours(star).hot_keys == (0,)
+    with mock.patch.object(Lookup, "attach", autospec=True, side_effect=Lookup.attach) as attach:
+        lowest_connected(star, star.edges)
+    salted = {call.kwargs["on"] for call in attach.call_args_list if call.args[0].hot_keys == (0,)}
+    assert salted == {"root", "src", "dst"}
+
+
+def test_no_pair_is_formed_with_an_unpopular_tag(spark, no_broadcast):
+    posts = texts_frame(spark, [f"#a #b #rare{number}" for number in range(50)])
+    with mock.patch.object(related, "members_in_pieces", wraps=related.members_in_pieces) as expand:
+        related.related_tag_report(posts, min_count=2)
+    assert_rows(expand.call_args.args[0], [(["a", "b"], 50)])
