@@ -7,7 +7,7 @@ from tagtide.functions.dates import utc_day
 from tagtide.functions.posts import present
 from tagtide.jobs.incremental import ARCHIVE_LABEL
 from tagtide.operators.lookup import Lookup
-from tagtide.sources.scratch import materialize, scratch_scope
+from tagtide.sources.scratch import materialize, materialize_counted, scratch_scope
 from tagtide.sources.store import Store, cluster_by_day
 from tagtide.sources.tables import POST_FIELDS
 
@@ -15,7 +15,7 @@ _TABLE = "posts"
 
 
 class Archive:
-    """Posts laid out by day. A merge rewrites only the days that it touches, and shows all at once.
+    """Posts laid out by day. A merge rewrites only the files that hold a replaced post, and shows all at once.
 
     A row remembers the message that it came from, so an old or repeated delivery never undoes a newer.
     """
@@ -44,38 +44,37 @@ class Archive:
     @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
         """Let the latest message of each post id replace all stored rows with that id, or add it."""
-        day = utc_day("created_at")
-        changes = materialize(self._changes(feed))
-        touched = changes.select(F.inline("old_days")).union(changes.select(day)).distinct()
-        days = [touched_day for (touched_day,) in touched.collect()]
-        if not days:
+        changes, count = materialize_counted(self._changes(feed))
+        if not count:
             return
-        replaced = Lookup.measure(changes.where(present("old_days")).select("post_id"), "post_id")
+        day = utc_day("created_at")
+        # At most the table's list of files, which Spark holds on the driver for any scan.
+        files = [file for (file,) in changes.select(F.explode("old_files")).distinct().collect()]
+        replaced = Lookup.measure(changes.where(present("old_files")).select("post_id", "rows"), "post_id", "rows")
         with self.store.update() as update:
-            stored = update.read(_TABLE, days=days)
-            survivors = replaced.salted_for(stored).discard(stored)
+            survivors = replaced.discard(update.take_out(_TABLE, files))
             if not replaced.fits_broadcast:
                 # Only a broadcast join leaves the rows grouped by day, as they were read.
                 survivors = cluster_by_day(survivors, day)
-            rows = survivors.unionByName(cluster_by_day(changes.drop("old_days"), day))
-            update.replace_days(_TABLE, rows, day, days)
+            rows = survivors.unionByName(cluster_by_day(changes.drop("old_files", "rows"), day))
+            update.append(_TABLE, rows, by_day=day, clustered=True)
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        """The messages that are newer than what is stored, with the days on which their ids are now."""
+        """The messages that are newer than what is stored, with the ``rows`` and files that hold their ids now."""
         sent = F.struct("delivery", "arrival_no")
         latest = F.max_by(F.struct("delivery", "arrival_no", *POST_FIELDS), sent)
         winners = materialize(feed.groupBy("post_id").agg(latest.alias("message")).select("post_id", "message.*"))
-        stored_ids = (
-            self.store.read(_TABLE)
+        affected = (
+            Lookup.measure(winners.select("post_id"), "post_id")
+            .fetch(self.store.snapshot().read_with_files(_TABLE))
             .groupBy("post_id")
             .agg(
-                # The struct keeps the null day, which a set of plain dates would drop.
-                F.collect_set(F.struct(utc_day("created_at").alias("day"))).alias("old_days"),
+                F.collect_set("file").alias("old_files"),
+                F.count("*").alias("rows"),
                 F.max(sent).alias("stored_message"),
                 F.bool_or(F.col("origin") != "inserted").alias("archived"),
             )
         )
-        affected = Lookup.measure(winners.select("post_id"), "post_id").keep(stored_ids)
         return (
             winners.join(affected, "post_id", "left")
             .where(F.col("stored_message").isNull() | (sent > F.col("stored_message")))

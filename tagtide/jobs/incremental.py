@@ -5,10 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.sources.store import Store, Update
+from tagtide.sources.store import Snapshot, Store, Update
 
 ARCHIVE_LABEL = "archive"
 
+_ARCHIVE_VERSION = "archive version"
+_STREAM = "stream"
+
 
 class IncrementalJob(ABC):
     """Keeps tables in a ``Store`` current. A subclass says how one batch changes them.
@@ -21,6 +24,7 @@ class IncrementalJob(ABC):
     columns: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, root: str, **settings: object) -> None:
+        self.spark = spark
         self.root = root
         self.store = Store(spark, root)
         self._settings_label = f"settings {sorted(settings.items())}"
@@ -29,31 +33,50 @@ class IncrementalJob(ABC):
     def fold(self, update: Update, posts: DataFrame) -> None:
         """Write the tables as they are after these posts."""
 
-    def apply(self, posts: DataFrame, label: str) -> None:
-        """Fold in a batch, unless one with this label has been."""
-        if label not in self._applied():
-            self._commit(posts, [label])
-
     def load_archive(self, posts: DataFrame) -> int:
-        """Fold in the initial posts, unless that was done, and return the store's version."""
-        self.apply(posts, ARCHIVE_LABEL)
-        return self.store.version()
+        """Fold in the initial posts, unless that was done, and return the ``archive_version``."""
+        if ARCHIVE_LABEL not in self._latest().applied:
+            self._commit(posts, [ARCHIVE_LABEL], {_ARCHIVE_VERSION: self.store.version() + 1})
+        return self.archive_version()
+
+    def archive_version(self) -> int:
+        """The version of the store right after the archive was loaded; 0, the empty store, if none was."""
+        return self._latest().facts.get(_ARCHIVE_VERSION, 0)
 
     def apply_deliveries(self, feed: DataFrame) -> list[int]:
-        """Fold in, with one commit, the whole deliveries of a feed that are new. Return their numbers."""
-        applied = self._applied()
-        labels = {number: f"delivery {number}" for (number,) in feed.select("delivery").distinct().collect()}
-        pending = sorted(number for number, label in labels.items() if label not in applied)
+        """Fold in, with one commit, the whole deliveries of a feed that are new. Return their numbers.
+
+        A delivery that comes again with another number of messages is refused, since one of the two was not whole.
+        """
+        stored, pending = self._latest().facts, {}
+        for number, size in sorted(feed.groupBy("delivery").count().collect()):
+            if (before := stored.get(f"delivery {number}")) is None:
+                pending[number] = size
+            elif before != size:
+                raise ValueError(f"delivery {number} was applied with {before} messages, but now has {size}")
         if pending:
-            self._commit(feed.where(F.col("delivery").isin(pending)), [labels[number] for number in pending])
-        return pending
+            sizes = {f"delivery {number}": size for number, size in pending.items()}
+            self._commit(feed.where(F.col("delivery").isin(*pending)), list(sizes), sizes)
+        return list(pending)
+
+    def apply_micro_batch(self, posts: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Fold in a stream's batch, unless that was done. Batch numbers mean nothing to another stream."""
+        latest, label = self._latest(), f"micro-batch {batch_id}"
+        if latest.facts.get(_STREAM, stream_id) != stream_id:
+            raise ValueError(f"{self.root} was fed by a stream with another checkpoint")
+        if label not in latest.applied:
+            self._commit(posts, [label], {_STREAM: stream_id})
+        else:
+            # Spark commits the state of a stream's aggregates only as their batch is read.
+            posts.write.format("noop").mode("append").save()
 
-    def _applied(self) -> set[str]:
-        applied = self.store.snapshot().applied
-        if applied and self._settings_label not in applied:
+    def _latest(self) -> Snapshot:
+        latest = self.store.snapshot()
+        if latest.applied and self._settings_label not in latest.applied:
             raise ValueError(f"{self.root} was not built with {self._settings_label}")
-        return applied
+        return latest
 
-    def _commit(self, posts: DataFrame, labels: list[str]) -> None:
+    def _commit(self, posts: DataFrame, labels: list[str], facts: dict[str, object]) -> None:
         with self.store.update(self._settings_label, *labels) as update:
+            update.facts.update(facts)
             self.fold(update, posts)

@@ -7,18 +7,28 @@ from tagtide import defaults
 from tagtide.functions.posts import post_day, present
 from tagtide.jobs.incremental import IncrementalJob
 from tagtide.operators import growth, related, trends
-from tagtide.operators.baskets import count_basket_tags
-from tagtide.operators.hashtags import keep_popular
+from tagtide.operators.baskets import count_basket_tags, is_long, without_repeats
+from tagtide.operators.hashtags import keep_popular, merge_counts, tag_lookup
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.scratch import materialize
 from tagtide.sources.store import Update
 
+_REPORT_SCHEMA = "tag string, tag_count bigint, related array<string>"
+# No real tag is empty. Long baskets are filed once under this one, instead of under each of theirs.
+_ANY_TAG = ""
+
+
+def _merge_reports(parts: DataFrame) -> DataFrame:
+    pairs = parts.select("tag", "tag_count", F.explode_outer("related").alias("other"))
+    lists = F.sort_array(F.collect_set("other")).alias("related")
+    return pairs.groupBy("tag").agg(F.max("tag_count").alias("tag_count"), lists)
+
 
 class StoredTagReport(IncrementalJob):
-    """The uncut hashtag report.
+    """The uncut hashtag report. A batch appends only its own counts and relations, which readers merge.
 
-    Beside it are kept the count of every tag and the merged baskets of all posts. The old baskets are
-    only read when a tag has just become popular and needs the relations that it had before.
+    A tag that becomes popular needs the relations that it had before. So every basket is filed under
+    each of its tags that is not popular yet, sorted by tag, and just that tag's baskets are read again.
     """
 
     columns = ("text",)
@@ -29,52 +39,59 @@ class StoredTagReport(IncrementalJob):
 
     def report(self, version: int | None = None) -> DataFrame:
         """The report now, or at an earlier version of the store."""
-        return self.store.snapshot(version).read("report", "tag string, tag_count bigint, related array<string>")
+        merged = _merge_reports(self.store.snapshot(version).read("report", _REPORT_SCHEMA))
+        return merged.where(F.array_size("related") > 0)
 
     def changes_since(self, version: int) -> DataFrame:
         """The report now, with what changed since that version."""
         return related.report_changes(self.report(version), self.report())
 
     def fold(self, update: Update, posts: DataFrame) -> None:
-        baskets = related.report_baskets(posts)
-        old_baskets = update.read("baskets", baskets.schema)
-        new_baskets = update.append("baskets", baskets)
-        counts = self._add_counts(update, count_basket_tags(new_baskets))
-        popular = Lookup.measure(keep_popular(counts, self._min_count), "tag", "tag_count")
-
-        pairs = related.related_pairs(new_baskets, popular)
-        if update.has("report"):
-            pairs = pairs.unionByName(update.read("report").select("tag", F.explode("related").alias("other")))
-            newcomers = popular.with_table(popular.table.where(F.col("count_before") < self._min_count))
-            if not newcomers.table.isEmpty():
-                pairs = pairs.unionByName(related.pairs_involving(old_baskets, newcomers, popular))
-        update.replace("report", related.report_from_pairs(pairs, popular))
-
-    @staticmethod
-    def _add_counts(update: Update, added: DataFrame) -> DataFrame:
-        old = update.read("counts", added.schema).withColumn("count_before", F.col("tag_count"))
-        both = old.unionByName(added.withColumn("count_before", F.lit(0)))
-        sums = (F.sum(name).alias(name) for name in ("tag_count", "count_before"))
-        return update.replace("counts", both.groupBy("tag").agg(*sums))
+        baskets = materialize(related.report_baskets(posts))
+        changed = self._add_counts(update, count_basket_tags(baskets))
+        known = update.read("report", _REPORT_SCHEMA).unionByName(changed, allowMissingColumns=True)
+        popular = tag_lookup(known.groupBy("tag").agg(F.max("tag_count").alias("tag_count")))
+
+        newcomers = changed.where(F.col("count_before").between(1, self._min_count - 1))
+        relevant = baskets
+        if update.has("waiting") and not newcomers.isEmpty():
+            wanted = newcomers.select(F.explode(F.array("tag", F.lit(_ANY_TAG))).alias("tag")).distinct()
+            relevant = baskets.unionByName(Lookup.store(wanted, "tag").fetch(update.read("waiting")).drop("tag"))
+        lists = related.related_lists(related.related_pairs(relevant, popular))
+        parts = changed.drop("count_before").unionByName(lists, allowMissingColumns=True)
+        update.accumulate("report", parts, _merge_reports)
+
+        filed_under = F.explode(F.when(is_long(), F.array(F.lit(_ANY_TAG))).otherwise(F.col("tags"))).alias("tag")
+        update.append("waiting", popular.discard(without_repeats(baskets).select(filed_under, "*")).orderBy("tag"))
+
+    def _add_counts(self, update: Update, added: DataFrame) -> DataFrame:
+        """Store a batch's counts, and return its popular tags with their ``tag_count`` and ``count_before``."""
+        earlier = update.read("counts", added.schema).withColumn("count_before", F.col("tag_count"))
+        added = update.accumulate("counts", added, merge_counts)
+        both = Lookup.measure(added, "tag").fetch(earlier).unionByName(added.withColumn("count_before", F.lit(0)))
+        return materialize(keep_popular(merge_counts(both), self._min_count))
 
 
 class StoredAccountGains(IncrementalJob):
-    """One summary row per named account, from which its activity and follower gain follow.
+    """A summary of each named account, from which its activity and follower gain follow.
 
-    Summaries merge in any order, so a late post can still move an account's first observation.
+    Summaries merge in any order, so a batch only appends its own, and a late post can still move an
+    account's first observation.
     """
 
     columns = ("screen_name", "created_at", "verified", "followers_count")
 
+    def summaries(self, version: int | None = None) -> DataFrame:
+        """One row per account, now or at an earlier version of the store."""
+        return growth.merge_summaries(self.store.snapshot(version).read("accounts", growth.SUMMARY_SCHEMA))
+
     def changes_since(self, version: int) -> DataFrame:
         """Every account's activity and gain now, beside its gain at that version."""
-        return growth.gain_changes(self.store.snapshot(version).read("accounts"), self.store.read("accounts"))
+        return growth.gain_changes(self.summaries(version), self.summaries())
 
     def fold(self, update: Update, posts: DataFrame) -> None:
         summaries = growth.summarize_accounts(posts.where(present("screen_name")))
-        if update.has("accounts"):
-            summaries = growth.merge_summaries(update.read("accounts").unionByName(summaries))
-        update.replace("accounts", summaries)
+        update.accumulate("accounts", summaries, growth.merge_summaries)
 
 
 class StoredTagTrend(IncrementalJob):

@@ -11,6 +11,9 @@ from tagtide.operators.ranking import top_ranked
 from tagtide.operators.running import distribution
 from tagtide.sources.scratch import materialize
 
+_OBSERVATION_TYPE = "struct<created_at timestamp, followers_count bigint>"
+SUMMARY_SCHEMA = f"screen_name string, post_count bigint, first {_OBSERVATION_TYPE}, last {_OBSERVATION_TYPE}"
+
 
 def verified_posts(posts: DataFrame) -> DataFrame:
     """The posts on which the account showed as verified. The flag can change from post to post."""
@@ -73,13 +76,18 @@ def gainers_with_activity(
     return top_gainers(verified_gains(summaries), gainers).join(busiest, "screen_name", "left")
 
 
+def with_activity_flag(gainers: DataFrame, busiest: DataFrame) -> DataFrame:
+    """A ranked list of gainers, with ``is_active`` 1 for those on a list of the most active accounts."""
+    is_active = present("post_count").cast("int").alias("is_active")
+    ranking = gainers.join(busiest.drop("rank"), "screen_name", "left")
+    return ranking.select("rank", "screen_name", "followers_gained", is_active)
+
+
 def growth_ranking(
     summaries: DataFrame, gainers: int = defaults.TOP_GAINERS, active: int = defaults.TOP_ACTIVE
 ) -> DataFrame:
     """The follower report from stored summaries: top gainers, with ``is_active`` 1 for top posters."""
-    is_active = present("post_count").cast("int").alias("is_active")
-    ranking = gainers_with_activity(summaries, gainers, active)
-    return ranking.select("rank", "screen_name", "followers_gained", is_active)
+    return with_activity_flag(top_gainers(verified_gains(summaries), gainers), most_active(summaries, active))
 
 
 def follower_growth(

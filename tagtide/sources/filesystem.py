@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import hashlib
 import posixpath
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -54,6 +56,16 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_or_folder(self) -> "Location":
+        """The one file in this folder, or the folder if it has several."""
+        names = self.names()
+        return self / names[0] if len(names) == 1 else self
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path, which may be a glob."""
+        found = self._fs.globStatus(self._path) or ()
+        return sum(self._fs.getContentSummary(status.getPath()).getLength() for status in found)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
@@ -86,6 +98,13 @@ class Location:
             stream.close()
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of some inputs' paths and sizes, by which other or grown inputs can be told without reading them."""
+    locations = (Location(spark, path) for path in paths)
+    listing = "".join(f"{location.qualified()} {location.size()}\n" for location in locations)
+    return hashlib.sha256(listing.encode()).hexdigest()
+
+
 class TemporaryFolder(Location):
     """A new, uniquely named folder that goes away with the application. Nothing else can be removed."""
 

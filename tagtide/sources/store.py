@@ -9,7 +9,7 @@ readable. A store has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -22,15 +22,26 @@ from tagtide.sources.scratch import scratch_scope
 
 _DAY_FOLDER = "on_day"
 _NO_DAY = "unknown"
+# The path of a file in a table by day, from the store's folder on, has this many parts.
+_FILE_PATH_PARTS = 4
+# Appended folders are merged when together they are this many times as large as the oldest of them.
+_COMPACTION_GROWTH = 6
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def _on_days(folders: list[str], days: Collection[date | None]) -> list[str]:
     names = {f"{_DAY_FOLDER}={day or _NO_DAY}" for day in days}
-    return [folder for folder in folders if posixpath.basename(folder) in names]
+    return [folder for folder in folders if names.intersection(folder.split("/"))]
+
+
+def _without_files(root: Location, paths: Collection[str], files: Collection[str]) -> list[str]:
+    """Folders and files less some files. A folder that loses one is replaced by its other files."""
+    opened = {posixpath.dirname(file) for file in files}.intersection(paths)
+    contents = (f"{folder}/{name}" for folder in opened for name in (root / folder).names())
+    return sorted({*paths, *contents} - opened - set(files))
 
 
 def cluster_by_day(rows: DataFrame, day: Column) -> DataFrame:
@@ -39,13 +50,14 @@ def cluster_by_day(rows: DataFrame, day: Column) -> DataFrame:
 
 
 class Snapshot:
-    """The tables of a store at one version, and the labels of the inputs that went into them."""
+    """The tables of a store at one version, the labels of the inputs in them, and the job's ``facts`` about these."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict) -> None:
         self._spark = spark
         self._root = root
         self._tables: dict[str, dict] = manifest["tables"]
         self.applied: set[str] = set(manifest["applied"])
+        self.facts: dict[str, object] = manifest.get("facts", {})
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
@@ -70,6 +82,11 @@ class Snapshot:
         folders = table["folders"] if days is None else _on_days(table["folders"], days)
         return self._scan(folders, StructType.fromJson(table["schema"]))
 
+    def read_with_files(self, name: str) -> DataFrame:
+        """A table that is laid out by day, with the ``file`` that holds each row."""
+        path = F.col("_metadata.file_path") if self._tables[name]["folders"] else F.lit("")
+        return self.read(name).withColumn("file", F.substring_index(path, "/", -_FILE_PATH_PARTS))
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return _no_rows(self._spark, schema)
@@ -84,24 +101,39 @@ class Update(Snapshot):
         """Make ``rows`` the whole table."""
         return self._write(name, rows, None, kept=[])
 
-    def append(self, name: str, rows: DataFrame, *, by_day: Column | None = None) -> DataFrame:
-        """Add rows to a table, in one folder per value of the date ``by_day`` if that is given."""
-        clustered = rows if by_day is None else cluster_by_day(rows, by_day)
-        return self._write(name, clustered, by_day, kept=self._folders(name))
+    def append(self, name: str, rows: DataFrame, *, by_day: Column | None = None, clustered: bool = False) -> DataFrame:
+        """Add rows to a table, in one folder per value of the date ``by_day`` if that is given.
 
-    def replace_days(
-        self, name: str, rows: DataFrame, by_day: Column, days: Collection[date | None]
-    ) -> DataFrame:
-        """Put ``rows`` in place of some days of a table, leaving the files of other days alone.
+        Rows that are ``clustered`` by day already are written without a shuffle.
+        """
+        arranged = rows if by_day is None or clustered else cluster_by_day(rows, by_day)
+        return self._write(name, arranged, by_day, kept=self._folders(name))
+
+    def accumulate(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append partial results, which ``merge`` can combine in any grouping, and which readers must combine.
 
-        The rows are written without a shuffle, so they should be clustered by day already.
+        Now and then the newest folders are merged into one, but only when they have outgrown the oldest of
+        them several times. A row is so rewritten a logarithmic number of times, and a small batch leaves a
+        large table alone.
         """
+        added = self.append(name, rows)
         folders = self._folders(name)
-        return self._write(name, rows, by_day, kept=sorted(set(folders) - set(_on_days(folders, days))))
+        if len(folders) >= _COMPACTION_GROWTH:
+            sizes = [Location(self._spark, posixpath.join(self._root, folder)).size() for folder in folders]
+            outgrown = (first for first, size in enumerate(sizes) if sum(sizes[first:]) >= _COMPACTION_GROWTH * size)
+            if (first := next(outgrown, None)) is not None:
+                self._write(name, merge(self._scan(folders[first:], rows.schema)), None, kept=folders[:first])
+        return added
+
+    def take_out(self, name: str, files: list[str]) -> DataFrame:
+        """Let some files of ``read_with_files`` no longer be part of a table, and return their rows."""
+        table = self._tables[name]
+        table["folders"] = _without_files(Location(self._spark, self._root), table["folders"], files)
+        return self._scan(files, StructType.fromJson(table["schema"]))
 
     def manifest(self) -> dict:
         """The description of this version that the store publishes."""
-        return {"applied": sorted(self.applied), "tables": self._tables}
+        return {"applied": sorted(self.applied), "facts": self.facts, "tables": self._tables}
 
     def _folders(self, name: str) -> list[str]:
         return self._tables[name]["folders"] if name in self._tables else []
@@ -154,10 +186,12 @@ class Store:
         draft.move_to(self._manifest_file(version + 1))
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only versions before the latest ``keep_versions`` use, for a retention job to remove."""
+        """The folders and files that only versions before the latest ``keep_versions`` use, for a retention job."""
         versions = range(1, self.version() + 1)
-        superseded = self._folders_of(versions[:-keep_versions]) - self._folders_of(versions[-keep_versions:])
-        return [posixpath.join(self._root, folder) for folder in sorted(superseded)]
+        kept = self._folders_of(versions[-keep_versions:])
+        earlier = self._folders_of(versions[:-keep_versions]) - kept
+        superseded = _without_files(Location(self._spark, self._root), earlier, kept)
+        return [posixpath.join(self._root, path) for path in superseded]
 
     def _folders_of(self, versions: range) -> set[str]:
         tables = (table for version in versions for table in self._manifest(version)["tables"].values())

@@ -5,15 +5,18 @@ Every streaming job keeps its checkpoint in its output folder and resumes from i
 arrived and ends, which suits a scheduler.
 """
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.jobs.incremental import IncrementalJob
-from tagtide.sources.filesystem import FILES_OF_ANY_AGE
+from tagtide.sources.filesystem import FILES_OF_ANY_AGE, Location
 from tagtide.sources.tables import FEED_SCHEMA
 
+_CHECKPOINT = "checkpoint"
+
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of the deliveries that land in a folder, each as a Parquet file or a folder of them.
@@ -27,13 +30,17 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``output_dir``."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", posixpath.join(output_dir, "checkpoint")).start()
+    return triggered.option("checkpointLocation", posixpath.join(output_dir, _CHECKPOINT)).start()
 
 
 def follow(feed: DataFrame, job: IncrementalJob, interval: str | None = None) -> StreamingQuery:
-    """Fold each micro-batch into a job's store. A batch that is replayed after a crash is skipped."""
+    """Fold each micro-batch into a job's store; of an aggregate, that is the rows that changed.
+
+    A batch that is replayed after a crash is skipped. A store whose checkpoint was lost refuses to go on.
+    """
 
     def fold_once(batch: DataFrame, batch_id: int) -> None:
-        job.apply(batch, f"micro-batch {batch_id}")
+        metadata = Location(job.spark, job.root) / _CHECKPOINT / "metadata"
+        job.apply_micro_batch(batch, json.loads(metadata.read_text())["id"], batch_id)
 
-    return start(feed.select(*job.columns).writeStream.foreachBatch(fold_once), job.root, interval)
+    return start(feed.select(*job.columns).writeStream.outputMode("update").foreachBatch(fold_once), job.root, interval)

@@ -2,7 +2,7 @@
 
 They keep their state in tables rather than in per-key stateful functions, which would send every
 message of a hot tag or account through one task. Each gives the same result whether a micro-batch
-holds one delivery or several.
+holds one delivery or several. A batch fetches only the state of its own keys, and appends what changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +13,10 @@ from tagtide.functions.dates import add_seconds, utc_hour
 from tagtide.functions.posts import present
 from tagtide.jobs.incremental import IncrementalJob
 from tagtide.operators.coverage import is_late, newest_per_delivery, with_newest_before
-from tagtide.operators.hashtags import tag_uses
+from tagtide.operators.hashtags import merge_counts, tag_uses
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.sessions import SESSION_GAP_SECONDS, session_events, sessionize
+from tagtide.sources.scratch import materialize
 from tagtide.sources.store import Update
 from tagtide.sources.tables import FEED_SCHEMA, POST_FIELDS, POST_SCHEMA
 
@@ -34,14 +35,14 @@ class PopularityAlerts(IncrementalJob):
         return self.store.read("alerts", "tag string, delivery int, tag_count bigint, previous_count bigint")
 
     def fold(self, update: Update, posts: DataFrame) -> None:
-        steps = tag_uses(posts, "delivery").groupBy("tag", "delivery").agg(F.count("*").alias("added"))
-        if update.has("counts"):
-            # The count so far enters as a step without a delivery, which sorts first.
-            so_far = update.read("counts").where("is_latest").select("tag", F.col("tag_count").alias("added"))
-            steps = steps.unionByName(so_far, allowMissingColumns=True)
-        in_order = Window.partitionBy("tag").orderBy("delivery")
-        running = {"tag_count": F.sum("added").over(in_order), "is_latest": F.lead("tag").over(in_order).isNull()}
-        counts = update.replace("counts", steps.withColumns(running))
+        steps = materialize(tag_uses(posts, "delivery").groupBy("tag", "delivery").agg(F.count("*").alias("added")))
+        added = merge_counts(steps.select("tag", F.col("added").alias("tag_count")))
+        earlier = update.read("counts", added.schema)
+        touched = Lookup.measure(update.accumulate("counts", added, merge_counts), "tag")
+        # The counts so far enter as steps without a delivery, which sort first.
+        so_far = touched.fetch(earlier).withColumnRenamed("tag_count", "added")
+        running = F.sum("added").over(Window.partitionBy("tag").orderBy("delivery"))
+        counts = steps.unionByName(so_far, allowMissingColumns=True).withColumn("tag_count", running)
         before = F.col("tag_count") - F.col("added")
         crossed = present("delivery") & (before < self._min_count) & (F.col("tag_count") >= self._min_count)
         alerts = counts.where(crossed).select("tag", "delivery", "tag_count", before.alias("previous_count"))
@@ -59,8 +60,11 @@ class FirstSightings(IncrementalJob):
 
     def fold(self, update: Update, posts: DataFrame) -> None:
         first = F.min_by(F.struct("arrival_no", "delivery", *POST_FIELDS), F.struct("delivery", "arrival_no"))
-        firsts = posts.groupBy("post_id").agg(first.alias("message")).select("post_id", "message.*")
-        update.append("posts", firsts.join(update.read("posts", self._SCHEMA), "post_id", "left_anti"))
+        firsts = materialize(posts.groupBy("post_id").agg(first.alias("message")).select("post_id", "message.*"))
+        if update.has("posts"):
+            ids = Lookup.measure(firsts.select("post_id"), "post_id")
+            firsts = ids.with_table(ids.fetch(update.read("posts"))).discard(firsts)
+        update.append("posts", firsts.sortWithinPartitions("post_id"))
 
 
 class HourlyCounts(IncrementalJob):
@@ -100,10 +104,17 @@ class HourlyCounts(IncrementalJob):
         update.replace("hours", both.groupBy("hour_start").agg(*sums))
 
 
+def _net(sessions: DataFrame) -> DataFrame:
+    """Cancel each session that was withdrawn, with a ``sign`` of -1, against its entry."""
+    totals = sessions.groupBy(*sessions.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return totals.where(F.col("sign") != 0)
+
+
 class PostingSessions(IncrementalJob):
     """Keeps every account's sessions current. A late message can extend a session or join two.
 
     Only an account's sessions from the earliest one that a batch can touch onwards are worked out anew.
+    Their old rows are withdrawn by appending them again with a negative sign.
     """
 
     columns = ("screen_name", "created_at", "post_id")
@@ -115,21 +126,26 @@ class PostingSessions(IncrementalJob):
 
     def sessions(self) -> DataFrame:
         """The current sessions."""
-        return self.store.read("sessions", self._SCHEMA)
+        return _net(self.store.read("sessions", f"{self._SCHEMA}, sign int")).drop("sign")
 
     def fold(self, update: Update, posts: DataFrame) -> None:
         new_events = update.append("events", session_events(posts))
         if not update.has("sessions"):
-            update.replace("sessions", sessionize(new_events, self._gap_seconds))
+            update.append("sessions", self._entered(new_events))
             return
-        sessions = update.read("sessions")
+        accounts = Lookup.store(new_events.select("screen_name").distinct(), "screen_name")
+        earliest = new_events.agg(F.min("created_at")).scalar()
+        in_reach = update.read("sessions").where(add_seconds("ended_at", self._gap_seconds) >= earliest)
+        sessions = materialize(_net(accounts.fetch(in_reach)))
         reopened = self._reopened(sessions, new_events)
-        recent = update.read("events").where(F.col("created_at") >= reopened.table.agg(F.min("since")).scalar())
+        since = F.timestamp_micros(F.lit(reopened.table.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long"))
+        recent = update.read("events").where(F.col("created_at") >= since)
         events = reopened.attach(recent, "since").where(F.col("created_at") >= F.col("since"))
-        settled = reopened.attach(sessions, "since", how="left").where(
-            ~present("since") | (F.col("started_at") < F.col("since"))
-        )
-        update.replace("sessions", settled.drop("since").unionByName(sessionize(events, self._gap_seconds)))
+        withdrawn = reopened.attach(sessions, "since").where(F.col("started_at") >= F.col("since")).drop("since")
+        update.accumulate("sessions", self._entered(events).unionByName(withdrawn.withColumn("sign", F.lit(-1))), _net)
+
+    def _entered(self, events: DataFrame) -> DataFrame:
+        return sessionize(events, self._gap_seconds).withColumn("sign", F.lit(1))
 
     def _reopened(self, sessions: DataFrame, new_events: DataFrame) -> Lookup:
         """For each account in the batch, the time ``since`` which its sessions can change."""

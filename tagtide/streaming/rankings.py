@@ -1,21 +1,89 @@
 """Top lists over running aggregates that Spark keeps in its state store. No message is too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import defaults
-from tagtide.operators.growth import growth_ranking, summarize_accounts
+from tagtide.jobs.incremental import IncrementalJob
+from tagtide.operators.accounts import most_active
+from tagtide.operators.growth import summarize_accounts, top_gainers, verified_gains, with_activity_flag
 from tagtide.operators.hashtags import tagged_posts
 from tagtide.operators.ranking import top_per_group
-from tagtide.sources.scratch import materialize
-from tagtide.sources.store import Store
-from tagtide.streaming.feed import start
+from tagtide.sources.scratch import materialize_with
+from tagtide.sources.store import Store, Update
+from tagtide.streaming.feed import follow
 
+# So many times the accounts of the follower report are kept at hand, to move up when others fall.
+_RESERVE = 4
+_CUT = "last contender"
+
+_WINDOW = ("window_start", "window_end")
 _GROWTH_SCHEMA = "rank int, screen_name string, followers_gained bigint, is_active int"
 _TRENDING_SCHEMA = "window_start timestamp, window_end timestamp, rank int, tag string, post_count bigint"
 
 
+def _latest(summaries: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*summaries.drop("screen_name").columns)).alias("newest")
+    return summaries.groupBy("screen_name").agg(newest).select("screen_name", "newest.*")
+
+
+def _ranks_at_least(gain: int | None, name: str) -> Column:
+    own = F.col("followers_gained")
+    is_greater = own.isNotNull() if gain is None else own > gain
+    return is_greater | (own.eqNullSafe(gain) & (F.col("screen_name") <= name))
+
+
+class _GrowthRanking(IncrementalJob):
+    """The follower report, from the summaries of the accounts that changed.
+
+    Post counts only grow, so the most active are among the earlier ones and the changed. Gains can fall.
+    So a longer list of contenders is kept, with the place at which it was cut, behind which all other accounts
+    lie. Only when too few contenders stay ahead of that place are all accounts ranked anew.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gainers: int, active: int) -> None:
+        super().__init__(spark, root, gainers=gainers, active=active)
+        self._gainers = gainers
+        self._active = active
+
+    def fold(self, update: Update, summaries: DataFrame) -> None:
+        changed = update.accumulate("accounts", summaries, _latest)
+        counts = changed.select("screen_name", "post_count")
+        busiest = most_active(_latest(counts.unionByName(update.read("busiest", counts.schema))), self._active)
+        busiest = update.replace("busiest", busiest.select(counts.columns))
+
+        gains = verified_gains(changed).select("screen_name", "post_count", "followers_gained")
+        earlier = update.read("contenders", gains.schema).withColumn("post_count", F.lit(0)).select(gains.columns)
+        contenders = self._contenders(update, _latest(gains.union(earlier)), update.facts.get(_CUT))
+        update.replace("ranking", with_activity_flag(contenders.where(F.col("rank") <= self._gainers), busiest))
+
+    def _contenders(self, update: Update, gains: DataFrame, cut: list | None) -> DataFrame:
+        ranked = top_gainers(gains.where(_ranks_at_least(*cut)) if cut else gains, _RESERVE * self._gainers)
+        last = F.max_by(F.struct("followers_gained", "screen_name"), "rank")
+        ranked, count, last = materialize_with(ranked, F.count("*"), last)
+        if cut and count < self._gainers:
+            return self._contenders(update, verified_gains(_latest(update.read("accounts"))), None)
+        update.facts[_CUT] = list(last) if count == _RESERVE * self._gainers else cut
+        return update.replace("contenders", ranked)
+
+
+class _TrendingTags(IncrementalJob):
+    """Counts only grow, so a window's new top list is among its old one and the counts that just changed."""
+
+    def __init__(self, spark: SparkSession, root: str, limit: int, **windows: str) -> None:
+        super().__init__(spark, root, limit=limit, **windows)
+        self._limit = limit
+
+    def fold(self, update: Update, changed: DataFrame) -> None:
+        contenders = (
+            changed.unionByName(update.read("top_tags", _TRENDING_SCHEMA).drop("rank"))
+            .groupBy(*_WINDOW, "tag")
+            .agg(F.max("post_count").alias("post_count"))
+        )
+        update.replace("top_tags", top_per_group(contenders, _WINDOW, [F.desc("post_count"), "tag"], self._limit))
+
+
 def start_follower_growth(
     feed: DataFrame,
     output_dir: str,
@@ -24,15 +92,8 @@ def start_follower_growth(
     gainers: int = defaults.TOP_GAINERS,
     active: int = defaults.TOP_ACTIVE,
 ) -> StreamingQuery:
-    """Keep the follower report current. Gains can fall, so all accounts are ranked anew each time."""
-    store = Store(feed.sparkSession, output_dir)
-
-    def publish(summaries: DataFrame, _batch_id: int) -> None:
-        with store.update() as update:
-            update.replace("ranking", growth_ranking(materialize(summaries), gainers, active))
-
-    writer = summarize_accounts(feed).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, output_dir, interval)
+    """Keep the follower report current, at a cost that follows the accounts of each batch."""
+    return follow(summarize_accounts(feed), _GrowthRanking(feed.sparkSession, output_dir, gainers, active), interval)
 
 
 def read_follower_growth(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -49,30 +110,15 @@ def start_trending_tags(
     slide: str = "6 hours",
     limit: int = 10,
 ) -> StreamingQuery:
-    """Keep the top tags of sliding windows current.
-
-    Counts only grow, so a window's new top list is among its old one and the counts that just changed.
-    """
-    store = Store(feed.sparkSession, output_dir)
-    window = ["window_start", "window_end"]
+    """Keep the top tags of sliding windows current."""
     counts = (
         tagged_posts(feed, "created_at")
         .groupBy(F.window("created_at", length, slide), "tag")
         .count()
         .select("window.start", "window.end", "tag", "count")
-        .toDF(*window, "tag", "post_count")
+        .toDF(*_WINDOW, "tag", "post_count")
     )
-
-    def publish(changed: DataFrame, _batch_id: int) -> None:
-        with store.update() as update:
-            contenders = (
-                changed.unionByName(update.read("top_tags", _TRENDING_SCHEMA).drop("rank"))
-                .groupBy(*window, "tag")
-                .agg(F.max("post_count").alias("post_count"))
-            )
-            update.replace("top_tags", top_per_group(contenders, window, [F.desc("post_count"), "tag"], limit))
-
-    return start(counts.writeStream.outputMode("update").foreachBatch(publish), output_dir, interval)
+    return follow(counts, _TrendingTags(feed.sparkSession, output_dir, limit, length=length, slide=slide), interval)
 
 
 def read_trending_tags(spark: SparkSession, output_dir: str) -> DataFrame:

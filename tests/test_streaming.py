@@ -13,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 from tagtide.jobs.refresh import StoredTagReport, StoredTagTrend
 from tagtide.operators.watchlist import INLINE_TERMS
 from tagtide.sources.filesystem import Location
+from tagtide.sources.store import Store
 from tagtide.sources.tables import TERM_SCHEMA
 from tagtide.streaming import ingest, monitors, rankings, routing
 from tagtide.streaming.feed import follow, read_feed
-from tests.builders import at, crash_before_commit, feed_table, post, write_lines
+from tests.builders import at, crash_before_commit, feed_frame, feed_table, post, write_lines
 from tests.comparison import assert_rows, rows_of
 
 
@@ -143,6 +144,26 @@ def test_a_gainer_can_drop_out_of_the_ranking(spark, landings, out):
         assert_rows(rankings.read_follower_growth(spark, out), [leader])
 
 
+def test_an_account_beyond_the_contenders_moves_up_when_all_of_them_fall(spark, landings, out):
+    seen = [(f"u{gain}", day, gain * day, 1) for gain in range(1, 8) for day in (1, 2)]
+    seen += [("u7", 3, 0, 2), *((f"u{gain}", 3, 0, 3) for gain in (4, 5, 6))]
+    messages = [
+        post(None, name, f"2024-03-0{day}", verified=True, followers_count=count, delivery=number)
+        for name, day, count, number in seen
+    ]
+    for feed, leader in zip(landings(messages), [(1, "u7", 7, 0), (1, "u6", 6, 0), (1, "u3", 3, 0)]):
+        rankings.start_follower_growth(feed, out, gainers=1, active=1).awaitTermination()
+        assert_rows(rankings.read_follower_growth(spark, out), [leader])
+    assert Store(spark, out).read("accounts").count() == 7 + 1 + 3
+
+
+def test_a_store_refuses_the_batches_of_another_stream(spark, landings, out):
+    job = monitors.FirstSightings(spark, out)
+    job.apply_micro_batch(feed_frame(spark, [post(delivery=1)]), "an earlier checkpoint", 0)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        follow(next(landings([post(delivery=2)])), job).awaitTermination()
+
+
 def test_a_tag_outside_the_top_list_keeps_its_count_across_a_crash(spark, landings, out):
     sent = [("#a #b", 1), ("#a", 1), ("#b #b", 2), ("#b", 2)]
     feeds = landings([post(text, time="2024-03-04 07:00", delivery=number) for text, number in sent])
