@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.dates import DAY_SECONDS, SECOND_MICROS
 from tagtide.functions.posts import mentions, post_day, present
 from tagtide.functions.text import distinct_hashtags
+from tagtide.graph.base import NotConverged
 from tagtide.models.holdout import held_out
 from tagtide.operators.growth import summarize_accounts, verified_gains
 from tagtide.operators.running import distribution
@@ -35,8 +36,17 @@ def _with_features(accounts: DataFrame, values: Sequence[Column]) -> DataFrame:
     return accounts.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def segment_accounts(posts: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Cluster accounts by k-means on their activity, audience and hashtag use, each on a standardised log scale."""
+def _require_settled(steps: int, max_steps: int) -> None:
+    """MLlib stops at its limit without a word, so it is allowed one step more than it may use."""
+    if steps > max_steps:
+        raise NotConverged(f"the fit did not settle within {max_steps} steps")
+
+
+def segment_accounts(posts: DataFrame, segments: int = 8, seed: int = 1, max_steps: int = 1000) -> DataFrame:
+    """Cluster accounts by k-means on their activity, audience and hashtag use, each on a standardised log scale.
+
+    Raises ``NotConverged`` if the centres still move after ``max_steps``.
+    """
     named = posts.where(present("screen_name"))
     medians = distribution(named.where(F.col("followers_count") >= 0), "screen_name", "followers_count")
     features = ["post_count", "active_days", "median_followers", "tags_per_post"]
@@ -53,12 +63,16 @@ def segment_accounts(posts: DataFrame, segments: int = 8, seed: int = 1) -> Data
         return accounts.withColumn("segment", F.lit(0))
     standardised = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments)]
     scaled = _with_features(accounts, standardised)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(scaled)
+    model = KMeans(k=segments, seed=seed, maxIter=max_steps + 1, tol=0.01, predictionCol="segment").fit(scaled)
+    _require_settled(model.summary.numIter, max_steps)
     return model.transform(scaled).select(*accounts.columns, F.col("segment").alias("segment", metadata={}))
 
 
-def score_verified(posts: DataFrame) -> DataFrame:
-    """How much each account resembles a verified one, by logistic regression on accounts that aren't held out."""
+def score_verified(posts: DataFrame, max_steps: int = 1000) -> DataFrame:
+    """How much each account resembles a verified one, by logistic regression on accounts that aren't held out.
+
+    Raises ``NotConverged`` if the fit still improves after ``max_steps``.
+    """
     log_followers = F.log1p(F.when(F.col("followers_count") > 0, F.col("followers_count")))
     accounts = materialize(
         posts.where(present("screen_name"))
@@ -81,7 +95,9 @@ def score_verified(posts: DataFrame) -> DataFrame:
     training = examples.where(~F.col("held_out"))
     positives, count = training.agg(F.count_if("ever_verified"), F.count("*")).first()
     if 0 < positives < count:
-        examples = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training).transform(examples)
+        model = LogisticRegression(regParam=0.001, maxIter=max_steps + 1, tol=1e-4).fit(training)
+        _require_settled(model.summary.totalIterations, max_steps)
+        examples = model.transform(examples)
         score = vector_to_array(F.col("probability"))[1]
     else:
         score = F.lit((positives + 1) / (count + 2))

@@ -3,59 +3,49 @@
 Inside this module a candidate tag goes by its popularity rank, its ``choice``, which also breaks ties.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import WEEK_DAYS, utc_day
 from tagtide.functions.posts import present
 from tagtide.functions.text import distinct_hashtags
 from tagtide.models.holdout import first_test_day
-from tagtide.operators.baskets import count_pairs, merged_baskets
+from tagtide.operators.baskets import count_pairs, merged_baskets, thinned
 from tagtide.operators.links import both_directions
 from tagtide.operators.lookup import Lookup, find_hot_keys
 from tagtide.operators.ranking import top_per_group, with_global_rank
 from tagtide.operators.tag_series import attributed
 from tagtide.sources.scratch import materialize
 
-# The size of the model: how many other tags each tag votes for.
-NEIGHBOURS = 20
-
 # Votes are whole numbers, so their sums don't depend on the order of the rows.
 _FULL_VOTE = 1_000_000
 _CHOICES_PER_ROW = 4096
 
 
-def _ballots(baskets: DataFrame, candidates: Lookup) -> Lookup:
-    """Each candidate's ``votes``: for the tags that its users have most often combined it with.
+def _ballots(baskets: DataFrame, candidates: Lookup, min_confidence: float) -> Lookup:
+    """Each candidate's votes: a ``score`` for every ``choice`` that its users combine it with.
 
     An account counts once per distinct basket, however often it posts that. A candidate's vote for
     itself has no score and marks it as used.
     """
-    together = count_pairs(materialize(baskets.groupBy("tags").agg(F.count("*").alias("posts"))), candidates)
-    among_candidates = candidates.keep(candidates.keep(together, on="tag_a"), on="tag_b")
-    directed = candidates.attach(both_directions(among_candidates), F.col("rank").alias("choice"), on="neighbour")
-    closest = (
-        top_per_group(directed, ["tag"], [F.desc("shared_posts"), "choice"], NEIGHBOURS)
-        .groupBy("tag")
-        .agg(F.collect_list(F.struct("choice", "shared_posts")).alias("closest"))
-    )
-    for_others = F.transform(
-        "closest", lambda other: _vote(other["choice"], other["shared_posts"] * _FULL_VOTE / F.col("users"))
+    merged = materialize(baskets.groupBy("tags").agg(F.count("*").alias("posts")))
+    together = both_directions(count_pairs(materialize(thinned(merged, candidates)), candidates))
+    directed = candidates.attach(together, F.col("rank").alias("choice"), on="neighbour")
+    confidence = F.col("shared_posts") / F.col("users")
+    for_others = (
+        candidates.attach(directed, "users")
+        .where(confidence >= min_confidence)
+        .select("tag", "choice", (confidence * _FULL_VOTE).cast("long").alias("score"))
     )
-    votes = F.array_append(F.coalesce(for_others, F.array()), _vote(F.col("rank"), F.lit(None)))
-    ballots = candidates.table.join(closest, "tag", "left").select("tag", "users", votes.alias("votes"))
-    return Lookup.store(ballots, "tag", "users")
-
-
-def _vote(choice: Column, score: Column) -> Column:
-    return F.struct(choice.alias("choice"), score.cast("long").alias("score"))
+    for_itself = candidates.table.select("tag", F.col("rank").alias("choice"))
+    ballots = Lookup.store(for_others.unionByName(for_itself, allowMissingColumns=True), "tag")
+    return ballots.weighted_by(candidates.table, "tag", "users")
 
 
 def _tally(uses: DataFrame, ballots: Lookup, count: int) -> DataFrame:
     """Each account's ``count`` unused candidates with most votes from its tags."""
     scored = (
-        ballots.attach(uses, "votes")
-        .select("screen_name", F.inline("votes"))
+        ballots.attach(uses, "choice", "score")
         .groupBy("screen_name", "choice")
         .agg(F.sum("score").alias("score"), F.bool_and(present("score")).alias("unused"))
         .where("unused")
@@ -78,12 +68,13 @@ def _fill_up(short: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     )
 
 
-def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5) -> DataFrame:
+def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5, min_confidence: float = 0.01) -> DataFrame:
     """For each account that has used a tag, ``count`` tags that it hasn't, by ``rank``.
 
-    Candidates are the tags with at least ``min_users`` accounts. Each of an account's tags votes for
-    its neighbours. Candidates without a vote follow by popularity, so a list is only short if the
-    account has used all the others.
+    Candidates are the tags with at least ``min_users`` accounts. The model is the set of association
+    rules "users of this tag combine it with that one" that hold with ``min_confidence``, however many there
+    are, and each of an account's tags votes by all its rules. Candidates without a vote follow by
+    popularity, so a list is only short if the account has used all the others.
     """
     named = posts.where(present("screen_name"))
     baskets = materialize(merged_baskets(named, distinct_hashtags("text"), "screen_name"))
@@ -91,7 +82,7 @@ def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5) -> Dat
     accounts = materialize(uses.groupBy("screen_name").agg(F.count("*").alias("used_tags")))
     audiences = uses.groupBy("tag").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
     candidates = Lookup.store(with_global_rank(audiences, [F.desc("users"), "tag"]), "tag", "users")
-    ballots = _ballots(baskets, candidates)
+    ballots = _ballots(baskets, candidates, min_confidence)
 
     # Gathering an ordinary account's tags in one task spares shuffling their many votes.
     is_hot = F.col("screen_name").isin(*find_hot_keys(accounts, "screen_name", "used_tags"))
