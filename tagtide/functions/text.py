@@ -49,6 +49,11 @@ def distinct_hashtags(text: Column | str) -> Column:
     return F.array_distinct(hashtags(text))
 
 
+def mentioned_names(text: Column | str) -> Column:
+    """What follows the ``@`` that starts a token, without trailing punctuation; in order, repeats kept."""
+    return _find_all(text, f"@(?<!{_TOKEN_CHAR}@)({_UP_TO_TRAILING_PUNCTUATION})")
+
+
 def drop_hash(token: Column | str) -> Column:
     """A hashtag token without its first character, so ``##a`` gives ``#a``."""
     return F.substr(token, F.lit(2))

@@ -20,16 +20,18 @@ def _root_of(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
 
 
 def follow_pointers(pointers: DataFrame) -> Lookup:
-    """For a forest given as each ``id`` and its parent ``root``: the same ids with the root of their tree.
+    """For a forest given as each ``id`` and its parent ``root``: the root of each id's tree, and its ``depth``.
 
     Every step doubles the distance covered. Ids that many others point at are salted.
     """
-    roots = Lookup.store(pointers.select("id", "root"), "id")
+    roots = Lookup.store(pointers.select("id", "root", F.lit(1).alias("depth")), "id")
+    onwards = F.struct("root", "depth").alias("onwards")
     while True:
-        by_children = roots.salted_for(roots.table, "root")
-        jumped = _root_of(roots.table.withColumn("before", F.col("root")), "root", by_children)
-        table, moved = materialize_with(jumped, F.count_if(F.col("root") != F.col("before")))
-        roots = roots.with_table(table.drop("before"))
+        jumped = roots.salted_for(roots.table, "root").attach(roots.table, onwards, on="root", how="left")
+        depth = F.col("depth") + F.coalesce("onwards.depth", F.lit(0))
+        jumped = jumped.withColumns({"root": F.coalesce("onwards.root", "root"), "depth": depth})
+        table, moved = materialize_with(jumped, F.count("onwards"))
+        roots = roots.with_table(table.drop("onwards"))
         if not moved:
             return roots
 
