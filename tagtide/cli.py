@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from itertools import groupby
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql import SparkSession
 from tagtide import defaults
 from tagtide.jobs import refresh, reports
 from tagtide.jobs.archive import Archive
+from tagtide.jobs.charts import publish_charts
 from tagtide.jobs.exports import export_matching_posts
+from tagtide.jobs.repair import repair_corpus
 from tagtide.plans.catalog import all_plans
 from tagtide.session import build_session
 from tagtide.sources.tables import ARCHIVE_SCHEMA, FEED_SCHEMA, TERM_SCHEMA, read_table
@@ -24,7 +27,7 @@ _Handler = Callable[[SparkSession, argparse.Namespace], None]
 _REFRESHED = {
     "hashtag-report": lambda spark, args: refresh.StoredTagReport(spark, args.output, args.min_count),
     "account-gains": lambda spark, args: refresh.StoredAccountGains(spark, args.output),
-    "tag-trend": lambda spark, args: refresh.StoredTagTrend(spark, args.output, args.text, args.country),
+    "tag-trend": lambda spark, args: refresh.StoredTagTrend(spark, args.output, args.needle, args.country),
 }
 _FOLLOWED = {
     **_REFRESHED,
@@ -33,7 +36,12 @@ _FOLLOWED = {
     "hourly-counts": lambda spark, args: monitors.HourlyCounts(spark, args.output),
     "sessions": lambda spark, args: monitors.PostingSessions(spark, args.output),
 }
-_RANKED = {"follower-growth": rankings.start_follower_growth, "trending-tags": rankings.start_trending_tags}
+_RANKED = {
+    "follower-growth": lambda feed, args: rankings.start_follower_growth(
+        feed, args.output, args.interval, gainers=args.gainers, active=args.active
+    ),
+    "trending-tags": lambda feed, args: rankings.start_trending_tags(feed, args.output, args.interval),
+}
 
 
 def _hashtag_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,27 +51,40 @@ def _hashtag_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follower_growth(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the verified accounts in JSON-lines shards by the followers they gained."""
-    reports.run_follower_growth(spark, args.input, args.output, args.gainers, args.active)
+    reports.run_follower_growth(spark, args.input, args.output, args.gainers, args.active, args.verified_key)
 
 
 def _tag_trend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Track the daily accounts in JSON-lines shards that mention a text from one country."""
-    reports.run_tag_trend(spark, args.input, args.output, args.text, args.country)
+    reports.run_tag_trend(spark, args.input, args.output, args.needle, args.country)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make whichever of the three reports of a folder of shards is not published yet."""
-    reports.publish_reports(spark, args.input, args.output, shard_suffix=args.suffix, shard_count=args.shards)
+    settings = reports.ReportSettings(*(getattr(args, field.name) for field in fields(reports.ReportSettings)))
+    shards = {"shard_suffix": args.suffix, "shard_count": args.shards}
+    reports.publish_reports(spark, args.input, args.output, settings=settings, **shards)
+
+
+def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the data of the five charts from a folder of published reports."""
+    publish_charts(spark, args.input, args.output)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a folder of shards with uniform keys and times, and set its malformed lines aside."""
+    repair_corpus(spark, args.input, args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new JSON-lines files of a folder into a typed table laid out by day."""
-    ingest.start_ingest(spark, args.input, args.output, args.interval).awaitTermination()
+    query = ingest.start_ingest(spark, args.input, args.output, args.interval, verified_key=args.verified_key)
+    query.awaitTermination()
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the posts of a Parquet archive that are behind a trend, as JSON lines."""
-    export_matching_posts(read_table(spark, args.input, ARCHIVE_SCHEMA), args.output, args.text, args.country)
+    export_matching_posts(read_table(spark, args.input, ARCHIVE_SCHEMA), args.output, args.needle, args.country)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +106,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current with the deliveries that land in a folder."""
     feed = read_feed(spark, args.input)
     if args.job in _RANKED:
-        query = _RANKED[args.job](feed, args.output, args.interval)
+        query = _RANKED[args.job](feed, args)
     else:
         query = follow(feed, _FOLLOWED[args.job](spark, args), args.interval)
     query.awaitTermination()
@@ -124,18 +145,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     hashtags = command("hashtag-report", _hashtag_report)
-    hashtags.add_argument("--top", type=int, default=defaults.TOP_TAGS, help="tags in the final file")
     hashtags.add_argument("--resume", action="store_true", help="reuse the finished counts of a stopped run")
 
     growth = command("follower-growth", _follower_growth, inputs="+")
-    growth.add_argument("--gainers", type=int, default=defaults.TOP_GAINERS, help="accounts in the report")
-    growth.add_argument("--active", type=int, default=defaults.TOP_ACTIVE, help="accounts that count as active")
-
     trend = command("tag-trend", _tag_trend, inputs="+")
 
     publish = command("publish", _publish)
-    publish.add_argument("--shards", type=int, default=defaults.SHARD_COUNT, help="number of shards")
+    publish.add_argument("--shards", type=int, help="hold growth and trend to this many shards; by default all")
     publish.add_argument("--suffix", default=defaults.SHARD_SUFFIX, help="what follows a shard's number")
+    command("charts", _charts)
+    command("repair", _repair)
 
     load, extract = command("ingest", _ingest), command("extract", _extract)
     command("merge", _merge).add_argument("--archive", required=True, help="Parquet posts to start from")
@@ -148,10 +167,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", required=True, choices=[*_FOLLOWED, *_RANKED])
     watchlist.add_argument("--terms", required=True, help="Parquet table of watched searches")
 
-    for counting in (hashtags, refreshed, stream):
+    for counting in (hashtags, publish, refreshed, stream):
         counting.add_argument("--min-count", type=int, default=defaults.POPULAR_MIN_COUNT, help="popularity threshold")
-    for searching in (trend, extract, refreshed, stream):
-        searching.add_argument("--text", default=defaults.TRACKED_TEXT, help="literal text that the trend follows")
+    for cutting in (hashtags, publish):
+        cutting.add_argument("--top", type=int, default=defaults.TOP_TAGS, help="tags in the final file")
+    for ranking in (growth, publish, stream):
+        ranking.add_argument("--gainers", type=int, default=defaults.TOP_GAINERS, help="accounts in the report")
+        ranking.add_argument("--active", type=int, default=defaults.TOP_ACTIVE, help="accounts that count as active")
+    for parsing in (growth, publish, load):
+        parsing.add_argument("--verified-key", default=defaults.VERIFIED_KEY, help="how the posts spell that key")
+    for searching in (trend, publish, extract, refreshed, stream):
+        searching.add_argument("--text", dest="needle", default=defaults.TRACKED_TEXT, help="literal text to follow")
         searching.add_argument("--country", default=defaults.TRACKED_COUNTRY, help="country that the trend follows")
     for streaming in (load, stream, watchlist):
         streaming.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')

@@ -8,6 +8,9 @@ TOP_TAGS = 500
 TOP_GAINERS = 1000
 TOP_ACTIVE = 1000
 
+# How raw posts spell the key of the verified flag.
+VERIFIED_KEY = "verified"
+
 # The hashtag and country that the trend follows.
 TRACKED_TAG = "Vote"
 TRACKED_TEXT = f"#{TRACKED_TAG}"

@@ -11,6 +11,10 @@ _COMPLETE = rf"^{_DATE}{_MINUTES}{_SECONDS}(?:{_OFFSET})\z"
 _ABBREVIATED = rf"^({_DATE}(?:\z|{_MINUTES}(?:{_SECONDS})?))({_OFFSET})?\z"
 _ZERO_TIME = "0000-00-00T00:00:00"
 
+_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_WEEKDAY = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
+_SPELLED = rf"^{_WEEKDAY} (?:{'|'.join(_MONTHS)}) (\d\d) (\d\d:\d\d:\d\d) ([+-]\d{{4}}) (\d{{4}})\z"
+
 
 def parse_instant(raw: Column) -> Column:
     """An ISO 8601 date or date-time as an instant, in UTC unless it has an offset; else null."""
@@ -24,6 +28,12 @@ def parse_instant(raw: Column) -> Column:
     return F.when(raw.rlike(_COMPLETE), raw).when(raw.rlike(_ABBREVIATED), completed).try_cast("timestamp")
 
 
+def spelled_time_as_iso(raw: Column) -> Column:
+    """A time like ``Mon Mar 04 10:00:00 +0000 2024`` in ISO 8601, whatever its weekday; other text as it is."""
+    month = F.array_position(F.lit(_MONTHS), F.substring(raw, 5, 3))
+    return F.regexp_replace(raw, F.lit(_SPELLED), F.format_string("$4-%02d-$1T$2$3", month))
+
+
 def parse_flag(raw: Column) -> Column:
     """True for ``true`` in any letter case, false for any other value, null for null."""
     return raw.rlike(r"(?i)^true\z")

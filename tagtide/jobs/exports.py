@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tagtide import defaults
 from tagtide.operators.hashtags import tag_usage
 from tagtide.operators.line_quality import audit_lines, rejected_lines, shard_summary
-from tagtide.operators.related import related_tag_report
+from tagtide.operators.related import related_tag_report, report_of_top_tags
 from tagtide.operators.sketches import audience_sketches
 from tagtide.operators.tag_series import trends_by_country
 from tagtide.operators.trends import matching_posts
@@ -26,16 +26,25 @@ QUARANTINE = "quarantine"
 
 
 def _store_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    path = Output(rows.sparkSession, output_dir, name).next_path()
-    rows.write.options(**MARK_SUCCESS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    output = Output(rows.sparkSession, output_dir, name)
+    with output.replacing() as path:
+        rows.write.options(**MARK_SUCCESS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(output.path)
+
+
+def _store_report(report: DataFrame, output_dir: str) -> DataFrame:
+    output = Output(report.sparkSession, output_dir, TAG_REPORT)
+    with output.replacing() as path:
+        csv_reports.write_tag_report(report, path)
+    return csv_reports.read_tag_report(report.sparkSession, output.path)
 
 
 def export_tag_usage(posts: DataFrame, output_dir: str) -> DataFrame:
     """The counts of every hashtag, with no threshold, as CSV."""
-    path, usage = Output(posts.sparkSession, output_dir, TAG_USAGE).next_path(), tag_usage(posts)
-    csv_reports.write_csv(usage, path)
-    return csv_reports.read_csv(posts.sparkSession, path, usage.schema.toDDL())
+    output, usage = Output(posts.sparkSession, output_dir, TAG_USAGE), tag_usage(posts)
+    with output.replacing() as path:
+        csv_reports.write_csv(usage, path)
+    return csv_reports.read_csv(posts.sparkSession, output.path, usage.schema.toDDL())
 
 
 @scratch_scope()
@@ -48,19 +57,26 @@ def export_tag_report(
     include_self: bool = True,
 ) -> DataFrame:
     """The uncut hashtag report of typed posts, as CSV."""
-    path = Output(posts.sparkSession, output_dir, TAG_REPORT).next_path()
     report = related_tag_report(posts, min_count, clean_related=clean_related, include_self=include_self)
-    csv_reports.write_tag_report(report, path)
-    return csv_reports.read_tag_report(posts.sparkSession, path)
+    return _store_report(report, output_dir)
+
+
+@scratch_scope()
+def export_top_tags(
+    posts: DataFrame, output_dir: str, top: int = defaults.TOP_TAGS, min_count: int = defaults.POPULAR_MIN_COUNT
+) -> DataFrame:
+    """The ``top`` rows of the hashtag report of typed posts, with their whole related lists, as CSV."""
+    return _store_report(report_of_top_tags(posts, top, min_count), output_dir)
 
 
 def export_matching_posts(
     posts: DataFrame, output_dir: str, needle: str = defaults.TRACKED_TEXT, country: str = defaults.TRACKED_COUNTRY
 ) -> DataFrame:
     """The posts behind a trend, as JSON lines that the three reports can read."""
-    path = Output(posts.sparkSession, output_dir, MATCHING_POSTS).next_path()
-    json_lines.write_posts(matching_posts(posts, needle, country), path)
-    return json_lines.read_posts_with_ids(posts.sparkSession, path)
+    output = Output(posts.sparkSession, output_dir, MATCHING_POSTS, needle=needle, country=country)
+    with output.replacing() as path:
+        json_lines.write_posts(matching_posts(posts, needle, country), path)
+    return json_lines.read_posts_with_ids(posts.sparkSession, output.path)
 
 
 def export_tag_trends(posts: DataFrame, output_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ Each step writes a named ``Output`` of the output folder, which a rerun replaces
 
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tagtide.operators.lookup import Lookup
 from tagtide.operators.related import related_pairs, report_baskets, report_from_pairs, top_of_report
 from tagtide.operators.trends import daily_trend, matching_posts
 from tagtide.sources import csv_reports
+from tagtide.sources.filesystem import fingerprint
 from tagtide.sources.json_lines import read_posts, shard_paths
 from tagtide.sources.outputs import Output
 from tagtide.sources.scratch import materialize, scratch_scope
@@ -27,22 +29,36 @@ RELATED_TAGS = "related_tags"
 HASHTAG_REPORT = "hashtag_report"
 FOLLOWER_GROWTH = "follower_growth"
 TAG_TREND = "tag_trend"
+REPORTS = (HASHTAG_REPORT, FOLLOWER_GROWTH, TAG_TREND)
 
-REPORT_SCHEMAS = {
-    HASHTAG_REPORT: csv_reports.TAG_REPORT_SCHEMA,
-    FOLLOWER_GROWTH: csv_reports.GROWTH_SCHEMA,
-    TAG_TREND: csv_reports.TREND_SCHEMA,
-}
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """The parameters of all three reports."""
+
+    min_count: int = defaults.POPULAR_MIN_COUNT
+    top: int = defaults.TOP_TAGS
+    gainers: int = defaults.TOP_GAINERS
+    active: int = defaults.TOP_ACTIVE
+    verified_key: str = defaults.VERIFIED_KEY
+    needle: str = defaults.TRACKED_TEXT
+    country: str = defaults.TRACKED_COUNTRY
+
+
+def _output(spark: SparkSession, inputs: str | Sequence[str], output_dir: str, name: str, **settings: object) -> Output:
+    """A result that counts as finished only for the same files and settings."""
+    corpus = fingerprint(spark, [inputs] if isinstance(inputs, str) else inputs)
+    return Output(spark, output_dir, name, corpus=corpus, **settings)
 
 
 def run_popular_tags(
     spark: SparkSession, input_dir: str, output_dir: str, min_count: int = defaults.POPULAR_MIN_COUNT
 ) -> DataFrame:
     """Count the hashtags in a folder of raw posts, store the popular ones and return them as stored."""
-    path = Output(spark, output_dir, POPULAR_TAGS).next_path()
-    popular = keep_popular(count_tags(read_posts(spark, input_dir)), min_count)
-    csv_reports.write_tag_counts(popular, path)
-    return csv_reports.read_tag_counts(spark, path)
+    counts = _output(spark, input_dir, output_dir, POPULAR_TAGS, min_count=min_count)
+    with counts.replacing() as path:
+        csv_reports.write_tag_counts(keep_popular(count_tags(read_posts(spark, input_dir)), min_count), path)
+    return csv_reports.read_tag_counts(spark, counts.path)
 
 
 @scratch_scope()
@@ -56,16 +72,19 @@ def run_related_tags(
 ) -> DataFrame:
     """Store the popular tags and the uncut hashtag report, parsing the raw posts once; return the report.
 
-    With ``resume``, popular tags that an earlier run wrote to the end are used instead of counting.
+    With ``resume``, popular tags that an earlier run finished for the same files and threshold are used
+    instead of counting.
     """
-    counts = Output(spark, output_dir, POPULAR_TAGS)
+    counts = _output(spark, input_dir, output_dir, POPULAR_TAGS, min_count=min_count)
     baskets = materialize(report_baskets(read_posts(spark, input_dir)))
     if not (resume and counts.is_finished()):
-        csv_reports.write_tag_counts(keep_popular(count_basket_tags(baskets), min_count), counts.next_path())
-    popular = Lookup.measure(csv_reports.read_tag_counts(spark, counts.current_path()), "tag", "tag_count")
-    path = Output(spark, output_dir, RELATED_TAGS).next_path()
-    csv_reports.write_tag_report(report_from_pairs(related_pairs(baskets, popular), popular), path)
-    return csv_reports.read_tag_report(spark, path)
+        with counts.replacing() as path:
+            csv_reports.write_tag_counts(keep_popular(count_basket_tags(baskets), min_count), path)
+    popular = Lookup.measure(csv_reports.read_tag_counts(spark, counts.path), "tag", "tag_count")
+    report = Output(spark, output_dir, RELATED_TAGS, min_count=min_count)
+    with report.replacing() as path:
+        csv_reports.write_tag_report(report_from_pairs(related_pairs(baskets, popular), popular), path)
+    return csv_reports.read_tag_report(spark, report.path)
 
 
 def run_hashtag_report(
@@ -78,8 +97,9 @@ def run_hashtag_report(
     resume: bool = False,
 ) -> DataFrame:
     """Do the work of ``run_related_tags``, then write the ``top`` tags as one file and return them."""
+    output = _output(spark, input_dir, output_dir, HASHTAG_REPORT, min_count=min_count, top=top)
     report = run_related_tags(spark, input_dir, output_dir, min_count, resume=resume)
-    return _write_ranking(top_of_report(report, top), output_dir, HASHTAG_REPORT)
+    return _write_ranking(top_of_report(report, top), output, csv_reports.TAG_REPORT_SCHEMA)
 
 
 @scratch_scope()
@@ -89,10 +109,13 @@ def run_follower_growth(
     output_dir: str,
     gainers: int = defaults.TOP_GAINERS,
     active: int = defaults.TOP_ACTIVE,
+    verified_key: str = defaults.VERIFIED_KEY,
 ) -> DataFrame:
     """Write the top verified gainers as one ``name,gain,flag`` file and return them as stored."""
-    ranking = follower_growth(read_posts(spark, shards, keep_malformed=True), gainers, active)
-    return _write_ranking(ranking, output_dir, FOLLOWER_GROWTH)
+    settings = {"gainers": gainers, "active": active, "verified_key": verified_key}
+    output = _output(spark, shards, output_dir, FOLLOWER_GROWTH, **settings)
+    posts = read_posts(spark, shards, keep_malformed=True, verified_key=verified_key)
+    return _write_ranking(follower_growth(posts, gainers, active), output, csv_reports.GROWTH_SCHEMA)
 
 
 def run_tag_trend(
@@ -103,50 +126,58 @@ def run_tag_trend(
     country: str = defaults.TRACKED_COUNTRY,
 ) -> DataFrame:
     """Write the trend of a text in a country as one ``day,average`` file and return it as stored."""
-    path = Output(spark, output_dir, TAG_TREND).next_path()
+    output = _output(spark, shards, output_dir, TAG_TREND, needle=needle, country=country)
     matches = matching_posts(read_posts(spark, shards, keep_malformed=True), needle, country)
-    csv_reports.write_trend(daily_trend(matches), path)
-    return csv_reports.read_trend(spark, path)
+    with output.replacing() as path:
+        csv_reports.write_trend(daily_trend(matches), path)
+    return csv_reports.read_trend(spark, output.path)
 
 
-def _write_ranking(ranking: DataFrame, output_dir: str, name: str) -> DataFrame:
-    path = Output(ranking.sparkSession, output_dir, name).next_path()
-    csv_reports.write_ordered_csv(ranking, path, "rank", ranking.drop("rank").columns)
-    return csv_reports.read_ordered_csv(ranking.sparkSession, path, REPORT_SCHEMAS[name])
+def _write_ranking(ranking: DataFrame, output: Output, schema: str) -> DataFrame:
+    with output.replacing() as path:
+        csv_reports.write_ordered_csv(ranking, path, "rank", ranking.drop("rank").columns)
+    return csv_reports.read_ordered_csv(ranking.sparkSession, output.path, schema)
 
 
 def publish_reports(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    names: Sequence[str] = tuple(REPORT_SCHEMAS),
+    names: Sequence[str] = REPORTS,
+    settings: ReportSettings = ReportSettings(),
     *,
     shard_suffix: str = defaults.SHARD_SUFFIX,
-    shard_count: int = defaults.SHARD_COUNT,
+    shard_count: int | None = None,
 ) -> list[str]:
     """Make those of the named reports that are not published yet, and return their names.
 
-    A report is published once its folder was written to the end. The first failure ends the run, and
-    the next run goes on from there.
+    A report is published once it was written to the end from the same files with the same settings. The
+    first failure ends the run, and the next run goes on from there. All reports read the whole folder,
+    unless ``shard_count`` holds the follower report and the trend to that many numbered shards.
     """
-    shards = shard_paths(posixpath.join(input_dir, defaults.SHARD_PREFIX), shard_suffix, shard_count)
-    makers = {
-        HASHTAG_REPORT: lambda: run_hashtag_report(spark, input_dir, output_dir, resume=True),
-        FOLLOWER_GROWTH: lambda: run_follower_growth(spark, shards, output_dir),
-        TAG_TREND: lambda: run_tag_trend(spark, shards, output_dir),
+    prefix = posixpath.join(input_dir, defaults.SHARD_PREFIX)
+    shards = [input_dir] if shard_count is None else shard_paths(prefix, shard_suffix, shard_count)
+    jobs = {
+        HASHTAG_REPORT: (partial(run_hashtag_report, resume=True), input_dir, ("min_count", "top")),
+        FOLLOWER_GROWTH: (run_follower_growth, shards, ("gainers", "active", "verified_key")),
+        TAG_TREND: (run_tag_trend, shards, ("needle", "country")),
     }
-    missing = [name for name in names if not Output(spark, output_dir, name).is_finished()]
-    for name in missing:
-        makers[name]()
-    return missing
+    made = []
+    for name in names:
+        run, inputs, parameters = jobs[name]
+        values = {parameter: getattr(settings, parameter) for parameter in parameters}
+        if not _output(spark, inputs, output_dir, name, **values).is_finished():
+            run(spark, inputs, output_dir, **values)
+            made.append(name)
+    return made
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records of all three reports: ``report``, ``position``, ``subject``, ``amount`` and ``detail``."""
 
     def records(name: str) -> DataFrame:
-        path = Output(spark, output_dir, name).current_path()
+        path = Output(spark, output_dir, name).path
         rows = csv_reports.read_ordered_csv(spark, path, "subject string, amount double, detail string")
         return rows.select(F.lit(name).alias("report"), "*").withColumnRenamed("rank", "position")
 
-    return reduce(DataFrame.unionByName, map(records, REPORT_SCHEMAS))
+    return reduce(DataFrame.unionByName, map(records, REPORTS))

@@ -34,6 +34,5 @@ def trend_series(trend: DataFrame) -> DataFrame:
         F.row_number().over(Window.orderBy("day")).alias("position"),
         "day",
         F.date_format("day", "MM-dd").alias("label"),
-        "user_count",
-        "rolling_average",
+        *trend.drop("day").columns,
     )

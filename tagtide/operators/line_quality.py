@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.fields import parse_count, parse_instant
-from tagtide.sources.json_lines import parse_line, parse_objects
+from tagtide.sources.json_lines import STRING_MARK, is_blank, parse_line, parse_objects, with_marked_strings
 
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
-_TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 _POST_FAULTS: dict[str, Callable[[Column], Column]] = {
     "no_text": lambda post: post["text"].isNull(),
@@ -40,7 +38,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     Reading values as text loses the difference between ``5`` and ``"5"``, so a mark is put at the start
     of every JSON string first. A key that an object repeats counts once, with its last value.
     """
-    marked = lines.withColumn("line", F.regexp_replace("line", _JSON_STRING, f'"{_STRING_MARK}$1"'))
+    marked = lines.withColumn("line", with_marked_strings("line"))
     objects = marked.select("shard", F.explode(parse_objects(F.col("line"))).alias("object"))
     last_to_first = objects.select(
         "shard", F.reverse(F.map_keys("object")).alias("keys"), F.reverse(F.map_values("object")).alias("values")
@@ -50,7 +48,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
         F.array_position("keys", F.col("key")) == place + 1
     )
     per_shard = entries.groupBy("key", _json_type(F.get("values", place)).alias("json_type"), "shard").count()
-    field = F.substr("key", F.lit(len(_STRING_MARK) + 1)).alias("field")
+    field = F.substr("key", F.lit(len(STRING_MARK) + 1)).alias("field")
     return per_shard.groupBy(field, "json_type").agg(
         F.sum("count").alias("post_count"),
         F.count("*").cast("int").alias("shard_count"),
@@ -60,7 +58,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Tally the faults of each line. A line that should be set aside keeps its text and gets a ``reason``."""
-    blank = F.col("line").rlike(r"^[ \t]*\z")
+    blank = is_blank("line")
     parsed = lines.withColumn("posts", parse_line("line"))
 
     def size(posts: Column) -> Column:

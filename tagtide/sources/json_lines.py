@@ -12,29 +12,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagtide import defaults
+from tagtide.defaults import VERIFIED_KEY
 from tagtide.functions.fields import parse_count, parse_flag, parse_instant
 from tagtide.sources.filesystem import FILES_OF_ANY_AGE, MARK_SUCCESS, Location
 from tagtide.sources.tables import POST_FIELDS
 
 MALFORMED_LINE = "malformed_line"
 SHARD_DIGITS = 5
+STRING_MARK = "s"
 
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _READ_OPTIONS = {**_STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED_LINE, "recursiveFileLookup": "true"}
 
 
-def _text_schema(*extra_keys: str, verified_key: str = "verified") -> StructType:
+def _text_schema(*extra_keys: str, verified_key: str = VERIFIED_KEY) -> StructType:
     keys = [verified_key if name == "verified" else name for name in POST_FIELDS]
     return StructType([StructField(key, StringType()) for key in (*keys, *extra_keys)])
 
 
-def _typed_fields(verified_key: str = "verified") -> list[Column]:
+def typed_fields(verified_key: str = VERIFIED_KEY) -> list[Column]:
+    """The fields of a post, converted from columns that hold their raw text."""
     converted = {
         "created_at": parse_instant(F.col("created_at")),
         "verified": parse_flag(F.col(verified_key)),
         "followers_count": parse_count(F.col("followers_count")),
     }
-    return [converted.get(name, F.col(name)).alias(name) for name in POST_FIELDS]
+    # The parser would judge a filter on a bare column by the first value of a repeated key, not by the last.
+    return [converted.get(name, F.coalesce(name, name)).alias(name) for name in POST_FIELDS]
 
 
 def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, keep_malformed: bool) -> DataFrame:
@@ -44,7 +50,7 @@ def _read(spark: SparkSession, paths: str | Sequence[str], schema: StructType, k
 
 
 def read_posts(
-    spark: SparkSession, paths: str | Sequence[str], *, keep_malformed: bool = False, verified_key: str = "verified"
+    spark: SparkSession, paths: str | Sequence[str], *, keep_malformed: bool = False, verified_key: str = VERIFIED_KEY
 ) -> DataFrame:
     """Typed posts from JSON-lines files, or from all files below a folder. No line or value fails the read.
 
@@ -53,13 +59,13 @@ def read_posts(
     the flag ``Verified`` needs ``verified_key``.
     """
     raw = _read(spark, paths, _text_schema(verified_key=verified_key), keep_malformed)
-    return raw.select(*_typed_fields(verified_key))
+    return raw.select(*typed_fields(verified_key))
 
 
 def read_posts_with_ids(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_posts``, for files whose objects also carry a ``post_id``."""
     raw = _read(spark, path, _text_schema("post_id"), keep_malformed=False)
-    return raw.select(parse_count(F.col("post_id")).alias("post_id"), *_typed_fields())
+    return raw.select(parse_count(F.col("post_id")).alias("post_id"), *typed_fields())
 
 
 def shard_path(prefix: str, number: int, suffix: str) -> str:
@@ -67,6 +73,11 @@ def shard_path(prefix: str, number: int, suffix: str) -> str:
     return f"{prefix}{number:0{SHARD_DIGITS}d}{suffix}"
 
 
+def shard_name(number: int) -> str:
+    """The name under which this library writes a shard."""
+    return shard_path(defaults.SHARD_PREFIX, number, ".json")
+
+
 def shard_paths(prefix: str, suffix: str = defaults.SHARD_SUFFIX, count: int = defaults.SHARD_COUNT) -> list[str]:
     """The paths of the first ``count`` shards. The suffix may be a glob."""
     return [shard_path(prefix, number, suffix) for number in range(count)]
@@ -79,35 +90,48 @@ def _shard_number(spark: SparkSession, prefix: str) -> Column:
     name = F.array_remove(F.split("_metadata.file_path", "/"), "")[depth]
     # Spark reports paths percent-encoded, but leaves plus signs as they are.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.substring(decoded, len(name_start) + 1, SHARD_DIGITS).cast("int")
+    return F.regexp_substr(F.substr(decoded, F.lit(len(name_start) + 1)), F.lit(r"^\d+")).try_cast("int")
+
+
+def _all_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").text(path)
+
+
+def read_shard_lines(spark: SparkSession, prefix: str) -> DataFrame:
+    """The ``shard`` and the unparsed ``line`` of every line in the folder of some shards."""
+    lines = _all_lines(spark, posixpath.dirname(prefix) or ".")
+    return lines.select(_shard_number(spark, prefix).alias("shard"), F.col("value").alias("line"))
 
 
 def read_shards(
     spark: SparkSession,
     prefix: str,
     suffix: str = defaults.SHARD_SUFFIX,
-    count: int = defaults.SHARD_COUNT,
+    count: int | None = defaults.SHARD_COUNT,
     *,
-    verified_key: str = "verified",
+    verified_key: str = VERIFIED_KEY,
     infer_other_keys: bool = False,
 ) -> DataFrame:
     """The first ``count`` shards as one table with a ``shard`` column. Malformed lines are rows of nulls.
 
-    With ``infer_other_keys``, one more scan finds the remaining keys and their types, and adds them.
+    Without a count, the shards' whole folder is read. With ``infer_other_keys``, one more scan finds the
+    remaining keys and their types, and adds them.
     """
-    paths = shard_paths(prefix, suffix, count)
+    paths = [posixpath.dirname(prefix) or "."] if count is None else shard_paths(prefix, suffix, count)
     inferred = spark.read.options(**_READ_OPTIONS).json(paths).schema if infer_other_keys else []
     others = [field for field in inferred if field.name.lower() not in (*POST_FIELDS, MALFORMED_LINE)]
     raw = _read(spark, paths, StructType([*_text_schema(verified_key=verified_key), *others]), keep_malformed=True)
     shard = _shard_number(spark, prefix).alias("shard")
-    return raw.select(shard, *_typed_fields(verified_key), *(f"`{field.name}`" for field in others))
+    return raw.select(shard, *typed_fields(verified_key), *(f"`{field.name}`" for field in others))
 
 
-def stream_posts_and_rejects(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_posts_and_rejects(
+    spark: SparkSession, folder: str, files_per_batch: int, verified_key: str = VERIFIED_KEY
+) -> DataFrame:
     """A stream of the posts in a folder's files, plus a row with the ``malformed_line`` for each bad line."""
-    reader = spark.readStream.schema(_text_schema(MALFORMED_LINE))
+    reader = spark.readStream.schema(_text_schema(MALFORMED_LINE, verified_key=verified_key))
     raw = reader.options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE, **_READ_OPTIONS).json(folder)
-    return raw.select(*_typed_fields(), MALFORMED_LINE)
+    return raw.select(*typed_fields(verified_key), MALFORMED_LINE)
 
 
 def _unless_any_null(objects: Column) -> Column:
@@ -115,9 +139,22 @@ def _unless_any_null(objects: Column) -> Column:
     return F.get(F.filter(F.array(objects), lambda parsed: F.forall(parsed, F.isnotnull)), 0)
 
 
-def parse_line(line: Column | str) -> Column:
+def is_blank(line: str) -> Column:
+    """True for a line that is empty or holds only spaces and tabs."""
+    return F.col(line).rlike(r"^[ \t]*\z")
+
+
+def with_marked_strings(line: Column | str) -> Column:
+    """JSON text with ``STRING_MARK`` at the start of every string, keys too.
+
+    Values that are read as text then still show whether they were strings: ``5`` stays apart from ``"5"``.
+    """
+    return F.regexp_replace(line, _JSON_STRING, f'"{STRING_MARK}$1"')
+
+
+def parse_line(line: Column | str, *extra_keys: str) -> Column:
     """The posts of a line by the file reader's rules, fields still as text; null if blank or malformed."""
-    return _unless_any_null(F.from_json(line, ArrayType(_text_schema()), _STRICT_JSON))
+    return _unless_any_null(F.from_json(line, ArrayType(_text_schema(*extra_keys)), _STRICT_JSON))
 
 
 def parse_objects(line: Column) -> Column:
@@ -127,7 +164,22 @@ def parse_objects(line: Column) -> Column:
     return _unless_any_null(F.when(line.rlike(r"^\s*\["), several).otherwise(one))
 
 
+def read_posts_with_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_posts``, with the ``quoted_name``: the ``screen_name`` in a post's object ``quoted``, if a string."""
+    lines = _all_lines(spark, path)
+    raw = lines.select("value", F.posexplode(parse_line("value", "quoted"))).select("value", "pos", "col.*")
+    marked = F.from_json(with_marked_strings("value"), f"array<struct<{STRING_MARK}quoted string>>", _STRICT_JSON)
+    quoted = F.when(F.col("quoted").startswith("{"), F.get(marked, "pos")[f"{STRING_MARK}quoted"])
+    name = F.from_json(quoted, f"{STRING_MARK}screen_name string", _STRICT_JSON)[f"{STRING_MARK}screen_name"]
+    unmarked = F.when(F.col("quoted_name").startswith(STRING_MARK), F.substr("quoted_name", F.lit(2)))
+    return raw.select(*typed_fields(), name.alias("quoted_name")).withColumn("quoted_name", unmarked)
+
+
+def as_line(*fields: Column) -> Column:
+    """Typed fields as one JSON object that ``read_posts`` reads back unchanged."""
+    return F.to_json(F.struct(*fields), _TIME_FORMAT)
+
+
 def write_posts(posts: DataFrame, path: str) -> None:
     """Write posts as JSON lines that ``read_posts`` reads back unchanged."""
-    times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    posts.write.options(**times, **MARK_SUCCESS).json(path)
+    posts.write.options(**_TIME_FORMAT, **MARK_SUCCESS).json(path)

@@ -1,47 +1,62 @@
-"""Named results in an output folder, which a rerun replaces without destroying anything.
+"""Named results at fixed paths in an output folder, which a rerun replaces without destroying anything.
 
-Each run writes a new numbered folder, such as ``out/tag_trend/run-000002``. The result is the one with
-the highest number that was written to its end. So a rerun takes over the moment it is complete, and one
-that fails leaves the earlier result in place.
+A run writes a draft, and only a complete draft takes the place of ``out/tag_trend``. The result that was
+there is kept as ``out/_earlier/tag_trend/000001`` and so on. Spark's readers skip folders whose names start
+with an underscore, so they see neither drafts nor earlier results.
 """
 
+import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tagtide.sources.filesystem import Location
+from tagtide.sources.filesystem import Location, TemporaryFolder
 
 logger = logging.getLogger(__name__)
 
-_RUN_PREFIX = "run-"
+_DRAFTS = "_drafts"
+_EARLIER = "_earlier"
+_SETTINGS_FILE = "_settings.json"
+_PART_PREFIX = "part-"
 
 
 class Output:
-    """One named result and the runs that have written it."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, name: str) -> None:
-        self._folder = Location(spark, output_dir) / name
-
-    def next_path(self) -> str:
-        """The folder to write a replacement to."""
-        path = str(self._run(max(self._run_numbers(), default=0) + 1))
-        logger.info("writing %s", path)
-        return path
-
-    def current_path(self) -> str:
-        """The folder that holds the result."""
-        for number in sorted(self._run_numbers(), reverse=True):
-            if self._run(number).is_complete():
-                return str(self._run(number))
-        raise FileNotFoundError(f"no run has been written to its end in {self._folder}")
+    """One named result. ``settings`` are what it is made from, and are stored with it."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, **settings: object) -> None:
+        self._spark = spark
+        self._root = Location(spark, output_dir)
+        self._folder = self._root / name
+        self._history = self._root / _EARLIER / name
+        self._settings = json.dumps(settings, sort_keys=True)
+        self.path = str(self._folder)
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Yield a new path to write to, which becomes the result if the block ends without an error."""
+        if foreign := [name for name in self._folder.names() if not name.startswith(_PART_PREFIX)]:
+            raise FileExistsError(f"{self.path} is not a result that can be replaced: it holds {foreign[0]}")
+        workspace = TemporaryFolder(self._spark, str(self._root / _DRAFTS))
+        try:
+            draft = workspace / "result"
+            yield str(draft)
+            (draft / _SETTINGS_FILE).write_text(self._settings)
+            if self._folder.exists():
+                self._history.make_folder()
+                latest = max((int(name) for name in self._history.names() if name.isdecimal()), default=0)
+                self._folder.move_to(self._history / f"{latest + 1:06d}")
+            draft.move_to(self._folder)
+        finally:
+            workspace.remove()
+        logger.info("wrote %s", self.path)
 
     def is_finished(self) -> bool:
-        """Whether there is a result, and no later run broke off while replacing it."""
-        return self._run(max(self._run_numbers(), default=0)).is_complete()
-
-    def _run(self, number: int) -> Location:
-        return self._folder / f"{_RUN_PREFIX}{number:06d}"
+        """Whether there is a complete result that was made with these settings."""
+        stored = self._folder / _SETTINGS_FILE
+        return self._folder.is_complete() and stored.exists() and stored.read_text() == self._settings
 
-    def _run_numbers(self) -> list[int]:
-        endings = (name.removeprefix(_RUN_PREFIX) for name in self._folder.names() if name.startswith(_RUN_PREFIX))
-        return [int(ending) for ending in endings if ending.isdecimal()]
+    def earlier_paths(self) -> list[str]:
+        """The results that were replaced, oldest first, for comparing or for a retention job."""
+        return [str(self._history / name) for name in self._history.names()]

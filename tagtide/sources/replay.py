@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide import defaults
 from tagtide.sources.filesystem import Location
-from tagtide.sources.json_lines import shard_path
+from tagtide.sources.json_lines import shard_name
 from tagtide.sources.scratch import scratch_folder
 
 
@@ -23,15 +23,6 @@ def _land(parts: list[tuple[str, Location]], folder: Location, waves: int) -> It
         yield str(folder)
 
 
-def _shard_name(shard: int) -> str:
-    return shard_path(defaults.SHARD_PREFIX, shard, ".json")
-
-
-def _file_or_folder(folder: Location) -> Location:
-    names = folder.names()
-    return folder / names[0] if len(names) == 1 else folder
-
-
 def replay_shards(lines: DataFrame, waves: int) -> Iterator[str]:
     """Let the shards of a line table land in a new folder, which is yielded after each wave.
 
@@ -42,7 +33,7 @@ def replay_shards(lines: DataFrame, waves: int) -> Iterator[str]:
     staging = Location(spark, scratch_folder(spark))
     in_file_order = lines.hint("rebalance", "shard").sortWithinPartitions("shard", "line_id")
     in_file_order.select("shard", "line").write.mode("append").partitionBy("shard").text(str(staging))
-    shards = [(_shard_name(shard), _file_or_folder(folder)) for shard, folder in _numbered_folders(staging)]
+    shards = [(shard_name(shard), folder.file_or_folder()) for shard, folder in _numbered_folders(staging)]
     return _land(shards, Location(spark, scratch_folder(spark)), waves)
 
 
@@ -50,7 +41,7 @@ def unpack_shards(lines: DataFrame, count: int = defaults.SHARD_COUNT) -> str:
     """Write all shards of a line table to a new folder. The first ``count`` get a file even if they are empty."""
     (path,) = replay_shards(lines, waves=1)
     folder = Location(lines.sparkSession, path)
-    expected = {_shard_name(shard) for shard in range(count)}
+    expected = {shard_name(shard) for shard in range(count)}
     for name in expected.difference(folder.names()):
         (folder / name).write_text("")
     return path

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide import defaults
 from tagtide.functions.posts import post_day, present
 from tagtide.sources.json_lines import MALFORMED_LINE, stream_posts_and_rejects
 from tagtide.sources.tables import POST_FIELDS, POST_SCHEMA
@@ -31,10 +32,11 @@ def start_ingest(
     interval: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    verified_key: str = defaults.VERIFIED_KEY,
 ) -> StreamingQuery:
     """Load the JSON-lines files of a folder that are new, and with an ``interval`` those that land later."""
     table = F.when(present(MALFORMED_LINE), _QUARANTINE).otherwise(_POSTS).alias("table")
-    rows = stream_posts_and_rejects(spark, input_dir, files_per_batch).select("*", table, post_day())
+    rows = stream_posts_and_rejects(spark, input_dir, files_per_batch, verified_key).select("*", table, post_day())
     writer = rows.hint("rebalance", "table", "day").writeStream.format("parquet").partitionBy("table", "day")
     return start(writer.option("path", posixpath.join(output_dir, _LOADED)), output_dir, interval)
 

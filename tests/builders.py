@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.sources.outputs import Output
 from tagtide.sources.store import Update
 
 POSTS = pa.schema(
@@ -83,11 +82,6 @@ def file_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.rglob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
 
 
-def output_lines(spark: SparkSession, output_dir: Path, name: str) -> list[str]:
-    """The lines of a job's current result."""
-    return file_lines(Path(Output(spark, str(output_dir), name).current_path()))
-
-
 @contextmanager
 def crash_before_commit() -> Iterator[None]:
     """Let every update of a store fail after it has written its tables."""

@@ -11,7 +11,7 @@ from tagtide.plans import ingestion, streams, trends
 from tagtide.streaming.ingest import read_ingested
 from tagtide.streaming.rankings import read_follower_growth
 from tagtide.streaming.routing import read_watchlist_matches
-from tests.builders import output_lines, write_lines
+from tests.builders import file_lines, write_lines
 from tests.comparison import assert_matches_sql
 
 POST = {
@@ -53,11 +53,23 @@ def run(command, source, out, *options):
         ("follower-growth", ["--gainers", "5"], "follower_growth", "ann,0,1"),
         ("tag-trend", ["--text", "#b", "--country", "BR"], "tag_trend", "2024-03-04T00:00:00.000Z,1.0"),
         ("publish", ["--shards", "1"], "follower_growth", "ann,0,1"),
+        ("publish", ["--text", "#b", "--country", "BR"], "tag_trend", "2024-03-04T00:00:00.000Z,1.0"),
     ],
 )
 def test_reports(spark, corpus, out, command, options, folder, expected):
     run(command, corpus, out, *options)
-    assert output_lines(spark, out, folder) == [expected]
+    assert file_lines(out / folder) == [expected]
+
+
+def test_another_spelling_of_the_verified_key_can_be_named_or_repaired(spark, tmp_path, out):
+    write_lines(tmp_path / "in" / "part-00000.json", [{"screen_name": "ann", "Verified": "TRUE", "followers_count": 3}])
+    corpus = str(tmp_path / "in")
+    run("follower-growth", corpus, out, "--verified-key", "Verified")
+    run("ingest", corpus, out, "--verified-key", "Verified")
+    run("repair", corpus, out)
+    assert file_lines(out / "follower_growth") == ["ann,0,1"]
+    assert read_ingested(spark, str(out)).first().verified
+    assert file_lines(out / "corpus") == ['{"screen_name":"ann","verified":true,"followers_count":3}']
 
 
 def test_a_failed_report_gives_status_one(corpus, out):
@@ -68,7 +80,7 @@ def test_ingest_and_extract(spark, corpus, out):
     run("ingest", corpus, out)
     assert read_ingested(spark, str(out)).count() == 1
     run("extract", str(out / "loaded"), out, "--text", "#b", "--country", "BR")
-    assert len(output_lines(spark, out, "matching_posts")) == 1
+    assert len(file_lines(out / "matching_posts")) == 1
 
 
 def test_merge(spark, awkward_dir, landed, out):

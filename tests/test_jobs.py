@@ -1,17 +1,23 @@
 """Batch jobs: the files they leave, reruns, and runs that stop half way."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tagtide.cli import main
 from tagtide.jobs import exports, reports
 from tagtide.jobs.archive import Archive
+from tagtide.jobs.charts import publish_charts
 from tagtide.jobs.refresh import StoredAccountGains, StoredTagReport, StoredTagTrend
+from tagtide.jobs.repair import repair_corpus
+from tagtide.operators.hashtags import count_tags
+from tagtide.sources.json_lines import read_posts
 from tagtide.sources.outputs import Output
 from tagtide.sources.tables import LINE_SCHEMA
-from tests.builders import crash_before_commit, feed_frame, output_lines, post, posts_frame, texts_frame, write_lines
+from tests.builders import at, crash_before_commit, feed_frame, file_lines, post, posts_frame, texts_frame, write_lines
 from tests.comparison import assert_rows, rows_of
 
 # Deliberately cut off.
@@ -34,42 +40,99 @@ def out(tmp_path):
 
 
 def test_the_hashtag_report_leaves_three_outputs_and_a_rerun_replaces_them(spark, corpus, out):
-    write_lines(out / "hashtag_report" / "run-notes.txt", ["keep me"])
     reports.run_hashtag_report(spark, str(corpus), str(out), min_count=1)
     reports.run_hashtag_report(spark, str(corpus), str(out), top=1)
-    assert sorted(output_lines(spark, out, "popular_tags")) == ['"a,""b",1000', "Vote,1002"]
-    assert sorted(output_lines(spark, out, "related_tags")) == ['"a,""b",1000,"Vote a,""b"', 'Vote,1002,"Vote a,""b"']
-    assert output_lines(spark, out, "hashtag_report") == ['Vote,1002,"Vote a,""b"']
-    assert (out / "hashtag_report" / "run-notes.txt").exists()
+    assert sorted(file_lines(out / "popular_tags")) == ['"a,""b",1000', "Vote,1002"]
+    assert sorted(file_lines(out / "related_tags")) == ['"a,""b",1000,"Vote a,""b"', 'Vote,1002,"Vote a,""b"']
+    assert file_lines(out / "hashtag_report") == ['Vote,1002,"Vote a,""b"']
+    (earlier,) = Output(spark, str(out), "hashtag_report").earlier_paths()
+    assert len(file_lines(Path(earlier))) == 3
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, corpus, out):
+    notes = write_lines(out / "popular_tags" / "notes.txt", ["keep me"])
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        reports.run_popular_tags(spark, str(corpus), str(out))
+    assert Path(notes).exists()
+
+
+def test_every_rerun_leaves_just_its_own_result_at_the_same_path(spark, tmp_path, out):
+    for name, day in (("ann", "2024-03-04"), ("bob", "2024-03-05")):
+        fields = {"text": f"#{name}", "verified": True, "followers_count": 1, "country_code": "US"}
+        shard = write_lines(tmp_path / name / "part-00000.json", [{"screen_name": name, "created_at": day, **fields}])
+        settings = reports.ReportSettings(min_count=1, needle="#")
+        assert reports.publish_reports(spark, str(tmp_path / name), str(out), settings=settings) == [*reports.REPORTS]
+        exports.export_matching_posts(read_posts(spark, shard), str(out), "#")
+        exports.export_tag_trends(read_posts(spark, shard), str(out))
+    names = ("popular_tags", *reports.REPORTS)
+    expected = [("bob", "1"), ("bob", "1", "bob"), ("bob", "0", "1"), ("2024-03-05T00:00:00.000Z", "1.0")]
+    assert [rows_of(spark.read.csv(str(out / name))) for name in names] == [[row] for row in expected]
+    assert_rows(count_tags(read_posts(spark, str(out / "matching_posts"))), [("bob", 1)])
+    assert_rows(spark.read.parquet(str(out / "tag_trends")).select("tag"), [("bob",)])
+
+
+def test_a_resumed_report_uses_only_finished_counts_of_the_same_corpus_and_threshold(spark, corpus, out):
+    def resume():
+        report = reports.run_related_tags(spark, str(corpus), str(out), min_count=1001, resume=True)
+        return rows_of(report), len(Output(spark, str(out), "popular_tags").earlier_paths())
 
-
-def test_a_resumed_report_uses_finished_counts_only(spark, corpus, out):
     reports.run_popular_tags(spark, str(corpus), str(out), min_count=1)
-    write_lines(out / "popular_tags" / "run-000002" / "part-00000.csv", ["c,77"])
-    recounted = reports.run_related_tags(spark, str(corpus), str(out), min_count=1001, resume=True)
-    assert_rows(recounted, [("Vote", 1002, ["Vote"])])
+    assert resume() == resume() == ([("Vote", 1002, ["Vote"])], 1)
     write_lines(corpus / "part-00002.json", [{"text": "#Vote"}])
-    reused = reports.run_related_tags(spark, str(corpus), str(out), min_count=1001, resume=True)
-    assert_rows(reused, [("Vote", 1002, ["Vote"])])
+    assert resume() == ([("Vote", 1003, ["Vote"])], 2)
+
+
+def test_publishing_reads_every_shard_and_the_last_of_a_repeated_key(spark, tmp_path, out):
+    for number in range(40):
+        line = f'{{"text": "x", "text": "#Vote", "country_code": "US", "screen_name": "u{number}"}}'
+        write_lines(tmp_path / "in" / f"part-{number:05d}.json", [line])
+    reports.publish_reports(spark, str(tmp_path / "in"), str(out), ["tag_trend"])
+    assert file_lines(out / "tag_trend") == [",40.0"]
+
+
+def test_charts_come_from_complete_published_reports(spark, corpus, out):
+    reports.publish_reports(spark, str(corpus), str(out), ["hashtag_report"])
+    with pytest.raises(FileNotFoundError, match="tag_trend"):
+        publish_charts(spark, str(out), str(out / "charts"))
+    reports.publish_reports(spark, str(corpus), str(out), ["tag_trend"])
+    assert main(["charts", str(out), "--output", str(out / "charts")]) == 0
+    assert file_lines(out / "charts" / "cloud_50") == ["Vote,1002.0", '"a,""b",1000.0']
+    assert file_lines(out / "charts" / "degree_ranked") == ["Vote,2", '"a,""b",2']
+    assert file_lines(out / "charts" / "trend")[:2] == [",0.0", "03-04,0.5"]
+
+
+def test_a_repaired_corpus_is_uniform_and_repairing_it_again_changes_nothing(spark, tmp_path, out):
+    # Made-up lines in the styles of several exporters.
+    lines = [
+        '{"Verified": "TRUE", "created_at": "Fri Mar 04 10:00:00 -0130 2024", "text": "a", "TEXT": "b\\n"}',
+        '[{"verified": true, "VERIFIED": null, "created_at": "Mon Feb 30 10:00:00 +0000 2024", "text": ""}]',
+    ]
+    write_lines(tmp_path / "in" / "part-00040.json", [*lines, "", "[]", BROKEN_LINE])
+    write_lines(tmp_path / "in" / "part-00000.json", [])
+    expected = [(40, at("2024-03-04 11:30"), "b\n", True), (40, None, "", None)]
+    for source, malformed in ((tmp_path / "in", [BROKEN_LINE]), (out / "corpus", [])):
+        repaired = repair_corpus(spark, str(source), str(out))
+        assert_rows(repaired.select("shard", "created_at", "text", "verified"), expected)
+        assert file_lines(out / "malformed_lines") == malformed
+    assert sorted(shard.name for shard in (out / "corpus").glob("part-*")) == ["part-00000.json", "part-00040.json"]
 
 
 def test_publishing_goes_on_where_a_failed_run_ended(spark, corpus, out):
     with pytest.raises(AnalysisException):
         reports.publish_reports(spark, str(corpus), str(out), shard_count=3)
-    write_lines(out / "tag_trend" / "run-000001" / "part-00000.csv", ["half,written"])
+    write_lines(out / "tag_trend" / "part-00000.csv", ["half,written"])
     assert reports.publish_reports(spark, str(corpus), str(out), shard_count=2) == ["follower_growth", "tag_trend"]
     assert reports.publish_reports(spark, str(corpus), str(out), shard_count=2) == []
-    assert output_lines(spark, out, "follower_growth") == ["ann,7,1"]
+    assert file_lines(out / "follower_growth") == ["ann,7,1"]
     trend = [",0.0", "2024-03-04T00:00:00.000Z,0.5", "2024-03-06T00:00:00.000Z,0.6666666666666666"]
-    assert output_lines(spark, out, "tag_trend") == trend
+    assert file_lines(out / "tag_trend") == trend
 
 
 def test_an_extract_can_be_read_by_the_reports(spark, out):
     posts = posts_frame(spark, [post("#x", name, "2024-03-04", country_code="BR") for name in ("ann", "bob")])
     for _ in range(2):
         assert exports.export_matching_posts(posts, str(out), "#x", "BR").count() == 2
-    extract = Output(spark, str(out), exports.MATCHING_POSTS).current_path()
-    trend = reports.run_tag_trend(spark, [extract], str(out), "#x", "BR")
+    trend = reports.run_tag_trend(spark, [str(out / exports.MATCHING_POSTS)], str(out), "#x", "BR")
     assert_rows(trend, [(date(2024, 3, 4), 2.0)])
 
 
@@ -79,7 +142,7 @@ def test_quarantined_lines_keep_their_place_and_get_a_reason(spark, out):
     lines = spark.createDataFrame([(n, 4, line) for n, line in enumerate([*reasons, "", "{}"])], LINE_SCHEMA)
     exports.validate_lines(lines, str(out))
     expected = [(4, number, reason, line) for number, (line, reason) in enumerate(reasons.items())]
-    assert_rows(spark.read.parquet(Output(spark, str(out), exports.QUARANTINE).current_path()), expected)
+    assert_rows(spark.read.parquet(str(out / exports.QUARANTINE)), expected)
 
 
 def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, out):
@@ -87,7 +150,7 @@ def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, out):
     exports.export_tag_usage(posts, str(out))
     with pytest.raises(Exception, match="made-up failure"):
         exports.export_tag_usage(posts.repartition(1).withColumn("text", F.raise_error("made-up failure")), str(out))
-    assert output_lines(spark, out, exports.TAG_USAGE) == ["a,1,1,1,1"]
+    assert file_lines(out / exports.TAG_USAGE) == ["a,1,1,1,1"]
 
 
 ARCHIVED = [
