@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import account_pairs, accounts, followers, growth
-from tagtide.plans.sql_views import OVER_POSTS
+from tagtide.operators import account_pairs, accounts, followers, growth, mentions
+from tagtide.plans.sql_views import MENTIONS, OVER_POSTS
 from tagtide.sources.tables import load_posts
 
 
@@ -221,3 +221,16 @@ SELECT a.screen_name AS account_a, b.screen_name AS account_b, count(*)::INT AS
     count(*) / (max(a.size + b.size) - count(*)) AS similarity
 FROM uncommon a JOIN uncommon b USING (tag) WHERE a.screen_name < b.screen_name
 GROUP BY ALL HAVING similarity >= 0.4::DOUBLE"""
+
+
+def most_mentioned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mentioned account, ranked by the accounts that mention it, beside its follower gain."""
+    return mentions.most_mentioned(load_posts(spark, data_dir))
+
+
+MOST_MENTIONED_ACCOUNTS_SQL = f"""{OVER_POSTS}
+SELECT rank() OVER (ORDER BY mentioner_count DESC)::INT AS rank, mentioned.*, followers_gained
+FROM (
+    SELECT target AS screen_name, count(DISTINCT m.screen_name) AS mentioner_count, count(*) AS mention_posts
+    FROM {MENTIONS} m GROUP BY target) mentioned
+LEFT JOIN gain USING (screen_name)"""

@@ -6,8 +6,11 @@ from tagtide import defaults
 from tagtide.graph import centrality, cohesion, tags
 from tagtide.graph.base import TAG_PREFIX, Graph, by_kind, usage_graph
 from tagtide.operators import links
-from tagtide.plans.sql_views import OVER_POSTS
-from tagtide.sources.tables import load_posts
+from tagtide.operators.mentions import tag_cascades
+from tagtide.plans.sql_views import MENTIONS, OVER_LINES, OVER_POSTS
+from tagtide.sources.json_lines import read_posts_with_quotes
+from tagtide.sources.replay import unpack_shards
+from tagtide.sources.tables import load_lines, load_posts
 
 
 def _linked(spark: SparkSession, data_dir: str) -> links.TagLinks:
@@ -118,3 +121,26 @@ def seed_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close every account and hashtag is to the tracked hashtag, through who uses what."""
     graph = usage_graph(load_posts(spark, data_dir))
     return by_kind(centrality.seed_affinity(graph, TAG_PREFIX + defaults.TRACKED_TAG))
+
+
+def tag_spread_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hashtag of the raw corpus spread through quotes and mentions, back to who started each chain."""
+    return tag_cascades(read_posts_with_quotes(spark, unpack_shards(load_lines(spark, data_dir))))
+
+
+TAG_SPREAD_CASCADES_SQL = f"""{OVER_LINES},
+adoption AS MATERIALIZED (
+    SELECT tag, screen_name, min(created_at) AS adopted_at FROM post_tag
+    WHERE screen_name IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL),
+reference AS (FROM {MENTIONS} UNION SELECT row_no, screen_name, created_at, quoted_name FROM p),
+sourced AS MATERIALIZED (
+    SELECT a.tag, a.screen_name, first(target ORDER BY created_at DESC, target) AS source
+    FROM adoption a JOIN reference r ON r.screen_name = a.screen_name AND created_at <= a.adopted_at
+    JOIN adoption b ON b.screen_name = target AND b.tag = a.tag AND b.adopted_at < a.adopted_at GROUP BY ALL),
+chain AS (
+    SELECT tag, screen_name, NULL::VARCHAR AS source, screen_name AS origin, 0 AS depth
+    FROM adoption ANTI JOIN sourced USING (tag, screen_name)
+    UNION ALL
+    SELECT s.*, origin, depth + 1 FROM sourced s JOIN chain c ON s.tag = c.tag AND s.source = c.screen_name)
+SELECT tag, screen_name, adopted_at, source, origin, depth, count(*) OVER (PARTITION BY tag, origin) AS cascade_size
+FROM adoption JOIN chain USING (tag, screen_name)"""

@@ -184,7 +184,8 @@ STORED_REPORT_SQL = UNCUT_REPORT_SQL
 
 def report_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's 500 most used tags, ranked."""
-    return related.top_of_report(uncut_report(spark, data_dir))
+    head = hashtags.top_tags(related.report_of_top_tags(load_posts(spark, data_dir)))
+    return head.withColumn("related", text.join_tags("related"))
 
 
 REPORT_HEAD_SQL = OVER_POSTS + TOP_OF_REPORT

@@ -9,9 +9,18 @@ from tagtide import defaults
 from tagtide.jobs.archive import Archive
 from tagtide.jobs.exports import export_matching_posts, validate_lines
 from tagtide.jobs.refresh import StoredAccountGains, StoredTagReport, StoredTagTrend
+from tagtide.jobs.repair import repair_corpus
 from tagtide.operators import coverage
 from tagtide.operators.line_quality import field_inventory
-from tagtide.plans.sql_views import FIELDS, OVER_FEED, OVER_LINES, OVER_POSTS, OVER_POSTS_AND_FEED, OVER_SHARDS
+from tagtide.plans.sql_views import (
+    FIELDS,
+    OVER_FEED,
+    OVER_LINES,
+    OVER_POSTS,
+    OVER_POSTS_AND_FEED,
+    OVER_REPAIRED_LINES,
+    OVER_SHARDS,
+)
 from tagtide.sources.json_lines import read_posts, read_shards
 from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import scratch_folder
@@ -65,6 +74,14 @@ SELECT l.shard, count(DISTINCT line_id) AS line_count, count(*) FILTER (blank) A
 FROM line_objects l LEFT JOIN p USING (line_id) GROUP BY l.shard"""
 
 
+def repair_raw_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of the corpus after it was rewritten with uniform keys and times."""
+    return repair_corpus(spark, unpack_shards(load_lines(spark, data_dir)), scratch_folder(spark))
+
+
+REPAIR_RAW_CORPUS_SQL = f"{OVER_REPAIRED_LINES} SELECT shard, {FIELDS} FROM p"
+
+
 def ingest_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the typed table after the corpus was offered twice; the second load adds nothing."""
     corpus, table_dir = unpack_shards(load_lines(spark, data_dir)), scratch_folder(spark)
@@ -135,15 +152,15 @@ def _refreshed(
 ) -> DataFrame:
     """Store the archive's result, refresh it with the first delivery, and catch up in a later run.
 
-    The later run is offered the whole feed and skips what it already has.
+    The later run knows only the store's folder. It is offered the whole feed and skips what it already has.
     """
     root, feed = scratch_folder(spark), load_feed(spark, data_dir)
     first_run = job(spark, root)
-    archive_version = first_run.load_archive(load_posts(spark, data_dir))
+    first_run.load_archive(load_posts(spark, data_dir))
     first_run.apply_deliveries(feed.where(F.col("delivery") == feed.agg(F.min("delivery")).first()[0]))
     later_run = job(spark, root)
     later_run.apply_deliveries(feed)
-    return later_run.changes_since(archive_version)
+    return later_run.changes_since(later_run.archive_version())
 
 
 def refresh_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtide import defaults
 from tagtide.jobs import reports
-from tagtide.jobs.exports import export_tag_report
+from tagtide.jobs.charts import publish_charts
+from tagtide.jobs.exports import export_tag_report, export_top_tags
 from tagtide.operators import charts
 from tagtide.operators.trends import daily_trend, matching_posts
 from tagtide.plans.sql_views import GROWTH_RANKING, OVER_LINES, OVER_POSTS, OVER_SHARDS, TOP_OF_REPORT
@@ -73,7 +74,7 @@ def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all three reports, after one run published the first and another run the rest."""
     corpus, output_dir = _corpus(spark, data_dir), scratch_folder(spark)
     reports.publish_reports(spark, corpus, output_dir, [reports.HASHTAG_REPORT])
-    reports.publish_reports(spark, corpus, output_dir)
+    reports.publish_reports(spark, corpus, output_dir, shard_count=defaults.SHARD_COUNT)
     return reports.read_published(spark, output_dir)
 
 
@@ -87,6 +88,25 @@ SELECT 'tag_trend', row_number() OVER (ORDER BY day NULLS FIRST)::INT, day || 'T
 FROM ({TAG_TREND_SQL})"""
 
 
+def publish_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of all five charts, made from the published reports alone."""
+    published, needed = scratch_folder(spark), [reports.HASHTAG_REPORT, reports.TAG_TREND]
+    reports.publish_reports(spark, _corpus(spark, data_dir), published, needed, shard_count=defaults.SHARD_COUNT)
+    return publish_charts(spark, published, scratch_folder(spark))
+
+
+PUBLISH_CHART_DATA_SQL = f"""
+WITH head AS (SELECT *, len(string_split(related, ' ')) AS degree FROM ({HASHTAG_REPORT_SQL}))
+SELECT 'cloud_500' AS chart, rank AS position, tag AS label, tag_count::DOUBLE AS value FROM head
+UNION ALL SELECT 'cloud_50', rank, tag, tag_count FROM head WHERE rank <= 50
+UNION ALL SELECT 'degree_by_popularity', rank, tag, degree FROM head WHERE rank <= 50
+UNION ALL
+SELECT 'degree_ranked', row_number() OVER (ORDER BY degree DESC, rank)::INT, tag, degree FROM head WHERE rank <= 50
+UNION ALL
+SELECT 'trend', row_number() OVER (ORDER BY day NULLS FIRST)::INT, strftime(day, '%m-%d'), rolling_average
+FROM ({TAG_TREND_SQL})"""
+
+
 def hashtag_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hashtag report when punctuated uses also relate tags and no tag lists itself."""
     posts = load_posts(spark, data_dir)
@@ -103,7 +123,7 @@ SELECT *, len(related)::INT AS degree FROM (
 
 def chart_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-cloud data from the stored report: its 500 and its 50 most used tags, weighted by count."""
-    return charts.tag_weights(export_tag_report(load_posts(spark, data_dir), scratch_folder(spark)))
+    return charts.tag_weights(export_top_tags(load_posts(spark, data_dir), scratch_folder(spark)))
 
 
 CHART_TAG_WEIGHTS_SQL = f"""{OVER_POSTS}
@@ -112,7 +132,8 @@ SELECT rank, tag, tag_count::DOUBLE AS weight, rank <= 50 AS in_small_cloud FROM
 
 def chart_tag_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar-chart data from the stored report: how many related tags its 50 most used tags have."""
-    return charts.tag_degrees(export_tag_report(load_posts(spark, data_dir), scratch_folder(spark)))
+    report = export_top_tags(load_posts(spark, data_dir), scratch_folder(spark), charts.SMALL_CHART_TAGS)
+    return charts.tag_degrees(report)
 
 
 CHART_TAG_DEGREES_SQL = f"""{OVER_POSTS}

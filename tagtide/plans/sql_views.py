@@ -29,7 +29,8 @@ def lower_case(expression: str) -> str:
     return rf"lower(regexp_replace({dotted}, '(\pL)Σ($|\PL)', '\1ς\2', 'g'))"
 
 
-_RAW_LINES = rf"""
+def _raw_lines(post: str = "o", time: str = "o ->> 'created_at'") -> str:
+    return rf"""
 line_json AS MATERIALIZED (
     SELECT *, CASE WHEN json_valid(line) THEN line ELSE list_filter(
         list_transform(list_filter(range(1, length(line) + 1), lambda i: line[i] IN ('}}', ']')), lambda i: line[:i]),
@@ -42,8 +43,8 @@ line_objects AS MATERIALIZED (
             THEN json_extract(value, '$[*]') END AS objects
     FROM line_json),
 object AS MATERIALIZED (
-    SELECT row_number() OVER () AS object_no, *, o ->> 'created_at' AS raw_time, o ->> 'followers_count' AS raw_count
-    FROM (SELECT shard, line_id, unnest(objects) AS o FROM line_objects)),
+    SELECT row_number() OVER () AS object_no, *, {time} AS raw_time, o ->> 'followers_count' AS raw_count
+    FROM (SELECT shard, line_id, {post} AS o FROM (SELECT *, unnest(objects) AS o FROM line_objects))),
 parsed AS (
     SELECT shard, line_id, raw_time, raw_count,
         CASE WHEN NOT regexp_full_match(raw_time, '{_ISO_TIME}') THEN NULL
@@ -54,9 +55,19 @@ parsed AS (
         lower(o ->> 'verified') = 'true' AS verified,
         CASE WHEN regexp_full_match(raw_count, '[+-]?\d+') THEN try_cast(raw_count AS BIGINT) END AS followers_count,
         o ->> 'country_code' AS country_code,
-        o ->> 'place_type' AS place_type
+        o ->> 'place_type' AS place_type,
+        if(json_type(o, '$.quoted.screen_name') = 'VARCHAR', o ->> '$.quoted.screen_name', NULL) AS quoted_name
     FROM object),"""
 
+
+# An object with its keys in lower case and its entries from last to first, since the first of a key is read.
+_FOLDED_KEYS = """('{' || array_to_string(list_reverse(list_transform(
+    list_zip(json_keys(o), json_extract(o, '$.*')),
+    lambda entry: to_json(lower(entry[1])) || ':' || coalesce(entry[2], 'null'))), ',') || '}')::JSON"""
+_EITHER_TIME = """coalesce(
+    strftime(timezone('UTC', try_strptime(o ->> 'created_at', '%a %b %d %H:%M:%S %z %Y')), '%Y-%m-%d %H:%M:%S'),
+    o ->> 'created_at')"""
+
 _NUMBERED_SHARDS = """(
     SELECT * FROM (
         SELECT * FROM parsed UNION ALL BY NAME SELECT shard FROM line_objects WHERE objects IS NULL AND NOT blank)
@@ -117,9 +128,14 @@ OVER_POSTS = _views("posts")
 OVER_FEED = _views("post_feed")
 OVER_POSTS_AND_FEED = _views("(SELECT * FROM posts UNION ALL BY NAME SELECT * FROM post_feed)")
 # The raw corpus: all of it without its malformed lines, and its first 31 shards with them as nulls.
-OVER_LINES = _views("parsed", _RAW_LINES)
-OVER_SHARDS = _views(_NUMBERED_SHARDS, _RAW_LINES)
+OVER_LINES = _views("parsed", _raw_lines())
+OVER_SHARDS = _views(_NUMBERED_SHARDS, _raw_lines())
+# The raw corpus with keys in any letter case, and with times that spell out the month.
+OVER_REPAIRED_LINES = _views("parsed", _raw_lines(_FOLDED_KEYS, _EITHER_TIME))
 
+MENTIONS = f"""(
+    SELECT DISTINCT row_no, screen_name, created_at, regexp_replace(token[2:], '{TRAILING_PUNCTUATION}', '') AS target
+    FROM token WHERE token LIKE '@%' AND target NOT IN ('', screen_name))"""
 TOP_OF_REPORT = "SELECT rank, tag, tag_count, array_to_string(related, ' ') AS related FROM report WHERE rank <= 500"
 GROWTH_RANKING = """
 SELECT gain_rank AS rank, screen_name, followers_gained, (activity_rank <= 1000)::INT AS is_active

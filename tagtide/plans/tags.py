@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.jobs.exports import export_tag_usage
-from tagtide.operators import baskets, hashtags, itemsets, related, tag_profiles
+from tagtide.operators import baskets, hashtags, itemsets, related, spelling, tag_profiles
 from tagtide.plans.sql_views import OVER_POSTS, TRAILING_PUNCTUATION, lower_case
 from tagtide.sources.scratch import scratch_folder
 from tagtide.sources.tables import load_posts
@@ -192,3 +192,26 @@ FROM (SELECT *, unnest(members) AS consequent FROM tag_set) s
 JOIN tag_set a ON a.members = list_filter(s.members, lambda member: member <> consequent)
 JOIN tag_set c ON c.members = [consequent], tagged
 WHERE confidence >= 0.5"""
+
+
+def post_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post by post, the pairs of popular hashtags behind the report's related lists."""
+    return baskets.post_pairs(load_posts(spark, data_dir))
+
+
+POST_TAG_PAIRS_SQL = f"""{OVER_POSTS}
+SELECT post_id, a.tag, b.tag AS other FROM bare_popular a JOIN bare_popular b USING (row_no) JOIN p USING (row_no)"""
+
+
+def tag_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mistyped hashtag beside the far more used one that it nearly spells."""
+    return spelling.misspellings(hashtags.count_tags(load_posts(spark, data_dir)))
+
+
+TAG_MISSPELLINGS_SQL = f"""{OVER_POSTS}
+SELECT a.tag, a.tag_count, b.tag AS likely_tag, b.tag_count AS likely_count
+FROM counts a JOIN counts b ON b.tag_count >= 10 * a.tag_count AND length(b.tag) >= 5
+WHERE abs(length(a.tag) - length(b.tag)) <= 1 AND (a.tag[:2] = b.tag[:2] OR a.tag[-2:] = b.tag[-2:])
+    AND list_bool_or(list_transform(range(length(b.tag) + 1), lambda i: a.tag[:i] = b.tag[:i] AND (
+        a.tag[i + 2:] IN (b.tag[i + 1:], b.tag[i + 2:]) OR a.tag[i + 1:] = b.tag[i + 2:])))
+QUALIFY row_number() OVER (PARTITION BY a.tag ORDER BY b.tag_count DESC, b.tag) = 1"""
