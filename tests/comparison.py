@@ -8,9 +8,12 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from tagtide.plans.catalog import Plan
+
+ROW_AT_A_TIME_OR_QUADRATIC = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 TABLES = ("posts", "post_lines", "post_feed", "watch_terms")
 
 _SPARK_TYPES = {
@@ -57,6 +60,15 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def checked_run(plan: Plan, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plan's result, after making sure that neither it nor any table on the way needs a step that can't scale."""
+    with recorded_plans() as plans:
+        result = plan.run(spark, data_dir)
+    steps = "".join([*plans, physical_plan(result)])
+    assert not [node for node in ROW_AT_A_TIME_OR_QUADRATIC if node in steps]
+    return result
+
+
 def _plain(value: object) -> object:
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

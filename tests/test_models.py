@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions.dates import utc_day
+from tagtide.graph.base import NotConverged
 from tagtide.models import accounts, term_classifier, texts
 from tagtide.models.embeddings import embed_tags
 from tagtide.models.forecast import forecast_tag_users
@@ -19,7 +20,7 @@ from tagtide.plans.catalog import all_plans
 from tagtide.plans.sql_views import OVER_POSTS
 from tagtide.sources.tables import load_posts
 from tests.builders import post, posts_frame, texts_frame, write_dataset
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, checked_run, rows_of, run_sql
 
 SPLIT_BY_TIME = f"""{OVER_POSTS},
     start AS (SELECT max(day) - 6 AS first_day FROM p WHERE screen_name IS NOT NULL),
@@ -29,7 +30,7 @@ SPLIT_BY_TIME = f"""{OVER_POSTS},
 
 @pytest.mark.parametrize("plan", [plan for plan in all_plans() if not plan.sql], ids=lambda plan: plan.name)
 def test_no_posts_give_no_rows(spark, tmp_path, plan):
-    assert plan.run(spark, write_dataset(tmp_path)).isEmpty()
+    assert checked_run(plan, spark, write_dataset(tmp_path)).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -148,6 +149,20 @@ def test_recommendations_are_filled_up_until_no_candidate_is_left(spark, no_broa
     assert_rows(found, [("most", 1, "d"), ("", 1, "c"), ("", 2, "a"), ("new", 1, "a"), ("new", 2, "b")])
 
 
+def test_a_tags_weaker_neighbours_vote_too(spark):
+    strong = [f"#n{number}" for number in range(25)]
+    said = {"me": ["#hub", *strong], **{f"fan{number}": ["#famous"] for number in range(9)}}
+    said |= {f"u{number}": [f"#hub {tag}" for tag in strong + ["#weak"] * (number < 2)] for number in range(3)}
+    posts = posts_frame(spark, [post(text, name) for name in said for text in said[name]])
+    assert_rows(recommend_tags(posts, count=1, min_users=2).where("screen_name = 'me'"), [("me", 1, "weak")])
+
+
+@pytest.mark.parametrize("fit", [accounts.segment_accounts, accounts.score_verified])
+def test_an_unsettled_fit_is_refused(spark, sample_dir, fit):
+    with pytest.raises(NotConverged):
+        fit(load_posts(spark, sample_dir), max_steps=1)
+
+
 def test_predicted_countries_beat_the_commonest_one(spark, sample_dir):
     rows = rows_of(estimates.predict_post_country(spark, sample_dir))
     training = Counter(known for _, tested, known, _ in rows if known and not tested)
@@ -186,11 +201,16 @@ def test_suggestions_ignore_every_token_with_a_hash(spark):
     assert_rows(found, [("RAIN!", ["wet", "dry"]), ("x#y #wet rain#", ["dry", "wet"]), ("", ["dry", "wet"])])
 
 
-def test_an_oversized_classifier_keeps_its_best_supported_weights(spark, monkeypatch):
-    monkeypatch.setattr(term_classifier, "MAX_WEIGHTS", 2)
-    examples = [("wet", ["rain"])] * 300 + [("dry", ["sun"])] * 300 + [("wet", ["mist"])] * 50
-    frame = spark.createDataFrame(examples, "label string, terms array<string>")
-    assert_rows(term_classifier.TermClassifier.fit(frame, 2).weights.select("term"), [("rain",), ("sun",)])
+def test_a_classifier_learns_any_number_of_labels_without_a_broadcast(spark, no_broadcast):
+    number = (F.col("id") % 300).cast("string")
+    examples = spark.range(3000).select(number.alias("label"), F.array(number, F.lit("common")).alias("terms"))
+    labelled = term_classifier.TermClassifier.fit(examples).with_best_labels(examples, 1)
+    assert labelled.where(F.col("labels") == F.array("label")).count() == 3000
+
+
+def test_every_community_is_a_topic(spark):
+    posts = texts_frame(spark, [f"word{number} #a{number} #b{number}" for number in range(35)] * 10)
+    assert_rows(texts.topic_shares(posts).select("topic", "post_count"), [(f"a{number}", 10) for number in range(35)])
 
 
 def test_topics_reach_posts_without_tags(spark):

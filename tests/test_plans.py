@@ -5,12 +5,10 @@ from pathlib import Path
 import pytest
 
 from tagtide.plans.catalog import all_plans
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, checked_run
 
 with_sql = pytest.mark.parametrize("plan", [plan for plan in all_plans() if plan.sql], ids=lambda plan: plan.name)
 
-ROW_AT_A_TIME_OR_QUADRATIC = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
-
 
 def test_plans_have_unique_names_and_are_documented():
     plans, documentation = all_plans(), (Path(__file__).parents[1] / "docs" / "plans.md").read_text("utf-8")
@@ -20,10 +18,7 @@ def test_plans_have_unique_names_and_are_documented():
 
 @with_sql
 def test_matches_sql_on_sample_data(spark, sample_dir, plan):
-    result = plan.run(spark, sample_dir)
-    assert_matches_sql(result, plan.sql, sample_dir)
-    physical = physical_plan(result)
-    assert not [node for node in ROW_AT_A_TIME_OR_QUADRATIC if node in physical]
+    assert_matches_sql(checked_run(plan, spark, sample_dir), plan.sql, sample_dir)
 
 
 @with_sql
