@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +97,9 @@ def score_verified(posts: DataFrame, max_steps: int = 1000) -> DataFrame:
     if 0 < positives < count:
         model = LogisticRegression(regParam=0.001, maxIter=max_steps + 1, tol=1e-4).fit(training)
         _require_settled(model.summary.totalIterations, max_steps)
-        examples = model.transform(examples)
-        score = vector_to_array(F.col("probability"))[1]
+        # The model's own transform would send its training summary, and with it the session, to every task.
+        margin = sum((feature * float(slope) for feature, slope in zip(features, model.coefficients)), model.intercept)
+        score = 1 / (1 + F.exp(-margin))
     else:
         score = F.lit((positives + 1) / (count + 2))
     return examples.select("screen_name", "held_out", "ever_verified", score.alias("score"))
