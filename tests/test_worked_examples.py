@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from tagtide.operators import (
     accounts,
     charts,
@@ -138,11 +136,11 @@ def test_a_tag_comes_from_the_earlier_user_referred_to_last(spark, no_broadcast,
 
 
 def test_daily_volume_and_the_trend_chart(spark):
-    placed = [on(4, "#Vote", country_code="US"), on(4, "hi", "bob", place_type="US"), on(None, "#Vote", place_type="US")]
-    posts = posts_frame(spark, [*placed, on(4, "#Vote", None), on(5, "#Vote")])
+    placed = [on(4, "#Vote", country_code="US"), on(4, "hi", "bob", place_type="US")]
+    posts = posts_frame(spark, [*placed, on(None, "#Vote", place_type="US"), on(4, "#Vote", None), on(5, "#Vote")])
     expected = [(march(4), 3, 2, 2, 1, 0.5), (march(5), 1, 1, 0, 0, None), (None, 1, 1, 1, 1, 1.0)]
     assert_rows(trends.daily_volume(posts), expected)
-    series = charts.trend_series(trends.daily_trend(posts.where(F.col("created_at").isNull() | (F.col("post_id") < 4))))
+    series = charts.trend_series(trends.daily_trend(posts.where("post_id < 4")))
     assert_rows(series, [(1, None, None, 1, 1.0), (2, march(4), "03-04", 2, 1.5)])
 
 
@@ -188,7 +186,8 @@ def test_the_daily_chart_knows_yesterdays_rank_beyond_its_cut(spark):
 
 
 def test_a_burst_is_three_times_the_baseline_or_more(spark):
-    before = [on(1, "#early", name) for name in "abc"] + [on(1, "#edge #flat"), on(2, "#edge #flat"), on(2, "#flat", "b")]
+    before = [on(1, "#early", name) for name in "abc"]
+    before += [on(1, "#edge #flat"), on(2, "#edge #flat"), on(2, "#flat", "b")]
     posts = posts_frame(spark, before + [on(3, "#edge #flat #new", name) for name in "abc"])
     expected = [("edge", march(3), 3, 1.0, 2.0), ("new", march(3), 3, 0.0, 4.0)]
     assert_rows(tag_series.bursts(posts, min_users=3, days=2), expected)
@@ -201,7 +200,8 @@ def test_a_constant_series_correlates_with_nothing(spark):
 
 
 def test_reach_sums_each_accounts_latest_known_count(spark):
-    rows = [on(1, "#t #t", followers_count=50), on(2, followers_count=7), on(3), on(1, "#t #t", "bob"), on(1, "#t", None)]
+    rows = [on(1, "#t #t", followers_count=50), on(2, followers_count=7), on(3)]
+    rows += [on(1, "#t #t", "bob"), on(1, "#t", None)]
     assert_rows(tag_profiles.tag_audience(posts_frame(spark, rows)), [("t", 2, 7, "ann", 0.5)])
 
 
