@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import offsets_of, run_starts
 from tagtide.llm.columns import document_id, text_key, whole_text
-from tagtide.llm.workers import supply_library
+from tagtide.llm.workers import prepare_workers
 from tagtide.operators.lookup import find_hot_keys, shuffle_partitions
 from tagtide.sources.scratch import materialize_with
 
@@ -89,7 +89,7 @@ class TextBlocks:
     def of(cls, docs: DataFrame, weight: Column, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
         """Deal the texts out by their content. Copies of a much-copied text are merged before they are moved."""
         spark = docs.sparkSession
-        supply_library(spark)
+        prepare_workers(spark)
         rows = docs.select(document_id(), whole_text().alias("text"), weight.cast("long").alias("weight"))
         rows = rows.withColumn("key", text_key(F.col("text")))
         sized = rows.withColumn("bytes", F.octet_length("text").cast("long") + _ROW_BYTES).drop("text")

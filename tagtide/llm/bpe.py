@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import binary_array, bounded, flat_bytes, flat_values, list_array
 from tagtide.llm.columns import document_id, whole_text
-from tagtide.llm.pieces import ENCODING_BATCH_BYTES, SPLIT_PATTERN, PieceEncoder, share_vocabulary
+from tagtide.llm.pieces import SPLIT_PATTERN, PieceEncoder, share_vocabulary
 from tagtide.llm.workers import Batches, map_batches
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -120,7 +120,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = share_vocabulary(docs.sparkSession, ranks_path, DEFAULT_RANKS)
 
     def run(batches: Batches) -> Batches:
-        for batch in bounded(batches, ENCODING_BATCH_BYTES):
+        for batch in bounded(batches):
             ids = list_array(*_codec(ranks.value).encode(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -152,7 +152,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = share_vocabulary(docs.sparkSession, ranks_path, DEFAULT_RANKS)
 
     def run(batches: Batches) -> Batches:
-        for batch in bounded(batches, ENCODING_BATCH_BYTES):
+        for batch in bounded(batches):
             codec = _codec(ranks.value)
             ids, offsets = codec.encode(batch["text"])
             packed = binary_array(ids.astype("<u4").view(np.uint8), offsets * 4)

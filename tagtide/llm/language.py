@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import binary_array, bounded, flat_bytes, text_slices
 from tagtide.llm.characters import CharacterModel, Letters
 from tagtide.llm.columns import document_id, whole_row, whole_text
-from tagtide.llm.workers import Batches, map_batches, supply_library
+from tagtide.llm.workers import Batches, map_batches, prepare_workers
 from tagtide.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -171,7 +171,7 @@ class LanguageIdentifier:
         ``sample_bytes`` bounds the text that is learned from, but for one last text per language, and so
         the size of the models. A language with under ten distinct texts can't be calibrated and rejects nothing.
         """
-        supply_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         sample = _sample(docs, sample_bytes)
         models = _estimate(sample.where(~F.col("calibrates")), order)
         labels, *trials = _trials(sample.where("calibrates"), models, order)

@@ -1,7 +1,8 @@
 """Byte-level BPE for a batch of texts, with each distinct word encoded only once.
 
 The usual split pattern of byte-level BPE never joins a word to the white space before it, but for one
-space. Texts can therefore be cut at such places, and the pieces encoded apart, without changing any id.
+space, nor to the punctuation after it. Texts can therefore be cut at such places, and the pieces encoded
+apart, without changing any id.
 """
 
 import os
@@ -11,21 +12,24 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tagtide.llm.arrays import binary_array, flat_bytes, offsets_of
+from tagtide.llm.arrays import binary_array, extended, flat_bytes, offsets_of, scrambled
 from tagtide.sources.filesystem import Location
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
-ENCODING_BATCH_BYTES = 8 * 1024 * 1024
 
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PIECE_BYTES = 48
+# A slot of the cache holds a piece and its length in sixteen bytes, and up to eight ids.
+_SLOT_BITS = 21
+_KEY_BYTES = 16
+_SLOT_IDS = 8
 _PIECES_PER_CALL = 256
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The first bytes of characters that can't be white space. Beyond ASCII, that only starts with these four.
 _STARTS_NO_SPACE = np.array(
     [0x20 < byte < 0x7F or (byte >= 0xC2 and byte not in b"\xc2\xe1\xe2\xe3") for byte in range(256)]
@@ -40,57 +44,72 @@ def share_vocabulary(spark: SparkSession, path: str | None, default_name: str) -
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces start: with a text, at a space or line feed right before a word, and after such a line feed."""
+    """Where pieces start: with a text, around a gap before a word, and at the punctuation that follows a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    gaps = gaps[_STARTS_NO_SPACE[data[gaps + 1]]]
     is_cut[offsets] = True
-    gaps = gaps[~is_cut[gaps + 1]]
-    is_cut[gaps] = True
-    is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+    marks = np.flatnonzero(data[:-1] < ord("A"))
+    kinds = data[marks]
+    before_word = _STARTS_NO_SPACE[data[marks + 1]] & ~is_cut[marks + 1]
+    after_letter = _IS_ASCII_LETTER[data[marks - 1]]
+    is_cut[marks[after_letter | (before_word & ((kinds == ord(" ")) | (kinds == ord("\n"))))]] = True
+    is_cut[marks[before_word & (kinds == ord("\n"))] + 1] = True
     return np.flatnonzero(is_cut)
 
 
 class PieceEncoder:
-    """Wraps a function that encodes strings, and remembers the ids of a bounded number of short pieces."""
+    """Wraps a function that encodes strings, and keeps the ids of short pieces in a cache of fixed size.
+
+    Each piece has one slot, which holds the piece itself, so a hit is never a guess.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], token_bytes: np.ndarray) -> None:
         self._encode = encode
         self._token_bytes = token_bytes
-        self._known: dict[bytes, bytes] = {}
+        # Ids are stored one higher, so that 0 can fill a slot up.
+        self._id_type = np.min_scalar_type(len(token_bytes))
+        self._slots = np.zeros((2**_SLOT_BITS, (_KEY_BYTES + _SLOT_IDS * self._id_type.itemsize) // 8), np.uint64)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece. Pieces are joined where that is safe, and told apart again by length."""
-        data, offsets = flat_bytes(pa.array(pieces, pa.large_binary()))
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids and their numbers. Pieces are joined where that is safe, and told apart again by length."""
+        data, offsets = flat_bytes(pieces)
         starts = offsets[:-1]
-        second_bytes = np.append(data, 0)[starts + 1]
+        second_bytes = np.append(data, np.uint8(0))[starts + 1]
         joins = (np.diff(offsets) > 1) & (data[starts] == ord(" ")) & _STARTS_NO_SPACE[second_bytes]
         joins[::_PIECES_PER_CALL] = False
         joined = data.tobytes()
         strings = [joined[a:b].decode() for a, b in pairwise([*starts[~joins].tolist(), len(joined)])]
         ids = np.fromiter(chain.from_iterable(self._encode(strings)), np.int32)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return binary_array(ids.view(np.uint8), bounds * ids.itemsize).to_numpy(zero_copy_only=False).tolist()
-
-    def _remember(self, pieces: list[bytes], packed: list[bytes]) -> None:
-        self._known.update(entry for entry in zip(pieces, packed) if len(entry[0]) <= _REMEMBERED_PIECE_BYTES)
-        if len(self._known) > _REMEMBERED_PIECES:
-            # Common words turn up early, so the latest entries are the ones to give way.
-            for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces, packed as bytes."""
+        data, offsets = flat_bytes(pieces)
+        lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+        keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+        keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+        keys[:, -1] = lengths
+        keys = keys.view(np.uint64)
+        places = (scrambled(extended(scrambled(keys[:, 0]), keys[:, 1])) >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = self._slots.take(places, axis=0)
+        is_known = (slots[:, 0] == keys[:, 0]) & (slots[:, 1] == keys[:, 1])
+        known = np.ascontiguousarray(slots[is_known, 2:]).view(self._id_type)
+
+        new = np.flatnonzero(~is_known)
+        new_ids, new_counts = self._encode_pieces(pieces.take(new))
+        fits = (lengths[new] < _KEY_BYTES) & (new_counts <= _SLOT_IDS)
+        entries = np.zeros((np.count_nonzero(fits), _SLOT_IDS), self._id_type)
+        entries[np.arange(_SLOT_IDS) < new_counts[fits, None]] = new_ids[np.repeat(fits, new_counts)] + 1
+        self._slots[places[new[fits]]] = np.hstack([keys[new[fits]], entries.view(np.uint64)])
+
+        ids = np.concatenate([known[known > 0].astype(np.int32) - 1, new_ids])
+        bounds = offsets_of(np.concatenate([np.count_nonzero(known, axis=1), new_counts])) * ids.itemsize
+        rows = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return binary_array(ids.view(np.uint8), bounds).take(rows)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts one after the other, and their offsets."""
         data, offsets = flat_bytes(texts)
         cuts = _cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, distinct))
-        if missing := [place for place, ids in enumerate(packed) if ids is None]:
-            new_pieces = distinct[missing].tolist()
-            new_ids = self._encode_pieces(new_pieces)
-            self._remember(new_pieces, new_ids)
-            for place, ids in zip(missing, new_ids):
-                packed[place] = ids
-        id_bytes, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        id_bytes, bounds = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return id_bytes.view(np.int32), bounds[np.searchsorted(cuts, offsets)] // 4

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tagtide.llm.arrays import bounded, list_array, offsets_of
 from tagtide.llm.columns import document_id, whole_text
-from tagtide.llm.pieces import ENCODING_BATCH_BYTES, PieceEncoder, share_vocabulary
+from tagtide.llm.pieces import PieceEncoder, share_vocabulary
 from tagtide.llm.workers import Batches, map_batches
 from tagtide.operators.lookup import Lookup
 from tagtide.sources.filesystem import Location
@@ -116,7 +116,7 @@ class TokenStore:
 
         def encode_shard(batches: Batches) -> Batches:
             written = 0
-            for batch in bounded(batches, ENCODING_BATCH_BYTES):
+            for batch in bounded(batches):
                 ids, offsets = _encoder(vocabulary.value)(batch["text"])
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 places = {"doc_id": batch["doc_id"], "shard": batch["shard"], "offset": written + offsets[:-1]}

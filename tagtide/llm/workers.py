@@ -15,12 +15,20 @@ from tagtide.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024 * 1024
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it was already submitted as an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, unless it was already submitted as an archive.
+
+    Documents are large rows, so a session that has not chosen a size for its Arrow batches gets a small one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _LIBRARY.is_dir():
         return
@@ -36,5 +44,5 @@ def supply_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
