@@ -2,7 +2,7 @@
 
 A table of all n-grams outgrows any broadcast, and joining one row per occurrence to it moves many times
 the corpus. So the distinct texts are dealt into blocks of a few megabytes. Each block sends its distinct
-n-grams, as sorted and compressed fingerprints, to the shards that own them. A shard adds up what it gets
+n-grams, as packets of sorted fingerprints, to the shards that own them. A shard adds up what it gets
 and answers each block with bare totals, in the order asked. The commonest n-gram thus costs its shard one
 entry per block, and blocks and shards grow in number, not in size.
 """
@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.arrays import offsets_of, run_starts
+from tagtide.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts
 from tagtide.llm.columns import document_id, text_key, whole_text
 from tagtide.llm.workers import prepare_workers
 from tagtide.operators.lookup import find_hot_keys, shuffle_partitions
@@ -27,39 +27,57 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 _SMALLEST_BLOCK_BYTES = 256 * 1024
 _ROW_BYTES = 64
+# A packet that stands for less text than this is too short to be compressed on its own.
+_COMPRESSED_PACKET_TEXT_BYTES = 2048
+
+_REQUEST_SCHEMA = "shard long, block long, fingerprints binary, counts binary"
+_ANSWER_SCHEMA = "block long, shard long, totals binary, kinds long, total long"
 
 # Gives the sorted 64-bit hashes of a block's n-grams and their counts in the block.
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Compress runs of 64-bit numbers byte plane by byte plane, so that unused bytes cost nothing."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    planes = values.view(np.uint8).reshape(-1, 8)
-    return pa.array([compressor.compress(planes[a:b].T.tobytes()) for a, b in pairwise(offsets)], pa.binary())
+@dataclass(frozen=True)
+class _Packets:
+    """How runs of 64-bit numbers travel.
+
+    Long runs are ``compressed`` byte plane by byte plane, so that unused bytes cost nothing. With very many
+    shards the runs are short; they then travel as they are, and only Spark compresses them.
+    """
+
+    compressed: bool
 
+    def pack(self, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        planes = values.view(np.uint8).reshape(-1, 8)
+        if not self.compressed:
+            return binary_array(planes.ravel(), offsets * 8)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress(planes[a:b].T.tobytes()) for a, b in pairwise(offsets.tolist())], pa.binary())
 
-def _unpacked(packets: pa.ChunkedArray) -> list[np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    planes = (np.frombuffer(decompressor.decompress(packet), np.uint8) for packet in packets.to_pylist())
-    return [plane.reshape(8, -1).T.ravel().view(np.int64) for plane in planes]
+    def unpack(self, packets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        if not (self.compressed and len(packets)):
+            data, offsets = flat_bytes(packets.combine_chunks())
+            return data.view(np.int64), offsets // 8
+        decompress = zstandard.ZstdDecompressor().decompress
+        runs = [np.frombuffer(decompress(packet), np.uint8).reshape(8, -1).T.ravel() for packet in packets.to_pylist()]
+        return np.concatenate(runs).view(np.int64), offsets_of([len(run) // 8 for run in runs])
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _answer(requests: pa.Table, packets: _Packets) -> pa.Table:
     """One shard's totals for each block that asked. The first row also carries the shard's census."""
-    steps = _unpacked(requests["fingerprints"])
-    fingerprints = np.concatenate([np.cumsum(packet) for packet in steps])
+    steps, offsets = packets.unpack(requests["fingerprints"])
+    climbed = offsets_of(steps)
+    fingerprints = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
     order = np.argsort(fingerprints, kind="stable")
     starts = np.flatnonzero(run_starts(fingerprints[order]))
-    sums = np.add.reduceat(np.concatenate(_unpacked(requests["counts"]))[order], starts)
+    sums = np.add.reduceat(packets.unpack(requests["counts"])[0][order], starts)
     totals = np.empty(len(order), np.int64)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
 
     marked = sums[fingerprints[order[starts]] & 1 == 1]
     census = np.zeros((2, len(requests)), np.int64)
     census[:, 0] = np.count_nonzero(marked), marked.sum()
-    packets = _packed(totals, offsets_of([len(packet) for packet in steps]))
-    columns = [requests["block"], requests["shard"], packets, *census]
+    columns = [requests["block"], requests["shard"], packets.pack(totals, offsets), *census]
     return pa.table(columns, names=["block", "shard", "totals", "kinds", "total"])
 
 
@@ -84,6 +102,7 @@ class TextBlocks:
     members: DataFrame
     texts: DataFrame
     shard_bits: int
+    packets: _Packets
 
     @classmethod
     def of(cls, docs: DataFrame, weight: Column, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
@@ -107,7 +126,8 @@ class TextBlocks:
         if hot_keys := find_hot_keys(repeated, "key", "bytes", size):
             is_hot = F.col("key").isin(*hot_keys)
             rows = rows.where(~is_hot).unionByName(merged(rows.where(is_hot)))
-        return cls(members.drop("bytes"), merged(rows.repartition("block")), count.bit_length())
+        packets = _Packets(compressed=block_bytes >> count.bit_length() >= _COMPRESSED_PACKET_TEXT_BYTES)
+        return cls(members.drop("bytes"), merged(rows.repartition("block")), count.bit_length(), packets)
 
     def mark(self, fingerprint_bits: int) -> int:
         """The lowest bit of a hash that its fingerprint keeps. N-grams with this bit set count as marked."""
@@ -120,6 +140,7 @@ class TextBlocks:
         million or so others there. The share of n-grams that get mixed up so is the same at any size.
         """
         shard_shift, dropped_bits = 64 - self.shard_bits, self.mark(fingerprint_bits).bit_length() - 1
+        packets = self.packets
 
         def ask(texts: pa.Table) -> pa.Table:
             hashes, counts = tally(texts)
@@ -133,25 +154,25 @@ class TextBlocks:
                 {
                     "shard": shards[starts],
                     "block": pa.repeat(texts["block"][0], len(starts)),
-                    "fingerprints": _packed(steps, offsets),
-                    "counts": _packed(counts.astype(np.int64), offsets),
+                    "fingerprints": packets.pack(steps, offsets),
+                    "counts": packets.pack(counts.astype(np.int64), offsets),
                 }
             )
 
         answers = (
             self.texts.groupBy("block")
-            .applyInArrow(ask, "shard long, block long, fingerprints binary, counts binary")
+            .applyInArrow(ask, _REQUEST_SCHEMA)
             .groupBy("shard")
-            .applyInArrow(_answer, "block long, shard long, totals binary, kinds long, total long")
+            .applyInArrow(lambda requests: _answer(requests, packets), _ANSWER_SCHEMA)
         )
         answers, kinds, total = materialize_with(answers, F.sum("kinds"), F.sum("total"))
         return CorpusCounts(answers.select("block", "shard", "totals"), kinds or 0, total or 0)
 
     def apply(self, counts: CorpusCounts, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Call ``finish`` with each block's texts, in key order, and the corpus's count for each hash of its tally."""
+        packets = self.packets
 
         def deliver(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            totals = _unpacked(answers.sort_by("shard")["totals"])
-            return finish(texts.sort_by("key"), np.concatenate([np.empty(0, np.int64), *totals]))
+            return finish(texts.sort_by("key"), packets.unpack(answers.sort_by("shard")["totals"])[0])
 
         return self.texts.groupBy("block").cogroup(counts.answers.groupBy("block")).applyInArrow(deliver, schema)
