@@ -131,17 +131,21 @@ def _pairs_across_groups(postings: DataFrame, rule: Similarity) -> DataFrame:
     return _candidates(hits.where(~F.col("also_outside") | (F.col("a.node") < F.col("b.node"))), rule)
 
 
-def _verified_edges(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The groups that the pairs truly link, as ``src`` and ``dst`` in both directions."""
+def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs that are truly linked, with their ``overlap`` and each side's size and first document."""
     pairs = materialize(pairs.select("node_a", "root_a", "node_b", "root_b"))
     ends = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node"))
     uses = Lookup.store(ends.groupBy("node").count(), "node")
     needed = Lookup(uses.keep(sets), "node", fits_broadcast=False).weighted_by(uses.table, "node", "count")
     for side in "ab":
-        columns = (F.col(name).alias(f"{name}_{side}") for name in ("size", "shared"))
+        columns = (F.col(name).alias(f"{name}_{side}") for name in ("size", "shared", "first_id"))
         pairs = needed.attach(pairs, *columns, on=f"node_{side}")
     overlap = F.array_size(F.array_intersect("shared_a", "shared_b")).cast("long")
-    links = pairs.where(rule.is_enough(overlap, F.col("size_a"), F.col("size_b")))
+    return pairs.withColumn("overlap", overlap).where(rule.is_enough(overlap, F.col("size_a"), F.col("size_b")))
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """The groups that some links join, as ``src`` and ``dst`` in both directions."""
     directions = [F.struct(F.col(f"root_{a}").alias("src"), F.col(f"root_{b}").alias("dst")) for a, b in ("ab", "ba")]
     return materialize(links.select(F.inline(F.array(*directions))).distinct())
 
@@ -159,7 +163,7 @@ def _connect(sets: DataFrame, posting_count: int, rule: Similarity) -> DataFrame
         futile_passes += open_pairs > open_before / 2
         is_last = open_pairs <= _OPEN_PAIRS_PER_POSTING * posting_count or futile_passes >= _FUTILE_PASSES
         pairs = _pairs_across_groups(listed, rule) if is_last else _pairs_with_centres(listed, rule)
-        roots = Lookup.store(merge_connected(groups, _verified_edges(pairs, sets, rule)), "node")
+        roots = Lookup.store(merge_connected(groups, _edges(_verified(pairs, sets, rule))), "node")
         if is_last:
             return roots.table
         # Rarities are at most 1, so this sends each centre to the back of its list.
@@ -204,6 +208,20 @@ def near_copy_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     )
 
 
+def linked_texts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """Every link between two different texts, as ``doc_id <= other_id`` and their ``jaccard`` similarity.
+
+    A text goes by the lowest id of its copies, or null if they have none. Unlike the groups, this result
+    grows with the square of the number of different texts that are near copies of each other.
+    """
+    blocks = TextBlocks.of(docs, F.lit(1), rule.block_bytes)
+    sets = materialize(prefixed_sets(blocks, rule.width, rule.ratio, rule.max_matches))
+    pairs = _pairs_across_groups(materialize(_open_postings(_postings(sets), rule)), rule)
+    ids = F.array_sort(F.array("first_id_a", "first_id_b"))
+    jaccard = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+    return _verified(pairs, sets, rule).select(ids[0], ids[1], jaccard).toDF("doc_id", "other_id", "jaccard")
+
+
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each component of ``near_copy_groups``: the one with the lowest id.
 

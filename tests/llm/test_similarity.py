@@ -11,16 +11,18 @@ import pytest
 
 from tagtide.llm import queries, similarity
 from tagtide.llm.prefixes import required_matches
-from tagtide.llm.similarity import Similarity, drop_near_copies, near_copy_groups
+from tagtide.llm.similarity import Similarity, drop_near_copies, linked_texts, near_copy_groups
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, lower_words, prose, table_rows
 
 
+def shingle_set(text, width=5):
+    words = lower_words(text)
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
+
+
 def all_pairs_groups(rows, width=5, threshold=Fraction(4, 5)):
-    sets = []
-    for _, text in rows:
-        words = lower_words(text)
-        sets.append({tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))})
+    sets = [shingle_set(text, width) for _, text in rows]
     labels = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         similar_size = a and min(len(a), len(b)) >= threshold * max(len(a), len(b))
@@ -67,6 +69,14 @@ def test_every_pass_and_tile_is_exact_without_broadcasts(spark, no_broadcast):
         assert_rows(near_copy_groups(documents(spark, rows)), all_pairs_groups(rows))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rows = families(random.Random(4))
+    first_ids = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    sets = sorted((doc_id, shingle_set(text)) for text, doc_id in first_ids.items())
+    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets, 2)]
+    assert_rows(linked_texts(documents(spark, rows)), [pair for pair in pairs if pair[2] >= 0.8])
+
+
 def test_a_pair_right_on_the_threshold_is_linked(spark):
     rows = [(1, "a b c d e f g h i"), (2, "A b c d e f g h"), (3, "p q r s t u v w"), (4, "p q r s t u v")]
     assert_rows(near_copy_groups(documents(spark, rows)), [(1, 5, 1, 2), (2, 4, 1, 2), (3, 4, 3, 1), (4, 3, 4, 1)])
@@ -76,7 +86,7 @@ def test_a_large_group_takes_about_one_verification_per_text(spark):
     rng = random.Random(2)
     base = prose(rng, 200)
     rows = list(enumerate([base] * 300 + [edited(rng, base, 2) for _ in range(600)]))
-    with mock.patch.object(similarity, "_verified_edges", wraps=similarity._verified_edges) as verify:
+    with mock.patch.object(similarity, "_verified", wraps=similarity._verified) as verify:
         groups = near_copy_groups(documents(spark, rows))
     assert_rows(groups.select("component_id", "component_size").distinct(), [(0, 900)])
     assert sum(call.args[0].count() for call in verify.call_args_list) < 1200
