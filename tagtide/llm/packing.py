@@ -67,23 +67,17 @@ def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
 
 
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+    """Cut each row's ``n_tokens`` into sequences, each with its ``token_offset``."""
     total = F.col("n_tokens").cast("long")
-    starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(max_length))).alias("token_offset")
-    cut = lengths.where(total > 0).select(document_id(), total.alias("total"), starts)
-    length = F.least(F.col("total") - F.col("token_offset"), F.lit(max_length)).cast("int")
-    return cut.select("doc_id", "token_offset", length.alias("n_tokens"))
+    starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(max_length)))
+    length = F.least(total - F.col("token_offset"), F.lit(max_length)).cast("int").alias("n_tokens")
+    carried = lengths.drop("doc_id", "n_tokens").columns
+    cut = lengths.where(total > 0).withColumn("token_offset", starts)
+    return cut.select("doc_id", "token_offset", length, *carried)
 
 
-def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
-    """Place documents, given as ``doc_id`` and ``n_tokens``, in batches.
-
-    A document above the longest length is cut into several sequences, so no token is lost. Each sequence
-    gives a row: ``doc_id``, its ``token_offset`` in the document, ``n_tokens``, its ``bucket``, that
-    bucket's ``padded_length``, the ``batch_id``, counted from 0 without gaps, and its ``slot`` in the batch.
-    All batches of a bucket but its last are full. Within a bucket, a hash of the ids shuffles the sequences
-    the same way every time. Repeated rows each get their own slots; a null or zero length gets none.
-    """
-    sequences = materialize(_sequences(lengths, batching.max_length))
+def _placed(sequences: DataFrame, batching: Batching) -> DataFrame:
+    sequences = materialize(sequences)
     # At most one row per possible length.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_length]
@@ -110,7 +104,36 @@ def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     )
 
 
+def pack_lengths(lengths: DataFrame, batching: Batching = Batching()) -> DataFrame:
+    """Place documents, given as ``doc_id`` and ``n_tokens``, in batches.
+
+    A document above the longest length is cut into several sequences, so no token is lost. Each sequence
+    gives a row: ``doc_id``, its ``token_offset`` in the document, ``n_tokens``, its ``bucket``, that
+    bucket's ``padded_length``, the ``batch_id``, counted from 0 without gaps, and its ``slot`` in the batch.
+    All batches of a bucket but its last are full. Within a bucket, a hash of the ids shuffles the sequences
+    the same way every time. Repeated rows each get their own slots; a null or zero length gets none.
+    """
+    return _placed(_sequences(lengths.select(document_id(), "n_tokens"), batching.max_length), batching)
+
+
 def pack_documents(docs: DataFrame, batching: Batching = Batching(), ranks_path: str | None = None) -> DataFrame:
     """``pack_lengths`` for each text's byte-level BPE tokens and one end token, which is all that an empty text has."""
     encoded = bpe.encode(docs, ranks_path)
     return pack_lengths(encoded.select("doc_id", (F.array_size("ids") + 1).alias("n_tokens")), batching)
+
+
+def padded_batches(
+    docs: DataFrame, end_id: int, batching: Batching = Batching(), ranks_path: str | None = None
+) -> DataFrame:
+    """The batches of ``pack_documents`` themselves: ``batch_id``, and per slot ``doc_ids``, ``lengths`` and ``ids``.
+
+    ``end_id`` ends each document and pads each sequence. The token budget bounds the size of a row.
+    """
+    ended = bpe.encode(docs, ranks_path).withColumn("ids", F.array_append("ids", end_id))
+    sequences = _sequences(ended.withColumn("n_tokens", F.array_size("ids")), batching.max_length)
+    sequences = sequences.withColumn("ids", F.slice("ids", F.col("token_offset").cast("int") + 1, "n_tokens"))
+    padded = F.concat("ids", F.array_repeat(F.lit(end_id), F.col("padded_length") - F.col("n_tokens")))
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids")))).alias("slots")
+    batches = _placed(sequences, batching).groupBy("batch_id").agg(slots)
+    columns = batches.select("batch_id", "slots.doc_id", "slots.n_tokens", "slots.ids")
+    return columns.toDF("batch_id", "doc_ids", "lengths", "ids")

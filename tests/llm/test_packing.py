@@ -6,9 +6,10 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tagtide.llm import bpe
-from tagtide.llm.packing import Batching, optimal_bounds, pack_documents, pack_lengths
+from tagtide.llm.packing import Batching, optimal_bounds, pack_documents, pack_lengths, padded_batches
 from tests import builders
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, with_clashing_columns
@@ -24,8 +25,11 @@ def lengths_frame(spark, rows):
     )
 
 
+histograms = st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=9)
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=9), st.integers(1, 5))
+@given(histograms, st.integers(1, 5))
 def test_no_other_bounds_need_less_padding(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -66,3 +70,11 @@ def test_every_token_of_awkward_rows_is_placed(spark):
         totals[doc_id] += len(ids) + 1
     assert_rows(pack_documents(docs).groupBy("doc_id").sum("n_tokens"), list(totals.items()))
     assert rows_of(pack_documents(documents(spark, []))) == []
+
+
+def test_padded_batches_hold_the_ids_of_their_sequences(spark):
+    docs, end = documents(spark, [(1, "a b c d e"), (2, None)]), 50_256
+    (ids,) = bpe.encode(docs).where("doc_id = 1").first()[1:]
+    batches = padded_batches(docs, end, Batching(max_length=4, buckets=2, batch_tokens=4))
+    slots = batches.select("batch_id", F.inline(F.arrays_zip("doc_ids", "lengths", "ids")))
+    assert_rows(slots, [(0, 1, 2, [ids[4], end]), (0, 2, 1, [end, end]), (1, 1, 4, ids[:4])])
