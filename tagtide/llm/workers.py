@@ -1,6 +1,7 @@
 """Running this package's batch functions in the executors' Python workers."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -36,7 +37,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    target = TemporaryFolder(spark, shared_folder(spark)) / "tagtide-library.zip"
+    target = TemporaryFolder(spark, shared_folder(spark)) / f"tagtide-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(str(target.qualified()))
     _supplied.add(context)

@@ -69,5 +69,6 @@ def test_the_sample_corpus(spark, sample_dir):
     expected = []
     for row in table_rows(sample_dir, "documents"):
         ids = np.array(codecs()[1](row["text"]), "<u4")
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode()))
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(queries.bpe_digests(spark, sample_dir), expected)

@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 import regex
 
-from tagtide.llm import licenses, queries
+from tagtide.llm import licenses
+from tagtide.llm.__main__ import main
 from tagtide.llm.licenses import SECTION_WORDS, Banding, scan_licenses
 from tagtide.llm.notices import COMMON_NOTICES, Template
 from tests.comparison import assert_rows, physical_plan, rows_of
@@ -52,7 +53,7 @@ def test_band_settings_keep_the_promised_miss_rate():
     for template in COMMON_NOTICES:
         banding = Banding.of(tokens(template.text), 0.8)
         assert (1 - banding.similarity**banding.rows) ** banding.bands(0.001) <= 0.001
-    assert (Banding.of("a b c".split(), 0.8), Banding.of("a b c d e f g".split(), 0.8)) == (Banding(1 / 8), Banding(4 / 9))
+    assert [Banding.of(list(words), 0.8).similarity for words in ("abc", "abcdefg")] == [1 / 8, 4 / 9]
 
 
 def test_section_borders_repeated_rows_and_several_scans(spark):
@@ -72,7 +73,8 @@ def test_empty_inputs_and_a_template_without_a_shingle(spark):
         scan_licenses(documents(spark, []), [Template("short", "short", "two words")])
 
 
-def test_the_sample_corpus(spark, sample_dir):
+def test_the_sample_corpus_from_the_command_line(spark, sample_dir, tmp_path):
     expected = list(plain_scan((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")))
     assert expected
-    assert_rows(found(queries.license_notices(spark, sample_dir)), expected)
+    main(["license_notices", sample_dir, "--output", str(tmp_path / "out")])
+    assert_rows(found(spark.read.parquet(str(tmp_path / "out"))), expected)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tagtide.sources.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, prose
 
 
@@ -25,7 +25,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark):
     for (_, stage), expected in zip(filters, [clean + poor + copies, clean + copies, clean], strict=True):
         docs = materialize(stage(spark, docs, ""))
         assert docs.columns == columns
-        assert sorted(rows_of(docs.select("text", "doc_id")), key=str) == sorted(((t, i) for i, t, *_ in expected), key=str)
+        assert_rows(docs.select("doc_id", "text"), [row[:2] for row in expected])
     assert {row.doc_id for row in pack(spark, docs, "").collect()} == {row[0] for row in clean}
 
 

@@ -47,7 +47,9 @@ def test_awkward_rows_form_one_ordered_stream(spark, tmp_path, name):
         assert [token for row in parts for token in row.ids] == stream[start:stop]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(spark, tmp_path, encoding, stored_as):
     rng = random.Random(0)
     docs = documents(spark, [(number, prose(rng, 300)) for number in range(600)])

@@ -46,7 +46,7 @@ def test_the_lowest_id_is_the_response_and_small_payloads_are_not_revisited(spar
     rows = [(3, "a", "long"), (3, "a", "long"), (9, None, "long"), (None, "x\r\nPage-ID: 1", "long"), (4, "b", "ab")]
     write_warc(pages(spark, [*rows, (4, "b", "ab"), (5, "c", "ab")]), str(tmp_path), min_revisit_bytes=4)
     records = resolve_revisits(read_warc(spark, str(tmp_path), payloads=False))
-    revisits = [(3, "a", "revisit", 3, 4), (9, "about:blank", "revisit", 3, 4), (None, "x%0D%0APage-ID:%201", "revisit", 3, 4)]
+    revisits = [(*page, "revisit", 3, 4) for page in [(3, "a"), (9, "about:blank"), (None, "x%0D%0APage-ID:%201")]]
     small = [(4, "b", "response", None, 2), (4, "b", "response", None, 2), (5, "c", "response", None, 2)]
     found = records.select("page_id", "url", "record_type", "refers_to", "payload_bytes")
     assert_rows(found, [(3, "a", "response", None, 4), *revisits, *small])
