@@ -3,6 +3,8 @@
 Each stage works on what the one before it kept. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.llm.language import LanguageIdentifier
@@ -10,6 +12,7 @@ from tagtide.llm.packing import pack_documents
 from tagtide.llm.quality import keep_good_quality
 from tagtide.llm.similarity import drop_near_copies
 from tagtide.llm.tables import load_documents
+from tagtide.session import build_session
 from tagtide.sources.scratch import materialize
 
 
@@ -47,3 +50,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the places of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.dataset).write.parquet(args.output)
