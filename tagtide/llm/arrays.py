@@ -117,14 +117,30 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 
 
-def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, each value's place among them, and where each of them occurs once."""
-    order = np.argsort(values)
-    ordered = values[order]
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some hashes in order, and the place that each came from.
+
+    Sorting plain numbers is several times faster than sorting places. So each hash carries its place in
+    its low bits, and the few that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    placed = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+    placed.sort()
+    order = (placed & low_bits).view(np.int64)
+    ordered = hashes.take(order)
+    if np.all(ordered[:-1] <= ordered[1:]):
+        return ordered, order
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], order[mended]
+
+
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, each hash's place among them, and where each of them occurs once."""
+    ordered, order = sorted_hashes(hashes)
     starts = run_starts(ordered)
-    groups = np.empty(len(values), np.int32)
+    groups = np.empty(len(hashes), np.int32)
     groups[order] = np.cumsum(starts, dtype=np.int32) - 1
-    return ordered[starts], groups, order[starts]
+    return ordered.compress(starts), groups, order.compress(starts)
 
 
 class SortedHashes:
@@ -141,8 +157,8 @@ class SortedHashes:
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted hash, or -1."""
-        places = self._starts[self._slots(wanted)]
-        behind = np.flatnonzero(self._hashes[places] < wanted)
+        places = self._starts.take(self._slots(wanted)).astype(np.intp)
+        behind = np.flatnonzero(self._hashes.take(places) < wanted)
         while len(behind):
             places[behind] += 1
             behind = behind[self._hashes[places[behind]] < wanted[behind]]

@@ -37,6 +37,13 @@ class Smoothing:
         """The probabilities of tokens without a history, after training on ``tokens`` of so many ``kinds``."""
         return (counts + self.pseudo_count) / (tokens + self.pseudo_count * (kinds + 1))
 
+    def followers(self, counts: np.ndarray) -> np.ndarray:
+        """The estimated numbers of different tokens after histories that were seen so many times."""
+        spread = np.ones(len(counts))
+        repeated = np.flatnonzero(counts > 1)
+        spread[repeated] = counts[repeated] ** self.growth
+        return self.novelty * spread
+
 
 class NGrams:
     """The tokens of some texts, and their distinct n-grams of all lengths up to an order, sorted by hash.
@@ -58,7 +65,8 @@ class NGrams:
             hashes.append(extended(histories, self.tokens))
         self.hashes, at, occurrences = grouped(np.concatenate(hashes))
         self.at = at.reshape(order, -1)
-        self.levels, self.ends = np.divmod(occurrences, len(self.tokens))
+        self.levels = occurrences // len(self.tokens)
+        self.ends = occurrences - self.levels * len(self.tokens)
 
 
 @dataclass(frozen=True)
@@ -86,54 +94,45 @@ class BackoffAutomaton:
         order, root = smoothing.order, len(grams.hashes)
         start = root + order - 1
         # The states after the n-grams are the root and the beginnings, each seen once per training text.
-        counts = np.append(counts, np.full(order, counts[grams.at[0, -1]])).astype(float)
-        shorter = np.append(np.full(root + 1, root), np.arange(root, start))
+        counts = np.append(counts, np.full(order, counts[grams.at[0, -1]]))
+        shorter = np.append(np.full(root + 1, root), np.arange(root, start)).astype(np.int32)
         chances = smoothing.single(counts, tokens, kinds)
-
-        def followers(seen: np.ndarray) -> np.ndarray:
-            return smoothing.novelty * np.maximum(seen, 1) ** smoothing.growth
-
         for level in range(1, order):
             these = np.flatnonzero(grams.levels == level)
-            histories = np.roll(grams.at[level - 1], 1)
-            histories[grams.offsets[:-1]] = root + level
-            ends = grams.ends[these]
-            seen, suffixes = counts[histories[ends]], grams.at[level - 1, ends]
+            parts = np.stack([np.roll(grams.at[level - 1], 1), grams.at[level - 1]], axis=1)
+            parts[grams.offsets[:-1], 0] = root + level
+            histories, suffixes = parts.take(grams.ends.take(these), axis=0).T
+            seen = counts.take(histories)
             # No n-gram is commoner than its parts, even if its fingerprint was mixed up with another's.
-            found = np.minimum(counts[these], np.minimum(seen, counts[suffixes]))
-            novel = followers(seen)
-            chances[these] = (found + novel * chances[suffixes]) / (seen + novel)
+            found = np.minimum(counts.take(these), np.minimum(seen, counts.take(suffixes)))
+            followers = smoothing.followers(seen)
+            chances[these] = (found + followers * chances.take(suffixes)) / (seen + followers)
             counts[these], shorter[these] = found, suffixes
 
+        targets = np.where(grams.levels == order - 1, shorter[:root], np.arange(root, dtype=np.int32))
+        targets[grams.at[:, grams.offsets[1:] - 1]] = start
         known = np.flatnonzero(counts[:root])
-        targets = np.where(grams.levels[known] == order - 1, shorter[known], known)
-        targets[grams.tokens[grams.ends[known]] == _END] = start
         return cls(
             order=order,
             start=start,
             root=root,
             state_hashes=np.append(grams.hashes, grams.beginnings),
             failure_targets=shorter,
-            failure_weights=-np.log10(1 + counts / followers(counts)),
+            failure_weights=-np.log10(1 + counts / smoothing.followers(counts)),
             arcs=SortedHashes(grams.hashes[known]),
             # The last arc, which a failed search points to, is the root's loop for unknown words.
-            arc_targets=np.append(targets, root),
+            arc_targets=np.append(targets[known], np.int32(root)),
             arc_weights=np.log10(np.append(chances[known], smoothing.single(0, tokens, kinds))),
         )
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each of some states: the next states, and the log10 probabilities."""
-        states, weights = states.copy(), np.zeros(len(states))
-        waiting = np.arange(len(states))
-        while len(waiting):
-            arcs = self.arcs.find(extended(self.state_hashes[states[waiting]], tokens[waiting]))
-            moves = (arcs >= 0) | (states[waiting] == self.root)
-            moved, waiting = waiting[moves], waiting[~moves]
-            weights[moved] += self.arc_weights[arcs[moves]]
-            states[moved] = self.arc_targets[arcs[moves]]
-            weights[waiting] += self.failure_weights[states[waiting]]
-            states[waiting] = self.failure_targets[states[waiting]]
-        return states, weights
+        arcs = self.arcs.find(extended(self.state_hashes.take(states), tokens))
+        targets, weights = self.arc_targets.take(arcs), self.arc_weights.take(arcs)
+        if len(failed := np.flatnonzero((arcs < 0) & (states != self.root))):
+            targets[failed], weights[failed] = self.step(self.failure_targets.take(states[failed]), tokens[failed])
+            weights[failed] += self.failure_weights.take(states[failed])
+        return targets, weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of some texts, read once from left to right.
