@@ -29,7 +29,7 @@ _COMPACTION_GROWTH = 6
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def _on_days(folders: list[str], days: Collection[date | None]) -> list[str]:
