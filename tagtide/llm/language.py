@@ -28,6 +28,8 @@ _CALIBRATION_EVERY = 5
 _LEAST_TEXT_BYTES = 128
 # How many standard errors a text's cross-entropy may lie above the limit. This spares short texts.
 _STANDARD_ERRORS = 3
+# So much of a text may be foreign to its language. It is over half, so that bilingual texts stay.
+_FOREIGN_SHARE = 0.7
 _MEDIAN_DEVIATION_OF_NORMAL = 0.6745
 
 _PREDICTION = pa.struct(
@@ -131,8 +133,8 @@ def _trials(texts: DataFrame, models: dict[str, CharacterModel], order: int) ->
 def _limit(lengths: np.ndarray, own: np.ndarray, rival: np.ndarray, false_rejections: float) -> tuple[float, float]:
     """One language's limit and allowance.
 
-    The limit passes all but the given share of the language's texts. It also lies no lower than halfway
-    to what these cost under another language's model, which is how text of an unknown language looks.
+    The limit passes all but the given share of the language's texts. What these cost under another
+    language's model shows how foreign text looks, and the limit also passes a mixture with some of that.
     """
     is_right = own < rival
     if np.count_nonzero(is_right) < 2:
@@ -141,8 +143,8 @@ def _limit(lengths: np.ndarray, own: np.ndarray, rival: np.ndarray, false_reject
     typical, foreign = np.median(own), np.median(rival)
     deviation = np.median(np.abs(own - typical) * np.sqrt(lengths)) / _MEDIAN_DEVIATION_OF_NORMAL
     # A lone language has no rival to learn from; foreign text is then taken to cost twice the bits.
-    halfway = (typical + (foreign if np.isfinite(foreign) else 2 * typical)) / 2
-    return max(np.quantile(own, 1 - false_rejections, method="higher"), halfway), _STANDARD_ERRORS * deviation
+    mixed = typical + _FOREIGN_SHARE * (foreign - typical if np.isfinite(foreign) else typical)
+    return max(np.quantile(own, 1 - false_rejections, method="higher"), mixed), _STANDARD_ERRORS * deviation
 
 
 def _sharpness(lengths: np.ndarray, own: np.ndarray, rival: np.ndarray) -> float:
