@@ -30,8 +30,8 @@ _ROW_BYTES = 64
 # A packet that stands for less text than this is too short to be compressed on its own.
 _COMPRESSED_PACKET_TEXT_BYTES = 2048
 
-_REQUEST_SCHEMA = "shard long, block long, fingerprints binary, counts binary"
-_ANSWER_SCHEMA = "block long, shard long, totals binary, kinds long, total long"
+_REQUEST_SCHEMA = "shard int, block int, fingerprints binary, counts binary"
+_ANSWER_SCHEMA = "block int, shard int, totals binary, kinds long, total long"
 
 # Gives the sorted 64-bit hashes of a block's n-grams and their counts in the block.
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -103,6 +103,7 @@ class TextBlocks:
     texts: DataFrame
     shard_bits: int
     packets: _Packets
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, weight: Column, block_bytes: int = BLOCK_BYTES) -> "TextBlocks":
@@ -120,14 +121,18 @@ class TextBlocks:
             firsts = [F.any_value("text").alias("text"), F.min("first_id").alias("first_id")]
             return copies.groupBy("block", "key").agg(*sums, *firsts)
 
-        rows = rows.withColumns({"block": F.pmod(F.xxhash64("key"), F.lit(count)), "copies": F.lit(1).cast("long")})
+        block = F.pmod(F.xxhash64("key"), F.lit(count)).cast("int")
+        rows = rows.withColumns({"block": block, "copies": F.lit(1).cast("long")})
         rows = rows.withColumnRenamed("doc_id", "first_id")
         repeated = members.groupBy("key").agg((F.sum("bytes") - F.max("bytes")).alias("bytes"))
         if hot_keys := find_hot_keys(repeated, "key", "bytes", size):
             is_hot = F.col("key").isin(*hot_keys)
             rows = rows.where(~is_hot).unionByName(merged(rows.where(is_hot)))
         packets = _Packets(compressed=block_bytes >> count.bit_length() >= _COMPRESSED_PACKET_TEXT_BYTES)
-        return cls(members.drop("bytes"), merged(rows.repartition("block")), count.bit_length(), packets)
+        # Blocks are few and of equal size, so dealing them out in turn is far more even than hashing them.
+        tasks = min(count, shuffle_partitions(spark))
+        texts = merged(rows.repartitionById(tasks, "block"))
+        return cls(members.drop("bytes"), texts, count.bit_length(), packets, tasks)
 
     def mark(self, fingerprint_bits: int) -> int:
         """The lowest bit of a hash that its fingerprint keeps. N-grams with this bit set count as marked."""
@@ -144,7 +149,7 @@ class TextBlocks:
 
         def ask(texts: pa.Table) -> pa.Table:
             hashes, counts = tally(texts)
-            shards = (hashes >> shard_shift).view(np.int64)
+            shards = (hashes >> shard_shift).astype(np.int32)
             starts = np.flatnonzero(run_starts(shards))
             fingerprints = (hashes >> dropped_bits).view(np.int64)
             steps = np.diff(fingerprints, prepend=0)
@@ -162,6 +167,7 @@ class TextBlocks:
         answers = (
             self.texts.groupBy("block")
             .applyInArrow(ask, _REQUEST_SCHEMA)
+            .repartitionById(self.tasks, "shard")
             .groupBy("shard")
             .applyInArrow(lambda requests: _answer(requests, packets), _ANSWER_SCHEMA)
         )
@@ -175,4 +181,5 @@ class TextBlocks:
         def deliver(texts: pa.Table, answers: pa.Table) -> pa.Table:
             return finish(texts.sort_by("key"), packets.unpack(answers.sort_by("shard")["totals"])[0])
 
-        return self.texts.groupBy("block").cogroup(counts.answers.groupBy("block")).applyInArrow(deliver, schema)
+        answers = counts.answers.repartitionById(self.tasks, "block")
+        return self.texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(deliver, schema)

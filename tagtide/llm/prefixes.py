@@ -82,7 +82,7 @@ def prefixed_sets(blocks: TextBlocks, width: int, threshold: Fraction, max_match
         return pa.table(
             {
                 **{name: texts[name] for name in ("key", "copies", "first_id")},
-                "node": (texts["block"].to_numpy() << 32) + np.arange(len(texts)),
+                "node": (texts["block"][0].as_py() << 32) + np.arange(len(texts)),
                 "size": sizes,
                 "matches": matches,
                 "rarity": rarity,
