@@ -6,6 +6,7 @@ it lies far outside the quartiles of its own kind. Small groups use the merged s
 language, and small languages those of the corpus.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import WORD, computed_once, document_id, places, whole_row, whole_text
-from tagtide.operators.lookup import Lookup
+from tagtide.operators.lookup import Lookup, shuffle_partitions
 from tagtide.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -36,7 +37,7 @@ class Signal:
 
     @property
     def value(self) -> Column:
-        return F.col(self.count) / F.greatest(F.col(self.per), F.lit(1))
+        return (F.col(self.count) / F.greatest(F.col(self.per), F.lit(1))).cast("float")
 
 
 SIGNALS = (
@@ -121,18 +122,20 @@ def _measured(docs: DataFrame, carried: Column) -> DataFrame:
 
 def _limits(measured: DataFrame, rules: QualityRules) -> Lookup:
     """For each ``group``, the ``limits`` of all signals, each with its ``low`` and ``high`` end."""
-    names = [signal.name for signal in rules.signals]
-    sketches = (F.kll_sketch_agg_double(signal.value, _SKETCH_SIZE).alias(signal.name) for signal in rules.signals)
-    groups = measured.where(F.col("n_words") > 0).groupBy("language", "group")
-    groups = materialize(groups.agg(F.count("*").alias("documents"), *sketches))
+    sketches = [F.kll_sketch_agg_float(each.value, _SKETCH_SIZE).alias(each.name) for each in rules.signals]
     merged = [
         F.sum("documents").alias("documents"),
-        F.count("*").alias("groups"),
-        *(F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in names),
+        F.count("*").alias("parts"),
+        *(F.kll_merge_agg_float(each.name, _SKETCH_SIZE).alias(each.name) for each in rules.signals),
     ]
+    # Every task has a sketch of a large source, so these are merged in two steps.
+    share = F.spark_partition_id() % math.isqrt(shuffle_partitions(measured.sparkSession))
+    shares = measured.where(F.col("n_words") > 0).withColumn("share", share).groupBy("language", "group", "share")
+    shares = shares.agg(F.count("*").alias("documents"), *sketches)
+    groups = materialize(shares.groupBy("language", "group").agg(*merged))
 
     def fences(signal: Signal) -> Column:
-        lower, upper = (F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in (0.25, 0.75))
+        lower, upper = (F.kll_sketch_get_quantile_float(signal.name, F.lit(rank)) for rank in (0.25, 0.75))
         margin = rules.fence * F.greatest(upper - lower, F.lit(signal.least_spread))
         low = lower - margin if signal.can_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
@@ -141,9 +144,9 @@ def _limits(measured: DataFrame, rules: QualityRules) -> Lookup:
         return F.when(F.col("documents") >= least_documents, F.struct(*map(fences, rules.signals)))
 
     own = limits_from(rules.min_group_size)
-    languages = groups.groupBy("language").agg(*merged).select("language", "groups", own.alias("of_language"))
+    languages = groups.groupBy("language").agg(*merged).select("language", "parts", own.alias("of_language"))
     of_corpus = groups.agg(*merged).select(limits_from(1)).scalar()
-    groups = Lookup.store(languages, "language", "groups").attach(groups, "of_language")
+    groups = Lookup.store(languages, "language", "parts").attach(groups, "of_language")
     limits = F.coalesce(own, F.col("of_language"), of_corpus).alias("limits")
     return Lookup.store(groups.select("group", "documents", limits), "group", "documents")
 
