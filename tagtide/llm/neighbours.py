@@ -34,7 +34,8 @@ _HIT_SCHEMA = "row long, query_id long, vec_id long, score double"
 class IndexSettings:
     """The lists are fitted on at most ``sample_components`` numbers, which also bounds what is broadcast.
 
-    A task holds about ``cell_vectors`` vectors and ``tile_queries`` queries at a time, however long a list is.
+    A list is split into cells if it has more than ``cell_vectors`` vectors, or twice the average. A task holds
+    one cell and about ``tile_queries`` queries at a time.
     """
 
     sample_components: int = 2**22
@@ -150,7 +151,8 @@ class VectorIndex:
         sizes = np.zeros(len(centres.value), np.int64)
         for number, size in assigned.groupBy("list").count().collect():
             sizes[number] = size
-        first_cells = offsets_of(-(-sizes // settings.cell_vectors))
+        cell_vectors = min(settings.cell_vectors, 2 * total // len(sizes) + 1)
+        first_cells = offsets_of(-(-sizes // cell_vectors))
         rng = np.random.default_rng(settings.seed)
         rotation = Rotation.draw(dimensions, settings.block_dimensions, settings.significance, rng)
         layout = context.broadcast(_Layout(centres.value, sizes, first_cells, rotation))
