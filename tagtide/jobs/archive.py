@@ -48,7 +48,7 @@ class Archive:
         if not count:
             return
         day = utc_day("created_at")
-        # At most the table's list of files, which Spark holds on the driver for any scan.
+        # At most the table's list of files, which Spark gathers for any scan.
         files = [file for (file,) in changes.select(F.explode("old_files")).distinct().collect()]
         replaced = Lookup.measure(changes.where(present("old_files")).select("post_id", "rows"), "post_id", "rows")
         with self.store.update() as update:
