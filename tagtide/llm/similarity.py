@@ -208,6 +208,12 @@ def near_copy_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     )
 
 
+def _all_links(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Every verified pair of different texts, each of which is still a group of its own."""
+    pairs = _pairs_across_groups(materialize(_open_postings(_postings(sets), rule)), rule)
+    return _verified(pairs, sets, rule)
+
+
 def linked_texts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Every link between two different texts, as ``doc_id <= other_id`` and their ``jaccard`` similarity.
 
@@ -216,10 +222,27 @@ def linked_texts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """
     blocks = TextBlocks.of(docs, F.lit(1), rule.block_bytes)
     sets = materialize(prefixed_sets(blocks, rule.width, rule.ratio, rule.max_matches))
-    pairs = _pairs_across_groups(materialize(_open_postings(_postings(sets), rule)), rule)
     ids = F.array_sort(F.array("first_id_a", "first_id_b"))
     jaccard = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
-    return _verified(pairs, sets, rule).select(ids[0], ids[1], jaccard).toDF("doc_id", "other_id", "jaccard")
+    return _all_links(sets, rule).select(ids[0], ids[1], jaccard).toDF("doc_id", "other_id", "jaccard")
+
+
+def link_counts(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """For each document: ``doc_id``, the ``text_id`` by which ``linked_texts`` knows its text, and ``n_links``.
+
+    ``n_links`` counts the other rows that it links with, exact copies and repeated rows included; without
+    words it is 0. Copies are counted and never paired, so this costs about as much as ``linked_texts``.
+    """
+    blocks = TextBlocks.of(docs, F.lit(1), rule.block_bytes)
+    sets = materialize(prefixed_sets(blocks, rule.width, rule.ratio, rule.max_matches))
+    edges = _edges(_all_links(sets, rule))
+    copies = Lookup.measure(sets.select("node", "copies"), "node").salted_for(edges, "dst")
+    by_text = copies.attach(edges, "copies", on="dst").groupBy(F.col("src").alias("node"))
+    texts = sets.join(by_text.agg(F.sum("copies").alias("partners")), "node", "left")
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0)
+    texts = texts.select("key", "copies", F.col("first_id").alias("text_id"), n_links.alias("n_links"))
+    counted = Lookup.store(texts, "key", "copies").attach(blocks.members, "text_id", "n_links")
+    return counted.select("doc_id", "text_id", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from tagtide.llm import queries, similarity
 from tagtide.llm.prefixes import required_matches
-from tagtide.llm.similarity import Similarity, drop_near_copies, linked_texts, near_copy_groups
+from tagtide.llm.similarity import Similarity, drop_near_copies, link_counts, linked_texts, near_copy_groups
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import awkward_rows, documents, lower_words, prose, table_rows
 
@@ -77,6 +77,24 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert_rows(linked_texts(documents(spark, rows)), [pair for pair in pairs if pair[2] >= 0.8])
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, no_broadcast):
+    rows = families(random.Random(6))
+    rows += [(10_000 + number, text) for number, (_, text) in enumerate(rows[:10] * 3)] + rows[:3] + awkward_rows()
+    sets = [shingle_set(text) for _, text in rows]
+    links = Counter()
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        if a and 9 * len(a & b) >= 4 * (len(a) + len(b)):
+            links.update((i, j))
+
+    def text_id(text):
+        ids = (doc_id for doc_id, other in rows if doc_id is not None and (other or "") == (text or ""))
+        return min(ids, default=None)
+
+    expected = [(doc_id, text_id(text), links[i]) for i, (doc_id, text) in enumerate(rows)]
+    assert_rows(link_counts(documents(spark, rows)), expected)
+    assert rows_of(link_counts(documents(spark, []))) == []
+
+
 def test_a_pair_right_on_the_threshold_is_linked(spark):
     rows = [(1, "a b c d e f g h i"), (2, "A b c d e f g h"), (3, "p q r s t u v w"), (4, "p q r s t u v")]
     assert_rows(near_copy_groups(documents(spark, rows)), [(1, 5, 1, 2), (2, 4, 1, 2), (3, 4, 3, 1), (4, 3, 4, 1)])
