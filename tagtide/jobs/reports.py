@@ -20,7 +20,7 @@ from tagtide.operators.related import related_pairs, report_baskets, report_from
 from tagtide.operators.trends import daily_trend, matching_posts
 from tagtide.sources import csv_reports
 from tagtide.sources.filesystem import fingerprint
-from tagtide.sources.json_lines import read_posts, shard_paths
+from tagtide.sources.json_lines import read_posts, search_posts, shard_paths
 from tagtide.sources.outputs import Output
 from tagtide.sources.scratch import materialize, scratch_scope
 
@@ -127,7 +127,7 @@ def run_tag_trend(
 ) -> DataFrame:
     """Write the trend of a text in a country as one ``day,average`` file and return it as stored."""
     output = _output(spark, shards, output_dir, TAG_TREND, needle=needle, country=country)
-    matches = matching_posts(read_posts(spark, shards, keep_malformed=True), needle, country)
+    matches = matching_posts(search_posts(spark, shards, needle, country), needle, country)
     with output.replacing() as path:
         csv_reports.write_trend(daily_trend(matches), path)
     return csv_reports.read_trend(spark, output.path)

@@ -5,6 +5,7 @@ text and converted afterwards. The fixed schema also saves the scan that inferen
 """
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ SHARD_DIGITS = 5
 STRING_MARK = "s"
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+# The characters that JSON can also write as a backslash and one other character.
+_SHORT_ESCAPES = {'"': '"', "\\": "\\", "/": "/", "\b": "b", "\f": "f", "\n": "n", "\r": "r", "\t": "t"}
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _READ_OPTIONS = {**_STRICT_JSON, "columnNameOfCorruptRecord": MALFORMED_LINE, "recursiveFileLookup": "true"}
@@ -93,8 +97,8 @@ def _shard_number(spark: SparkSession, prefix: str) -> Column:
     return F.regexp_substr(F.substr(decoded, F.lit(len(name_start) + 1)), F.lit(r"^\d+")).try_cast("int")
 
 
-def _all_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+def _all_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
 
 
 def read_shard_lines(spark: SparkSession, prefix: str) -> DataFrame:
@@ -157,6 +161,26 @@ def parse_line(line: Column | str, *extra_keys: str) -> Column:
     return _unless_any_null(F.from_json(line, ArrayType(_text_schema(*extra_keys)), _STRICT_JSON))
 
 
+def _may_spell(line: Column, value: str) -> Column:
+    """Whether a string in some JSON text could hold the value: as it is, or with one of its characters escaped."""
+    escapes = {f"u{unit}" for unit in value.encode("utf-16-be").hex(" ", 2).split()}
+    escapes |= {re.escape(_SHORT_ESCAPES[character]) for character in value if character in _SHORT_ESCAPES}
+    return line.contains(value) | (line.contains("\\") & line.rlike(rf"\\(?i:{'|'.join(sorted(escapes))})"))
+
+
+def search_posts(spark: SparkSession, paths: str | Sequence[str], *values: str) -> DataFrame:
+    """``read_posts`` for only the lines that could hold all the ``values``, which spares parsing the others.
+
+    No post with these values in its fields is missed. Others may come along, so the caller still filters.
+    """
+    line, lines = F.col("value"), _all_lines(spark, paths)
+    for value in values:
+        lines = lines.where(_may_spell(line, value))
+    # The file reader refuses broken UTF-8 and skips a byte order mark.
+    posts = parse_line(F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}", ""))
+    return lines.where(F.is_valid_utf8(line)).select(F.inline(posts)).select(*typed_fields())
+
+
 def parse_objects(line: Column) -> Column:
     """Like ``parse_line``, but each object is a map of all its keys."""
     several = F.from_json(line, "array<map<string, string>>", _STRICT_JSON)

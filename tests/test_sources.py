@@ -1,5 +1,6 @@
 """Readers, writers, scratch tables and the versioned store."""
 
+import json
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -57,6 +58,28 @@ def test_a_line_in_a_table_parses_like_a_line_in_a_file(spark):
     assert_rows(parsed.select("text"), [(text,) for text, _, _ in DIRTY_POSTS])
 
 
+@pytest.mark.parametrize("needle", ["#Vote", "#", "#old", "5", "a/b", 'say "é"', "back\\slash\t", "😷", ""])
+def test_a_search_finds_what_a_whole_read_finds(spark, tmp_path, needle):
+    # Made up: the needles as they are and escaped, after a byte order mark, and beside broken UTF-8.
+    lines = ['\N{ZERO WIDTH NO-BREAK SPACE}{"text": "#Vote 😷"}']
+    for text in ["#Vote", "a/b", 'say "é"', "back\\slash\t", "😷"]:
+        units = text.encode("utf-16-be").hex(" ", 2).upper().split()
+        lines.append('{"text": "' + "".join(f"\\u{unit}" for unit in units) + '"}')
+        lines += [json.dumps({"text": text}).replace("/", r"\/"), json.dumps({"text": text}, ensure_ascii=False)]
+    path = tmp_path / "a.json"
+    path.write_bytes("\n".join([*DIRTY_LINES, *MALFORMED_LINES, *lines]).encode() + b'\n{"text": "#Vote \xff"}\n')
+    holds_needle = F.col("text").contains(needle)
+    expected = rows_of(json_lines.read_posts(spark, str(path)).where(holds_needle))
+    assert bool(expected) == (needle != "#old")
+    assert_rows(json_lines.search_posts(spark, str(path), needle).where(holds_needle), expected)
+
+
+def test_a_search_parses_only_the_lines_with_all_its_values(spark, tmp_path):
+    posts = [{"text": text, "country_code": code} for text in ("#Vote", "#Other\né") for code in ("US", "DE")]
+    found = json_lines.search_posts(spark, write_lines(tmp_path / "a.json", posts), "#Vote", "US")
+    assert_rows(found.select("text", "country_code"), [("#Vote", "US")])
+
+
 def test_the_flag_can_be_read_from_another_key(spark, tmp_path):
     path = write_lines(tmp_path / "a.json", [{"Verified": True, "verified": False}])
     assert_rows(json_lines.read_posts(spark, path, verified_key="Verified").select("verified"), [(True,)])
