@@ -4,7 +4,8 @@ A table of all n-grams outgrows any broadcast, and joining one row per occurrenc
 the corpus. So the distinct texts are dealt into blocks of a few megabytes. Each block sends its distinct
 n-grams, as packets of sorted fingerprints, to the shards that own them. A shard adds up what it gets
 and answers each block with bare totals, in the order asked. The commonest n-gram thus costs its shard one
-entry per block, and blocks and shards grow in number, not in size.
+entry per block. Where even that is too much, relays add up the packets of some blocks each and ask in their
+place. So blocks, relays and shards grow in number, not in size.
 """
 
 from collections.abc import Callable
@@ -21,12 +22,14 @@ from tagtide.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts
 from tagtide.llm.columns import document_id, text_key, whole_text
 from tagtide.llm.workers import prepare_workers
 from tagtide.operators.lookup import find_hot_keys, shuffle_partitions
-from tagtide.sources.scratch import materialize_with
+from tagtide.sources.scratch import materialize, materialize_with
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _SMALLEST_BLOCK_BYTES = 256 * 1024
 _ROW_BYTES = 64
+# A shard or relay hears from no more senders than this, which is about its usual number of entries.
+_MOST_SENDERS = 2**20
 # A packet that stands for less text than this is too short to be compressed on its own.
 _COMPRESSED_PACKET_TEXT_BYTES = 2048
 
@@ -63,22 +66,50 @@ class _Packets:
         return np.concatenate(runs).view(np.int64), offsets_of([len(run) // 8 for run in runs])
 
 
-def _answer(requests: pa.Table, packets: _Packets) -> pa.Table:
-    """One shard's totals for each block that asked. The first row also carries the shard's census."""
-    steps, offsets = packets.unpack(requests["fingerprints"])
-    climbed = offsets_of(steps)
-    fingerprints = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
-    order = np.argsort(fingerprints, kind="stable")
-    starts = np.flatnonzero(run_starts(fingerprints[order]))
-    sums = np.add.reduceat(packets.unpack(requests["counts"])[0][order], starts)
-    totals = np.empty(len(order), np.int64)
-    totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
+class _Pool:
+    """Some senders' requests to one shard, added up to the ``sums`` of their sorted distinct ``fingerprints``."""
+
+    def __init__(self, requests: pa.Table, packets: _Packets) -> None:
+        self._requests, self._packets = requests, packets
+        steps, self._offsets = packets.unpack(requests["fingerprints"])
+        climbed = offsets_of(steps)
+        asked = climbed[1:] - np.repeat(climbed[self._offsets[:-1]], np.diff(self._offsets))
+        self._order = np.argsort(asked, kind="stable")
+        self._starts = np.flatnonzero(run_starts(asked[self._order]))
+        self.fingerprints = asked[self._order[self._starts]]
+        self.sums = np.add.reduceat(packets.unpack(requests["counts"])[0][self._order], self._starts)
+
+    def answer(self) -> pa.Table:
+        """As the shard, which has heard from everyone: each sender's totals."""
+        marked = self.sums[self.fingerprints & 1 == 1]
+        return self._replies(self.sums, np.count_nonzero(marked), marked.sum())
+
+    def forward(self) -> pa.Table:
+        """As a relay: one request that stands for all its senders."""
+        whole = np.array([0, len(self.sums)])
+        return pa.table(
+            {
+                "shard": self._requests["shard"][:1],
+                "block": self._requests["relay"][:1],
+                "fingerprints": self._packets.pack(np.diff(self.fingerprints, prepend=0), whole),
+                "counts": self._packets.pack(self.sums, whole),
+            }
+        )
+
+    def pass_back(self, answer: pa.Table) -> pa.Table:
+        """As a relay: each sender's part of the answer to that request."""
+        totals = self._packets.unpack(answer["totals"])[0]
+        return self._replies(totals, answer["kinds"][0].as_py(), answer["total"][0].as_py())
 
-    marked = sums[fingerprints[order[starts]] & 1 == 1]
-    census = np.zeros((2, len(requests)), np.int64)
-    census[:, 0] = np.count_nonzero(marked), marked.sum()
-    columns = [requests["block"], requests["shard"], packets.pack(totals, offsets), *census]
-    return pa.table(columns, names=["block", "shard", "totals", "kinds", "total"])
+    def _replies(self, totals: np.ndarray, kinds: int, total: int) -> pa.Table:
+        """A row per sender, with the totals in the order asked. The first row also carries the census."""
+        in_order = np.empty(len(self._order), np.int64)
+        in_order[self._order] = np.repeat(totals, np.diff(self._starts, append=len(self._order)))
+        census = np.zeros((2, len(self._requests)), np.int64)
+        census[:, 0] = kinds, total
+        senders = self._requests.select(["block", "shard"]).columns
+        columns = [*senders, self._packets.pack(in_order, self._offsets), *census]
+        return pa.table(columns, names=["block", "shard", "totals", "kinds", "total"])
 
 
 @dataclass(frozen=True)
@@ -164,16 +195,26 @@ class TextBlocks:
                 }
             )
 
-        answers = (
-            self.texts.groupBy("block")
-            .applyInArrow(ask, _REQUEST_SCHEMA)
-            .repartitionById(self.tasks, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda requests: _answer(requests, packets), _ANSWER_SCHEMA)
-        )
+        answers = self._exchange(self.texts.groupBy("block").applyInArrow(ask, _REQUEST_SCHEMA), 2**self.shard_bits)
         answers, kinds, total = materialize_with(answers, F.sum("kinds"), F.sum("total"))
         return CorpusCounts(answers.select("block", "shard", "totals"), kinds or 0, total or 0)
 
+    def _exchange(self, requests: DataFrame, senders: int) -> DataFrame:
+        """The answers to the requests of up to so many senders, through as many levels of relays as they need."""
+        packets = self.packets
+        if senders <= _MOST_SENDERS:
+            shards = requests.repartitionById(self.tasks, "shard").groupBy("shard")
+            return shards.applyInArrow(lambda heard: _Pool(heard, packets).answer(), _ANSWER_SCHEMA)
+
+        def pass_back(heard: pa.Table, answer: pa.Table) -> pa.Table:
+            return _Pool(heard, packets).pass_back(answer)
+
+        count = -(-senders // _MOST_SENDERS)
+        relays = materialize(requests.withColumn("relay", F.col("block") % count)).groupBy("shard", "relay")
+        forwarded = relays.applyInArrow(lambda heard: _Pool(heard, packets).forward(), _REQUEST_SCHEMA)
+        answers = materialize(self._exchange(forwarded, count))
+        return relays.cogroup(answers.groupBy("shard", "block")).applyInArrow(pass_back, _ANSWER_SCHEMA)
+
     def apply(self, counts: CorpusCounts, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Call ``finish`` with each block's texts, in key order, and the corpus's count for each hash of its tally."""
         packets = self.packets

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import documents, lower_words, prose
 
 
-@pytest.mark.parametrize(("block_bytes", "compressed"), [(2000, False), (BLOCK_BYTES, True)])
-def test_each_text_gets_the_corpus_counts_of_its_words(spark, block_bytes, compressed):
+@pytest.mark.parametrize(
+    ("block_bytes", "compressed", "most_senders"), [(2000, False, 1000), (BLOCK_BYTES, True, 1000), (2000, False, 6)]
+)
+def test_each_text_gets_the_corpus_counts_of_its_words(spark, block_bytes, compressed, most_senders):
     rng = random.Random(0)
     texts = [prose(rng, 100) for _ in range(200)] + [""]
     blocks = TextBlocks.of(documents(spark, enumerate(texts + texts[:1] * 100)), F.lit(1), block_bytes)
@@ -33,7 +36,8 @@ def test_each_text_gets_the_corpus_counts_of_its_words(spark, block_bytes, compr
 
     counts = Counter(" ".join(texts).split())
     sums = [sum(counts[word] for word in text.split()) for text in texts]
-    found = blocks.apply(blocks.count(tally, 48), finish, "first_id long, copies long, sum long")
+    with mock.patch("tagtide.llm.blocks._MOST_SENDERS", most_senders):
+        found = blocks.apply(blocks.count(tally, 48), finish, "first_id long, copies long, sum long")
     assert_rows(found, [(number, 1 if number else 101, total) for number, total in enumerate(sums)])
 
 

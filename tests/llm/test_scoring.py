@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def test_scores_equal_the_recursive_definition(spark, no_broadcast, order):
     assert_rows(scores.drop("perplexity"), list(expected))
 
 
+def test_counts_that_go_through_relays_give_the_same_model(spark):
+    rng = random.Random(5)
+    rows = [(number, f"in every text {prose(rng, 200)}") for number in range(150)]
+    with mock.patch("tagtide.llm.blocks._MOST_SENDERS", 3):
+        scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 == 0, block_bytes=30_000)
+    assert_rows(scores.drop("perplexity"), list(plain_scores(rows, lambda doc_id: doc_id % 3 == 0)))
+
+
 def test_the_definition_is_a_probability_distribution():
     model = PlainModel(["a b a b c", "b c a", ""], Smoothing())
     for history in [("begin", "begin"), (b"a", b"b"), (b"c", b"b"), (b"new", b"new")]:
