@@ -38,6 +38,8 @@ _COPIES_PER_ROW = 10_000
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 # Stands for the place before a file, whose successor is its first record.
 _FILE_START = -1
+# Hadoop's names for the file systems that PyArrow knows under another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _RECORD = pa.schema(
     {
@@ -62,7 +64,8 @@ class BrokenArchive(ValueError):
 
 def _open_location(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path of a qualified Hadoop path, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    scheme, _, place = quote(uri, safe="/:@").partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{place}")
 
 
 def _record_id(*identity: object) -> str:

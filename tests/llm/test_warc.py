@@ -4,10 +4,11 @@ import base64
 import gzip
 import hashlib
 import random
+from unittest import mock
 
 import pytest
 
-from tagtide.llm import queries
+from tagtide.llm import queries, warc
 from tagtide.llm.warc import BrokenArchive, read_warc, resolve_revisits, write_warc
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, prose, table_rows, with_clashing_columns
@@ -42,6 +43,13 @@ def test_every_payload_makes_the_round_trip(spark, no_broadcast, tmp_path, compr
     assert_rows(records.select("page_id", "url", "payload"), [(*row[:2], (row[2] or "").encode()) for row in rows])
 
 
+@pytest.mark.parametrize(("scheme", "opened_as"), [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_hadoop_paths_are_opened_under_the_names_that_arrow_knows(scheme, opened_as):
+    with mock.patch.object(warc, "FileSystem") as file_system:
+        warc._open_location(f"{scheme}://example/a crawl/part-0.warc")
+    file_system.from_uri.assert_called_once_with(f"{opened_as}://example/a%20crawl/part-0.warc")
+
+
 def test_the_lowest_id_is_the_response_and_small_payloads_are_not_revisited(spark, tmp_path):
     rows = [(3, "a", "long"), (3, "a", "long"), (9, None, "long"), (None, "x\r\nPage-ID: 1", "long"), (4, "b", "ab")]
     write_warc(pages(spark, [*rows, (4, "b", "ab"), (5, "c", "ab")]), str(tmp_path), min_revisit_bytes=4)
