@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.base import STEPS_PER_TABLE, Graph, NotConverged
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize_with
 
 MAX_STEPS = 2000
 
@@ -32,7 +32,7 @@ def _transitions(graph: Graph, restart: Column, damping: float) -> Graph:
         "src", "dst", damping * F.col("weight") / F.col("strength"), F.lit(0.0)
     )
     loops = graph.vertices.table.select("id", "id", F.lit(0.0), (1 - damping) * restart)
-    return graph.with_edges(materialize(moves.union(loops).toDF("src", "dst", "share", "base")))
+    return graph.with_edges(moves.union(loops).toDF("src", "dst", "share", "base"))
 
 
 def _step(transitions: Graph, state: DataFrame, weight: float) -> DataFrame:
@@ -64,8 +64,8 @@ def _settle_walk(
         for step, weight in zip(range(1, MAX_STEPS + 1), _chebyshev_weights(damping)):
             state = _step(transitions, state, weight)
             if step % STEPS_PER_TABLE == 0:
-                state = materialize(state)
-                if (state.agg(error_bound).first()[0] or 0.0) <= tolerance:
+                state, error = materialize_with(state, error_bound)
+                if (error or 0.0) <= tolerance:
                     return graph.with_names(state).select("name", F.greatest("stepped", F.lit(0.0)).alias("score"))
     raise NotConverged(f"the walk's scores did not settle in {MAX_STEPS} steps")
 
@@ -96,8 +96,8 @@ def _pass_on(graph: Graph, scores: DataFrame, *, to_tags: bool) -> DataFrame:
 
 
 def _scaled(scores: DataFrame) -> DataFrame:
-    stored = materialize(scores)
-    return stored.withColumn("score", F.col("score") / (stored.agg(F.sum("score")).first()[0] or 1.0))
+    stored, total = materialize_with(scores, F.sum("score"))
+    return stored.withColumn("score", F.col("score") / (total or 1.0))
 
 
 def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
@@ -109,11 +109,13 @@ def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
     tags = _scaled(_pass_on(graph, graph.vertices.table.withColumn("score", F.lit(1.0)), to_tags=True))
     last_growth = 0.0
     for _ in range(MAX_STEPS // STEPS_PER_TABLE):
-        before = tags.withColumnRenamed("score", "before")
+        before = graph.vertices.with_table(tags)
         for _ in range(STEPS_PER_TABLE // 2):
             tags = _pass_on(graph, _pass_on(graph, tags, to_tags=False), to_tags=True)
-        tags = _scaled(tags)
-        growth = (tags.join(before, "id").agg(F.max(F.try_divide("score", "before"))).first()[0] or 1.0) - 1
+        compared = before.attach(tags, F.col("score").alias("before"))
+        stored, total, factor = materialize_with(compared, F.sum("score"), F.max(F.try_divide("score", "before")))
+        tags = stored.select("id", (F.col("score") / (total or 1.0)).alias("score"))
+        growth = factor / total - 1 if total else 0.0
         if growth < _NOISE or (growth < last_growth and growth / (1 - growth / last_growth) < total_error):
             return tags
         last_growth = growth

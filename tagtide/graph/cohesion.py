@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.base import STEPS_PER_TABLE, Graph
 from tagtide.operators.lookup import Lookup
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize_with
 
 
 def higher_neighbours(graph: Graph) -> Lookup:
@@ -64,13 +64,13 @@ def core_numbers(graph: Graph) -> DataFrame:
     Degrees are upper bounds that tighten until they stop changing (Montresor et al., 2013).
     """
     bounds = graph.vertices.table.select("id", F.col("degree").alias("bound"))
-    total, previous_total = -1, None
+    total, previous_total = 0, None
     with graph.iterating() as arranged:
         while total != previous_total:
+            previous_total = total
             for _ in range(STEPS_PER_TABLE):
                 bounds = _tighten(arranged, bounds)
-            bounds = materialize(bounds)
-            total, previous_total = bounds.agg(F.sum("bound")).first()[0] or 0, total
+            bounds, total = materialize_with(bounds, F.coalesce(F.sum("bound"), F.lit(0)))
     return graph.with_names(bounds, "degree").select(
         "name", F.col("degree").cast("int").alias("degree"), F.col("bound").cast("int").alias("core_number")
     )

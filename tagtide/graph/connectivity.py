@@ -64,7 +64,7 @@ def lowest_connected(graph: Graph, edges: DataFrame) -> DataFrame:
 def name_groups(graph: Graph, members: DataFrame, label: str) -> DataFrame:
     """For vertices grouped by a ``label`` column: ``name``, the lowest name in the ``group``, and ``group_size``."""
     sizes = members.groupBy(label).agg(F.min("id").alias("id"), F.count("*").alias("group_size"))
-    groups = Lookup.measure(materialize(graph.with_names(sizes)), label, "group_size")
+    groups = Lookup.store(graph.with_names(sizes), label, "group_size")
     grouped = groups.attach(graph.with_names(members), F.col("name").alias("group"), "group_size")
     return grouped.select("name", "group", "group_size")
 

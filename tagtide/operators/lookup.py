@@ -67,6 +67,18 @@ def find_hot_keys(weights: DataFrame, key: str, weight: str, total: int | None =
     return tuple(row[key] for row in weights.where((F.col(weight) > bar) & (F.col(weight) > 1)).select(key).collect())
 
 
+@contextmanager
+def cached(partitioned: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in their partitions during a block. A lost partition is computed again from its lineage."""
+    partitioned.persist()
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        partitioned.write.format("noop").mode("append").save()
+        yield partitioned
+    finally:
+        partitioned.unpersist()
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A keyed table together with the way to join to it.
@@ -169,13 +181,9 @@ class Lookup:
             return
         keys = [on, _SALT] if self.hot_keys else [on]
         salted = self._salted(rows, on) if self.hot_keys else rows
-        cached = salted.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
-        try:
-            # The planner learns how a cache is partitioned only once it is filled.
-            cached.count()
-            yield cached
-        finally:
-            cached.unpersist()
+        spread = salted.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        with cached(spread.sortWithinPartitions(*keys)) as kept:
+            yield kept
 
     def _salts(self, on: str) -> Column:
         return F.when(F.col(on).isin(*self.hot_keys), shuffle_partitions(self.table.sparkSession)).otherwise(1)

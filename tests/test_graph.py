@@ -13,7 +13,7 @@ from tagtide.graph.communities import find_communities
 from tagtide.plans import graphs
 from tagtide.plans.sql_views import OVER_POSTS
 from tests.builders import post, write_dataset
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_rows, physical_plan, rows_of, run_sql
 
 
 def odd_shapes():
@@ -110,6 +110,14 @@ def test_the_hub_of_the_test_graph_is_salted(graph):
     assert graph.vertices.hot_keys and not graph.vertices.fits_broadcast
 
 
+def test_a_step_over_few_vertices_needs_no_shuffle(spark):
+    with build(spark, LINKS).iterating() as arranged:
+        received = arranged.send(arranged.vertices.table, "degree").groupBy("dst").sum("degree")
+        above_the_edges, scan, _ = physical_plan(received).partition("InMemoryTableScan")
+        assert scan and "Exchange" not in above_the_edges
+    assert not arranged.edges.is_cached
+
+
 def test_triangles(graph):
     neighbours = adjacency(LINKS)
     expected = [
