@@ -9,6 +9,7 @@ from tagtide import defaults
 from tagtide.functions.posts import from_country, mentions, present
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.trends import count_daily_users, with_rolling_average
+from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import TERM_SCHEMA
 
 # Up to this many searches are tested one by one against each post; more go through an index.
@@ -30,10 +31,17 @@ def _match_indexed(posts: DataFrame, terms: DataFrame, columns: tuple[str, ...])
     index = terms.select(F.right("needle", F.lit(ANCHOR_LENGTH)).alias("anchor"), F.struct("*").alias("term"))
     lengths = index.agg(F.collect_set(F.length("anchor"))).first()[0]
     pieces = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths)
-    probes = posts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-    # A stream can't be counted beforehand; there, the anchors that many searches share stand in for common ones.
-    anchors = Lookup.measure(index, "anchor").salted_for(index if posts.isStreaming else probes)
-    candidates = anchors.attach(probes, "term")
+    anchor = F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor")
+    anchors = Lookup.measure(index, "anchor")
+    if anchors.fits_broadcast or posts.isStreaming:
+        # A stream can't be counted beforehand, so the anchors that many searches share stand in for common ones.
+        candidates = anchors.salted_for(index).attach(posts.withColumn("anchor", anchor), "term")
+    else:
+        # Anchors travel with the number of their stored post, so that its text is shuffled only once.
+        needed = dict.fromkeys(["text", "country_code", "place_type", *columns])
+        numbered = materialize(posts.select(*needed, F.monotonically_increasing_id().alias("row_no")))
+        probes = numbered.select("row_no", anchor)
+        candidates = anchors.salted_for(probes).attach(probes, "term").join(numbered, "row_no")
     return candidates.where(_satisfies(F.col("term"))).select("term.term_id", *columns)
 
 

@@ -3,12 +3,14 @@
 import random
 from datetime import date
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
 from tagtide.operators import account_pairs, charts, followers, growth, itemsets, links, related, trends
 from tagtide.operators.baskets import PIECE_SIZE
 from tagtide.operators.line_quality import field_inventory
+from tagtide.operators.lookup import Lookup
 from tagtide.operators.watchlist import match_terms
 from tagtide.sources.tables import LINE_SCHEMA, load_posts, load_terms
 from tests.builders import at, post, posts_frame, texts_frame
@@ -151,6 +153,14 @@ def test_a_long_watchlist_matches_like_a_short_one(spark, awkward_dir):
     assert_rows(match_terms(posts, terms, "post_id", "text", inline_terms=0), expected)
 
 
+def test_a_watchlist_too_long_to_broadcast_is_asked_without_the_texts(spark, no_broadcast, awkward_dir):
+    posts, terms = load_posts(spark, awkward_dir), load_terms(spark, awkward_dir)
+    with mock.patch.object(Lookup, "attach", autospec=True, side_effect=Lookup.attach) as attach:
+        found = match_terms(posts, terms, "post_id", "text", inline_terms=0)
+    assert attach.call_args.args[1].columns == ["row_no", "anchor"]
+    assert_rows(found, rows_of(match_terms(posts, terms, "post_id", "text")))
+
+
 def test_a_minute_apart_still_coincides_but_no_more(spark):
     times = {"ann": "2024-03-04 10:00:59", "bob": "2024-03-04 10:01:59", "cy": "2024-03-04 10:02:59.000001"}
     posts = posts_frame(spark, [post("#a #b #c", name, time) for name, time in times.items()])
