@@ -43,15 +43,24 @@ class Output:
             draft = workspace / "result"
             yield str(draft)
             (draft / _SETTINGS_FILE).write_text(self._settings)
-            if self._folder.exists():
-                self._history.make_folder()
-                latest = max((int(name) for name in self._history.names() if name.isdecimal()), default=0)
-                self._folder.move_to(self._history / f"{latest + 1:06d}")
-            draft.move_to(self._folder)
+            self._swap_in(draft)
         finally:
             workspace.remove()
         logger.info("wrote %s", self.path)
 
+    def _swap_in(self, draft: Location) -> None:
+        """Make a draft the result. If that fails, the result that was there is put back."""
+        latest = max((int(name) for name in self._history.names() if name.isdecimal()), default=0)
+        earlier = self._history / f"{latest + 1:06d}"
+        if self._folder.exists():
+            self._history.make_folder()
+            self._folder.move_to(earlier)
+        try:
+            draft.move_to(self._folder)
+        finally:
+            if not self._folder.exists() and earlier.exists():
+                earlier.move_to(self._folder)
+
     def is_finished(self) -> bool:
         """Whether there is a complete result that was made with these settings."""
         stored = self._folder / _SETTINGS_FILE

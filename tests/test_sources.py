@@ -4,6 +4,7 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.trends import with_rolling_average
 from tagtide.sources import csv_reports, json_lines
+from tagtide.sources.filesystem import Location
+from tagtide.sources.outputs import Output
 from tagtide.sources.replay import unpack_shards
 from tagtide.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tagtide.sources.store import Store
@@ -212,3 +215,18 @@ def test_a_missing_table_is_an_error_unless_its_schema_is_given(spark, tmp_path)
     assert store.read("numbers", "id bigint").dtypes == [("id", "bigint")]
     with pytest.raises(FileNotFoundError):
         store.read("numbers")
+
+
+def test_a_result_stays_at_its_path_if_its_replacement_cannot_be_moved_in(spark, tmp_path):
+    output, move = Output(spark, str(tmp_path), "numbers"), Location.move_to
+    with output.replacing() as path:
+        spark.range(1).write.csv(path)
+
+    def refuse_drafts(source, target):
+        if "_drafts" in str(source):
+            raise OSError("no room")
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", refuse_drafts), pytest.raises(OSError), output.replacing() as path:
+        spark.range(5, 6).write.csv(path)
+    assert file_lines(tmp_path / "numbers") == ["0"] and output.is_finished() and output.earlier_paths() == []
