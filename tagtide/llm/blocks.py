@@ -30,8 +30,8 @@ _SMALLEST_BLOCK_BYTES = 256 * 1024
 _ROW_BYTES = 64
 # A shard or relay hears from no more senders than this, which is about its usual number of entries.
 _MOST_SENDERS = 2**20
-# A packet that stands for less text than this is too short to be compressed on its own.
-_COMPRESSED_PACKET_TEXT_BYTES = 2048
+# A packet that stands for less text than this is too short to be worth compressing on its own.
+_COMPRESSED_PACKET_TEXT_BYTES = 512
 
 _REQUEST_SCHEMA = "shard int, block int, fingerprints binary, counts binary"
 _ANSWER_SCHEMA = "block int, shard int, totals binary, kinds long, total long"

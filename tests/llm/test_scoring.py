@@ -59,8 +59,8 @@ def test_scores_equal_the_recursive_definition(spark, no_broadcast, order):
 def test_counts_that_go_through_relays_give_the_same_model(spark):
     rng = random.Random(5)
     rows = [(number, f"in every text {prose(rng, 200)}") for number in range(150)]
-    with mock.patch("tagtide.llm.blocks._MOST_SENDERS", 3):
-        scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 == 0, block_bytes=30_000)
+    with mock.patch("tagtide.llm.blocks._MOST_SENDERS", 5):
+        scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 == 0, block_bytes=10_000)
     assert_rows(scores.drop("perplexity"), list(plain_scores(rows, lambda doc_id: doc_id % 3 == 0)))
 
 
