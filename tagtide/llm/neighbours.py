@@ -5,21 +5,23 @@ scan of the other probed lists can abandon most vectors after a few dimensions.
 probed depends on the data, so it is measured: a sample of the queries is answered by brute force.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import list_array, offsets_of
 from tagtide.llm.dimension_scan import Cell, Rotation, best_per_query, directions
 from tagtide.llm.workers import Batches, map_batches
 from tagtide.operators.ranking import top_per_group
+from tagtide.sources.filesystem import Location
 from tagtide.sources.scratch import materialize, materialize_counted
 
 _CLUSTERING_STEPS = 10
@@ -28,6 +30,8 @@ _SAMPLE_PER_LIST = 16
 _FIRST_SCAN_FACTOR = 32
 _ROUTED_AT_ONCE = 512
 _HIT_SCHEMA = "row long, query_id long, vec_id long, score double"
+_CELL_SCHEMA = f"cell long, list long, {Cell.SCHEMA}"
+_CELLS_FOLDER, _DESCRIPTION_FILE = "cells", "index.json"
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,12 @@ class _Layout:
     first_cells: np.ndarray
     rotation: Rotation
 
+    @classmethod
+    def from_json(cls, fields: dict) -> "_Layout":
+        rotation = Rotation(**{**fields["rotation"], "matrix": np.array(fields["rotation"]["matrix"], np.float32)})
+        counts = (np.array(fields[name], np.int64) for name in ("sizes", "first_cells"))
+        return cls(np.array(fields["centres"], np.float32), *counts, rotation)
+
     def probed_lists(self, vectors: np.ndarray, least_vectors: int, probes: np.ndarray | None) -> pa.ListArray:
         """The nearest lists that hold ``least_vectors``, or with ``probes``, the lists after them up to that number."""
         order = _list_order(vectors, self.centres)
@@ -163,8 +173,23 @@ class VectorIndex:
 
         cell = _of_list(first_cells) + F.pmod(F.xxhash64("row"), _of_list(np.diff(first_cells)))
         cells = assigned.withColumn("cell", cell).groupBy("cell")
-        cells = cells.applyInArrow(lay_out, f"cell long, list long, {Cell.SCHEMA}")
-        return cls(materialize(cells), layout, dimensions, settings)
+        return cls(materialize(cells.applyInArrow(lay_out, _CELL_SCHEMA)), layout, dimensions, settings)
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. Its description is written last, so only a whole index can be loaded."""
+        root = Location(self.cells.sparkSession, folder)
+        self.cells.write.parquet(str(root / _CELLS_FOLDER))
+        description = {"settings": asdict(self.settings), "layout": asdict(self.layout.value)}
+        (root / _DESCRIPTION_FILE).write_text(json.dumps(description, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """An index that ``save`` stored, which searches as the one that was built."""
+        root = Location(spark, folder)
+        description = json.loads((root / _DESCRIPTION_FILE).read_text())
+        layout, settings = _Layout.from_json(description["layout"]), IndexSettings(**description["settings"])
+        cells = spark.read.schema(_CELL_SCHEMA).parquet(str(root / _CELLS_FOLDER))
+        return cls(cells, spark.sparkContext.broadcast(layout), layout.centres.shape[1], settings)
 
     def _brute_force(self, queries: pa.Table, count: int) -> pa.Table:
         """For a few queries by their ``row`` in the table, the ``list`` of each of their true neighbours."""

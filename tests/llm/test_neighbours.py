@@ -41,6 +41,15 @@ def test_clusters_with_any_lengths_and_a_third_of_copies(spark):
     assert recall(index.search(rows.where("vec_id % 20 = 0")), vectors) >= 0.93
 
 
+def test_a_stored_index_finds_what_the_built_one_finds(spark, tmp_path):
+    rows = embeddings(spark, enumerate(np.random.default_rng(2).standard_normal((300, 24)).tolist()))
+    built = VectorIndex.build(rows, IndexSettings(block_dimensions=8))
+    built.save(str(tmp_path))
+    loaded, asking = VectorIndex.load(spark, str(tmp_path)), rows.where("vec_id < 10")
+    assert loaded.settings == built.settings
+    assert_rows(loaded.search(asking, count=3), rows_of(built.search(asking, count=3)))
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0, 9.0, 9.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-3.0, 0.0])]
