@@ -1,6 +1,7 @@
 """From raw documents to training batches: language, quality, near copies, packing.
 
-Each stage works on what the one before it kept. All but the last return the columns of the documents.
+Each stage works on what the one before it kept. All but the last return the columns of the documents, extra
+ones included, whatever their names. Texts are read whole however long they are, and no rows give no rows.
 """
 
 import argparse
@@ -17,22 +18,38 @@ from tagtide.sources.scratch import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages with which the corpus is labelled."""
+    """Drop the documents that are in none of the languages with which the corpus is labelled.
+
+    Texts that are null or have no letter go too. A null ``lang`` is filled in, ties going to the first
+    language by name. Repeated rows stay or go together.
+    """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repetitive, or outliers within their language and source."""
+    """Drop the documents that are too short or repetitive, or outliers within their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own, a value right on a
+    limit passes, and repeated rows stay or go together.
+    """
     return keep_good_quality(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null ids come last, the content decides among equal ids, and of repeated rows one stays. Documents without
+    words are no copies of each other, and all stay.
+    """
     return drop_near_copies(docs)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document a place in a batch."""
+    """Give every token of every document a place in a batch.
+
+    A long text becomes several sequences, and a null or empty one is just its end token. Repeated rows and
+    rows with null ids each get places of their own.
+    """
     return pack_documents(docs)
 
 
