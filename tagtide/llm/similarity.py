@@ -128,7 +128,10 @@ def _pairs_across_groups(postings: DataFrame, rule: Similarity) -> DataFrame:
         is_outsider.alias("also_outside"),
     )
     hits = outsiders.join(everyone, ["shingle", "tile_row", "tile_column"])
-    return _candidates(hits.where(~F.col("also_outside") | (F.col("a.node") < F.col("b.node"))), rule)
+    in_order = F.col("a.node") < F.col("b.node")
+    # Which text of a pair is the outsider differs from list to list, and its matches must be counted together.
+    ordered = (F.when(in_order, F.col(side)).otherwise(F.col(other)).alias(side) for side, other in ("ab", "ba"))
+    return _candidates(hits.where(~F.col("also_outside") | in_order).select(*ordered), rule)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:

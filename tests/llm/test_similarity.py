@@ -69,6 +69,28 @@ def test_every_pass_and_tile_is_exact_without_broadcasts(spark, no_broadcast):
         assert_rows(near_copy_groups(documents(spark, rows)), all_pairs_groups(rows))
 
 
+def test_small_families_stay_whole_beside_a_large_group(spark):
+    rng = random.Random(7)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, 2) for _ in range(400)]
+    for _ in range(40):
+        words = prose(rng, 200).split()
+        texts += [" ".join(words[start : start + rng.randint(90, 110)]) for start in rng.sample(range(90), 15)]
+    rows = list(enumerate(texts))
+    with mock.patch.object(similarity, "_pairs_with_centres", wraps=similarity._pairs_with_centres) as centre_pass:
+        groups = near_copy_groups(documents(spark, rows))
+    assert centre_pass.called
+    assert_rows(groups, all_pairs_groups(rows))
+
+
+def test_matches_of_a_pair_add_up_whichever_text_is_the_outsider(spark):
+    columns = ["shingle", "main", "node", "root", "size", "matches", "rest", "rarity", "length", "outsiders"]
+    lists = enumerate([1, 2, 1, 2])
+    rows = [(shingle, main, node, node, 100, 4, 99 - shingle, 0.5, 2, 1) for shingle, main in lists for node in (1, 2)]
+    pairs = similarity._pairs_across_groups(spark.createDataFrame(rows, columns), Similarity())
+    assert_rows(pairs.select("node_a", "node_b", "count"), [(1, 2, 4)])
+
+
 def test_no_link_between_different_texts_is_lost(spark):
     rows = families(random.Random(4))
     first_ids = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
