@@ -12,10 +12,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm.columns import computed_once, document_id, places, whole_text
+from tagtide.llm.columns import computed_once, document_id, places, text_key, whole_text
 from tagtide.llm.notices import COMMON_NOTICES, Template
 
 SHINGLE_WORDS = 3
@@ -110,28 +110,84 @@ def _portions(templates: list[dict]) -> Iterator[list[dict]]:
 
 def _windows(docs: DataFrame, overlap: int) -> DataFrame:
     """A row per window: the document, its ``section`` as text and as ``words``, and the window's ``start``."""
+    is_first = (F.col("offset") == 0).alias("is_first")
     last = F.greatest(F.array_size("words") - SHINGLE_WORDS, F.lit(0))
     return (
         docs.select(document_id(), _words(whole_text()).alias("words"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), last, F.lit(SECTION_WORDS))))
-        .select("doc_id", F.slice("words", F.col("offset") + 1, SECTION_WORDS + overlap).alias("words"))
+        .select("doc_id", is_first, F.slice("words", F.col("offset") + 1, SECTION_WORDS + overlap).alias("words"))
         .withColumn("section", F.concat_ws(" ", "words"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(WINDOW_STEP))))
     )
 
 
-def _verified(windows: DataFrame, templates: DataFrame, bands: int) -> DataFrame:
-    """The exact containment of each template in each section with which it has a band in common."""
+def _passages(shingles: Column, min_containment: float) -> Column:
+    """Where a section holds the ``wanted`` shingles: each passage that matches alone, or else those that come closest.
+
+    A passage runs from ``start`` to ``stop`` and holds the share ``fit`` of them, with room for inserted words.
+    """
+    reach = F.ceil(F.array_size("words") * (2 - min_containment)).cast("int")
+
+    def is_wanted(place: Column) -> Column:
+        return F.array_contains("wanted", F.get(shingles, place))
+
+    def passage(start: Column) -> Column:
+        # Only the rest of the template counts, or the end of one notice and the start of the next would pass for one.
+        skipped = (F.array_position("wanted", F.get(shingles, start)) - 1).cast("int")
+        stretch = F.slice(shingles, start + 1, reach - skipped)
+        held = F.array_intersect(stretch, F.slice("wanted", skipped + 1, reach))
+        stop = start + F.array_position(stretch, F.element_at(held, -1))
+        fit = F.array_size(held) / F.array_size("wanted")
+        return F.struct(fit.alias("fit"), start.alias("start"), stop.alias("stop"))
+
+    def matching(passages: Column) -> Column:
+        enough = F.least(F.array_max(passages)["fit"], F.lit(min_containment))
+        return computed_once(enough, lambda least: F.filter(passages, lambda each: each["fit"] >= least))
+
+    starts = F.filter(places(F.array_size(shingles)), lambda at: is_wanted(at) & ((at == 0) | ~is_wanted(at - 1)))
+    return computed_once(F.transform(starts, passage), matching)
+
+
+def _unbeaten(passages: Column) -> Column:
+    """The passages, taken from the best fit down, whose place has not gone to a better one."""
+
+    def beats(taken: Column, other: Column) -> Column:
+        common = F.least(taken["stop"], other["stop"]) - F.greatest(taken["start"], other["start"])
+        shorter = F.least(*(each["stop"] - each["start"] for each in (taken, other)))
+        return (taken["fit"] > other["fit"]) & (2 * common > shorter)
+
+    def take(kept: Column, passage: Column) -> Column:
+        is_beaten = F.exists(kept, lambda taken: beats(taken, passage))
+        return F.when(is_beaten, kept).otherwise(F.concat(kept, F.array(passage)))
+
+    return F.aggregate(F.sort_array(passages, asc=False), F.slice(passages, 1, 0), take)
+
+
+def _verified(windows: DataFrame, templates: DataFrame, bands: int, min_containment: float) -> DataFrame:
+    """A row per passage of each template that has a band in common with a section and is contained in it."""
     pieces, first, second = _banded(templates.withColumn("start", F.explode("starts")), PIECE_SHINGLES, bands)
     index = pieces.select("template", first.alias("first"), F.when(F.col("band_rows") > 1, second).alias("second"))
     probes, first, second = _banded(windows, WINDOW_SHINGLES, bands)
     collides = (F.col("first") == first) & (F.isnull("second") | (F.col("second") == second))
-    candidates = probes.join(F.broadcast(index), collides).select("doc_id", "section", "template").distinct()
+    collisions = probes.join(F.broadcast(index), collides)
+    candidates = collisions.select("doc_id", "is_first", "section", "template").distinct()
 
     wanted = templates.withColumn("wanted", F.array_distinct(_shingles(F.col("words"))))
     found = F.array_size(F.array_intersect("wanted", computed_once(F.split("section", " "), _shingles)))
-    return candidates.join(F.broadcast(wanted), "template").select(
-        "doc_id", "license", "family", found.alias("shared_shingles"), F.array_size("wanted").alias("template_shingles")
+    counts = {"shared_shingles": found, "template_shingles": F.array_size("wanted")}
+    containment = (F.col("shared_shingles") / F.col("template_shingles")).alias("containment")
+    passages = computed_once(
+        computed_once(F.split("section", " "), _shingles), lambda shingles: _passages(shingles, min_containment)
+    )
+    counted = candidates.join(F.broadcast(wanted), "template").withColumns(counts)
+    return counted.select(
+        "doc_id",
+        "is_first",
+        text_key(F.col("section")).alias("section"),
+        "family",
+        "license",
+        F.struct(containment, *counts).alias("match"),
+        F.inline(F.when(containment >= min_containment, passages)),
     )
 
 
@@ -145,8 +201,9 @@ def scan_licenses(
 
     Case, punctuation and line breaks are ignored. A template matches when a section of the text holds
     ``min_containment`` of its distinct three-word shingles; sections overlap by twice the longest template.
-    A notice with words replaced up to that limit is missed with a chance of at most ``miss_rate``. Of a
-    family of licenses only the best match is reported, or all that tie for it.
+    A notice with words replaced up to that limit is missed with a chance of at most ``miss_rate``. Where
+    licenses of one family match the same passage, the one that fits it best is reported, or all that tie.
+    Two passages are the same if they share more than half of the shorter; separate notices are all reported.
 
     Documents without a match, such as null and empty texts, have no row. Rows with the same id, null
     included, count as one document.
@@ -162,17 +219,19 @@ def scan_licenses(
         layout = {"template": number, "words": words, "starts": list(_piece_starts(words)), "band_rows": banding.rows}
         entries.append({"license": template.license, "family": template.family, **layout})
 
-    windows = _windows(docs, overlap=2 * max((len(entry["words"]) for entry in entries), default=0))
-    scans = (_verified(windows, _literal_table(spark, part, _TEMPLATE_SCHEMA), bands) for part in _portions(entries))
-    containment = (F.col("shared_shingles") / F.col("template_shingles")).alias("containment")
-    best_of_family = F.max("containment").over(Window.partitionBy("doc_id", "family"))
+    longest = max((len(entry["words"]) for entry in entries), default=0)
+    windows = _windows(docs, overlap=2 * longest)
+    tables = (_literal_table(spark, part, _TEMPLATE_SCHEMA) for part in _portions(entries))
+    scans = (_verified(windows, table, bands, min_containment) for table in tables)
+    # A notice that a section's border cuts can look like its sibling, so the section that has it whole decides.
+    inset = F.col("start") - longest // 2
     return (
         reduce(DataFrame.union, scans)
-        .groupBy("doc_id", "family", "license")
-        .agg(F.max(F.struct(containment, "shared_shingles", "template_shingles")).alias("best"))
-        .select("doc_id", "family", "license", "best.*")
-        .where(F.col("containment") >= min_containment)
-        .withColumn("is_best", F.col("containment") == best_of_family)
-        .where("is_best")
-        .drop("family", "is_best")
+        .groupBy("doc_id", "is_first", "section", "family")
+        .agg(F.collect_list(F.struct("fit", "start", "stop", "license", "match")).alias("passages"))
+        .select("doc_id", "is_first", F.inline(_unbeaten(F.col("passages"))))
+        .where((F.col("is_first") | (inset >= 0)) & (inset < SECTION_WORDS))
+        .groupBy("doc_id", "license")
+        .agg(F.max("match").alias("best"))
+        .select("doc_id", "license", "best.*")
     )

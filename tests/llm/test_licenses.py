@@ -49,6 +49,25 @@ def test_every_notice_is_found_at_every_offset_and_with_a_changed_word(spark):
     assert "Python" not in physical_plan(matches) and "NestedLoop" not in physical_plan(matches)
 
 
+def wordings(name):
+    return [template.text for template in COMMON_NOTICES if template.license == name]
+
+
+def test_separate_notices_of_one_family_are_all_reported_without_their_siblings(spark):
+    rng = random.Random(2)
+    line, header = wordings("GPL-3.0")
+    # The damage to this header is made up for the test.
+    damaged = wordings("LGPL-2.1")[1].replace("published", "changed")
+    gaps = [prose(rng, words) for words in (0, 30, SECTION_WORDS - 20, 2 * SECTION_WORDS)]
+    orders = [(line, damaged), (damaged, line), (header, damaged), (damaged, header)]
+    rows = [*enumerate(f"{one} {gap} {other}" for one, other in orders for gap in gaps), (99, header), (99, damaged)]
+    expected = [(doc_id, name) for doc_id in dict(rows) for name in ("GPL-3.0", "LGPL-2.1")]
+    for before in range(SECTION_WORDS - 50, SECTION_WORDS + 120):
+        rows.append((before, f"{'word ' * before}{header}"))
+        expected.append((before, "GPL-3.0"))
+    assert_rows(scan_licenses(documents(spark, rows)).select("doc_id", "license"), expected)
+
+
 def test_band_settings_keep_the_promised_miss_rate():
     for template in COMMON_NOTICES:
         banding = Banding.of(tokens(template.text), 0.8)
