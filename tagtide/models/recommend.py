@@ -10,9 +10,11 @@ from tagtide.functions.dates import WEEK_DAYS, utc_day
 from tagtide.functions.posts import present
 from tagtide.functions.text import distinct_hashtags
 from tagtide.models.holdout import first_test_day
+from tagtide.models.tally import VETO
+from tagtide.models.voting import with_best_choices
 from tagtide.operators.baskets import count_pairs, merged_baskets, thinned
 from tagtide.operators.links import both_directions
-from tagtide.operators.lookup import Lookup, find_hot_keys
+from tagtide.operators.lookup import Lookup
 from tagtide.operators.ranking import top_per_group, with_global_rank
 from tagtide.operators.tag_series import attributed
 from tagtide.sources.scratch import materialize
@@ -20,6 +22,8 @@ from tagtide.sources.scratch import materialize
 # Votes are whole numbers, so their sums don't depend on the order of the rows.
 _FULL_VOTE = 1_000_000
 _CHOICES_PER_ROW = 4096
+# The tags of an account that has used more than this many are never gathered in one row.
+_TAGS_PER_ROW = 4096
 
 
 def _ballots(baskets: DataFrame, candidates: Lookup, min_confidence: float) -> Lookup:
@@ -43,7 +47,7 @@ def _ballots(baskets: DataFrame, candidates: Lookup, min_confidence: float) -> L
 
 
 def _tally(uses: DataFrame, ballots: Lookup, count: int) -> DataFrame:
-    """Each account's ``count`` unused candidates with most votes from its tags."""
+    """Each account's ``count`` unused candidates with most votes from its tags, counted by many tasks."""
     scored = (
         ballots.attach(uses, "choice", "score")
         .groupBy("screen_name", "choice")
@@ -51,7 +55,19 @@ def _tally(uses: DataFrame, ballots: Lookup, count: int) -> DataFrame:
         .where("unused")
     )
     best = top_per_group(scored, ["screen_name"], [F.desc("score"), "choice"], count)
-    return best.select("screen_name", "choice", "score")
+    return best.select("screen_name", "rank", "choice")
+
+
+def _tally_lists(uses: DataFrame, ballots: Lookup, candidates: Lookup, count: int) -> DataFrame:
+    """``_tally`` for accounts whose tags fit one row, which spares shuffling their many votes."""
+    weight = F.coalesce("score", F.lit(VETO))
+    votes = candidates.attach(ballots.table, "users").select("tag", "choice", weight, "users")
+    lists = uses.repartition("screen_name").groupBy("screen_name").agg(F.collect_list("tag").alias("keys"))
+    return (
+        with_best_choices(lists, votes.toDF("key", "choice", "weight", "demand"), count)
+        .select("screen_name", F.posexplode("best.choice").alias("place", "choice"))
+        .select("screen_name", (F.col("place") + 1).alias("rank"), "choice")
+    )
 
 
 def _fill_up(short: DataFrame, taken: DataFrame, count: int) -> DataFrame:
@@ -84,16 +100,17 @@ def recommend_tags(posts: DataFrame, count: int = 10, min_users: int = 5, min_co
     candidates = Lookup.store(with_global_rank(audiences, [F.desc("users"), "tag"]), "tag", "users")
     ballots = _ballots(baskets, candidates, min_confidence)
 
-    # Gathering an ordinary account's tags in one task spares shuffling their many votes.
-    is_hot = F.col("screen_name").isin(*find_hot_keys(accounts, "screen_name", "used_tags"))
-    ordinary = _tally(uses.where(~is_hot).repartition("screen_name"), ballots, count)
-    voted = materialize(ordinary.union(_tally(uses.where(is_hot), ballots, count)))
-
-    served = voted.groupBy("screen_name").count().where(F.col("count") == count)
-    taken = voted.drop("score").union(candidates.attach(uses, "rank").select("screen_name", "rank"))
-    fillers = _fill_up(accounts.join(served, "screen_name", "left_anti"), taken, count)
-    offers = voted.unionByName(fillers, allowMissingColumns=True)
-    best = top_per_group(offers, ["screen_name"], [F.desc_nulls_last("score"), "choice"], count)
+    prolific = Lookup.measure(accounts.where(F.col("used_tags") > _TAGS_PER_ROW), "screen_name", "used_tags")
+    ordinary = _tally_lists(prolific.discard(uses), ballots, candidates, count)
+    voted = materialize(ordinary.union(_tally(prolific.keep(uses), ballots, count)))
+
+    unserved = accounts.join(voted.where(F.col("rank") == count), "screen_name", "left_anti")
+    short = Lookup.store(unserved, "screen_name", "used_tags")
+    begun = short.keep(voted).withColumnRenamed("rank", "place")
+    taken = begun.drop("place").union(candidates.attach(short.keep(uses), "rank").select("screen_name", "rank"))
+    offers = begun.unionByName(_fill_up(short.table, taken, count), allowMissingColumns=True)
+    filled = top_per_group(offers, ["screen_name"], [F.asc_nulls_last("place"), "choice"], count)
+    best = voted.unionByName(filled.where(F.isnull("place")).drop("place"))
     by_rank = candidates.keyed_by("rank", "users")
     return by_rank.attach(best, "tag", on="choice").select("screen_name", "rank", "tag")
 

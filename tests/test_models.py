@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.dates import utc_day
 from tagtide.graph.base import NotConverged
-from tagtide.models import accounts, term_classifier, texts
+from tagtide.models import accounts, recommend, term_classifier, texts
 from tagtide.models.embeddings import embed_tags
 from tagtide.models.forecast import forecast_tag_users
 from tagtide.models.holdout import first_test_day, held_out
@@ -157,6 +157,22 @@ def test_a_tags_weaker_neighbours_vote_too(spark):
     assert_rows(recommend_tags(posts, count=1, min_users=2).where("screen_name = 'me'"), [("me", 1, "weak")])
 
 
+def test_only_prolific_accounts_get_a_row_per_vote(spark, monkeypatch):
+    # These posts are made up for the test.
+    said = [post(f"#t{number % 11} #t{number * number % 13}", f"u{number % 23}") for number in range(60)]
+    posts = posts_frame(spark, said + [post(f"#t{number} #t{number + 1}", "busy") for number in range(9)])
+    expected, joined, tally = rows_of(recommend_tags(posts, count=4, min_users=2)), set(), recommend._tally
+
+    def watched_tally(uses, *arguments):
+        joined.update(name for name, _ in rows_of(uses))
+        return tally(uses, *arguments)
+
+    monkeypatch.setattr(recommend, "_tally", watched_tally)
+    monkeypatch.setattr(recommend, "_TAGS_PER_ROW", 6, raising=False)
+    assert_rows(recommend_tags(posts, count=4, min_users=2), expected)
+    assert joined == {"busy"}
+
+
 @pytest.mark.parametrize("fit", [accounts.segment_accounts, accounts.score_verified])
 def test_an_unsettled_fit_is_refused(spark, sample_dir, fit):
     with pytest.raises(NotConverged):
