@@ -11,9 +11,11 @@ from tagtide.functions.dates import HOUR_SECONDS
 from tagtide.functions.posts import has_country_code, observation, post_week, present
 from tagtide.operators.baskets import popular_baskets, without_repeats
 from tagtide.operators.hashtags import tag_uses
-from tagtide.operators.lookup import Lookup
+from tagtide.operators.lookup import Lookup, find_hot_keys, shuffle_partitions
 from tagtide.operators.ranking import most_frequent, top_per_group
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_with
+
+_CUBE_USES_PER_TASK = 400_000
 
 
 def _each_tag_and_null(tags: Column) -> Column:
@@ -109,6 +111,21 @@ def context_words(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT,
     return top_per_group(weighted, ["tag"], [F.desc("weight"), "word"], limit)
 
 
+def _uses_by_account(baskets: DataFrame, size: int) -> DataFrame:
+    """The ``size`` uses in stored baskets with a ``count``, in tasks that stay small however many there are.
+
+    With one account's uses of one tag in one task, its subtotals need no further shuffle. Only the uses of hot
+    accounts are added up beforehand: the others hardly repeat, and would fill a task's memory.
+    """
+    accounts = baskets.groupBy("screen_name").agg(F.sum(F.array_size("tags") + 1).alias("uses"))
+    hot = find_hot_keys(accounts.where(present("screen_name")), "screen_name", "uses", size)
+    is_hot = F.isnull("screen_name") | F.col("screen_name").isin(*hot)
+    uses = baskets.select("screen_name", "country_code", "week", _each_tag_and_null(F.col("tags")))
+    counted = uses.where(~is_hot).withColumn("count", F.lit(1)).union(uses.where(is_hot).groupBy(uses.columns).count())
+    tasks = max(shuffle_partitions(baskets.sparkSession), size // _CUBE_USES_PER_TASK)
+    return counted.repartition(tasks, "tag", "screen_name")
+
+
 def usage_cube(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
     """Posts and distinct accounts by popular tag, country and week, with every subtotal.
 
@@ -117,9 +134,8 @@ def usage_cube(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) ->
     baskets = popular_baskets(
         posts, "country_code", post_week(), "screen_name", min_count=min_count, bare_only=False
     )
-    uses = baskets.select("*", _each_tag_and_null(F.col("tags")))
-    # With one account's uses of one tag in one task, its subtotals need no further shuffle.
-    finest = uses.groupBy("tag", "screen_name", "country_code", "week").count().repartition("tag", "screen_name")
+    baskets, size = materialize_with(baskets, F.sum(F.array_size("tags") + 1))
+    finest = _uses_by_account(baskets, size or 0)
     subtotals = [
         F.struct(F.lit(all_countries).alias("all_countries"), F.lit(all_weeks).alias("all_weeks"))
         for all_countries, all_weeks in product((False, True), repeat=2)
