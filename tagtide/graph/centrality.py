@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.graph.base import STEPS_PER_TABLE, Graph, NotConverged
-from tagtide.sources.scratch import materialize_with
+from tagtide.graph.base import STEPS_PER_TABLE, TAG_PREFIX, Graph, NotConverged, UsageGraph, account_vertex, tag_vertex
+from tagtide.graph.usage import UsageBlocks
+from tagtide.sources.scratch import materialize, materialize_with
 
 MAX_STEPS = 2000
 
@@ -79,11 +80,59 @@ def pagerank(graph: Graph, damping: float = 0.85, relative_error: float = 0.001)
     return _settle_walk(graph, F.lit(even), guess, damping, error_bound, relative_error)
 
 
-def seed_affinity(graph: Graph, seed: str, restart: float = 0.3, total_error: float = 0.0001) -> DataFrame:
+def _two_steps(blocks: UsageBlocks, tags: DataFrame, damping: float, first: float, second: float) -> DataFrame:
+    """``_step`` twice, with these two weights, in one pass over the links of a usage graph.
+
+    The accounts need no rows. Their latest two scores are what a step would bring them from tags that
+    had the scores ``lent`` and ``previous_lent``.
+    """
+    tags = tags.withColumn("next_lent", first * F.col("score") + (1 - first) * F.col("previous_lent"))
+    share = damping / F.col("degree")
+    sent = tags.select("tag", (share * F.col("lent")).alias("early"), (share * F.col("next_lent")).alias("late"))
+    halfway = first * (F.col("base") + F.col("early")) + (1 - first) * F.col("previous")
+    stepped = F.col("base") + F.col("late")
+    return tags.join(blocks.round_trip(sent, share), "tag").select(
+        "tag",
+        "degree",
+        "base",
+        stepped.alias("stepped"),
+        (second * stepped + (1 - second) * F.col("score")).alias("score"),
+        halfway.alias("previous"),
+        (second * halfway + (1 - second) * F.col("lent")).alias("lent"),
+        F.col("next_lent").alias("previous_lent"),
+    )
+
+
+def _settle_tag_walk(blocks: UsageBlocks, seed: str, restart: float, total_error: float) -> DataFrame:
+    """``_settle_walk`` on a usage graph, for a walk that keeps returning to one tag."""
+    at_seed, damping = (tag_vertex() == seed).cast("double"), 1 - restart
+    start = {"base": restart * at_seed, "score": at_seed, "previous": at_seed}
+    tags = materialize(blocks.tags().withColumns({**start, "lent": F.lit(0.0), "previous_lent": F.lit(0.0)}))
+    if tags.where(tag_vertex() == seed).isEmpty():
+        return tags.select(tag_vertex(), "score").limit(0)
+    weights, share = _chebyshev_weights(damping), damping / F.col("degree")
+    error_bound = F.sum(F.abs(F.col("stepped") - F.col("previous"))) / restart
+    for step in range(2, MAX_STEPS + 1, 2):
+        tags, tag_error = materialize_with(_two_steps(blocks, tags, damping, next(weights), next(weights)), error_bound)
+        if step % STEPS_PER_TABLE == 0 and tag_error <= total_error:
+            sent = tags.select("tag", share * F.col("previous"), share * F.col("previous_lent"))
+            accounts, error = materialize_with(blocks.to_accounts(sent.toDF("tag", "stepped", "previous")), error_bound)
+            if tag_error + error <= total_error:
+                score = F.greatest("stepped", F.lit(0.0)).alias("score")
+                return accounts.select(account_vertex(), score).union(tags.select(tag_vertex(), score))
+    raise NotConverged(f"the walk's scores did not settle in {MAX_STEPS} steps")
+
+
+def seed_affinity(graph: Graph | UsageGraph, seed: str, restart: float = 0.3, total_error: float = 0.0001) -> DataFrame:
     """The share of time that a walk spends at each vertex if it keeps returning to the seed.
 
     The absolute errors add up to at most ``total_error``. There are no rows if the seed is no vertex.
     """
+    if isinstance(graph, UsageGraph):
+        if seed.startswith(TAG_PREFIX):
+            with graph.iterating() as blocks:
+                return _settle_tag_walk(blocks, seed, restart, total_error)
+        graph = graph.general()
     at_seed = (F.col("name") == seed).cast("double")
     if graph.vertices.table.where(F.col("name") == seed).isEmpty():
         return graph.vertices.table.select("name", at_seed.alias("score")).limit(0)
@@ -122,8 +171,9 @@ def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
     raise NotConverged(f"the authority scores did not settle in {MAX_STEPS} steps")
 
 
-def mutual_authority(graph: Graph, total_error: float = 0.0001) -> DataFrame:
+def mutual_authority(graph: UsageGraph, total_error: float = 0.0001) -> DataFrame:
     """HITS (Kleinberg, 1999) on a ``usage_graph``: each side's scores are sums of the other's, scaled to 1."""
+    graph = graph.general()
     with graph.iterating() as arranged:
         tags = _settle_tag_authority(arranged, total_error / _SAFETY_FACTOR)
         accounts = _scaled(_pass_on(arranged, tags, to_tags=False))

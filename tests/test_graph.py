@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tagtide.graph import centrality, cohesion, connectivity
-from tagtide.graph.base import Graph
+from tagtide.graph.base import Graph, by_kind, usage_graph
 from tagtide.graph.communities import find_communities
 from tagtide.plans import graphs
 from tagtide.plans.sql_views import OVER_POSTS
+from tagtide.sources.tables import load_posts
 from tests.builders import post, write_dataset
 from tests.comparison import assert_rows, physical_plan, rows_of, run_sql
 
@@ -233,3 +234,35 @@ def test_affinity(spark, request, dataset):
 
 def test_affinity_needs_the_seed_in_the_graph(spark, tmp_path):
     assert graphs.seed_tag_affinity(spark, write_dataset(tmp_path, posts=[post("#a"), post("#Vote", None)])).isEmpty()
+
+
+@pytest.fixture
+def crowd(tmp_path):
+    """Many accounts, made up for the test, that share four tags."""
+    said = ["#Vote #a", "#a #b", "#b #c #Vote", "#c"]
+    return write_dataset(tmp_path, posts=[post(said[number % 7 % 4], f"u{number}") for number in range(200)])
+
+
+@pytest.fixture
+def state_sizes(monkeypatch):
+    """The number of rows in each table of scores that gets stored."""
+    sizes, store = [], centrality.materialize_with
+
+    def counted(rows, *aggregates):
+        stored, *values = store(rows, *aggregates)
+        sizes.append(stored.count())
+        return stored, *values
+
+    monkeypatch.setattr(centrality, "materialize_with", counted)
+    return sizes
+
+
+def test_affinity_stores_the_scores_of_accounts_only_at_the_end(spark, crowd, state_sizes):
+    expected = walk_scores(usage_links(crowd), 0.7, ("tag", "Vote"))
+    assert total_error(graphs.seed_tag_affinity(spark, crowd), expected) < 1e-4
+    assert set(state_sizes[:-1]) == {4}
+
+
+def test_affinity_to_an_account(spark, crowd):
+    scores = by_kind(centrality.seed_affinity(usage_graph(load_posts(spark, crowd)), "account u1"))
+    assert total_error(scores, walk_scores(usage_links(crowd), 0.7, ("account", "u1"))) < 1e-4
