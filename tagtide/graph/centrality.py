@@ -139,31 +139,26 @@ def seed_affinity(graph: Graph | UsageGraph, seed: str, restart: float = 0.3, to
     return _settle_walk(graph, at_seed, at_seed, 1 - restart, F.sum("residual") / restart, total_error)
 
 
-def _pass_on(graph: Graph, scores: DataFrame, *, to_tags: bool) -> DataFrame:
-    one_way = graph.with_edges(graph.edges.where((F.col("src") < F.col("dst")) == to_tags))
-    return one_way.send(scores, "score").groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
-
-
 def _scaled(scores: DataFrame) -> DataFrame:
     stored, total = materialize_with(scores, F.sum("score"))
     return stored.withColumn("score", F.col("score") / (total or 1.0))
 
 
-def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
+def _settle_tag_authority(blocks: UsageBlocks, total_error: float) -> DataFrame:
     """Pass scores back and forth until those of the tags stop moving.
 
     Progress is the greatest relative growth of any score, which also notices a small but dense group
     that is about to take over. The rate at which it shrinks tells how much change is still to come.
     """
-    tags = _scaled(_pass_on(graph, graph.vertices.table.withColumn("score", F.lit(1.0)), to_tags=True))
+    tags = _scaled(blocks.tags().select("tag", F.col("degree").cast("double").alias("score")))
     last_growth = 0.0
     for _ in range(MAX_STEPS // STEPS_PER_TABLE):
-        before = graph.vertices.with_table(tags)
+        before = tags.withColumnRenamed("score", "before")
         for _ in range(STEPS_PER_TABLE // 2):
-            tags = _pass_on(graph, _pass_on(graph, tags, to_tags=False), to_tags=True)
-        compared = before.attach(tags, F.col("score").alias("before"))
+            tags = blocks.round_trip(tags, F.lit(1.0))
+        compared = tags.join(before, "tag")
         stored, total, factor = materialize_with(compared, F.sum("score"), F.max(F.try_divide("score", "before")))
-        tags = stored.select("id", (F.col("score") / (total or 1.0)).alias("score"))
+        tags = stored.select("tag", (F.col("score") / (total or 1.0)).alias("score"))
         growth = factor / total - 1 if total else 0.0
         if growth < _NOISE or (growth < last_growth and growth / (1 - growth / last_growth) < total_error):
             return tags
@@ -173,8 +168,7 @@ def _settle_tag_authority(graph: Graph, total_error: float) -> DataFrame:
 
 def mutual_authority(graph: UsageGraph, total_error: float = 0.0001) -> DataFrame:
     """HITS (Kleinberg, 1999) on a ``usage_graph``: each side's scores are sums of the other's, scaled to 1."""
-    graph = graph.general()
-    with graph.iterating() as arranged:
-        tags = _settle_tag_authority(arranged, total_error / _SAFETY_FACTOR)
-        accounts = _scaled(_pass_on(arranged, tags, to_tags=False))
-    return graph.with_names(accounts.union(tags)).select("name", "score")
+    with graph.iterating() as blocks:
+        tags = _settle_tag_authority(blocks, total_error / _SAFETY_FACTOR)
+        accounts = _scaled(blocks.to_accounts(tags))
+    return accounts.select(account_vertex(), "score").union(tags.select(tag_vertex(), "score"))

@@ -266,3 +266,8 @@ def test_affinity_stores_the_scores_of_accounts_only_at_the_end(spark, crowd, st
 def test_affinity_to_an_account(spark, crowd):
     scores = by_kind(centrality.seed_affinity(usage_graph(load_posts(spark, crowd)), "account u1"))
     assert total_error(scores, walk_scores(usage_links(crowd), 0.7, ("account", "u1"))) < 1e-4
+
+
+def test_authority_stores_the_scores_of_accounts_only_at_the_end(spark, crowd, state_sizes):
+    assert total_error(graphs.account_tag_authority(spark, crowd), authority_scores(usage_links(crowd))) < 1e-4
+    assert set(state_sizes[:-1]) == {4}
