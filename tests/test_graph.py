@@ -1,6 +1,7 @@
 """Graph algorithms against plain in-memory versions, on made-up shapes and on the sample data."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -14,7 +15,7 @@ from tagtide.plans import graphs
 from tagtide.plans.sql_views import OVER_POSTS
 from tagtide.sources.tables import load_posts
 from tests.builders import post, write_dataset
-from tests.comparison import assert_rows, physical_plan, rows_of, run_sql
+from tests.comparison import assert_rows, physical_plan, recorded_plans, rows_of, run_sql
 
 
 def odd_shapes():
@@ -271,3 +272,10 @@ def test_affinity_to_an_account(spark, crowd):
 def test_authority_stores_the_scores_of_accounts_only_at_the_end(spark, crowd, state_sizes):
     assert total_error(graphs.account_tag_authority(spark, crowd), authority_scores(usage_links(crowd))) < 1e-4
     assert set(state_sizes[:-1]) == {4}
+
+
+def test_authority_rounds_regroup_only_tags(spark, crowd):
+    usage = usage_graph(load_posts(spark, crowd))
+    with recorded_plans() as plans:
+        centrality.mutual_authority(usage)
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", "".join(plans))) == {"tag"}
