follower_change_after_tag: stop storing and rereading the timeline

Symptom: 1.3 million posts led to 14.9 million rows read and 691 CPU seconds a GB.
Evidence: with_running stored the timeline of 5.2 million rows and read it back once to find hot accounts, once for the window, and a third time if an account was hot.
Fix: with_running can take hot keys and their block totals from a cheap outline, here three columns of the posts, so the timeline goes straight into the window and its two ends are paired without a sort. Rows that it still stores are counted during the write.
Effect: at 1 GB of input CPU 794 -> 697 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2817 -> 2297 s, shuffle 25.24 -> 24.33 GB, spill 0.00 -> 0.00 GB, read 21.51 -> 9.27 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 691 -> 564 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.53 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -123,24 +123,35 @@ def change_after_adoption(
     This is an as-of join: the start and the end of every such period are put on the account's
     timeline, where they pick up the latest reading.
     """
-    uses = tag_uses(posts.where(present("screen_name", "created_at")), "screen_name", "created_at")
+    dated = posts.where(present("screen_name", "created_at"))
+    uses = tag_uses(dated, "screen_name", "created_at")
     first_uses = uses.groupBy("tag", "screen_name").agg(F.min("created_at").alias("adopted_at"))
     adoptions = popular_tags(posts, min_count).keep(first_uses)
     period = F.array("adopted_at", add_seconds("adopted_at", hours * HOUR_SECONDS))
     period_ends = adoptions.select("tag", "screen_name", F.explode(period).alias("created_at"))
+    # Every post could open a period, so three of their columns outline the timeline without any text being read.
+    outline = (
+        dated.select("screen_name", F.col("created_at").alias("adopted_at"), "followers_count")
+        .withColumn("created_at", F.explode(period))
+        .withColumn("followers_count", F.when(F.col("created_at") == F.col("adopted_at"), F.col("followers_count")))
+    )
     timeline = with_running(
         readings(posts).unionByName(period_ends, allowMissingColumns=True),
         "screen_name",
         F.unix_micros("created_at"),
         {"latest": (F.max, F.when(present("followers_count"), observation()))},
+        outline=outline,
     )
+    read_at, count = F.col("latest.created_at"), F.col("latest.followers_count")
     # The two ends differ only if there was a reading by the start and another one within the period.
     changes = (
         timeline.where(present("tag"))
         .groupBy("tag", "screen_name")
-        .agg(F.min("latest").alias("before"), F.max("latest").alias("after"))
-        .where(F.col("before.created_at") < F.col("after.created_at"))
-        .select("tag", follower_change("after.followers_count", "before.followers_count").alias("change"))
+        .agg(
+            follower_change(F.max_by(count, read_at), F.min_by(count, read_at)).alias("change"),
+            (F.min(read_at) < F.max(read_at)).alias("ends_differ"),
+        )
+        .where("ends_differ")
     )
     return (
         distribution(changes, "tag", "change")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.lookup import find_hot_keys
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize_counted
 
 # An aggregate that can be applied to its own results, such as F.sum, F.min or F.max, and its input.
 Running = tuple[Callable[[str], Column], Column]
@@ -28,22 +28,32 @@ def with_running(
     *,
     strictly_before: bool = False,
     block_bits: int = TIME_BLOCK_BITS,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each row, aggregates over the rows of its key up to its ``position``, a non-null integer.
 
     The rows of a hot key are cut into blocks of positions that are sorted in separate tasks. Each
     block is handed one extra row that sums up all blocks before it. Other keys form a single block.
+
+    Finding the hot keys and summing up their blocks takes two more passes, so the rows are stored first,
+    unless these passes can read a cheap ``outline`` instead. That is a table with a row at every key and
+    position of the rows, over which the aggregates come out the same.
     """
-    inputs = {name: value for name, (_, value) in aggregates.items()}
-    placed = materialize(rows.withColumns({_POSITION: position, **inputs}))
-    is_hot = F.col(key).isin(*find_hot_keys(placed.groupBy(key).count(), key, "count"))
-    blocked = placed.withColumn(_BLOCK, F.when(is_hot, F.shiftright(_POSITION, block_bits)))
+    inputs = {_POSITION: position} | {name: value for name, (_, value) in aggregates.items()}
+    if outline is None:
+        placed, row_count = materialize_counted(rows.withColumns(inputs))
+        outline = placed
+    else:
+        placed, row_count = rows.withColumns(inputs), None
+        outline = outline.withColumns(inputs)
+    is_hot = F.col(key).isin(*find_hot_keys(outline.groupBy(key).count(), key, "count", row_count))
+    block = F.when(is_hot, F.shiftright(_POSITION, block_bits))
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
 
     earlier_blocks = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
-        blocked.where(is_hot)
-        .groupBy(key, _BLOCK)
+        outline.where(is_hot)
+        .groupBy(key, block.alias(_BLOCK))
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
     )
@@ -54,7 +64,8 @@ def with_running(
         .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
     )
     return (
-        blocked.unionByName(handed_over, allowMissingColumns=True)
+        placed.withColumn(_BLOCK, block)
+        .unionByName(handed_over, allowMissingColumns=True)
         .withColumns({name: total.over(so_far) for name, total in combined.items()})
         .where(F.col(_POSITION).isNotNull())
         .drop(_POSITION, _BLOCK)

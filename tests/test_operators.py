@@ -14,7 +14,7 @@ from tagtide.operators.lookup import Lookup
 from tagtide.operators.watchlist import match_terms
 from tagtide.sources.tables import LINE_SCHEMA, load_posts, load_terms
 from tests.builders import at, post, posts_frame, texts_frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, recorded_plans, rows_of
 
 TEXTS = ["#a #b", "#a #a #c", "#b, #c", "#d. #A", "#d! #rare #a", "#solo", "#solo ### x#a", None]
 
@@ -125,6 +125,29 @@ def test_the_week_after_adoption_includes_both_its_ends(spark):
     assert_rows(followers.change_after_adoption(posts, min_count=1), [("a", 1, 15.0, 15.0)])
 
 
+def test_adoptions_without_a_count_find_the_readings_of_other_days(spark):
+    rows = [post(None, "busy", f"2024-02-01 10:{minute:02d}", followers_count=minute) for minute in range(60)] * 5
+    for name in ("busy", "", None):
+        rows += [
+            post("#early", name, "2024-01-30"),
+            post("#a", name, None, followers_count=1),
+            *(post(None, name, "2024-03-01", followers_count=count) for count in (90, 100, None)),
+            *[post("#a #a", name, "2024-03-04", post_id=7)] * 2,
+            *(post("#a #late", name, "2024-03-08", followers_count=count) for count in (120, 130 if name else 150)),
+            post("", name, "2024-03-10"),
+            post(None, name, "2024-03-20", followers_count=999),
+        ]
+    assert_rows(followers.change_after_adoption(posts_frame(spark, rows), min_count=1), [("a", 2, 40.0, 40.0)])
+    assert_rows(followers.change_after_adoption(posts_frame(spark, []), min_count=1), [])
+
+
+def test_the_adoption_timeline_is_not_stored(spark, sample_dir):
+    with recorded_plans() as plans:
+        followers.change_after_adoption(load_posts(spark, sample_dir))
+    # Only the popular tags and the histogram of the changes are.
+    assert ["Window" in plan for plan in plans] == [False, True]
+
+
 def test_the_trend_matches_substrings_and_averages_across_gaps(spark):
     rows = [
         post("#Vote", "ann", "2020-04-01 00:00:00", country_code="US"),

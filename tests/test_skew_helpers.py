@@ -19,7 +19,7 @@ from tagtide.operators.ranking import comparison_table, top_per_group, with_glob
 from tagtide.operators.running import distribution, with_running
 from tagtide.sources.scratch import materialize
 from tests.builders import settings, texts_frame
-from tests.comparison import assert_rows, physical_plan, rows_of
+from tests.comparison import assert_rows, physical_plan, recorded_plans, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -83,6 +83,19 @@ def test_running_aggregates_equal_a_plain_window(spark, strictly_before):
     assert_rows(found, rows_of(expected))
 
 
+def test_an_outline_spreads_a_hot_key_without_storing_the_rows(spark):
+    rows = skewed_rows(spark)
+    sparse = F.when(F.col("id") % 97 == 0, F.col("id"))
+    expected = rows.withColumn("peak", F.max(sparse).over(Window.partitionBy("key").orderBy("id")))
+    with settings(spark, NO_COALESCING), recorded_plans() as plans:
+        outline = rows.union(rows)
+        found = with_running(rows, "key", F.col("id"), {"peak": (F.max, sparse)}, block_bits=3, outline=outline)
+        assert_rows(found, rows_of(expected))
+        sizes = found.groupBy(F.spark_partition_id()).agg(F.count("peak").alias("count")).select("count")
+        assert max(rows_of(sizes)) < (12_000 * 0.4,)
+    assert not plans
+
+
 def test_medians_are_exact(spark):
     rng = random.Random(1)
     values = [None, -(2**40), -70_000, -1, 0, 0, 3, 65_535, 65_536, 2**40, *range(0, 900_000, 7001)]
