related_tag_drift: shuffle pairs in one direction and short baskets once

Symptom: 0.07 GB of posts caused 397 MB of shuffle, written and read.
Evidence: 210 MB were pairs, sent in both directions and for two weeks each. Another 125 MB were baskets, thinned twice and then dealt out again.
Fix: a pair travels in one direction and for its own week, and a window finds its previous week. Short baskets are dealt out once, whole; only long ones are still thinned and cut into pieces. Popular tags are broadcast only within the measured size limit, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 514 s, shuffle 5.02 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3081 -> 1555 s, shuffle 30.06 -> 10.68 GB, spill 3.21 -> 0.00 GB, read 7.21 -> 6.19 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 618 -> 453 s, shuffle 5.02 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,15 +1,23 @@
 """The hashtag report: popular tags, each with the popular tags that share a post with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide import defaults
 from tagtide.functions import text
 from tagtide.functions.dates import WEEK_DAYS
 from tagtide.functions.posts import post_week, present
-from tagtide.operators.baskets import members_in_pieces, merged_baskets, popular_basket_tags, tags_from, thinned
+from tagtide.operators.baskets import (
+    is_long,
+    members_in_pieces,
+    merged_baskets,
+    popular_basket_tags,
+    tags_from,
+    thinned,
+    without_repeats,
+)
 from tagtide.operators.hashtags import top_tags
-from tagtide.operators.lookup import Lookup
+from tagtide.operators.lookup import Lookup, shuffle_partitions
 from tagtide.sources.scratch import materialize
 
 
@@ -110,6 +118,30 @@ def _with_company(baskets: DataFrame, popular: Lookup) -> DataFrame:
     return kept.union(lost)
 
 
+def _with_short_company(baskets: DataFrame, popular: Lookup) -> DataFrame:
+    """``_with_company`` for baskets too short to be worth thinning: they are spread over tasks once, whole."""
+    # A list takes more room in a shuffle than the same tags as text.
+    listed = without_repeats(baskets).select("week", text.join_tags("tags").alias("tags"))
+    spread = listed.repartition(shuffle_partitions(baskets.sparkSession), "week", "tags")
+    members = spread.withColumn("tags", text.split_tags("tags")).withColumn("tag", F.explode_outer("tags"))
+    kept = popular.keep(members) if popular.few_keys is None else members.where(F.col("tag").isin(popular.few_keys))
+    return kept.select("tag", "week", F.explode("tags").alias("other"))
+
+
+def _weekly_pairs(baskets: DataFrame, popular: Lookup) -> DataFrame:
+    """Each ``week``'s pairs ``tag_a <= tag_b`` with a popular tag, and whether they count ``for_a`` and ``for_b``."""
+    short, long = baskets.where(~is_long()), materialize(baskets.where(is_long()))
+    company = _with_short_company(short, popular).unionByName(_with_company(long, popular))
+    tag, other = F.col("tag"), F.col("other")
+    return company.groupBy("week", F.least(tag, other).alias("tag_a"), F.greatest(tag, other).alias("tag_b")).agg(
+        F.bool_or(tag <= other).alias("for_a"), F.bool_or(tag > other).alias("for_b")
+    )
+
+
+def _days_since_previous(by_week: WindowSpec) -> Column:
+    return F.datediff("week", F.lag("week").over(by_week))
+
+
 def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUNT) -> DataFrame:
     """How many companion tags each popular tag ``kept``, ``gained`` and ``lost`` since the week before.
 
@@ -118,22 +150,21 @@ def companion_drift(posts: DataFrame, min_count: int = defaults.POPULAR_MIN_COUN
     baskets = materialize(merged_baskets(posts, text.hashtags("text"), post_week()))
     popular = popular_basket_tags(baskets, min_count)
     # A tag's pair with itself marks the weeks in which it was used at all.
-    pairs = _with_company(baskets.where(present("week")), popular)
-    sightings = (
-        pairs.withColumn("age", F.explode(F.array(F.lit(0), F.lit(WEEK_DAYS))))
-        .groupBy("tag", "other", F.date_add("week", "age").alias("week"))
-        .agg(F.bool_or(F.col("age") == 0).alias("now"), F.bool_or(F.col("age") > 0).alias("before"))
+    pairs = _weekly_pairs(baskets.where(present("week")), popular)
+    gap, is_companion = F.col("gap"), F.col("tag_a") != F.col("tag_b")
+    owners = F.array(F.when(F.col("for_a"), F.col("tag_a")), F.when(F.col("for_b"), F.col("tag_b")))
+    weeks = (
+        pairs.withColumn("gap", _days_since_previous(Window.partitionBy("tag_a", "tag_b").orderBy("week")))
+        .withColumn("tag", F.explode(owners))
+        .where(present("tag"))
+        .groupBy("tag", "week")
+        .agg(F.count_if(is_companion).alias("companions"), F.count_if(is_companion & (gap == WEEK_DAYS)).alias("kept"))
     )
-    now, before, is_companion = F.col("now"), F.col("before"), F.col("other") != F.col("tag")
+    of_tag = Window.partitionBy("tag").orderBy("week")
+    gained, lost = F.col("companions") - F.col("kept"), F.lag("companions").over(of_tag) - F.col("kept")
     return (
-        sightings.groupBy("tag", "week")
-        .agg(
-            F.bool_or(now & before).alias("in_both_weeks"),
-            F.count_if(is_companion & now & before).alias("kept"),
-            F.count_if(is_companion & ~before).alias("gained"),
-            F.count_if(is_companion & ~now).alias("lost"),
-        )
-        .where("in_both_weeks")
-        .drop("in_both_weeks")
+        weeks.withColumns({"gained": gained, "lost": lost, "gap": _days_since_previous(of_tag)})
+        .where(gap == WEEK_DAYS)
+        .drop("companions", "gap")
         .withColumn("stability", F.try_divide("kept", F.col("kept") + F.col("gained") + F.col("lost")))
     )

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from tagtide.operators import account_pairs, charts, followers, growth, itemsets, links, related, trends
-from tagtide.operators.baskets import PIECE_SIZE
+from tagtide.operators.baskets import LONG_BASKET, PIECE_SIZE
 from tagtide.operators.line_quality import field_inventory
 from tagtide.operators.lookup import Lookup
 from tagtide.operators.watchlist import match_terms
@@ -61,6 +61,38 @@ def test_a_huge_basket_is_expanded_only_around_its_popular_tags(spark, no_broadc
     assert_rows(related.related_tag_report(posts, min_count=2), [("a", 2, ["a"])])
 
 
+def test_drift_counts_a_companion_once_across_short_long_and_odd_posts(spark):
+    rare = " ".join(f"#once{number}" for number in range(LONG_BASKET))
+    days = {
+        "2024-03-04": ["#a #b #b #A", "#a #b", "#solo", None, "", "#"],
+        "2024-03-11": [f"#a #b #A {rare}", "#b, #a #z", "#solo #solo"],
+        "2024-03-18": ["#b"],
+        "2024-03-25": ["#a #b"],
+        None: ["#solo #solo #a"],
+    }
+    rows = [post(text, time=day, post_id=1) for day, texts in days.items() for text in texts]
+    second = (date(2024, 3, 11), 2, LONG_BASKET + 1, 0, 2 / (LONG_BASKET + 3))
+    expected = [
+        ("a", *second),
+        ("b", *second),
+        ("b", date(2024, 3, 18), 0, 0, LONG_BASKET + 3, 0.0),
+        ("b", date(2024, 3, 25), 0, 1, 0, 0.0),
+        ("solo", date(2024, 3, 11), 0, 0, 0, None),
+    ]
+    assert_rows(related.companion_drift(posts_frame(spark, rows * 2), min_count=10), expected)
+    assert_rows(related.companion_drift(posts_frame(spark, [])), [])
+
+
+def test_drift_shuffles_a_pair_once_for_both_its_tags_and_thins_no_short_basket(spark):
+    posts = posts_frame(spark, [post("#a #b #x #y", time="2024-03-04"), post("#a #b")])
+    with mock.patch.object(related, "_weekly_pairs", wraps=related._weekly_pairs) as pair:
+        related.companion_drift(posts, min_count=2)
+    with mock.patch.object(related, "thinned", wraps=related.thinned) as thin:
+        pairs = related._weekly_pairs(*pair.call_args.args)
+    assert_rows(pairs.select("tag_a", "tag_b"), [tuple(tags) for tags in ("aa", "ab", "ax", "ay", "bb", "bx", "by")])
+    assert all(call.args[0].isEmpty() for call in thin.call_args_list)
+
+
 def test_frequent_sets_stop_at_their_size_limit(spark):
     spam = " ".join(f"#t{number:02d}" for number in range(40))
     mined = itemsets.mine_tag_sets(texts_frame(spark, [spam] * 5 + ["#t00 #rare"] * 4), max_size=3)
