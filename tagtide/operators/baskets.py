@@ -62,13 +62,22 @@ def thinned(baskets: DataFrame, wanted: Lookup) -> DataFrame:
     if wanted.few_keys is not None:
         lists = without_repeats(_filtered(baskets, wanted.few_keys))
     else:
-        identified = baskets.withColumn("digest", F.unhex(F.sha2(text.join_tags("tags"), 224)))
-        kept = wanted.keep(identified.select("digest", F.explode("tags").alias("tag")), on="tag")
-        by_digest = kept.groupBy("digest").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
-        lists = identified.drop("tags").join(by_digest, "digest")
+        lists = _looked_up(baskets, wanted)
     return lists.groupBy(*baskets.drop("posts").columns).agg(F.sum("posts").alias("posts"))
 
 
+def _looked_up(baskets: DataFrame, wanted: Lookup) -> DataFrame:
+    """The baskets with the tags that a join keeps. They are read a second time only if they have keys to fetch."""
+    identified = without_repeats(baskets).withColumn("digest", F.unhex(F.sha2(text.join_tags("tags"), 224)))
+    kept = wanted.keep(identified.select("digest", "posts", F.explode("tags").alias("tag")), on="tag")
+    tags = F.sort_array(F.collect_set("tag")).alias("tags")
+    if baskets.drop("tags", "posts").columns:
+        return identified.drop("tags").join(kept.groupBy("digest").agg(tags), "digest")
+    # Each kept tag brings along the posts of its basket, so the sum holds them once per tag.
+    lists = kept.groupBy("digest").agg(tags, F.sum("posts").alias("uses"))
+    return lists.withColumn("posts", F.expr("uses div array_size(tags)"))
+
+
 def _filtered(rows: DataFrame, tags: list[str]) -> DataFrame:
     kept = F.filter("tags", lambda tag: tag.isin(tags))
     return rows.withColumn("tags", kept).where(F.array_size("tags") > 0)

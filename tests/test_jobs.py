@@ -18,7 +18,7 @@ from tagtide.sources.json_lines import read_posts
 from tagtide.sources.outputs import Output
 from tagtide.sources.tables import LINE_SCHEMA
 from tests.builders import at, crash_before_commit, feed_frame, file_lines, post, posts_frame, texts_frame, write_lines
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, recorded_plans, rows_of
 
 # Deliberately cut off.
 BROKEN_LINE = '{"text": "#a'
@@ -90,6 +90,13 @@ def test_publishing_reads_every_shard_and_the_last_of_a_repeated_key(spark, tmp_
     assert file_lines(out / "tag_trend") == [",40.0"]
 
 
+def test_publishing_reads_the_baskets_once_to_relate_joined_tags(spark, no_broadcast, corpus, out):
+    with recorded_plans() as plans:
+        reports.publish_reports(spark, str(corpus), str(out), ["hashtag_report"])
+    assert max(plan.count("FileScan parquet") for plan in plans) == 1
+    assert file_lines(out / "hashtag_report") == ['Vote,1002,"Vote a,""b"', '"a,""b",1000,"Vote a,""b"']
+
+
 def test_charts_come_from_complete_published_reports(spark, corpus, out):
     reports.publish_reports(spark, str(corpus), str(out), ["hashtag_report"])
     with pytest.raises(FileNotFoundError, match="tag_trend"):

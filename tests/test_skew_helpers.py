@@ -14,6 +14,7 @@ from tagtide.graph.base import Graph
 from tagtide.graph.cohesion import higher_neighbours
 from tagtide.graph.connectivity import lowest_connected
 from tagtide.operators import related
+from tagtide.operators.baskets import thinned
 from tagtide.operators.lookup import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys
 from tagtide.operators.ranking import comparison_table, top_per_group, with_global_rank, with_total_before
 from tagtide.operators.running import distribution, with_running
@@ -152,3 +153,13 @@ def test_no_pair_is_formed_with_an_unpopular_tag(spark, no_broadcast):
     with mock.patch.object(related, "members_in_pieces", wraps=related.members_in_pieces) as expand:
         related.related_tag_report(posts, min_count=2)
     assert_rows(expand.call_args.args[0], [(["a", "b"], 50)])
+
+
+def test_thinning_by_a_join_adds_up_repeated_baskets_and_skips_empty_ones(spark, no_broadcast):
+    wanted = Lookup.measure(spark.createDataFrame([("a",), ("b",)], "tag string"), "tag")
+    lists = [(["a", "a", "b", "x"], 2), (["a", "b", "x"], 3), (["b", "y"], 7), (["x"], 1), ([], 1), (None, 1)]
+    rows = [(key, *basket) for key in (1, None, None) for basket in lists]
+    baskets = spark.createDataFrame(rows, "key int, tags array<string>, posts bigint")
+    assert_rows(thinned(baskets.drop("key"), wanted), [(["a", "b"], 15), (["b"], 21)])
+    by_key = [(1, ["a", "b"], 5), (1, ["b"], 7), (None, ["a", "b"], 10), (None, ["b"], 14)]
+    assert_rows(thinned(baskets, wanted), by_key)
